@@ -26,7 +26,7 @@ WEEKLY_BREAK_MINUTE = 22 * 60
 
 
 def floor_div(value: Column, divisor: Column | int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact integer division towards minus infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
@@ -94,9 +94,9 @@ def month_text(day: Column) -> Column:
 
 def utc_text(ts: Column | str, separator: str = " ", suffix: Column | str = "") -> Column:
     """``ts`` as UTC date, ``separator``, ``HH:mm:ss`` and ``suffix``. Fractions are cut."""
-    micros = F.pmod(F.unix_micros(ts), F.lit(DAY))
-    fields = [F.call_function("div", micros, F.lit(unit)) % 60 for unit in (HOUR, MINUTE, SECOND)]
-    time_of_day = F.concat_ws(":", *[F.lpad(field.cast("string"), 2, "0") for field in fields])
+    seconds = F.pmod(F.unix_seconds(ts), F.lit(DAY // SECOND))
+    two_digits = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
+    time_of_day = F.concat_ws(":", *[two_digits[(seconds / unit).cast("int") % 60] for unit in (3600, 60, 1)])
     return F.concat(utc_date(ts).cast("string"), F.lit(separator), time_of_day, F.lit(suffix))
 
 

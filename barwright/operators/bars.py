@@ -12,6 +12,8 @@ from barwright.functions import clock
 from barwright.functions.measures import MEASURES, PRICES, all_of, is_price
 
 BAR_KEY = ["pair", "ts"]
+# Orders the versions of a bar from oldest to newest.
+RECENCY = ["fetched_at", "bar_id"]
 
 
 def pick_rows(

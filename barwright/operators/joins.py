@@ -1,32 +1,64 @@
-"""Joining a per-key table onto many rows when one key may hold a large share of them."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` throughout.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.session import shuffle_width
+
 BROADCAST_SETTING = "spark.barwright.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 64
+MIN_HOT_SHARE = 0.001
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: str) -> DataFrame:
-    """Join ``table`` onto ``rows``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """Join a ``table`` that is usually small onto ``rows``: by broadcast if it is, else by :func:`salted_join`.
 
-    ``table`` is measured first, so materialize it if it is costly to compute. If it is small it is
-    broadcast and ``rows`` are not shuffled. Otherwise each key is spread over ``SALTS`` partitions
-    by the hash of the column ``salt_by``, which a retried task reproduces exactly.
+    ``table`` is measured first, so materialize it if it is costly to compute.
     """
-    if _fits_broadcast(table):
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= limit:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted_join(rows, table, on, how, salt_by=salt_by, hot=has_hot_key(rows, on))
+
+
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A test for the keys that hold more than a shuffle partition's share of ``rows``.
+
+    They are found in one pass with a fixed number of counters, which may let in a few other keys.
+    """
+    share = max(1 / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_SHARE)
+    key = F.xxhash64(*on)
+    return key.isin(rows.select(key.alias("key")).freqItems(["key"], share).first()[0])
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: str, hot: Column
+) -> DataFrame:
+    """Join by shuffle, spreading the ``rows`` whose key is ``hot`` over all partitions.
+
+    Only the hot keys of ``table`` are copied, so both sides must agree on the types of the keys. The
+    salt is a hash of the column ``salt_by``, which a retried task reproduces exactly.
+    """
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        raise TypeError(f"the two sides differ in the types of {list(on)}")
+    salts = F.when(hot, shuffle_width(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+def with_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with one row per bounded group, such as a pair's day, onto the rows of those groups.
+
+    Both sides are partitioned by ``on``, which a window over the groups then reuses. Left to its
+    estimates, Spark might broadcast ``rows`` instead: it doesn't see how much a generator adds.
+    """
+    return rows.join(summary.hint("shuffle_hash"), list(on), how)

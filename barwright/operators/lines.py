@@ -34,6 +34,12 @@ def normalized_names(header: Column | str) -> Column:
     return F.transform(header_names(header), lambda name: F.coalesce(F.try_element_at(aliases, name), name))
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing a line costs far more than moving it, so input that comes in few splits is spread first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, *LINE_KEY) if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 def read_lines(lines: DataFrame, files: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Split each non-empty line by the header of its file, and parse its time and ``measures``.
 
@@ -49,7 +55,7 @@ def read_lines(lines: DataFrame, files: DataFrame, measures: tuple[str, ...] = M
         F.size(names).alias("n_names"),
         *[F.array_position(names, name).cast("int").alias(f"{name}_at") for name in ("timestamp", *measures)],
     )
-    placed = lookup(lines.where(F.col("line") != ""), layouts, ["file_id"], "left", salt_by="line_no")
+    placed = lookup(_on_all_cores(lines.where(F.col("line") != "")), layouts, ["file_id"], "left", salt_by="line_no")
 
     def field(name: str) -> Column:
         return parsing.field_value(F.get("fields", F.col(f"{name}_at") - 1))
@@ -68,7 +74,7 @@ def read_lines(lines: DataFrame, files: DataFrame, measures: tuple[str, ...] = M
     return values.withColumns({"form": form, "extra_fields": F.size("fields") > F.col("n_names")})
 
 
-def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per non-empty line: a typed bar, or the ``reason`` why it is none and the ``line`` itself."""
     reason = (
         F.when(F.isnull("header"), "no_header")
@@ -89,11 +95,11 @@ def judge_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def good_rows(judged: DataFrame) -> DataFrame:
-    """The bars among judged lines. Their time may be null."""
-    return judged.where(F.isnull("reason")).select(*LINE_KEY, "pair", "ts", *MEASURES)
+def good_rows(checked: DataFrame) -> DataFrame:
+    """The bars among checked lines. Their time may be null."""
+    return checked.where(F.isnull("reason")).select(*LINE_KEY, "pair", "ts", *MEASURES)
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
-    """The rejects among judged lines."""
-    return judged.where(F.isnotnull("reason")).select(*LINE_KEY, "pair", "reason", "line")
+def bad_lines(checked: DataFrame) -> DataFrame:
+    """The rejects among checked lines."""
+    return checked.where(F.isnotnull("reason")).select(*LINE_KEY, "pair", "reason", "line")

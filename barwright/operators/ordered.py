@@ -3,7 +3,7 @@
 A window over a whole key runs in a single task. Here a key's rows are cut into *chunks*, runs of
 consecutive rows such as a day. Windows run inside the chunks, and one summary row per chunk
 carries the state from chunk to chunk. Keys and chunk numbers must not be null, and chunk numbers
-must rise with the order.
+must rise with the ``order`` column, which is unique within the key.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import floor_div
+from barwright.functions.measures import all_of
+from barwright.operators.joins import with_summary
 from barwright.session import materialize, shuffle_width
 
 ID_CHUNK_BITS = 16
@@ -55,58 +57,62 @@ def with_id_chunks(rows: DataFrame, serial: str) -> DataFrame:
 
 
 def with_balanced_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add a ``chunk`` for an order that has no natural cut, by range partitioning.
+    """Add a rising ``serial`` and its ``chunk``, for a unique order that has no natural cut.
 
-    Chunks come out about equally large however keys and values are distributed. Their bounds are
-    drawn at random, so the result is materialized to give every reader the same ones.
+    A distributed sort bounds the chunks however keys and values are distributed. It draws its
+    partition bounds at random, so the result is materialized to give every reader the same ones.
     """
     ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
-    return materialize(ranges.withColumn("chunk", F.spark_partition_id()))
+    in_order = ranges.sortWithinPartitions(*keys, *order).withColumn("serial", F.monotonically_increasing_id())
+    return with_id_chunks(materialize(in_order), "serial")
 
 
-def with_preceding(
-    rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], **running: Running
-) -> DataFrame:
+def _keyed(rows: DataFrame, keys: Sequence[str], chunk: str) -> DataFrame:
+    # Spark infers this filter for just one side of the join, which stops the sides from sharing a shuffle.
+    return rows.where(all_of(F.isnotnull(name) for name in (*keys, chunk)))
+
+
+def with_preceding(rows: DataFrame, keys: Sequence[str], chunk: str, order: str, **running: Running) -> DataFrame:
     """Add each of the ``running`` aggregates, taken over all earlier rows of the key; null for the first."""
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    rows = _keyed(rows, keys, chunk)
     earlier_chunks = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
     summaries, carried, results = [], {}, {}
     for name, fold in running.items():
-        summaries.append(fold.summarize(fold.value, position).alias(f"_{name}"))
+        summaries.append(fold.summarize(fold.value, F.col(order)).alias(f"_{name}"))
         carried[f"_{name}"] = fold.aggregate(F.col(f"_{name}")).over(earlier_chunks)
         results[name] = fold.combine(fold.aggregate(fold.value).over(earlier_rows), F.col(f"_{name}"))
 
     chunks = rows.groupBy(*keys, chunk).agg(*summaries).withColumns(carried)
-    return rows.join(chunks, [*keys, chunk]).withColumns(results).drop(*carried)
+    return with_summary(rows, chunks, [*keys, chunk]).withColumns(results).drop(*carried)
 
 
 def with_row_numbers(
-    rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column | str], weight: Column | int = 1
+    rows: DataFrame, keys: Sequence[str], chunk: str, order: str, weight: Column | int = 1
 ) -> DataFrame:
     """Add ``row_no``, counting from 1 within the key, and ``row_count``, the key's total.
 
     A row may stand for ``weight`` rows; its ``row_no`` is then that of the last of them.
     """
-    weight = F.lit(weight)
+    rows, weight = _keyed(rows, keys, chunk), F.lit(weight)
     whole_key = Window.partitionBy(*keys)
-    chunks = rows.groupBy(*keys, chunk).agg(F.sum(weight).alias("size"))
+    chunks = rows.groupBy(*keys, chunk).agg(F.sum(weight).alias("_size"))
     offsets = chunks.select(
         *keys,
         chunk,
-        (F.sum("size").over(whole_key.orderBy(chunk)) - F.col("size")).alias("_offset"),
-        F.sum("size").over(whole_key).alias("row_count"),
+        (F.sum("_size").over(whole_key.orderBy(chunk)) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(whole_key).alias("row_count"),
     )
-    so_far = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     row_no = F.col("_offset") + F.sum(weight).over(so_far)
-    return rows.join(offsets, [*keys, chunk]).withColumn("row_no", row_no).drop("_offset")
+    return with_summary(rows, offsets, [*keys, chunk]).withColumn("row_no", row_no).drop("_offset")
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct ``value`` per key with its number of ``cases`` and its rank, for :func:`median_of`."""
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias("cases"))
-    return with_row_numbers(with_balanced_chunks(counted, keys, [value]), keys, "chunk", [value], F.col("cases"))
+    return with_row_numbers(with_balanced_chunks(counted, keys, [value]), keys, "chunk", "serial", F.col("cases"))
 
 
 def median_of(value: str) -> Column:

@@ -61,6 +61,6 @@ def finish_bars(partial: DataFrame, keys: Sequence[str] = FEED) -> DataFrame:
     return partial.select(*keys, "ts", opening, "high", "low", closing, "volume", "n_quotes")
 
 
-def quote_bars(quotes: DataFrame, interval_minutes: int = 1, keys: Sequence[str] = FEED) -> DataFrame:
+def quote_bars(quotes: DataFrame, interval_minutes: Column | int = 1, keys: Sequence[str] = FEED) -> DataFrame:
     """Bars per key from valid quotes. Quotes of equal time are ordered by ``seq``."""
     return finish_bars(merge_partial_bars(quotes_as_partial_bars(quotes, keys), interval_minutes, keys), keys)

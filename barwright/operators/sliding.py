@@ -45,7 +45,7 @@ def in_blocks(rows: DataFrame, *, before: int, after: int = 0) -> DataFrame:
     first_block = floor_div(F.greatest(row_no - after, F.lit(1)), size)
     last_block = floor_div(F.least(row_no + before, F.col("row_count")), size)
     return (
-        with_row_numbers(rows, ["pair"], "day", ["ts"])
+        with_row_numbers(rows, ["pair"], "day", "ts")
         .withColumn("block", F.explode(F.sequence(first_block, last_block)))
         .withColumn("borrowed", F.col("block") != floor_div(row_no, size))
         .repartition(shuffle_width(rows.sparkSession), "pair", "block")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import MINUTES_PER_DAY
+from barwright.operators.joins import with_summary
 from barwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,7 +54,7 @@ def with_exponential_smoothing(bars: DataFrame, smoothings: Mapping[str, Smoothi
     results = [
         (F.col(name) + F.col(f"{name}_start") * F.pow(decay, "step")).alias(name) for name, decay in decays.items()
     ]
-    return rows.join(starts, ["pair", "day"]).select(*bars.columns, *results)
+    return with_summary(rows, starts, ["pair", "day"]).select(*bars.columns, *results)
 
 
 def _start_states(days: pd.DataFrame, decays: Mapping[str, float]) -> pd.DataFrame:

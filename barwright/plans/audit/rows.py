@@ -9,7 +9,6 @@ from barwright.functions import clock
 from barwright.functions.measures import MEASURES, names_that_hold, null_cells
 from barwright.functions.parsing import parse_delivered_time
 from barwright.operators.bars import pick_rows
-from barwright.operators.columns import with_columns_once
 from barwright.operators.joins import lookup
 from barwright.operators.ordered import latest, with_id_chunks, with_preceding
 from barwright.plans.audit.files import with_stored_file
@@ -61,8 +60,8 @@ def delivered_row_defects(spark: SparkSession, data_dir: str) -> DataFrame:
             (null_cells() > 0).alias("null_measure"),
         )
     )
-    ts = F.col("ts")
-    in_file_order = with_preceding(with_id_chunks(rows, "line_no"), ["delivery_id"], "chunk", ["line_no"], above=latest(ts))
+    ts, chunked = F.col("ts"), with_id_chunks(rows, "line_no")
+    in_file_order = with_preceding(chunked, ["delivery_id"], "chunk", "line_no", above=latest(ts))
     own_defects = names_that_hold(
         bad_timestamp=ts.isNull(),
         null_flag=F.col("null_flag"),
@@ -71,7 +70,7 @@ def delivered_row_defects(spark: SparkSession, data_dir: str) -> DataFrame:
         out_of_order=ts < F.col("above"),
     )
     time_defects = names_that_hold(repeated=F.col("line_no") > F.col("first_line"), hole_after=F.col("hole_after"))
-    at_suspect_times = rows.join(_suspect_times(rows), TIME_KEY)
+    at_suspect_times = lookup(rows, materialize(_suspect_times(rows)), TIME_KEY, salt_by="line_no")
     return in_file_order.select(*ROW_KEY, F.explode(own_defects).alias("defect")).union(
         at_suspect_times.select(*ROW_KEY, F.explode(time_defects))
     )
@@ -110,7 +109,7 @@ def delivery_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     Minutes are compared by their time text, and the first line of a repeated one stands for it.
     """
     register = with_id_chunks(read_table(spark, data_dir, "deliveries"), "delivery_id")
-    links = with_preceding(register, ["pair"], "chunk", ["delivery_id"], previous_id=latest(F.col("delivery_id")))
+    links = with_preceding(register, ["pair"], "chunk", "delivery_id", previous_id=latest(F.col("delivery_id")))
     links = materialize(links.where(F.isnotnull("previous_id")).select("delivery_id", "pair", "previous_id"))
 
     key, values = ["delivery_id", "ts_text"], [*MEASURES, "missing_bar"]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.operators.bars import BAR_KEY, first_arrivals, pick_rows, within_rolling_window
-from barwright.operators.grid import align
+from barwright.operators.grid import LANE, align, each_minute, grid_days, grid_time
 from barwright.operators.ordered import with_row_numbers
 from barwright.plans.extraction.segments import LAST_DATE
+from barwright.session import shuffle_width
 from barwright.sources.tables import read_table
 
 AFTER_ALL_DAYS = 2**62
@@ -32,10 +33,16 @@ def dedup_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     winners = pick_rows(read_table(spark, data_dir, "vendor_bars"), BAR_KEY, ["bar_id"], ["bar_id", *MEASURES])
     by_day = winners.withColumn("day", F.coalesce(clock.day_number("ts"), F.lit(AFTER_ALL_DAYS)))
-    numbered = with_row_numbers(by_day, ["pair"], "day", ["ts"])
+    numbered = with_row_numbers(by_day, ["pair"], "day", "ts")
     return numbered.select("pair", "row_no", "ts", "bar_id", *MEASURES, "copies")
 
 
+def minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the minutes for which each pair should have a bar: every 60 seconds from its first bar to its last."""
+    days = grid_days(first_arrivals(read_table(spark, data_dir, "vendor_bars")))
+    return each_minute(days.repartition(shuffle_width(spark), *LANE)).select("pair", grid_time("minute").alias("ts"))
+
+
 def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each pair's bars on its continuous minute grid, weekends included, and flag the missing minutes."""
     aligned = align(first_arrivals(read_table(spark, data_dir, "vendor_bars")))

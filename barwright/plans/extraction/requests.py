@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
+from barwright.functions.measures import MEASURES
 from barwright.functions.naming import date_span_label, raw_file_name
-from barwright.operators.quotes import (
-    FEED,
-    SIDES,
-    finish_bars,
-    merge_partial_bars,
-    quotes_as_partial_bars,
-    valid_quotes,
-)
+from barwright.operators.joins import has_hot_key, lookup, salted_join
+from barwright.operators.quotes import FEED, SIDES, quote_bars, valid_quotes
 from barwright.session import materialize, output_folder
 from barwright.sources.tables import read_table, save_parquet, write_table
 
+SERIES = [*FEED, "interval_minutes"]
+BARS_PER_PAGE = 512
+
 
 def request_problem() -> Column:
     """Why a request can't be answered, or null if it can."""
@@ -36,43 +34,40 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
-    """The bars that each usable request asks for: those of its feed whose start lies in its range.
+    """The bars that each usable request asks for: those of its series whose start lies in its range.
 
-    Quotes are reduced to minute bars once, however many requests overlap. Requests are then cut
-    into the days on which their feed has quotes and meet the minutes by an equi-join on the day.
+    Each *series*, a pair, side and interval, is aggregated once however many requests overlap.
+    Requests are then cut into pages of consecutive bars and meet those by an equi-join.
     """
-    minutes = materialize(merge_partial_bars(quotes_as_partial_bars(valid_quotes(messages))))
-    minutes = minutes.withColumn("day", clock.day_number("ts"))
-    quoted = minutes.groupBy(*FEED).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-
-    interval = F.col("interval_minutes")
-    last_minute = clock.minute_number(clock.bucket_start("end_ts", interval)) + interval - 1
-    first_day = F.greatest("first_day", clock.day_number("start_ts"))
-    last_day = F.least("last_day", clock.floor_div(last_minute, clock.MINUTES_PER_DAY))
-    request_days = (
-        requests.where(request_problem().isNull())
-        .join(quoted, [*FEED])
-        .withColumn("day", F.explode(F.when(first_day <= last_day, F.sequence(first_day, last_day))))
-    )
-    wanted = minutes.join(request_days, [*FEED, "day"]).where(
-        clock.bucket_start("ts", interval).between(F.col("start_ts"), F.col("end_ts"))
-    )
-    keys = ["request_id", "pair"]
-    return finish_bars(merge_partial_bars(wanted, interval, keys), keys)
+    requests = requests.where(request_problem().isNull())
+    interval, start, end = F.col("interval_minutes"), F.col("start_ts"), F.col("end_ts")
+    demand = requests.groupBy(*SERIES).agg(F.min(start).alias("start_ts"), F.max(end).alias("end_ts"))
+    quotes = lookup(valid_quotes(messages), demand, FEED, salt_by="seq")
+    quotes = quotes.where(clock.bucket_start("ts", interval).between(start, end))
+
+    def page_of(ts: Column | str) -> Column:
+        return clock.floor_div(clock.minute_number(ts), interval.cast("long") * BARS_PER_PAGE)
+
+    bars = materialize(quote_bars(quotes, interval, SERIES).withColumn("page", page_of("ts")))
+    extents = materialize(bars.groupBy(*SERIES).agg(F.min("page").alias("lowest"), F.max("page").alias("highest")))
+    first, last = F.greatest("lowest", page_of(start)), F.least("highest", page_of(end))
+    requests = lookup(requests, extents, SERIES, salt_by="request_id").where(first <= last)
+    pages, key = requests.withColumn("page", F.explode(F.sequence(first, last))), [*SERIES, "page"]
+    answers = salted_join(pages, bars, key, salt_by="request_id", hot=has_hot_key(pages, key))
+    return answers.where(F.col("ts").between(start, end)).select("request_id", "pair", "ts", *MEASURES, "n_quotes")
 
 
 def extract_requested_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every extraction request from the quote feed.
 
-    The bars go to ``<out_dir>/requested_bars``, clustered and sorted by request, so that a filter
+    The bars go to ``<out_dir>/requested_bars``. Its files are sorted by request, so that a filter
     on ``request_id`` skips the rest without a folder per request. Unusable requests go to
     ``<out_dir>/rejected_requests``.
     """
     out_dir = output_folder(spark, out_dir)
     save_parquet(rejected_requests(spark, data_dir), f"{out_dir}/rejected_requests")
     bars = answer_requests(read_table(spark, data_dir, "extract_requests"), read_table(spark, data_dir, "fx_quotes"))
-    by_request = bars.hint("rebalance", "request_id").sortWithinPartitions("request_id", "ts")
-    return write_table(by_request, f"{out_dir}/requested_bars")
+    return write_table(bars.sortWithinPartitions("request_id", "ts"), f"{out_dir}/requested_bars")
 
 
 def year_segments(spark: SparkSession, data_dir: str) -> DataFrame:

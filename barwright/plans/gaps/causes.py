@@ -1,4 +1,4 @@
-"""Why minutes are missing."""
+"""Why minutes are missing, and which of them are worth asking the vendor for again."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from barwright.functions import clock
 from barwright.functions.naming import base_currency, quote_currency
 from barwright.operators.bars import first_arrivals
 from barwright.operators.grid import LANE, grid_days, grid_time, minutes_covered, missing_stretches
+from barwright.operators.intervals import merge_intervals
+from barwright.operators.joins import with_summary
 from barwright.sources.tables import read_table
 
 
@@ -25,7 +27,8 @@ def _closures_by_lane(days: DataFrame, closures: DataFrame) -> DataFrame:
         return clock.floor_div(F.unix_micros(ts) - F.col("phase") - 1, clock.MINUTE) + 1
 
     closed = F.struct(first_minute_from("start_ts").alias("start"), first_minute_from("end_ts").alias("stop"))
-    return exposed.join(notices, ["currency", "day"]).groupBy(*LANE).agg(F.collect_set(closed).alias("closed"))
+    affected = exposed.join(notices.hint("merge"), ["currency", "day"])
+    return affected.groupBy(*LANE).agg(F.collect_set(closed).alias("closed"))
 
 
 def explain_gaps(bars: DataFrame, closures: DataFrame) -> DataFrame:
@@ -48,8 +51,7 @@ def explain_gaps(bars: DataFrame, closures: DataFrame) -> DataFrame:
         .otherwise("unexplained")
     )
     return (
-        missing_stretches(bars)
-        .join(_closures_by_lane(grid_days(bars), closures), LANE, "left")
+        with_summary(missing_stretches(bars), _closures_by_lane(grid_days(bars), closures), LANE, "left")
         .withColumn("cuts", cuts)
         .select("*", F.posexplode("cuts").alias("cut", "minute"))
         .where(minute < stop)
@@ -79,3 +81,21 @@ def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(grid_time("last_minute")).alias("last_ts"),
         )
     )
+
+
+def refetch_requests(spark: SparkSession, data_dir: str, *, bridge_minutes: int = 60) -> DataFrame:
+    """Turn the gaps that no weekend or closure explains into as few download requests as is sensible.
+
+    Missing minutes at most ``bridge_minutes`` apart share a request, whose range includes both
+    ends. ``n_missing`` is the number of minutes that it could recover.
+    """
+    bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
+    gaps = explain_gaps(bars, read_table(spark, data_dir, "market_closures"))
+    recoverable = gaps.where(F.col("cause").isin("null_open", "unexplained")).select(
+        "pair",
+        grid_time("first_minute").alias("start"),
+        grid_time("last_minute").alias("end"),
+        minutes_covered().alias("n_missing"),
+    )
+    requests = merge_intervals(recoverable, ["pair"], 60 * bridge_minutes, n_missing=F.sum)
+    return requests.withColumnsRenamed({"start": "start_ts", "end": "end_ts"})

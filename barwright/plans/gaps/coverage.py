@@ -45,6 +45,14 @@ def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_statistics(align(bars), grid_spans(bars))
 
 
+def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each pair's grid minutes by their ``missing_bar`` flag, for the values that occur, weekends included."""
+    days = daily_coverage(first_arrivals(read_table(spark, data_dir, "vendor_bars")))
+    real, missing = F.col("real_bars"), F.col("expected") - F.col("real_bars")
+    flags = days.select("pair", F.stack(F.lit(2), F.lit(False), real, F.lit(True), missing).alias("missing_bar", "n"))
+    return flags.where(F.col("n") > 0).groupBy("pair", "missing_bar").agg(F.sum("n").alias("n"))
+
+
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the share of weekday minutes with a real bar per pair by day, month and year, and in total.
 

@@ -26,13 +26,13 @@ def _gap_class(minutes: Column) -> Column:
 
 
 def fill_error_by_gap_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the price has moved when a gap ends, by gap length, to judge how long a fill can be trusted.
+    """Measure how far the price has moved when a gap ends, by gap length, to tell how long a fill can be trusted.
 
     The move is from the close before the gap to the open after it, in basis points.
     """
     bars = priced_bars(read_table(spark, data_dir, "vendor_bars"))
     linked = with_preceding(
-        bars, ["pair"], "day", ["minute"], prior_minute=latest(F.col("minute")), prior_close=latest(F.col("close"))
+        bars, ["pair"], "day", "minute", prior_minute=latest(F.col("minute")), prior_close=latest(F.col("close"))
     )
     jumps = linked.where(F.isnotnull("prior_minute")).select(
         "pair",

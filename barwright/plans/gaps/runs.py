@@ -35,7 +35,7 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the missing minutes into gaps, ranked within each pair by the weekday minutes they cost."""
     gaps = gaps_of(first_arrivals(read_table(spark, data_dir, "vendor_bars")))
     worst_first = [F.desc("weekday_minutes"), "gap_start"]
-    ranked = with_row_numbers(with_balanced_chunks(gaps, ["pair"], worst_first), ["pair"], "chunk", worst_first)
+    ranked = with_row_numbers(with_balanced_chunks(gaps, ["pair"], worst_first), ["pair"], "chunk", "serial")
     return ranked.select(*gaps.columns, F.col("row_no").alias("gap_rank"))
 
 

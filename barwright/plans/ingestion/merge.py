@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.errors import require_none
-from barwright.operators.lines import LINE_KEY, bad_lines, good_rows, judge_lines, read_lines
+from barwright.operators.lines import LINE_KEY, bad_lines, check_lines, good_rows, read_lines
 from barwright.session import materialize, output_folder
 from barwright.sources.raw_csv import Segments, read_segments
 from barwright.sources.tables import save_parquet, write_table
@@ -26,11 +26,11 @@ def ingest_segments(segments: Segments, out_dir: str, *, strict: bool = False) -
     save_parquet(absent, f"{out_dir}/absent_files")
     if strict:
         require_none(absent, "absent file")
-    judged = materialize(judge_lines(segments.lines, segments.files))
-    quarantine = write_table(bad_lines(judged), f"{out_dir}/quarantine")
+    checked = materialize(check_lines(segments.lines, segments.files))
+    quarantine = write_table(bad_lines(checked), f"{out_dir}/quarantine")
     if strict:
         require_none(quarantine, "unreadable line")
-    return good_rows(judged)
+    return good_rows(checked)
 
 
 def merge_raw_segments(
@@ -56,7 +56,7 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Set aside every unreadable raw line with the reason, so that junk never passes for a gap."""
     files, lines = read_segments(spark, data_dir, file_list)
-    return write_table(bad_lines(judge_lines(lines, files)), f"{output_folder(spark, out_dir)}/quarantine")
+    return write_table(bad_lines(check_lines(lines, files)), f"{output_folder(spark, out_dir)}/quarantine")
 
 
 def parse_utc_timestamps(

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT file_id, line_no, pair, ts, open, high, low, close, volume FROM judged_lines WHERE reason IS NULL
+-- uses: checked_lines
+SELECT file_id, line_no, pair, ts, open, high, low, close, volume FROM checked_lines WHERE reason IS NULL

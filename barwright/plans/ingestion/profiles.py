@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.measures import MEASURES
-from barwright.operators.lines import LINE_KEY, good_rows, header_names, judge_lines, normalized_names
+from barwright.operators.lines import LINE_KEY, check_lines, good_rows, header_names, normalized_names
 from barwright.operators.ordered import highest, with_id_chunks, with_preceding
 from barwright.sources.raw_csv import read_segments
 from barwright.sources.tables import read_table
@@ -47,7 +47,7 @@ def merged_shape(spark: SparkSession, data_dir: str, *, file_list: str | None =
         F.sort_array(F.collect_list(F.struct("first_seen", "name")))["name"].alias("names"),
     )
     rows = (
-        good_rows(judge_lines(lines, files))
+        good_rows(check_lines(lines, files))
         .groupBy("pair")
         .agg(
             F.count("*").alias("n_rows"),
@@ -82,7 +82,7 @@ def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is late if one with a later time was loaded before it.
     """
     raw = with_id_chunks(read_table(spark, data_dir, "vendor_bars"), "bar_id")
-    seen = with_preceding(raw, ["pair"], "chunk", ["bar_id"], newest_before=highest(F.col("ts")))
+    seen = with_preceding(raw, ["pair"], "chunk", "bar_id", newest_before=highest(F.col("ts")))
     return seen.groupBy("pair").agg(
         F.count("*").alias("n_rows"),
         F.min("ts").alias("earliest"),

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT file_id, line_no, pair, reason, line FROM judged_lines WHERE reason IS NOT NULL
+-- uses: checked_lines
+SELECT file_id, line_no, pair, reason, line FROM checked_lines WHERE reason IS NOT NULL

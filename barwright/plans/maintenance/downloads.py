@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
-from barwright.operators.bars import BAR_KEY, first_arrivals, pick_rows
+from barwright.operators.bars import BAR_KEY, RECENCY, first_arrivals, pick_rows
 from barwright.operators.batches import consecutive_batches
-from barwright.operators.joins import lookup
+from barwright.operators.joins import has_hot_key, lookup, salted_join
 from barwright.session import materialize, output_folder
 from barwright.sources.snapshots import Snapshot, calendar_partitions
 from barwright.sources.tables import read_table
 
 ARRIVAL = ["download_id", "bar_id"]
-RECENCY = ["fetched_at", "bar_id"]
 
 
 def _month() -> Column:
@@ -47,25 +46,17 @@ def merge_download_batch(rows: DataFrame, folder: str) -> None:
 def _ledger_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """How the rows of each download relate to the bars that are ``stored`` once they have been merged."""
     dated, measures = F.isnotnull("ts"), F.struct(*MEASURES)
-    # Copies and undated rows collapse before the join, so neither can crowd one of its tasks.
-    versions = rows.groupBy("download_id", *BAR_KEY, *[F.when(dated, F.col(m)).alias(m) for m in MEASURES]).agg(
-        F.count("*").alias("copies"), F.min("bar_id").alias("bar_id")
-    )
     kept = stored.select(*BAR_KEY, F.col("bar_id").alias("kept_id"), measures.alias("kept"))
-
-    def rows_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
     inserted, agrees = F.count_if(F.col("bar_id") == F.col("kept_id")), measures.eqNullSafe(F.col("kept"))
     return (
-        versions.join(kept, BAR_KEY, "left")
+        salted_join(rows, kept, BAR_KEY, "left", salt_by="bar_id", hot=has_hot_key(rows, BAR_KEY))
         .groupBy("download_id")
         .agg(
-            F.sum("copies").alias("n_rows"),
-            rows_with(~dated).alias("undated"),
+            F.count("*").alias("n_rows"),
+            F.count_if(~dated).alias("undated"),
             inserted.alias("inserted"),
-            (rows_with(agrees) - inserted).alias("repeated"),
-            rows_with(dated & ~agrees).alias("conflicting"),
+            (F.count_if(agrees) - inserted).alias("repeated"),
+            F.count_if(dated & ~agrees).alias("conflicting"),
         )
     )
 

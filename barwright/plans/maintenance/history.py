@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
-from barwright.operators.bars import BAR_KEY
+from barwright.operators.bars import BAR_KEY, RECENCY, pick_rows
 from barwright.operators.ordered import with_balanced_chunks
 from barwright.session import output_folder
 from barwright.sources.tables import read_table, write_table
@@ -22,11 +22,10 @@ def version_history(raw: DataFrame) -> DataFrame:
     place. Changes are found within balanced chunks, where each chunk's first row counts as a
     change until one summary row per chunk has settled whether it really is one.
     """
-    order, measures = ["fetched_at", "bar_id"], F.struct(*MEASURES)
-    rows = raw.where(F.isnotnull("ts")).select(*BAR_KEY, *order, measures.alias("measures"))
-    in_chunk = Window.partitionBy(*BAR_KEY, "chunk").orderBy(*order)
+    rows = raw.where(F.isnotnull("ts")).select(*BAR_KEY, *RECENCY, F.struct(*MEASURES).alias("measures"))
+    in_chunk = Window.partitionBy(*BAR_KEY, "chunk").orderBy("serial")
     candidates = (
-        with_balanced_chunks(rows, BAR_KEY, order)
+        with_balanced_chunks(rows, BAR_KEY, RECENCY)
         .withColumn("is_change", ~F.equal_null("measures", F.lag("measures").over(in_chunk)))
         .where("is_change")
         .withColumns({"local_no": F.row_number().over(in_chunk), "next_change": F.lead("fetched_at").over(in_chunk)})
@@ -49,7 +48,7 @@ def version_history(raw: DataFrame) -> DataFrame:
         F.min(first_change).over(later_chunks).alias("later_change"),
     )
     return (
-        candidates.join(seams, [*BAR_KEY, "chunk"])
+        candidates.join(seams.hint("merge"), [*BAR_KEY, "chunk"])
         .where((F.col("local_no") > 1) | ~continues)
         .select(
             *BAR_KEY,
@@ -71,3 +70,13 @@ def bar_revision_history(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store every version of each bar in ``<out_dir>/bar_history``. A return to older values is a new version."""
     history = version_history(read_table(spark, data_dir, "vendor_bars"))
     return write_table(history, f"{output_folder(spark, out_dir)}/bar_history")
+
+
+def bars_known_at(spark: SparkSession, data_dir: str, *, moment: datetime = datetime(2025, 11, 24)) -> DataFrame:
+    """Show each bar in the newest version fetched by ``moment``, to rerun a study on the data it had then.
+
+    This needs no stored history; with one, ``known_at`` gives the same bars by a filter.
+    """
+    raw = read_table(spark, data_dir, "vendor_bars")
+    fetched = raw.where(F.isnotnull("ts") & (F.col("fetched_at") <= clock.utc_literal(moment)))
+    return pick_rows(fetched, BAR_KEY, RECENCY, MEASURES, F.max_by).drop("copies")

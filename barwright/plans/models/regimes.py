@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.measures import range_bps
+from barwright.functions.measures import range_bps, sum_of
 from barwright.operators.bars import priced_bars
 from barwright.session import materialize, output_folder
 from barwright.sources.tables import read_table, save_parquet, small_table
@@ -26,18 +26,28 @@ def _fit_scaling(hours: DataFrame, features: Mapping[str, Column]) -> dict[str,
     return {name: (mean or 0.0, deviation or 0.0) for name, (mean, deviation) in moments.first().asDict().items()}
 
 
-def _fit_clusters(points: DataFrame, k: int, total_variance: float) -> KMeansModel:
-    """K-means, run until it converges, and again from other starts if the outcome is poor."""
+def _fit_centres(points: DataFrame, k: int) -> list[list[float]]:
+    """Up to ``k`` centres for distinct, weighted ``points``: k-means, run again from other starts if it does poorly."""
+    if len(few := points.take(k + 1)) <= k:
+        return [row.point for row in few]
+    squared_norm = F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x)
+    accepted_cost = ACCEPTED_RESIDUAL * points.agg(F.sum(squared_norm * F.col("count"))).first()[0]
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
 
-    def shortcomings(model: KMeansModel) -> tuple[int, float]:
-        return k - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
-
-    models = []
+    outcomes = []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=max(k, 2), weightCol="count", maxIter=300, tol=1e-3, seed=seed).fit(points))
-        if shortcomings(models[-1]) <= (0, ACCEPTED_RESIDUAL * total_variance):
+        model = KMeans(k=k, weightCol="count", maxIter=300, tol=1e-3, seed=seed).fit(vectors)
+        empty_clusters = k - sum(size > 0 for size in model.summary.clusterSizes)
+        outcomes.append((empty_clusters, model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]))
+        if not empty_clusters and model.summary.trainingCost <= accepted_cost:
             break
-    return min(models, key=shortcomings)
+    return min(outcomes)[-1]
+
+
+def nearest_centre(point: Column, centres: Sequence[Sequence[float]]) -> Column:
+    """The index of the centre that lies closest to ``point``."""
+    distances = F.array(*[sum_of(*[(point[axis] - x) ** 2 for axis, x in enumerate(centre)]) for centre in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def market_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, regimes: int = 4) -> DataFrame:
@@ -56,22 +66,17 @@ def market_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     features = {"n_bars": F.col("n_bars"), "log_range": F.log1p("range_bps")}
     scaling = _fit_scaling(hours, features)
     scores = [(features[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()]
-    located = hours.withColumn("features", array_to_vector(F.array(*scores)))
-
-    points = materialize(located.groupBy("features").count())
-    n_points, n_hours = points.agg(F.count("*"), F.sum("count")).first()
-    if not n_points:
+    located = hours.withColumn("point", F.array(*scores))
+    centres = _fit_centres(materialize(located.groupBy("point").count()), regimes)
+    if not centres:
         return hours.withColumn("regime", F.lit(0))
-    total_variance = n_hours * sum(spread > 0 for _, spread in scaling.values())
-    model = _fit_clusters(points, min(regimes, n_points), total_variance)
 
-    clustered = model.transform(located)
-    calmest_first = clustered.groupBy("prediction").agg(F.avg("range_bps").alias("mean")).orderBy("mean", "prediction")
-    clusters = [row.prediction for row in calmest_first.take(regimes)]
-    centres = [(regime, *model.clusterCenters()[cluster].tolist()) for regime, cluster in enumerate(clusters)]
+    clusters = located.groupBy(nearest_centre(F.col("point"), centres).alias("cluster"))
+    calmest_first = clusters.agg(F.avg("range_bps").alias("mean")).orderBy("mean", "cluster").take(regimes)
+    centres = [centres[row.cluster] for row in calmest_first]
+
+    numbered = [(regime, *centre) for regime, centre in enumerate(centres)]
     scales = [(name, *moments) for name, moments in scaling.items()]
-    save_parquet(small_table(spark, centres, "regime INT, n_bars DOUBLE, log_range DOUBLE"), f"{folder}/centres")
+    save_parquet(small_table(spark, numbered, "regime INT, n_bars DOUBLE, log_range DOUBLE"), f"{folder}/centres")
     save_parquet(small_table(spark, scales, "feature STRING, mean DOUBLE, deviation DOUBLE"), f"{folder}/scaling")
-
-    regime = F.array_position(F.lit(clusters), F.col("prediction")) - 1
-    return clustered.select(*hours.columns, regime.cast("int").alias("regime"))
+    return located.select(*hours.columns, nearest_centre(F.col("point"), centres).alias("regime"))

@@ -66,8 +66,8 @@ def volatility_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     training, held_out = examples.where("is_training"), examples.where(~F.col("is_training"))
 
     predicted = fit_and_predict(LinearRegression(regParam=1e-3, solver="normal"), training, held_out, f"{folder}/model")
-    level = F.greatest(F.lit(0.0), F.least("prediction", F.lit(MAX_LEVEL)))
-    forecasts = predicted.select("pair", F.col("ts").alias("block_ts"), "actual_bps", F.expm1(level).alias("forecast_bps"))
+    forecast = F.expm1(F.greatest(F.lit(0.0), F.least("prediction", F.lit(MAX_LEVEL))))
+    forecasts = predicted.select("pair", F.col("ts").alias("block_ts"), "actual_bps", forecast.alias("forecast_bps"))
 
     means = training.groupBy("pair").agg(F.avg("actual_bps").alias("mean_bps"))
     compared = lookup(forecasts, means, ["pair"], "left", salt_by="block_ts").fillna({"mean_bps": 0.0})

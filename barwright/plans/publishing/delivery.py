@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.functions.fingerprint import fingerprint
 from barwright.functions.measures import MEASURES
-from barwright.functions.naming import DELIVERABLE_SUFFIXES, deliverable_names, delivery_stem, storable_name
+from barwright.functions.naming import deliverable_names, delivery_stem, storable_name
+from barwright.operators.bars import first_arrivals
 from barwright.operators.fill import continuous_bars, forward_fill, no_fill
 from barwright.operators.grid import daily_coverage, grid_days, missing_minutes
 from barwright.operators.joins import lookup
 from barwright.session import materialize
 from barwright.sources.deliverables import DEFAULT_SOURCE, FILLED, UNFILLED, Deliverables, metadata_note
 from barwright.sources.snapshots import Snapshot
+from barwright.sources.tables import read_table
+
+REPORTED_COUNTS = ["total_rows", "real_bars", "filled_bars", "null_cells", "gap_lines"]
 
 
 def _stem_of_days() -> Column:
@@ -31,6 +33,13 @@ def delivery_stems(bars: DataFrame) -> DataFrame:
     return grid_days(bars).groupBy("pair").agg(_stem_of_days())
 
 
+def artifact_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the four files that publishing the vendor's bars would give each pair, without writing any."""
+    days = grid_days(first_arrivals(read_table(spark, data_dir, "vendor_bars")))
+    stems = days.where(clock.is_weekday(F.col("day"))).groupBy("pair").agg(_stem_of_days())
+    return stems.select("pair", deliverable_names("stem"))
+
+
 def _wanted_deliveries(bars: DataFrame, options: str) -> DataFrame:
     """One row per pair with a weekday minute: ``stem``, ``has_gaps``, and what it is ``made_from``."""
     calendars = (
@@ -56,7 +65,7 @@ def publish_deliveries(bars: DataFrame, out_dir: str, *, fill: bool = True, sour
 
     The manifest lists complete deliveries only: a pair is taken off it before its files are touched
     and put back once all four are there. It also holds a fingerprint of what each was made from,
-    so a rerun skips finished pairs and redoes those that are unfinished, changed or short of a file.
+    so a rerun skips finished pairs and redoes those that are unfinished, changed or damaged.
     """
     spark = bars.sparkSession
     files = Deliverables(spark, out_dir, keep_others=True)
@@ -78,8 +87,7 @@ def publish_deliveries(bars: DataFrame, out_dir: str, *, fill: bool = True, sour
     profile = materialize(files.profile().join(due, "pair", "left_semi"))
     files.write_metadata(profile, source, metadata_note(treatment))
     files.write_gap_summaries(profile, source, treatment)
-    for kind in DELIVERABLE_SUFFIXES:
-        files.name_files(kind, due)
+    files.name_files(due)
 
     manifest.append("files", due.select("pair", "stem", "made_from", deliverable_names("stem")))
     manifest.commit()
@@ -88,7 +96,7 @@ def publish_deliveries(bars: DataFrame, out_dir: str, *, fill: bool = True, sour
 def _withdraw_unfinished(wanted: DataFrame, manifest: Snapshot, files: Deliverables) -> DataFrame:
     """The ``wanted`` deliveries that still have to be written, after taking them off the manifest."""
     listed = manifest.read("files")
-    finished = _file_check(listed, files).where("files_ok")
+    finished = _validate(listed, files).where(F.col("files_ok") & F.col("metadata_ok"))
     due = materialize(wanted.join(finished, ["pair", "made_from"], "left_anti"))
     manifest.replace("files", listed.join(due, "pair", "left_anti"))
     manifest.commit()
@@ -97,35 +105,34 @@ def _withdraw_unfinished(wanted: DataFrame, manifest: Snapshot, files: Deliverab
 
 def _file_check(listed: DataFrame, files: Deliverables) -> DataFrame:
     """One row per delivery on the manifest; ``files_ok`` says whether all its files are in storage."""
-    listings = [
-        files.files(kind).listing().select("pair", F.lit(kind).alias("kind"), "name", "path")
-        for kind in DELIVERABLE_SUFFIXES
-    ]
     return (
         listed.withColumn("name", storable_name("file_name"))
-        .join(reduce(DataFrame.union, listings), ["pair", "kind", "name"], "left")
+        .join(files.listing(), ["pair", "kind", "name"], "left")
         .groupBy("pair", "stem", "made_from")
         .agg(F.every(F.isnotnull("path")).alias("files_ok"))
     )
 
 
-def validate_published(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per delivery on the manifest of ``out_dir``, computed from the files as they are in storage.
-
-    ``ok`` means that all four files exist, the metadata agrees with the CSV, and no cell is empty.
-    """
-    files = Deliverables(spark, out_dir)
+def _validate(listed: DataFrame, files: Deliverables) -> DataFrame:
     gap_lines = files.read_gap_lists().groupBy("pair").agg(F.count("*").alias("gap_lines"))
     stated = F.struct("record.pair", "record.from", "record.to", "record.total_rows", "record.missing_bars")
     found = F.struct("pair", "first_timestamp", "last_timestamp", "total_rows", "filled_bars")
-    counts = ["total_rows", "real_bars", "filled_bars", "null_cells", "gap_lines"]
     return (
-        _file_check(Snapshot(spark, f"{out_dir}/manifest").read("files"), files)
+        _file_check(listed, files)
         .join(files.profile(), "pair", "left")
         .join(gap_lines, "pair", "left")
         .join(files.read_metadata(), "pair", "left")
-        .fillna(0, counts)
+        .fillna(0, REPORTED_COUNTS)
         .withColumn("metadata_ok", stated.eqNullSafe(found))
-        .withColumn("ok", F.col("files_ok") & F.col("metadata_ok") & (F.col("null_cells") == 0))
-        .select("pair", "stem", "first_timestamp", "last_timestamp", *counts, "files_ok", "metadata_ok", "ok")
     )
+
+
+def validate_published(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per delivery on the manifest of ``out_dir``, computed from the files as they are in storage.
+
+    ``ok`` means that all four files exist, the metadata agrees with the CSV, and no cell is empty.
+    """
+    checked = _validate(Snapshot(spark, f"{out_dir}/manifest").read("files"), Deliverables(spark, out_dir))
+    ok = F.col("files_ok") & F.col("metadata_ok") & (F.col("null_cells") == 0)
+    described = ["pair", "stem", "first_timestamp", "last_timestamp", *REPORTED_COUNTS]
+    return checked.select(*described, "files_ok", "metadata_ok", ok.alias("ok"))

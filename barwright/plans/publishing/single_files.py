@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.bars import first_arrivals
-from barwright.operators.fill import Fill, continuous_bars, forward_fill, no_fill
+from barwright.operators.fill import continuous_bars, forward_fill, no_fill
 from barwright.operators.grid import missing_minutes
 from barwright.operators.lines import LINE_KEY
 from barwright.plans.ingestion.merge import ingest_segments
@@ -17,11 +17,12 @@ from barwright.sources.raw_csv import read_segments
 from barwright.sources.tables import read_table
 
 
-def _write_final_csvs(bars: DataFrame, out_dir: str, fill: Fill) -> Deliverables:
+def publish_final_csvs(bars: DataFrame, out_dir: str, *, fill: bool = True) -> DataFrame:
+    """Write deduplicated ``bars`` as each pair's final CSV in ``<out_dir>/bars``, and read those back."""
     files = Deliverables(bars.sparkSession, out_dir)
-    files.write_bars(continuous_bars(bars, fill))
-    files.name_files("bars", delivery_stems(bars))
-    return files
+    files.write_bars(continuous_bars(bars, forward_fill() if fill else no_fill()))
+    files.name_files(delivery_stems(bars), "bars")
+    return files.read_bars()
 
 
 def clean_raw_segments(
@@ -40,7 +41,7 @@ def clean_raw_segments(
     """
     out_dir = output_folder(spark, out_dir)
     rows = ingest_segments(read_segments(spark, data_dir, file_list), out_dir, strict=strict)
-    return _write_final_csvs(first_arrivals(rows, LINE_KEY), out_dir, forward_fill() if fill else no_fill()).read_bars()
+    return publish_final_csvs(first_arrivals(rows, LINE_KEY), out_dir, fill=fill)
 
 
 def clean_bars_unfilled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def clean_bars_unfilled(spark: SparkSession, data_dir: str, out_dir: str | None
     For clients who fill by rules of their own. Returns the rows read back from ``<out_dir>/bars``.
     """
     bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
-    return _write_final_csvs(bars, output_folder(spark, out_dir), no_fill()).read_bars()
+    return publish_final_csvs(bars, output_folder(spark, out_dir), fill=False)
 
 
 def publish_missing_timestamps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def publish_missing_timestamps(spark: SparkSession, data_dir: str, out_dir: str
     bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
     files = Deliverables(spark, output_folder(spark, out_dir))
     files.write_gap_lists(missing_minutes(bars))
-    files.name_files("gap_list", delivery_stems(bars))
+    files.name_files(delivery_stems(bars), "gap_list")
     return files.read_gap_lists(numbered=True).select("pair", "line_no", "timestamp")
 
 
@@ -69,9 +70,10 @@ def publish_metadata(
     Bounds and counts are taken from the stored CSV, so they describe what the client gets.
     """
     bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
-    files = _write_final_csvs(bars, output_folder(spark, out_dir), forward_fill())
+    files = Deliverables(spark, output_folder(spark, out_dir))
+    files.write_bars(continuous_bars(bars))
     files.write_metadata(files.profile(), source, metadata_note())
-    files.name_files("metadata", delivery_stems(bars))
+    files.name_files(delivery_stems(bars), "bars", "metadata")
     return files.read_metadata().select(F.col("record.*")).withColumnsRenamed({"from": "from_ts", "to": "to_ts"})
 
 
@@ -80,7 +82,8 @@ def publish_gap_summary(
 ) -> DataFrame:
     """Publish each pair's final CSV and a readable summary of its coverage and fills, and return the summaries."""
     bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
-    files = _write_final_csvs(bars, output_folder(spark, out_dir), forward_fill())
+    files = Deliverables(spark, output_folder(spark, out_dir))
+    files.write_bars(continuous_bars(bars))
     files.write_gap_summaries(files.profile(), source)
-    files.name_files("gap_summary", delivery_stems(bars))
+    files.name_files(delivery_stems(bars), "bars", "gap_summary")
     return files.read_gap_summaries()

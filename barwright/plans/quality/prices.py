@@ -37,7 +37,8 @@ def price_spikes(spark: SparkSession, data_dir: str, *, neighbours: int = 10, to
     The median takes in the bar and its ``neighbours`` priced bars on either side, across any gaps.
     """
     blocks = in_blocks(priced_bars(read_table(spark, data_dir, "vendor_bars")), before=neighbours, after=neighbours)
-    nearby = blocks.withColumn("nearby", F.collect_list("close").over(block_window().rowsBetween(-neighbours, neighbours)))
+    around = block_window().rowsBetween(-neighbours, neighbours)
+    nearby = blocks.withColumn("nearby", F.collect_list("close").over(around))
     bars = with_columns_once(nearby.where(~F.col("borrowed")), closes=F.sort_array("nearby"))
 
     lower, upper = (F.get("closes", F.shiftright(F.size("closes") - skip, 1)) for skip in (1, 0))

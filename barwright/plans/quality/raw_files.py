@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.operators.bars import BAR_KEY, priced_bars
-from barwright.operators.lines import good_rows, judge_lines
+from barwright.operators.lines import check_lines, good_rows
 from barwright.operators.ordered import highest, with_balanced_chunks, with_preceding
 from barwright.session import materialize
 from barwright.sources.raw_csv import read_segments
@@ -23,7 +23,7 @@ def segment_seams(spark: SparkSession, data_dir: str, *, file_list: str | None =
     ``shadowed_rows`` counts the rows that a file loses to files listed before it.
     """
     files, lines = read_segments(spark, data_dir, file_list)
-    rows = good_rows(judge_lines(lines, files)).where(F.isnotnull("ts"))
+    rows = good_rows(check_lines(lines, files)).where(F.isnotnull("ts"))
     times = materialize(rows.groupBy("file_id", *BAR_KEY).agg(F.count("*").alias("copies")))
 
     # Counting the rows that each file keeps needs no join back to the rows.
@@ -33,9 +33,8 @@ def segment_seams(spark: SparkSession, data_dir: str, *, file_list: str | None =
         F.min("ts").alias("earliest"), F.max("ts").alias("latest"), F.sum("copies").alias("n_rows")
     )
 
-    order = ["earliest", "file_id"]
-    chunked = with_balanced_chunks(spans, ["pair"], order)
-    lined_up = with_preceding(chunked, ["pair"], "chunk", order, covered_until=highest(F.col("latest")))
+    chunked = with_balanced_chunks(spans, ["pair"], ["earliest", "file_id"])
+    lined_up = with_preceding(chunked, ["pair"], "chunk", "serial", covered_until=highest(F.col("latest")))
     step = F.unix_micros("earliest") - F.unix_micros("covered_until")
     seam = F.when(step.isNull(), "first").when(step <= 0, "overlap").when(step <= clock.MINUTE, "contiguous")
     return lined_up.join(kept, "file_id", "left").select(
@@ -56,7 +55,7 @@ def clock_shift_detection(spark: SparkSession, data_dir: str, *, min_matches: in
     least ``min_matches`` do, and more than twice as many as without a shift.
     """
     files, lines = read_segments(spark, data_dir)
-    rows = good_rows(judge_lines(lines, files)).where(F.isnotnull("ts") & F.isnotnull("close"))
+    rows = good_rows(check_lines(lines, files)).where(F.isnotnull("ts") & F.isnotnull("close"))
     rows = materialize(rows.groupBy("file_id", *BAR_KEY, "close").agg(F.count("*").alias("copies")))
 
     # A whole-hour shift keeps the minute of the hour and reaches at most three days. Joining on

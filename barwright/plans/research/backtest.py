@@ -103,14 +103,9 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     close, ts = F.col("close"), F.col("ts")
     # Among equal closes, the greatest of these structs is the earliest and the latest bar respectively.
     first_touch, last_touch = F.struct(close, (-F.col("minute")).alias("age"), ts), F.struct(close, ts)
-    bars = with_preceding(
-        priced_bars(read_table(spark, data_dir, "vendor_bars")),
-        ["pair"],
-        "day",
-        ["minute"],
-        peak=highest(first_touch),
-        left_peak=highest(last_touch),
-    ).withColumns({"peak": F.coalesce("peak", first_touch), "left_peak": F.coalesce("left_peak", last_touch)})
+    bars = priced_bars(read_table(spark, data_dir, "vendor_bars"))
+    bars = with_preceding(bars, ["pair"], "day", "minute", peak=highest(first_touch), left_peak=highest(last_touch))
+    bars = bars.withColumns({"peak": F.coalesce("peak", first_touch), "left_peak": F.coalesce("left_peak", last_touch)})
 
     # An episode holds the bars since the price last stood at its peak, up to the one that gets back there.
     peak, since = F.col("peak.close"), F.col("left_peak.ts")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.naming import base_currency
 from barwright.operators.bars import day_vectors, minute_returns, priced_bars
+from barwright.operators.joins import lookup, with_summary
 from barwright.session import materialize, ship_with_tasks
 from barwright.sources.tables import read_table
 
@@ -48,18 +49,18 @@ def correlate(returns: DataFrame, main_pair: str, min_minutes: int, pairs_per_ti
     """Pearson correlations among the pairs of each base currency, and of every pair with ``main_pair``."""
     series = materialize(day_vectors(returns, "log_return"))
     by_base = series.withColumn("base", base_currency("pair"))
-    tiles = (
+    tiles = materialize(
         by_base.groupBy("base", "day")
         .agg(F.ceil(F.count("*") / pairs_per_tile).alias("n_tiles"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
     )
-    members = by_base.join(tiles, ["base", "day"]).withColumn("tile", F.pmod(F.xxhash64("pair"), "n_tiles"))
-    members = members.withColumns(
-        {"left_tile": F.least("tile", "other_tile"), "right_tile": F.greatest("tile", "other_tile")}
+    tile = F.pmod(F.xxhash64("pair"), "n_tiles")
+    members = lookup(by_base, tiles, ["base", "day"], salt_by="pair").withColumns(
+        {"tile": tile, "left_tile": F.least(tile, "other_tile"), "right_tile": F.greatest(tile, "other_tile")}
     )
     # The main pair visits each tile of every other base currency.
-    guests = tiles.where(F.col("base") != main_pair[:3]).join(series.where(F.col("pair") == main_pair), "day")
-    guests = guests.withColumns(
+    hosts = tiles.where(F.col("base") != main_pair[:3])
+    guests = with_summary(hosts, series.where(F.col("pair") == main_pair), ["day"]).withColumns(
         {"tile": F.lit(GUEST_TILE), "left_tile": F.col("other_tile"), "right_tile": F.col("other_tile")}
     )
     couples = (

@@ -11,6 +11,7 @@ from barwright.functions import clock
 from barwright.functions.measures import change_bps
 from barwright.functions.naming import base_currency, is_currency_pair, quote_currency
 from barwright.operators.bars import day_vectors, priced_bars
+from barwright.operators.joins import lookup
 from barwright.session import materialize
 from barwright.sources.tables import read_table
 
@@ -44,11 +45,11 @@ def triangular_rate_check(spark: SparkSession, data_dir: str, *, tolerance_bps:
     """
     days = materialize(day_vectors(_currency_bars(spark, data_dir), "close"))
     first, second, cross = (days.withColumnsRenamed({"pair": leg, "values": f"{leg}_close"}) for leg in TRIANGLE)
+    triangles = materialize(find_triangles(days.select("pair").distinct()))
     triangle_days = (
-        materialize(find_triangles(days.select("pair").distinct()))
-        .join(cross, "cross_pair")
-        .join(first, ["first_leg", "day"])
-        .join(second, ["second_leg", "day"])
+        lookup(cross, triangles, ["cross_pair"], salt_by="day")
+        .join(first.hint("merge"), ["first_leg", "day"])
+        .join(second.hint("merge"), ["second_leg", "day"])
     )
     minutes = triangle_days.select(*TRIANGLE, "day", F.inline(F.arrays_zip(*[f"{leg}_close" for leg in TRIANGLE])))
     deviation = F.abs(change_bps(F.col("first_leg_close") * F.col("second_leg_close"), F.col("cross_pair_close")))

@@ -62,7 +62,7 @@ def exponential_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     is cut off to speed them up.
     """
     bars = priced_bars(read_table(spark, data_dir, "vendor_bars"))
-    linked = with_preceding(bars, ["pair"], "day", ["minute"], prior_close=latest(F.col("close")))
+    linked = with_preceding(bars, ["pair"], "day", "minute", prior_close=latest(F.col("close")))
     reached = ("high", "low", "prior_close")
     series = linked.select("pair", "day", "minute", "close", (F.greatest(*reached) - F.least(*reached)).alias("range"))
     smoothings = {

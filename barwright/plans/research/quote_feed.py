@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import BASIS_POINTS
 from barwright.operators.bars import priced_bars
+from barwright.operators.joins import has_hot_key, salted_join
 from barwright.operators.ordered import latest, median_of, ranked_values, with_balanced_chunks, with_preceding
-from barwright.operators.quotes import is_valid_quote, valid_quotes
+from barwright.operators.quotes import SIDES, is_valid_quote, valid_quotes
 from barwright.session import output_folder
 from barwright.sources.tables import read_table, write_table
 
@@ -20,38 +21,34 @@ def quotes_asof_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     All quotes of a minute share that bar, so it is looked up once per quoted minute.
     """
     messages = read_table(spark, data_dir, "fx_quotes").where(is_valid_quote())
-    quotes = messages.select("seq", "pair", "ts").distinct().withColumn("minute", clock.minute_number("ts"))
-    quoted = messages.select("pair", clock.minute_number("ts").alias("minute")).distinct()
+    messages, key = messages.select("seq", "pair", "ts", clock.minute_number("ts").alias("minute")), ["pair", "minute"]
     bars = priced_bars(read_table(spark, data_dir, "vendor_bars")).select("pair", "minute", "ts", "close")
 
     # A minute's quotes come before its bar, which is complete only when the minute ends.
     minute, is_bar = F.col("minute"), F.isnotnull("ts")
-    timeline = quoted.unionByName(bars, allowMissingColumns=True).withColumns(
+    timeline = messages.select(*key).distinct().unionByName(bars, allowMissingColumns=True)
+    timeline = timeline.withColumns(
         {"day": clock.floor_div(minute, clock.MINUTES_PER_DAY), "position": 2 * minute + is_bar.cast("long")}
     )
     known = with_preceding(
-        timeline, ["pair"], "day", ["position"], bar_ts=latest(F.col("ts")), bar_close=latest(F.col("close"))
+        timeline, ["pair"], "day", "position", bar_ts=latest(F.col("ts")), bar_close=latest(F.col("close"))
     )
     known = known.where(~is_bar).select("pair", "minute", "bar_ts", "bar_close")
-    return quotes.join(known, ["pair", "minute"]).select("seq", "pair", "ts", "bar_ts", "bar_close")
+    quotes = salted_join(messages.distinct(), known, key, salt_by="seq", hot=has_hot_key(messages, key))
+    return quotes.select("seq", "pair", "ts", "bar_ts", "bar_close")
 
 
 def quote_spreads(quotes: DataFrame, max_age_seconds: int) -> DataFrame:
     """``spread_bps`` of each quote against the latest one of the other side, if that is recent enough."""
-    order, is_bid = ["ts", "seq"], F.col("side") == "bid"
-    tick = F.struct("ts", "price")
-    paired = with_preceding(
-        with_balanced_chunks(quotes, ["pair"], order),
-        ["pair"],
-        "chunk",
-        order,
-        last_bid=latest(F.when(is_bid, tick)),
-        last_ask=latest(F.when(~is_bid, tick)),
-    )
-    bid, ask = F.when(is_bid, tick).otherwise(F.col("last_bid")), F.when(is_bid, F.col("last_ask")).otherwise(tick)
-    age = F.abs(F.unix_micros(ask["ts"]) - F.unix_micros(bid["ts"]))
-    spread = 2 * BASIS_POINTS * (ask["price"] - bid["price"]) / (ask["price"] + bid["price"])
-    return paired.where(age <= max_age_seconds * clock.SECOND).select("pair", "ts", spread.alias("spread_bps"))
+    own = {f"{side}_{name}": F.when(F.col("side") == side, F.col(name)) for side in SIDES for name in ("ts", "price")}
+    in_order = with_balanced_chunks(quotes, ["pair"], ["ts", "seq"])
+    paired = with_preceding(in_order, ["pair"], "chunk", "serial", **{name: latest(own[name]) for name in own})
+    book = paired.withColumns({name: F.coalesce(value, name) for name, value in own.items()})
+
+    bid, ask = F.col("bid_price"), F.col("ask_price")
+    is_recent = F.abs(F.unix_micros("ask_ts") - F.unix_micros("bid_ts")) <= max_age_seconds * clock.SECOND
+    spread = 2 * BASIS_POINTS * (ask - bid) / (ask + bid)
+    return book.where(is_recent).select("pair", "ts", spread.alias("spread_bps"))
 
 
 def bid_ask_spreads(spark: SparkSession, data_dir: str, *, max_age_seconds: int = 60) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.operators.bars import priced_bars
+from barwright.operators.joins import with_summary
 from barwright.session import materialize, ship_with_tasks
 from barwright.sources.tables import read_table
 
@@ -77,7 +78,8 @@ class SwingRule:
             starts.append({"pair": pair, "day": day, **state})
             for entry in entries:
                 if self.direction_after(entry["close"], state["price"], state["rising"]) == entry["rising"]:
-                    state = {**entry["outcome"], "swings": state["swings"] + entry["outcome"]["swings"]}
+                    confirmed = entry["outcome"]["swings"] + int(entry["rising"] != state["rising"])
+                    state = {**entry["outcome"], "swings": state["swings"] + confirmed}
                     break
         return pd.DataFrame(starts)
 
@@ -117,7 +119,7 @@ def find_swings(bars: DataFrame, rule: SwingRule) -> DataFrame:
     )
     swings = replay("minutes", "closes", F.struct("rising", "minute", "price", "swings"))
     return (
-        days.join(starts, ["pair", "day"])
+        with_summary(days, starts, ["pair", "day"])
         .select("pair", F.inline(swings))
         .select(
             "pair",

@@ -19,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -65,8 +66,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of shuffle partitions that the session sets, or else two per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or 2 * spark.sparkContext.defaultParallelism)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -5,14 +5,16 @@ They lie at ``<root>/<kind>/pair=<pair>/<stem><suffix>``, so that each kind is a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES, null_cells
-from barwright.functions.naming import deliverable_name
+from barwright.functions.naming import DELIVERABLE_SUFFIXES, deliverable_names
 from barwright.sources.tables import MEASURES_SCHEMA
-from barwright.sources.textfiles import TextFiles, csv_line
+from barwright.sources.textfiles import TextFiles, csv_line, name_files
 
 DEFAULT_SOURCE = "vendor"
 
@@ -88,9 +90,15 @@ class Deliverables:
         """The files of one kind."""
         return TextFiles(self._spark, f"{self._root}/{kind}")
 
-    def name_files(self, kind: str, stems: DataFrame) -> None:
-        """Give the files of one kind their names, from the ``stem`` of each ``pair``."""
-        self.files(kind).name_files(deliverable_name("stem", kind), stems.select("pair", "stem"))
+    def listing(self, *kinds: str) -> DataFrame:
+        """``pair``, ``kind``, ``path`` and ``name`` of the stored files of these ``kinds``, or of all."""
+        kinds = kinds or tuple(DELIVERABLE_SUFFIXES)
+        return reduce(DataFrame.union, [self.files(kind).listing().withColumn("kind", F.lit(kind)) for kind in kinds])
+
+    def name_files(self, stems: DataFrame, *kinds: str) -> None:
+        """Give the files of these ``kinds``, or of all, their names from the ``stem`` of each ``pair``."""
+        names = stems.select("pair", deliverable_names("stem"))
+        name_files(self.listing(*kinds).join(names, ["pair", "kind"]), "file_name", self._root)
 
     def write_bars(self, bars: DataFrame) -> None:
         """Write continuous bars as one time-ordered CSV per pair."""
@@ -105,8 +113,7 @@ class Deliverables:
 
     def profile(self) -> DataFrame:
         """:func:`profile_rows` of each pair's final CSV as it lies in storage."""
-        rows = self.files("bars").read_csv(FINAL_SCHEMA, with_position=True)
-        return profile_rows(rows, "pair", "timestamp", "position")
+        return profile_rows(self.files("bars").inspect_csv(FINAL_SCHEMA), "pair", "timestamp", "position")
 
     def write_gap_lists(self, missing: DataFrame) -> None:
         """Write each pair's missing times ``ts``, one per line. A single null time gives a blank list."""

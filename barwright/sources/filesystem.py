@@ -39,6 +39,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern)]
 
+    def contains(self, pattern: str) -> bool:
+        """Whether any path matches ``pattern``."""
+        return bool(self._matches(pattern))
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._fs.exists(self._root)
@@ -83,7 +87,8 @@ def rename_files(renames: DataFrame, root: str) -> None:
     root = Folder(spark, root).path
     renames = renames.select("path", "new_name")
     if _arrow_can_reach(root):
-        renames.foreachPartition(partial(_rename_with_arrow, root))
+        shares = renames.repartition(spark.sparkContext.defaultParallelism, "path")
+        shares.foreachPartition(partial(_rename_with_arrow, root))
         return
     for path, new_name in renames.toLocalIterator():
         parent, name = posixpath.split(path)

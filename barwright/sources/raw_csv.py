@@ -7,13 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.errors import require_none
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.functions.naming import raw_file_name
 from barwright.operators.joins import lookup
 from barwright.session import materialize
 from barwright.sources.tables import MEASURES_SCHEMA, read_table
-from barwright.sources.textfiles import TextFiles, csv_line, percent_decode, with_line_numbers
+from barwright.sources.textfiles import TextFiles, csv_line, list_files, name_files, percent_decode, with_line_numbers
 
 RAW_HEADER = ",".join(["timestamp", *MEASURES])
 RAW_FILE_NAME = r"\A(.*)_[0-9]+m_raw_(.*)\.csv\z"
@@ -37,13 +38,18 @@ def read_segments(spark: SparkSession, data_dir: str, file_list: str | None = No
     return Segments(read_table(spark, data_dir, "segment_files"), read_table(spark, data_dir, "segment_lines"))
 
 
+def _read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    scan = spark.read.schema("line STRING").text(path, recursiveFileLookup=True)
+    return with_line_numbers(scan.withColumn("file_name", percent_decode("_metadata.file_name")), ["file_name"])
+
+
 def read_file_list(spark: SparkSession, path: str) -> DataFrame:
     """``file_id``, ``pair``, ``label`` and ``file_name`` from a list of names like ``EURUSD_1m_raw_<label>.csv``."""
-    name = F.trim("value")
+    name = F.trim("line")
     misnamed = F.raise_error(F.concat(F.lit("not the name of a raw segment: "), name))
     pair = F.when(name.rlike(RAW_FILE_NAME), F.regexp_extract(name, RAW_FILE_NAME, 1)).otherwise(misnamed)
     return (
-        with_line_numbers(spark.read.text(path))
+        _read_numbered_lines(spark, path)
         .where(name != "")
         .select(
             F.col("line_no").alias("file_id"),
@@ -60,14 +66,13 @@ def read_csv_folder(folder: str, listed: DataFrame) -> Segments:
     All files are read in one scan as plain text, since Spark's CSV reader would apply one header to
     all of them. Unlisted files are ignored, and a name must not occur twice below ``folder``.
     """
-    listed = materialize(listed)
-    text = with_line_numbers(listed.sparkSession.read.text(folder, recursiveFileLookup=True)).select(
-        percent_decode(F.substring_index("path", "/", -1)).alias("file_name"),
-        (F.col("line_no") - 1).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    spark, listed = listed.sparkSession, materialize(listed)
+    found = list_files(spark, folder).groupBy(F.col("name").alias("file_name")).count()
+    require_none(found.where(F.col("count") > 1).join(listed, "file_name", "left_semi"), "ambiguous file name")
+
+    text = _read_numbered_lines(spark, folder)
     lines = lookup(text, listed.select("file_name", "file_id"), ["file_name"], salt_by="line_no")
-    lines = materialize(lines.select("file_id", "line_no", "line"))
+    lines = lines.select("file_id", (F.col("line_no") - 1).alias("line_no"), "line")
     headers = lines.where(F.col("line_no") == 0).select("file_id", F.col("line").alias("header"))
     return Segments(materialize(listed.join(headers, "file_id", "left")), lines.where(F.col("line_no") > 0))
 
@@ -84,7 +89,7 @@ class SegmentFolder:
         position = clock.minute_number("ts") if position is None else position
         line = csv_line(clock.offset_text("ts"), *MEASURES)
         self._files.write_lines(bars, line, position, header=RAW_HEADER, keep_others=keep_others)
-        self._files.name_files(self._file_name)
+        name_files(self._files.listing(), self._file_name, self._files.folder)
 
     def read(self) -> DataFrame:
         """The bars in the files: ``pair``, ``label``, ``ts`` and the five measures."""

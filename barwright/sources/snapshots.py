@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright.sources.filesystem import Folder
-from barwright.sources.tables import restore_pair, save_parquet
+from barwright.sources.tables import restore_pair, save_parquet, small_table
 
 
 def calendar_partitions(rows: DataFrame, column: str) -> list[str]:
@@ -56,7 +56,7 @@ class Snapshot:
         wanted = writes if partitions is None else partitions
         paths = [f"{root}/{write}/{partition}" for partition in wanted for write in writes.get(partition, [])]
         if not paths:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return small_table(self._spark, [], schema)
         rows = self._spark.read.schema(schema).option("basePath", root).parquet(*paths)
         return restore_pair(rows, entry["partition_by"]).select(*schema.names)
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.functions.naming import storable_name
+from barwright.operators.joins import lookup
+from barwright.session import materialize, shuffle_width
 from barwright.sources.filesystem import Folder, rename_files
-from barwright.sources.tables import restore_pair
+from barwright.sources.tables import restore_pair, small_table
 
 PAGE_LINES = clock.MINUTES_PER_DAY
 EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -33,29 +35,35 @@ def percent_decode(text: Column | str) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Add ``path`` and ``line_no``, from 1 in each file, to a text scan.
+def with_line_numbers(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to a text scan whose columns ``file_key`` tell the files apart.
 
     A large file stays split over many tasks: lines are counted per split, and each split starts
-    where the ones before it end.
+    where the ones before it end. The scan is materialized, since a second one might split differently.
     """
-    split = ["path", "file_block_start"]
-    lines = scan.select("*", F.col("_metadata.file_path").alias("path"), file_position().alias("position"))
-    lines = lines.select("*", "position.*").drop("position")
+    split = [*file_key, "file_block_start"]
+    lines = materialize(scan.withColumn("position", file_position()).select(*scan.columns, "position.*"))
     splits = lines.groupBy(*split).agg(F.max("serial").alias("last_serial"), F.count("*").alias("size"))
-    last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("file_block_start"))
-    shifts = splits.select(*split, (last_line_no - F.col("last_serial")).alias("shift"))
-    return lines.join(shifts, split).select(*scan.columns, "path", (F.col("serial") + F.col("shift")).alias("line_no"))
+    last_line_no = F.sum("size").over(Window.partitionBy(*file_key).orderBy("file_block_start"))
+    shifts = materialize(splits.select(*split, (last_line_no - F.col("last_serial")).alias("shift")))
+    numbered = lookup(lines, shifts, split, salt_by="serial")
+    return numbered.select(*scan.columns, (F.col("serial") + F.col("shift")).alias("line_no"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``name`` of every non-empty, visible file below ``folder``. No content is read."""
     if not Folder(spark, folder).exists():
-        return spark.createDataFrame([], "path STRING, name STRING").limit(0)
+        return small_table(spark, [], "path STRING, name STRING")
     scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True).load(folder)
     return scan.select("path", F.substring_index("path", "/", -1).alias("name"))
 
 
+def name_files(listing: DataFrame, file_name: Column | str, root: str) -> None:
+    """Replace Spark's part names by ``file_name`` for the files below ``root`` that are in ``listing``."""
+    renames = listing.withColumn("new_name", storable_name(file_name))
+    rename_files(renames.where(F.col("new_name") != F.col("name")), root)
+
+
 @dataclass(frozen=True)
 class TextFiles:
     """One text file per value of the string columns ``keys``, at ``<folder>/<key>=<value>/...``."""
@@ -82,11 +90,15 @@ class TextFiles:
             title = F.struct(F.lit(None).cast("long").alias("page"), F.lit(header).alias("text"))
             pages = pages.select(*self.keys, F.inline(F.array(title, F.struct("page", "text"))))
         in_order = [*self.keys, "page"]
-        self._save(pages.repartition(*self.keys).dropDuplicates(in_order).sortWithinPartitions(*in_order), keep_others)
+        self._save(self._by_file(pages).dropDuplicates(in_order).sortWithinPartitions(*in_order), keep_others)
 
     def write_documents(self, rows: DataFrame, text: Column, *, keep_others: bool = False) -> None:
         """Write each row's ``text`` as a whole file."""
-        self._save(rows.withColumn("text", text).repartition(*self.keys), keep_others)
+        self._save(self._by_file(rows.withColumn("text", text)), keep_others)
+
+    def _by_file(self, rows: DataFrame) -> DataFrame:
+        # The width is fixed because creating a file takes time however small it is.
+        return rows.repartition(shuffle_width(self.spark), *self.keys)
 
     def _save(self, texts: DataFrame, keep_others: bool) -> None:
         writer = texts.select(*self.keys, "text").write.mode("overwrite").partitionBy(*self.keys)
@@ -100,26 +112,32 @@ class TextFiles:
             files = files.withColumn(key, F.when(value == EMPTY_PARTITION_VALUE, "").otherwise(percent_decode(value)))
         return files
 
-    def name_files(self, file_name: Column, details: DataFrame | None = None) -> None:
-        """Replace Spark's part names by ``file_name``, an expression over the keys and their ``details``."""
-        files = self.listing() if details is None else self.listing().join(details, list(self.keys))
-        renames = files.withColumn("new_name", storable_name(file_name)).where(F.col("new_name") != F.col("name"))
-        rename_files(renames, self.folder)
-
     def _reader(self, schema: str) -> DataFrameReader:
         return self.spark.read.schema(", ".join([schema, *[f"{key} STRING" for key in self.keys]]))
 
-    def read_csv(self, schema: str, *, with_position: bool = False) -> DataFrame:
+    def _text_scan(self, column: str, *, wholetext: bool = False) -> DataFrame:
+        if Folder(self.spark, self.folder).contains("*=*"):
+            return self._reader(f"{column} STRING").text(self.folder, wholetext=wholetext)
+        # Without a partition to discover, Spark would look for the keys inside the text.
+        nothing = self.spark.read.schema(f"{column} STRING").text(self.folder)
+        return nothing.withColumns(dict.fromkeys(self.keys, F.lit("")))
+
+    def read_csv(self, schema: str) -> DataFrame:
         """The files as CSV. A header or value that doesn't fit ``schema`` is an error, not a null."""
         rows = self._reader(schema).csv(self.folder, header=True, enforceSchema=False, mode="FAILFAST")
-        return restore_pair(rows.withColumn("position", file_position()) if with_position else rows, self.keys)
+        return restore_pair(rows, self.keys)
+
+    def inspect_csv(self, schema: str) -> DataFrame:
+        """The files as CSV with each row's ``position``. For checks: damage shows as nulls and stops nothing."""
+        rows = self._reader(schema).csv(self.folder, header=True)
+        return restore_pair(rows.withColumn("position", file_position()), self.keys)
 
     def read_lines(self, *, numbered: bool = False) -> DataFrame:
         """One row per ``line``, if asked with its ``line_no``."""
-        lines = self._reader("line STRING").text(self.folder)
-        return restore_pair(with_line_numbers(lines).drop("path") if numbered else lines, self.keys)
+        lines = restore_pair(self._text_scan("line"), self.keys)
+        return with_line_numbers(lines, self.keys) if numbered else lines
 
     def read_documents(self) -> DataFrame:
         """One row per file, with its ``text`` up to any trailing line feeds."""
-        documents = self._reader("text STRING").text(self.folder, wholetext=True)
+        documents = self._text_scan("text", wholetext=True)
         return restore_pair(documents.withColumn("text", F.rtrim("text", F.lit("\n"))), self.keys)

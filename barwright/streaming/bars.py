@@ -27,14 +27,14 @@ def _publish(batch: DataFrame, store: Snapshot) -> None:
 
     ts, on_minute = F.col("ts"), clock.phase("ts") == 0
     reason = F.when(ts.isNull(), "undated").when(~on_minute, "off_minute").when(ts <= F.col("newest"), "not_newer")
-    judged = with_preceding(rows, ["pair"], "chunk", ["bar_id"], newest=highest(F.when(on_minute, ts)))
-    judged = materialize(judged.select(*arrived.columns, "published", reason.alias("reason")))
+    checked = with_preceding(rows, ["pair"], "chunk", "bar_id", newest=highest(F.when(on_minute, ts)))
+    checked = materialize(checked.select(*arrived.columns, "published", reason.alias("reason")))
 
-    accepted = judged.where(F.isnull("reason")).drop("bar_id", "reason")
+    accepted = checked.where(F.isnull("reason")).drop("bar_id", "reason")
     bars = continuous_bars(accepted).where(F.isnull("published")).drop("published")
     last_values = [F.max_by(name, F.when(F.isnotnull(name), ts)).alias(name) for name in MEASURES]
     store.append("bars", bars.withColumn("month", clock.month_text(clock.utc_date(ts))), ["month"])
-    store.append("rejected", judged.where(F.isnotnull("reason")).drop("published"))
+    store.append("rejected", checked.where(F.isnotnull("reason")).drop("published"))
     store.replace("last_values", accepted.groupBy("pair").agg(F.max(ts).alias("ts"), *last_values))
 
 

@@ -40,16 +40,17 @@ def apply_batches(stream: DataFrame, folder: str, apply: Callable[[DataFrame, Sn
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = Snapshot(batch.sparkSession, folder)
-        applied = store.notes.get("batch_id", -1)
-        if batch_id < applied:
-            raise ValueError(f"the tables in {folder} are ahead of the stream's checkpoint")
-        if batch_id == applied:
+        spark = batch.sparkSession
+        store = Snapshot(spark, folder)
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.notes.get("stream_id", stream_id) != stream_id:
+            raise ValueError(f"the tables in {folder} were kept by a stream with another checkpoint")
+        if batch_id <= store.notes.get("batch_id", -1):
             # Stateful operators upstream must still see the batch.
             batch.write.format("noop").mode("append").save()
             return
         apply(batch, store)
-        store.commit(batch_id=batch_id)
+        store.commit(stream_id=stream_id, batch_id=batch_id)
 
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/_checkpoint")
 
@@ -67,9 +68,16 @@ def backfill(
     Each batch is copied to ``<folder>/landing``, and the stream then resumes from its checkpoint
     until it has caught up. A stopped backfill can be run again; landed batches are not copied twice.
     """
-    landing = f"{folder}/landing"
-    for number, rows in enumerate(consecutive_batches(read_table(spark, data_dir, table), ARRIVAL_ORDER[table], batches)):
-        if not Folder(spark, f"{landing}/{number}").glob("_SUCCESS"):
-            save_parquet(rows, f"{landing}/{number}")
-        maintain(landed_rows(spark, landing, table), folder).trigger(availableNow=True).start().awaitTermination()
+    landing, plan = Folder(spark, f"{folder}/landing"), f"{batches} batches of {data_dir}/{table}"
+    if not landing.contains("_plan"):
+        landing.create("_plan", plan)
+    if (begun := landing.read_last("_plan")) != plan:
+        raise ValueError(f"{folder} holds a different backfill: {begun}")
+
+    archive = read_table(spark, data_dir, table)
+    for number, rows in enumerate(consecutive_batches(archive, ARRIVAL_ORDER[table], batches)):
+        if not landing.contains(f"{number}/_SUCCESS"):
+            save_parquet(rows, f"{landing.path}/{number}")
+        writer = maintain(landed_rows(spark, landing.path, table), folder)
+        writer.trigger(availableNow=True).start().awaitTermination()
     return Snapshot(spark, folder)

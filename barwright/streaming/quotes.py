@@ -51,7 +51,9 @@ def maintain_minute_bars(messages: DataFrame, folder: str) -> DataStreamWriter:
     return apply_batches(messages, folder, upsert)
 
 
-def stream_minute_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def stream_minute_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Stream the quote archive into bid and ask minute bars. Late quotes count, and resent ones don't."""
     folder = f"{output_folder(spark, out_dir)}/minute_bars"
     return finish_bars(backfill(spark, data_dir, "fx_quotes", folder, maintain_minute_bars, batches).read("bars"))
@@ -149,7 +151,9 @@ def maintain_feed_health(messages: DataFrame, folder: str) -> DataStreamWriter:
     return apply_batches(messages, folder, add)
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Stream the quote archive into 15-minute windows, five minutes apart, that alert above 5% unusable messages."""
     folder = f"{output_folder(spark, out_dir)}/feed_health"
     return backfill(spark, data_dir, "fx_quotes", folder, maintain_feed_health, batches).read("windows").drop("date")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barwright.operators.lines import bad_lines, good_rows, judge_lines
+from barwright.operators.lines import bad_lines, check_lines, good_rows
 from barwright.session import materialize, output_folder
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
@@ -19,9 +19,9 @@ def maintain_segment_rows(lines: DataFrame, folder: str, files: DataFrame) -> Da
     """Append each line to the table ``bars`` or ``quarantine`` of ``folder``, reading it by its header in ``files``."""
 
     def route(batch: DataFrame, store: Snapshot) -> None:
-        judged = materialize(judge_lines(batch, files))
-        store.append("bars", good_rows(judged))
-        store.append("quarantine", bad_lines(judged))
+        checked = materialize(check_lines(batch, files))
+        store.append("bars", good_rows(checked))
+        store.append("quarantine", bad_lines(checked))
 
     return apply_batches(lines, folder, route)
 

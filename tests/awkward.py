@@ -174,7 +174,8 @@ def _iso(ts: datetime) -> str:
 def _metadata(random: Random, record: dict) -> str | None:
     sound = json.dumps(record, indent=2)
     damaged = [sound[:40], f"{sound} junk", f"[{sound}]", "null", "", None, "{}", sound.replace('"', "'")]
-    edits = [{"pair": 7}, {"total_rows": "5"}, {"total_rows": 5.0}, {"missing_bars": 2**63}, {"to": None}, {"Pair": "x"}]
+    edits = [{"pair": 7}, {"total_rows": "5"}, {"total_rows": 5.0}, {"missing_bars": 2**63}]
+    edits += [{"to": None}, {"Pair": "x"}]
     return random.choice([sound, random.choice(damaged), json.dumps({**record, **random.choice(edits)})])
 
 
@@ -197,7 +198,8 @@ def _published(random: Random) -> dict[str, list[dict]]:
         flagged = [row["ts_text"] or "" for row in bars if row["missing_bar"]]
         ends = {"from": bars[0]["ts_text"], "to": bars[-1]["ts_text"]} if bars else {}
         record = {"pair": pair, **ends, "total_rows": len(bars), "missing_bars": len(flagged), "source": "Süd"}
-        listed = random.choice([flagged, flagged[1:], [*flagged, *flagged, " x", _iso(OUTAGE[0]), "2025-11-22T10:00:00Z"]])
+        padded = [*flagged, *flagged, " x", _iso(OUTAGE[0]), "2025-11-22T10:00:00Z"]
+        listed = random.choice([flagged, flagged[1:], padded])
         contents = {
             ".csv": None,
             "_gap_summary.txt": "",

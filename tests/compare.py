@@ -39,5 +39,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             agrees &= left.is_null().to_numpy() == right.is_null().to_numpy()
         else:
             agrees = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
-        first = int(np.argmin(agrees))
-        assert agrees.all(), f"{name}: {actual.slice(first, 1).to_pylist()} is not {expected.slice(first, 1).to_pylist()}"
+        found, wanted = (table.slice(int(np.argmin(agrees)), 1).to_pylist() for table in (actual, expected))
+        assert agrees.all(), f"{name}: {found} is not {wanted}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with which ``rows`` were in fact computed."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("== Initial Plan ==")[0]

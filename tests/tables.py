@@ -47,7 +47,8 @@ def segment_tables(files: Sequence[tuple[str, str | None]]) -> dict[str, list[di
     listed, lines = [], []
     for file_id, (pair, text) in enumerate(files, start=1):
         header, *body = [None] if text is None else text.split("\n")
-        listed.append({"pair": pair, "label": str(file_id), "file_name": f"{pair}_1m_raw_{file_id}.csv", "header": header})
+        name = f"{pair}_1m_raw_{file_id}.csv"
+        listed.append({"pair": pair, "label": str(file_id), "file_name": name, "header": header})
         lines += [{"file_id": file_id, "line_no": number, "line": line} for number, line in enumerate(body, start=1)]
     return {"segment_files": listed, "segment_lines": lines}
 
