@@ -31,6 +31,11 @@ def with_lane(bars: DataFrame) -> DataFrame:
     )
 
 
+def by_lane(rows: DataFrame) -> DataFrame:
+    """Partition by lane. The fixed width stops Spark from merging partitions whose few rows stand for many minutes."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *LANE)
+
+
 def grid_time(minute: Column | str) -> Column:
     """The instant of a numbered grid minute, in a row that has its ``phase``."""
     return clock.instant(F.col(minute) if isinstance(minute, str) else minute, F.col("phase"))
@@ -86,11 +91,11 @@ def grid_stretches(
     on-grid bars so far. Weekend bars feed those columns even when ``weekdays_only`` is set.
     """
     carry = dict(carry or {})
-    located = with_lane(bars).withColumns(carry).drop("ts")
+    located = by_lane(with_lane(bars)).withColumns(carry).drop("ts")
     day_starts = _with_carried_values(grid_days(bars), located, list(carry))
     if weekdays_only:
         day_starts = day_starts.where(clock.is_weekday(F.col("day")))
-    marks = day_starts.withColumn("has_bar", F.lit(False)).unionByName(
+    marks = by_lane(day_starts).withColumn("has_bar", F.lit(False)).unionByName(
         located.withColumnRenamed("minute", "first_minute").withColumn("has_bar", F.lit(True)),
         allowMissingColumns=True,
     )
@@ -101,9 +106,7 @@ def grid_stretches(
     day_end = F.first("last_minute").over(so_far)
     stretch_end = F.when(day_end.isNotNull(), F.coalesce(F.lead("first_minute").over(in_order) - 1, day_end))
     carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in carry}
-    # A fixed width stops Spark from merging partitions whose few rows stand for many minutes.
-    lanes = marks.repartition(shuffle_width(bars.sparkSession), *LANE)
-    return lanes.withColumns({**carried, "last_minute": stretch_end}).where(minutes_covered() > 0)
+    return marks.withColumns({**carried, "last_minute": stretch_end}).where(minutes_covered() > 0)
 
 
 def _with_carried_values(days: DataFrame, located: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import parsing
 from barwright.functions.measures import MEASURES, any_of
+from barwright.operators.bars import first_arrivals
 from barwright.operators.columns import with_columns_once
 from barwright.operators.joins import lookup
 
@@ -34,12 +35,6 @@ def normalized_names(header: Column | str) -> Column:
     return F.transform(header_names(header), lambda name: F.coalesce(F.try_element_at(aliases, name), name))
 
 
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """Parsing a line costs far more than moving it, so input that comes in few splits is spread first."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, *LINE_KEY) if 2 * lines.rdd.getNumPartitions() <= cores else lines
-
-
 def read_lines(lines: DataFrame, files: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Split each non-empty line by the header of its file, and parse its time and ``measures``.
 
@@ -55,7 +50,7 @@ def read_lines(lines: DataFrame, files: DataFrame, measures: tuple[str, ...] = M
         F.size(names).alias("n_names"),
         *[F.array_position(names, name).cast("int").alias(f"{name}_at") for name in ("timestamp", *measures)],
     )
-    placed = lookup(_on_all_cores(lines.where(F.col("line") != "")), layouts, ["file_id"], "left", salt_by="line_no")
+    placed = lookup(lines.where(F.col("line") != ""), layouts, ["file_id"], "left", salt_by="line_no")
 
     def field(name: str) -> Column:
         return parsing.field_value(F.get("fields", F.col(f"{name}_at") - 1))
@@ -100,6 +95,20 @@ def good_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull("reason")).select(*LINE_KEY, "pair", "ts", *MEASURES)
 
 
+def first_lines(rows: DataFrame) -> DataFrame:
+    """One bar per pair and time among materialized good rows: that of the earliest line in the earliest file.
+
+    File and line are packed into one number where their ranges allow it, which spares a sort.
+    """
+    extremes = rows.agg(*[extreme(name) for name in LINE_KEY for extreme in (F.min, F.max)]).first()
+    first_file, last_file, first_line, last_line = (value or 0 for value in extremes)
+    lines_per_file = last_line - first_line + 1
+    if (last_file - first_file + 1) * lines_per_file >= 2**63:
+        return first_arrivals(rows, LINE_KEY)
+    arrival = (F.col("file_id") - first_file) * lines_per_file + (F.col("line_no") - first_line)
+    return first_arrivals(rows.withColumn("arrival", arrival), ["arrival"])
+
+
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The rejects among checked lines."""
     return checked.where(F.isnotnull("reason")).select(*LINE_KEY, "pair", "reason", "line")

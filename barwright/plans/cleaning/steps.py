@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.operators.bars import BAR_KEY, first_arrivals, pick_rows, within_rolling_window
-from barwright.operators.grid import LANE, align, each_minute, grid_days, grid_time
+from barwright.operators.grid import align, by_lane, each_minute, grid_days, grid_time
 from barwright.operators.ordered import with_row_numbers
 from barwright.plans.extraction.segments import LAST_DATE
-from barwright.session import shuffle_width
 from barwright.sources.tables import read_table
 
 AFTER_ALL_DAYS = 2**62
@@ -40,7 +39,7 @@ def dedup_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the minutes for which each pair should have a bar: every 60 seconds from its first bar to its last."""
     days = grid_days(first_arrivals(read_table(spark, data_dir, "vendor_bars")))
-    return each_minute(days.repartition(shuffle_width(spark), *LANE)).select("pair", grid_time("minute").alias("ts"))
+    return each_minute(by_lane(days)).select("pair", grid_time("minute").alias("ts"))
 
 
 def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:

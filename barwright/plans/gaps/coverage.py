@@ -10,6 +10,7 @@ from barwright.functions.measures import usable_volume
 from barwright.operators.bars import first_arrivals
 from barwright.operators.grid import (
     align,
+    by_lane,
     daily_coverage,
     grid_days,
     grid_spans,
@@ -17,7 +18,6 @@ from barwright.operators.grid import (
     split_minutes,
     with_lane,
 )
-from barwright.session import shuffle_width
 from barwright.sources.tables import read_table
 
 
@@ -89,7 +89,7 @@ def gap_profile_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         day_of_week, hour = clock.day_of_week(F.col("day")), clock.hour_of_day(F.col(minute))
         return rows.withColumns({"day_of_week": day_of_week, "hour_of_day": hour})
 
-    hours = split_minutes(grid_days(bars).repartition(shuffle_width(spark), "pair", "day"), 60, "hour")
+    hours = split_minutes(by_lane(grid_days(bars)), 60, "hour")
     expected = with_slot(hours, "first_minute").groupBy(*slot).agg(F.sum(minutes_covered()).alias("n_minutes"))
     real = (
         with_slot(with_lane(bars.where(F.isnotnull("open"))), "minute")

@@ -35,6 +35,8 @@ def merge_download_batch(rows: DataFrame, folder: str) -> None:
     store = Snapshot(rows.sparkSession, folder)
     if "ledger" in store:
         rows = lookup(rows, store.read("ledger").select("download_id"), ["download_id"], "left_anti", salt_by="bar_id")
+        if rows.isEmpty():
+            return
     months = calendar_partitions(rows.withColumn("month", _month()), "month")
 
     offered = first_arrivals(rows, ARRIVAL, [*ARRIVAL, *MEASURES]).withColumn("month", _month())

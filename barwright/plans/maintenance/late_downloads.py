@@ -41,7 +41,8 @@ def update_clean_state(raw: DataFrame, late: DataFrame, folder: str) -> DataFram
     that come out differently are rewritten.
     """
     store = Snapshot(raw.sparkSession, folder)
-    affected = materialize(late.where(F.isnotnull("ts")).select("pair").distinct())
+    # Filtering after the materialization lets Spark skip the stored partitions of all other pairs.
+    affected = materialize(late.groupBy("pair").agg(F.count("ts").alias("dated"))).where(F.col("dated") > 0)
     values = F.struct(*MEASURES, "missing_bar")
     old = lookup(store.read("bars"), affected, ["pair"], "left_semi", salt_by="ts")
     new = _clean_state(lookup(raw, affected, ["pair"], "left_semi", salt_by="bar_id"))

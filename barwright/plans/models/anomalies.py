@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.measures import BASIS_POINTS, any_of, is_finite, range_bps, sum_of, usable_volume
+from barwright.functions.measures import BASIS_POINTS, is_finite, names_that_hold, range_bps, sum_of, usable_volume
 from barwright.functions.naming import base_currency, quote_currency
 from barwright.operators.bars import BAR_KEY, first_arrivals, minute_returns, priced_bars
 from barwright.operators.joins import lookup
@@ -24,6 +25,8 @@ MIN_SCALE = 0.05
 # Moves beyond these are outliers themselves, and are limited before anything is learned from them.
 MAX_PEER_RETURN, MAX_TRAINING_SCORE = 0.002, 4.0
 RIDGE = 0.05
+# Market data has heavy tails, which a Student t distribution with few degrees of freedom allows for.
+DEGREES_OF_FREEDOM = 4
 
 
 def _with_peer_return(returns: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def _with_peer_return(returns: DataFrame) -> DataFrame:
 
 
 def bar_features(raw: DataFrame) -> DataFrame:
-    """The features of every deduplicated bar, null where unknown, and whether it is ``broken`` by the bar rules."""
+    """The features of every deduplicated bar, null where unknown, and the ``broken_rules`` that it has."""
     returns = _with_peer_return(materialize(minute_returns(priced_bars(raw))))
     returns = returns.select("pair", clock.instant(F.col("minute")).alias("ts"), "log_return", "peer_return")
     values = {
@@ -58,7 +61,7 @@ def bar_features(raw: DataFrame) -> DataFrame:
         .select(
             *BAR_KEY,
             *[F.when(is_finite(value), value).alias(name) for name, value in values.items()],
-            F.coalesce(any_of(bar_rules().values()), F.lit(False)).alias("broken"),
+            names_that_hold(**bar_rules()).alias("broken_rules"),
         )
     )
 
@@ -67,29 +70,54 @@ def _pair_norms(features: DataFrame) -> DataFrame:
     """Each pair's ``centre`` and ``scale`` of every feature, from quantiles so that outliers don't move them."""
 
     def norm(name: str) -> Column:
-        deciles = F.percentile_approx(F.when(~F.col("broken"), F.col(name)), [0.1, 0.5, 0.9])
+        deciles = F.percentile_approx(F.when(F.size("broken_rules") == 0, F.col(name)), [0.1, 0.5, 0.9])
         scale = F.greatest((deciles[2] - deciles[0]) / NORMAL_DECILE_RANGE, F.lit(MIN_SCALE))
         return F.struct(deciles[1].alias("centre"), scale.alias("scale")).alias(f"{name}_norm")
 
     return features.groupBy("pair").agg(*map(norm, FEATURES))
 
 
-def _fit_market_model(standardized: DataFrame) -> tuple[list[list[float]], float]:
-    """A matrix that decorrelates the features, and the squared distance that is as rare as a broken bar."""
+class MarketModel(NamedTuple):
+    """A matrix that decorrelates the standardized features, and the surprise of breaking each rule."""
+
+    whitening: list[list[float]]
+    rule_surprise: dict[str, float]
+
+    def feature_score(self) -> Column:
+        """How much less likely the bar's features are than the most typical ones, as a logarithm."""
+        parts = [sum_of(*[weight * F.col(name) for weight, name in zip(row, FEATURES)]) for row in self.whitening]
+        return _surprise(sum_of(*[part * part for part in parts]))
+
+    def rule_score(self) -> Column:
+        """The same for the rules that the bar breaks."""
+        breaks = {rule: F.array_contains("broken_rules", rule).cast("int") for rule in self.rule_surprise}
+        return sum_of(*[surprise * breaks[rule] for rule, surprise in self.rule_surprise.items()])
+
+
+def _surprise(squared_distance: Column) -> Column:
+    return (DEGREES_OF_FREEDOM + len(FEATURES)) / 2 * F.log1p(squared_distance / DEGREES_OF_FREEDOM)
+
+
+def _fit_market_model(standardized: DataFrame) -> MarketModel:
     limited = [F.greatest(F.lit(-MAX_TRAINING_SCORE), F.least(name, F.lit(MAX_TRAINING_SCORE))) for name in FEATURES]
-    products = [F.coalesce(F.avg(first * second), F.lit(0.0)) for first in limited for second in limited]
-    n_bars, n_broken, *moments = standardized.agg(F.count("*"), F.count_if("broken"), *products).first()
+    products = F.array(*[F.coalesce(F.avg(first * second), F.lit(0.0)) for first in limited for second in limited])
+    breaches = F.struct(*[F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in bar_rules()])
+    n_bars, moments, n_breaches = standardized.agg(F.count("*"), products, breaches).first()
+
     covariance = np.reshape(moments, (len(FEATURES), -1)) + RIDGE * np.eye(len(FEATURES))
-    return np.linalg.inv(np.linalg.cholesky(covariance)).tolist(), -2 * math.log((n_broken + 1) / (n_bars + 2))
+    return MarketModel(
+        whitening=np.linalg.inv(np.linalg.cholesky(covariance)).tolist(),
+        rule_surprise={rule: -math.log((count + 1) / (n_bars + 2)) for rule, count in n_breaches.asDict().items()},
+    )
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every deduplicated bar by how unusual it is, so that the highest can be looked at first.
 
-    Its return, range, volume and disagreement with related pairs are each measured against what
-    is normal for its pair. ``score`` is their Mahalanobis distance, about 2 for an ordinary bar,
-    raised for a bar that breaks a rule by how rare that is. ``main_factor`` names what stands out
-    most. What was learned is stored in ``<out_dir>/anomalies``.
+    Its return, range, volume and disagreement with related pairs are measured against what is
+    normal for its pair, and each rule that it breaks by how rarely that happens. ``score`` is the
+    negative log-likelihood of all that: about 2 for an ordinary bar, and over 10 for a suspicious
+    one. ``main_factor`` names what stands out most. The model is stored in ``<out_dir>/anomalies``.
     """
     folder = f"{output_folder(spark, out_dir)}/anomalies"
     features = materialize(bar_features(read_table(spark, data_dir, "vendor_bars")))
@@ -97,16 +125,11 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     scores = {name: (F.col(name) - F.col(f"{name}_norm.centre")) / F.col(f"{name}_norm.scale") for name in FEATURES}
     standardized = lookup(features, norms, ["pair"], salt_by="ts").withColumns(scores).fillna(0.0, list(FEATURES))
 
-    whitening, broken_distance = _fit_market_model(standardized)
-    schema = "features ARRAY<STRING>, whitening ARRAY<ARRAY<DOUBLE>>, broken_distance DOUBLE"
-    save_parquet(small_table(spark, [(FEATURES, whitening, broken_distance)], schema), f"{folder}/market_model")
-
-    components = [sum_of(*[weight * F.col(name) for weight, name in zip(row, FEATURES)]) for row in whitening]
-    rule_penalty = F.when(F.col("broken"), broken_distance).otherwise(0.0)
-    sizes = {**{name: F.abs(name) for name in FEATURES}, "broken_rule": F.sqrt(rule_penalty)}
-    largest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()])
-    return standardized.select(
-        *BAR_KEY,
-        F.sqrt(sum_of(rule_penalty, *[component * component for component in components])).alias("score"),
-        largest["name"].alias("main_factor"),
-    )
+    model = _fit_market_model(standardized)
+    schema = "features ARRAY<STRING>, whitening ARRAY<ARRAY<DOUBLE>>, rule_surprise MAP<STRING, DOUBLE>"
+    save_parquet(small_table(spark, [(FEATURES, *model)], schema), f"{folder}/market_model")
+
+    factors = {**{name: _surprise(F.col(name) ** 2) for name in FEATURES}, "broken_rule": model.rule_score()}
+    largest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in factors.items()])
+    score = model.feature_score() + model.rule_score()
+    return standardized.select(*BAR_KEY, score.alias("score"), largest["name"].alias("main_factor"))

@@ -13,7 +13,7 @@ from barwright.operators.bars import first_arrivals
 from barwright.operators.fill import continuous_bars, forward_fill, no_fill
 from barwright.operators.grid import daily_coverage, grid_days, missing_minutes
 from barwright.operators.joins import lookup
-from barwright.session import materialize
+from barwright.session import concurrently, materialize
 from barwright.sources.deliverables import DEFAULT_SOURCE, FILLED, UNFILLED, Deliverables, metadata_note
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
@@ -80,13 +80,19 @@ def publish_deliveries(bars: DataFrame, out_dir: str, *, fill: bool = True, sour
     else:
         due = materialize(due)
 
-    files.write_bars(continuous_bars(bars, forward_fill() if fill else no_fill()))
     # A pair without gaps gets a blank list, so that one from an earlier run can't outlive its gaps.
     gapless = due.where(~F.col("has_gaps")).select("pair")
-    files.write_gap_lists(missing_minutes(bars).unionByName(gapless, allowMissingColumns=True))
+    concurrently(
+        spark,
+        lambda: files.write_bars(continuous_bars(bars, forward_fill() if fill else no_fill())),
+        lambda: files.write_gap_lists(missing_minutes(bars).unionByName(gapless, allowMissingColumns=True)),
+    )
     profile = materialize(files.profile().join(due, "pair", "left_semi"))
-    files.write_metadata(profile, source, metadata_note(treatment))
-    files.write_gap_summaries(profile, source, treatment)
+    concurrently(
+        spark,
+        lambda: files.write_metadata(profile, source, metadata_note(treatment)),
+        lambda: files.write_gap_summaries(profile, source, treatment),
+    )
     files.name_files(due)
 
     manifest.append("files", due.select("pair", "stem", "made_from", deliverable_names("stem")))

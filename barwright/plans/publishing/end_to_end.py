@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.errors import require_none
-from barwright.operators.bars import first_arrivals
-from barwright.operators.lines import LINE_KEY
+from barwright.operators.lines import first_lines
 from barwright.plans.extraction.segments import Extraction, extract_raw_segments
 from barwright.plans.ingestion.merge import ingest_segments
 from barwright.plans.publishing.delivery import publish_deliveries, validate_published
@@ -34,7 +33,7 @@ def build_deliverables(
     """
     out_dir = output_folder(spark, out_dir)
     rows = ingest_segments(read_segments(spark, data_dir, file_list), out_dir, strict=strict)
-    publish_deliveries(first_arrivals(rows, LINE_KEY), out_dir, fill=fill, source=source)
+    publish_deliveries(first_lines(rows), out_dir, fill=fill, source=source)
     return write_table(validate_published(spark, out_dir), f"{out_dir}/validation")
 
 

@@ -15,12 +15,16 @@ from barwright.sources.tables import write_table
 
 
 def monthly_fingerprints(bars: DataFrame) -> DataFrame:
-    """Row counts and a ``fingerprint`` of continuous bars per pair and UTC month."""
-    return bars.groupBy("pair", F.trunc(clock.utc_date("ts"), "month").alias("period")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("missing_bar").alias("filled_bars"),
-        fingerprint("ts", *MEASURES, "missing_bar").alias("fingerprint"),
-    ).withColumn("period", clock.month_text(F.col("period")))
+    """Row counts and a ``fingerprint`` of continuous bars per pair and UTC month. Times count in whole seconds."""
+    return (
+        bars.groupBy("pair", F.trunc(clock.utc_date("ts"), "month").alias("period"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("missing_bar").alias("filled_bars"),
+            fingerprint(F.unix_seconds("ts"), *MEASURES, "missing_bar").alias("fingerprint"),
+        )
+        .withColumn("period", clock.month_text(F.col("period")))
+    )
 
 
 def verify_fingerprints(bars: DataFrame, recorded: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.operators.bars import first_arrivals
 from barwright.operators.fill import continuous_bars, forward_fill, no_fill
 from barwright.operators.grid import missing_minutes
-from barwright.operators.lines import LINE_KEY
+from barwright.operators.lines import first_lines
 from barwright.plans.ingestion.merge import ingest_segments
 from barwright.plans.publishing.delivery import delivery_stems
 from barwright.session import output_folder
@@ -41,7 +41,7 @@ def clean_raw_segments(
     """
     out_dir = output_folder(spark, out_dir)
     rows = ingest_segments(read_segments(spark, data_dir, file_list), out_dir, strict=strict)
-    return publish_final_csvs(first_arrivals(rows, LINE_KEY), out_dir, fill=fill)
+    return publish_final_csvs(first_lines(rows), out_dir, fill=fill)
 
 
 def clean_bars_unfilled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -35,7 +35,14 @@ def read_segments(spark: SparkSession, data_dir: str, file_list: str | None = No
     """
     if file_list is not None:
         return read_csv_folder(data_dir, read_file_list(spark, file_list))
-    return Segments(read_table(spark, data_dir, "segment_files"), read_table(spark, data_dir, "segment_lines"))
+    lines = _on_all_cores(read_table(spark, data_dir, "segment_lines"))
+    return Segments(read_table(spark, data_dir, "segment_files"), lines)
+
+
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing a line costs far more than moving it, so a scan with few splits is spread first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_id", "line_no") if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
 def _read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

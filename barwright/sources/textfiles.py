@@ -81,9 +81,11 @@ class TextFiles:
         are formatted, sorted and joined into pages by tasks all over the cluster. With
         ``keep_others`` the files of keys that don't occur in ``rows`` stay.
         """
-        entries = F.sort_array(F.collect_list(F.struct(position.alias("position"), line.alias("line"))))
-        pages = rows.groupBy(*self.keys, clock.floor_div(position, PAGE_LINES).alias("page")).agg(
-            F.array_join(entries["line"], "\n").alias("text")
+        entry = F.struct(position.alias("position"), line.alias("line")).alias("entry")
+        pages = (
+            rows.select(*self.keys, clock.floor_div(position, PAGE_LINES).alias("page"), entry)
+            .groupBy(*self.keys, "page")
+            .agg(F.array_join(F.sort_array(F.collect_list("entry"))["line"], "\n").alias("text"))
         )
         if header is not None:
             # Each page brings along a header page, of which one is kept; this spares a second pass.

@@ -3,9 +3,11 @@
 import pytest
 
 from barwright.errors import DataError
+from barwright.operators.lines import first_lines
 from barwright.plans.ingestion.merge import merge_raw_segments, parse_utc_timestamps
 from barwright.plans.ingestion.profiles import segment_profile
 from barwright.sources.raw_csv import read_file_list
+from barwright.sources.tables import MEASURES_SCHEMA, small_table
 from tests.tables import MINUTE, segment_tables, tuples, utc
 
 HEADER = "timestamp,open,high,low,close,volume"
@@ -71,3 +73,11 @@ def test_strict_mode_stops_at_an_absent_file_or_a_bad_line(spark, tables):
         merge_raw_segments(spark, spoiled, strict=True)
     with pytest.raises(DataError, match="2024-02-30T00:00:00Z"):
         parse_utc_timestamps(spark, spoiled, strict=True)
+
+
+@pytest.mark.parametrize("far", [9, 2**62])
+def test_the_earliest_line_of_the_earliest_file_wins_whatever_their_numbers(spark, far):
+    places = [(far, -far), (-far, far), (-far, 0), (0, -far)]
+    rows = [(*place, "AAABBB", utc("2024-01-08 00:00"), *[float(index)] * 5) for index, place in enumerate(places)]
+    table = small_table(spark, rows, f"file_id BIGINT, line_no BIGINT, pair STRING, ts TIMESTAMP, {MEASURES_SCHEMA}")
+    assert tuples(first_lines(table).select("close")) == [(2.0,)]
