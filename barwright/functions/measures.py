@@ -30,6 +30,12 @@ def sum_of(*values: Column) -> Column:
     return reduce(operator.add, values)
 
 
+def reproducible_sum(value: Column) -> Column:
+    """An aggregate sum whose last digits don't depend on the order of the rows, unless it exceeds 10**20."""
+    exact = value.try_cast("decimal(38, 18)")
+    return F.coalesce(F.when(F.count(exact) == F.count(value), F.try_sum(exact).cast("double")), F.sum(value))
+
+
 def names_that_hold(**conditions: Column) -> Column:
     """An array with the name of each condition that is true, in the order given."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +26,11 @@ def no_fill() -> Fill:
     return Fill(carry={}, output={})
 
 
-def forward_fill() -> Fill:
-    """Give each null measure, volume too, that measure's latest earlier value, however old."""
+def forward_fill(columns: Sequence[str] = MEASURES) -> Fill:
+    """Give each null in ``columns``, by default all five measures, the latest earlier value, however old."""
     return Fill(
-        carry={f"last_{name}": F.col(name) for name in MEASURES},
-        output={name: F.col(f"last_{name}") for name in MEASURES},
+        carry={f"last_{name}": F.col(name) for name in columns},
+        output={name: F.col(f"last_{name}") for name in columns},
     )
 
 

@@ -113,10 +113,12 @@ def _with_carried_values(days: DataFrame, located: DataFrame, names: Sequence[st
     """Add to each grid day the latest non-null value of each of ``names`` before that day."""
     if not names:
         return days
+    # Marking day ends through ``open``, which the flags always need, lets both share one shuffle of the bars.
     day_ends = located.groupBy(*LANE).agg(
-        *[F.max_by(name, F.when(F.isnotnull(name), F.col("minute"))).alias(name) for name in names]
+        F.bool_or(F.isnotnull("open")).alias("has_real_bar"),
+        *[F.max_by(name, F.when(F.isnotnull(name), F.col("minute"))).alias(name) for name in names],
     )
-    is_day_end = F.isnull("first_minute")
+    is_day_end = F.isnotnull("has_real_bar")
     earlier = (
         Window.partitionBy("pair", "phase")
         .orderBy("day", is_day_end)
@@ -126,6 +128,7 @@ def _with_carried_values(days: DataFrame, located: DataFrame, names: Sequence[st
         days.unionByName(day_ends, allowMissingColumns=True)
         .withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in names})
         .where(~is_day_end)
+        .drop("has_real_bar")
     )
 
 

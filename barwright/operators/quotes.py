@@ -1,4 +1,8 @@
-"""From quote messages to bars."""
+"""From quote messages to bars.
+
+A *partial bar* remembers which quotes opened and closed it, so partial bars can be merged in any
+order, for instance with those of a later batch. Quotes of equal time are ordered by ``seq``.
+"""
 
 from __future__ import annotations
 
@@ -8,49 +12,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.measures import is_finite, is_price
+from barwright.functions.measures import is_finite, is_price, reproducible_sum
 
 SIDES = ("bid", "ask")
 FEED = ("pair", "side")
+SEQ_BLOCK_BITS = 14
 
 
-def is_valid_quote(sides: Sequence[str] = SIDES) -> Column:
-    """Whether a message has a time, exactly one of ``sides`` and a usable price."""
-    return F.isnotnull("pair") & F.isnotnull("ts") & F.col("side").isin(*sides) & is_price(F.col("price"))
+def valid_messages(messages: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
+    """The messages that have a time, exactly one of ``sides`` and a usable price. Resent ones stay."""
+    is_valid = F.isnotnull("pair") & F.isnotnull("ts") & F.col("side").isin(*sides) & is_price(F.col("price"))
+    return messages.where(is_valid)
 
 
-def valid_quotes(messages: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
+def valid_quotes(messages: DataFrame) -> DataFrame:
     """The valid messages, each once. A resent message repeats its whole row."""
-    return messages.where(is_valid_quote(sides)).distinct()
+    return valid_messages(messages).distinct()
 
 
-def quotes_as_partial_bars(quotes: DataFrame, keys: Sequence[str] = FEED) -> DataFrame:
-    """Each quote as a partial bar of its own.
+def partial_bars(valid: DataFrame, interval_minutes: Column | int = 1, keys: Sequence[str] = FEED) -> DataFrame:
+    """Partial bars from ``valid`` messages, counting resent ones once; ``ts`` is the start of their bucket.
 
-    A *partial bar* remembers which quotes opened and closed it, so partial bars can be merged in
-    any order: into longer intervals, or with the quotes of a later batch.
+    Removing resends beforehand would shuffle all quotes twice. Instead a bucket's quotes are gathered
+    in sets, one per block of 16,384 message numbers, which bounds a set however busy the bucket is.
     """
-    tick = F.struct("ts", "seq", "price")
-    return quotes.select(
+    size = F.when(is_finite(F.col("size")), F.col("size")).otherwise(0.0)
+    quotes = valid.select(
         *keys,
-        "ts",
-        tick.alias("first_quote"),
-        tick.alias("last_quote"),
-        F.col("price").alias("high"),
-        F.col("price").alias("low"),
-        F.when(is_finite(F.col("size")), F.col("size")).otherwise(0.0).alias("volume"),
-        F.lit(1).cast("long").alias("n_quotes"),
+        clock.bucket_start("ts", interval_minutes).alias("ts"),
+        F.shiftright("seq", SEQ_BLOCK_BITS).alias("block"),
+        F.struct("ts", "seq", "price").alias("quote"),
+        F.struct("seq", size.alias("size")).alias("lot"),
+    )
+    lots = F.collect_set("lot")
+    return (
+        quotes.groupBy(*keys, "ts", "block")
+        .agg(
+            F.min("quote").alias("first_quote"),
+            F.max("quote").alias("last_quote"),
+            F.max("quote.price").alias("high"),
+            F.min("quote.price").alias("low"),
+            F.aggregate(F.sort_array(lots["size"]), F.lit(0.0), lambda total, lot: total + lot).alias("volume"),
+            F.size(lots).cast("long").alias("n_quotes"),
+        )
+        .drop("block")
     )
 
 
-def merge_partial_bars(partial: DataFrame, interval_minutes: Column | int = 1, keys: Sequence[str] = FEED) -> DataFrame:
-    """One partial bar per key and bucket of ``interval_minutes``; ``ts`` is the bucket's start."""
-    return partial.groupBy(*keys, clock.bucket_start("ts", interval_minutes).alias("ts")).agg(
+def merge_partial_bars(partial: DataFrame, keys: Sequence[str] = FEED) -> DataFrame:
+    """One partial bar per key and ``ts``, from partial bars that have no quote in common."""
+    return partial.groupBy(*keys, "ts").agg(
         F.min("first_quote").alias("first_quote"),
         F.max("last_quote").alias("last_quote"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.sum("volume").alias("volume"),
+        reproducible_sum(F.col("volume")).alias("volume"),
         F.sum("n_quotes").alias("n_quotes"),
     )
 
@@ -61,6 +77,6 @@ def finish_bars(partial: DataFrame, keys: Sequence[str] = FEED) -> DataFrame:
     return partial.select(*keys, "ts", opening, "high", "low", closing, "volume", "n_quotes")
 
 
-def quote_bars(quotes: DataFrame, interval_minutes: Column | int = 1, keys: Sequence[str] = FEED) -> DataFrame:
-    """Bars per key from valid quotes. Quotes of equal time are ordered by ``seq``."""
-    return finish_bars(merge_partial_bars(quotes_as_partial_bars(quotes, keys), interval_minutes, keys), keys)
+def quote_bars(valid: DataFrame, interval_minutes: Column | int = 1, keys: Sequence[str] = FEED) -> DataFrame:
+    """Finished bars per key from ``valid`` messages."""
+    return finish_bars(merge_partial_bars(partial_bars(valid, interval_minutes, keys), keys), keys)

@@ -9,7 +9,7 @@ from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.functions.naming import date_span_label, raw_file_name
 from barwright.operators.joins import has_hot_key, lookup, salted_join
-from barwright.operators.quotes import FEED, SIDES, quote_bars, valid_quotes
+from barwright.operators.quotes import FEED, SIDES, finish_bars, merge_partial_bars, partial_bars, valid_messages
 from barwright.session import materialize, output_folder
 from barwright.sources.tables import read_table, save_parquet, write_table
 
@@ -33,22 +33,36 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.withColumn("reason", request_problem()).where(F.isnotnull("reason"))
 
 
+def _demanded_bars(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """The bars of each *series*, a pair, side and interval, from its first requested start to its last.
+
+    Quotes are reduced to minutes once, and the minutes are merged into each interval that is in demand.
+    """
+    interval = F.col("interval_minutes")
+    demand = requests.groupBy(*SERIES).agg(
+        F.min("start_ts").alias("since"), F.max(clock.minute_number("end_ts") + interval).alias("until_minute")
+    )
+    in_demand = (F.col("ts") >= F.col("since")) & (clock.minute_number("ts") < F.col("until_minute"))
+    feeds = demand.groupBy(*FEED).agg(F.min("since").alias("since"), F.max("until_minute").alias("until_minute"))
+
+    minutes = partial_bars(lookup(valid_messages(messages), feeds, FEED, salt_by="seq").where(in_demand))
+    buckets = lookup(minutes, demand, FEED, salt_by="ts").where(in_demand)
+    return finish_bars(merge_partial_bars(buckets.withColumn("ts", clock.bucket_start("ts", interval)), SERIES), SERIES)
+
+
 def answer_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """The bars that each usable request asks for: those of its series whose start lies in its range.
 
-    Each *series*, a pair, side and interval, is aggregated once however many requests overlap.
-    Requests are then cut into pages of consecutive bars and meet those by an equi-join.
+    A series is made once however many requests overlap. Requests are then cut into pages of
+    consecutive bars, and meet those by an equi-join.
     """
     requests = requests.where(request_problem().isNull())
-    interval, start, end = F.col("interval_minutes"), F.col("start_ts"), F.col("end_ts")
-    demand = requests.groupBy(*SERIES).agg(F.min(start).alias("start_ts"), F.max(end).alias("end_ts"))
-    quotes = lookup(valid_quotes(messages), demand, FEED, salt_by="seq")
-    quotes = quotes.where(clock.bucket_start("ts", interval).between(start, end))
+    start, end = F.col("start_ts"), F.col("end_ts")
 
     def page_of(ts: Column | str) -> Column:
-        return clock.floor_div(clock.minute_number(ts), interval.cast("long") * BARS_PER_PAGE)
+        return clock.floor_div(clock.minute_number(ts), F.col("interval_minutes").cast("long") * BARS_PER_PAGE)
 
-    bars = materialize(quote_bars(quotes, interval, SERIES).withColumn("page", page_of("ts")))
+    bars = materialize(_demanded_bars(requests, messages).withColumn("page", page_of("ts")))
     extents = materialize(bars.groupBy(*SERIES).agg(F.min("page").alias("lowest"), F.max("page").alias("highest")))
     first, last = F.greatest("lowest", page_of(start)), F.least("highest", page_of(end))
     requests = lookup(requests, extents, SERIES, salt_by="request_id").where(first <= last)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.functions.naming import date_span_label, raw_file_name
-from barwright.operators.quotes import SIDES, quote_bars, valid_quotes
+from barwright.operators.quotes import SIDES, quote_bars, valid_messages
 from barwright.session import output_folder
 from barwright.sources.raw_csv import SegmentFolder
 from barwright.sources.tables import read_table
@@ -55,10 +56,9 @@ class Extraction:
         if self.pairs is not None:
             messages = messages.where(F.col("pair").isin(*self.pairs))
         # The last bar may reach past the last date.
-        days_after = -(-(self.interval_minutes - 1) // clock.MINUTES_PER_DAY)
-        scanned_until = date.fromordinal(self.last_date.toordinal() + days_after)
-        quotes = valid_quotes(messages.where(clock.on_dates(F.col("ts"), self.first_date, scanned_until)), [self.side])
-        bars = quote_bars(quotes, self.interval_minutes)
+        overhang = timedelta(days=math.ceil((self.interval_minutes - 1) / clock.MINUTES_PER_DAY))
+        scanned = messages.where(clock.on_dates(F.col("ts"), self.first_date, self.last_date + overhang))
+        bars = quote_bars(valid_messages(scanned, [self.side]), self.interval_minutes)
         in_range = bars.where(clock.on_dates(F.col("ts"), self.first_date, self.last_date))
         return in_range.select("pair", self.label_of("ts").alias("label"), "ts", *MEASURES)
 

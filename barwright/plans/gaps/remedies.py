@@ -11,7 +11,7 @@ from barwright.operators.bars import BAR_KEY, first_arrivals, priced_bars
 from barwright.operators.grid import grid_spans, grid_time
 from barwright.operators.joins import lookup
 from barwright.operators.ordered import latest, median_of, ranked_values, with_preceding
-from barwright.operators.quotes import quote_bars, valid_quotes
+from barwright.operators.quotes import quote_bars, valid_messages
 from barwright.session import materialize, output_folder
 from barwright.sources.tables import read_table, write_table
 
@@ -59,7 +59,7 @@ def patched_bars(bars: DataFrame, messages: DataFrame) -> DataFrame:
     real = real.where(clock.phase("ts") == F.col("phase")).select(*BAR_KEY, F.struct(*MEASURES).alias("real"))
 
     # Bids are moved back by the grid's phase, so that its minutes become whole ones.
-    bids = lookup(valid_quotes(messages, ["bid"]), spans, ["pair"], salt_by="seq")
+    bids = lookup(valid_messages(messages, ["bid"]), spans, ["pair"], salt_by="seq")
     bids = bids.withColumn("ts", F.timestamp_micros(F.unix_micros("ts") - F.col("phase")))
     bids = bids.where(clock.minute_number("ts").between(F.col("first_minute"), F.col("last_minute")))
     quoted = quote_bars(bids, keys=["pair", "phase"]).select(

@@ -10,6 +10,7 @@ from barwright.operators.bars import first_arrivals
 from barwright.operators.grid import each_minute, grid_days, grid_time, minutes_covered, missing_stretches
 from barwright.operators.intervals import merge_intervals
 from barwright.operators.ordered import with_balanced_chunks, with_row_numbers
+from barwright.session import shuffle_width
 from barwright.sources.tables import read_table
 
 
@@ -54,7 +55,8 @@ def market_wide_outages(
     totals = (F.sum("active").alias("active"), F.sum("missing").alias("missing"))
     # Most spans are whole days that many pairs share, so they are added up before they are expanded.
     spans = active.union(missing).groupBy(*span).agg(*totals).where(F.col("phase") == 0)
-    minutes = each_minute(spans).where(clock.is_trading(F.col("minute"))).groupBy("minute").agg(*totals)
+    minutes = each_minute(spans.repartition(shuffle_width(spark), "first_minute"))
+    minutes = minutes.where(clock.is_trading(F.col("minute"))).groupBy("minute").agg(*totals)
 
     is_out = (F.col("active") >= min_active) & (100 * F.col("missing") >= min_missing_percent * F.col("active"))
     ts = clock.instant(F.col("minute"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,53 +11,57 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.operators.bars import BAR_KEY, RECENCY, pick_rows
+from barwright.operators.joins import has_hot_key, with_summary
 from barwright.operators.ordered import with_balanced_chunks
 from barwright.session import output_folder
 from barwright.sources.tables import read_table, write_table
 
 
-def version_history(raw: DataFrame) -> DataFrame:
-    """One row per change in a bar's measures, numbered, with the period in which it was the newest known.
-
-    One minute may have been fetched any number of times, so its rows are not gathered in one
-    place. Changes are found within balanced chunks, where each chunk's first row counts as a
-    change until one summary row per chunk has settled whether it really is one.
-    """
-    rows = raw.where(F.isnotnull("ts")).select(*BAR_KEY, *RECENCY, F.struct(*MEASURES).alias("measures"))
-    in_chunk = Window.partitionBy(*BAR_KEY, "chunk").orderBy("serial")
-    candidates = (
-        with_balanced_chunks(rows, BAR_KEY, RECENCY)
-        .withColumn("is_change", ~F.equal_null("measures", F.lag("measures").over(in_chunk)))
+def _versions_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows that differ from the one before them in their ``group``, numbered and with their end of validity."""
+    in_order = Window.partitionBy(*group).orderBy(*RECENCY)
+    return (
+        rows.withColumn("is_change", ~F.equal_null("measures", F.lag("measures").over(in_order)))
         .where("is_change")
-        .withColumns({"local_no": F.row_number().over(in_chunk), "next_change": F.lead("fetched_at").over(in_chunk)})
+        .withColumns({"version_no": F.row_number().over(in_order), "valid_to": F.lead("fetched_at").over(in_order)})
     )
 
-    chunks = candidates.groupBy(*BAR_KEY, "chunk").agg(
+
+def _versions_in_chunks(rows: DataFrame) -> DataFrame:
+    """:func:`_versions_within` each bar, for bars with too many rows for one task.
+
+    Each chunk's first row passes for a version until one summary row per chunk has settled whether
+    it only continues the last version of the chunk before.
+    """
+    chunk = [*BAR_KEY, "chunk"]
+    candidates = _versions_within(with_balanced_chunks(rows, BAR_KEY, RECENCY), chunk)
+    chunks = candidates.groupBy(*chunk).agg(
         F.count("*").alias("n_candidates"),
-        F.min_by(F.struct("measures", "fetched_at", "next_change"), "local_no").alias("first"),
-        F.max_by("measures", "local_no").alias("last_measures"),
+        F.min_by(F.struct("measures", "fetched_at", "valid_to"), "version_no").alias("first"),
+        F.max_by("measures", "version_no").alias("last_measures"),
     )
-    across = Window.partitionBy(*BAR_KEY).orderBy("chunk")
+
+    so_far = Window.partitionBy(*BAR_KEY).orderBy("chunk")
+    later = Window.partitionBy(*BAR_KEY).orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("continues")
-    first_change = F.when(continues, F.col("first.next_change")).otherwise(F.col("first.fetched_at"))
-    later_chunks = Window.partitionBy(*BAR_KEY).orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    seams = chunks.withColumn("continues", F.equal_null("first.measures", F.lag("last_measures").over(across))).select(
-        *BAR_KEY,
-        "chunk",
+    first_change = F.when(continues, F.col("first.valid_to")).otherwise(F.col("first.fetched_at"))
+    seams = chunks.withColumn("continues", F.equal_null("first.measures", F.lag("last_measures").over(so_far))).select(
+        *chunk,
         "continues",
-        (F.sum(F.col("n_candidates") - continues.cast("long")).over(across) - F.col("n_candidates")).alias("offset"),
-        F.min(first_change).over(later_chunks).alias("later_change"),
+        (F.sum(F.col("n_candidates") - continues.cast("long")).over(so_far) - F.col("n_candidates")).alias("offset"),
+        F.min(first_change).over(later).alias("later_change"),
     )
-    return (
-        candidates.join(seams.hint("merge"), [*BAR_KEY, "chunk"])
-        .where((F.col("local_no") > 1) | ~continues)
-        .select(
-            *BAR_KEY,
-            (F.col("offset") + F.col("local_no")).cast("int").alias("version_no"),
-            "measures.*",
-            F.col("fetched_at").alias("valid_from"),
-            F.coalesce("next_change", "later_change").alias("valid_to"),
-        )
+    settled = {"version_no": F.col("version_no") + F.col("offset"), "valid_to": F.coalesce("valid_to", "later_change")}
+    return with_summary(candidates, seams, chunk).where((F.col("version_no") > 1) | ~continues).withColumns(settled)
+
+
+def version_history(raw: DataFrame) -> DataFrame:
+    """One row per change in a bar's measures, numbered, with the period in which it was the newest known."""
+    rows = raw.where(F.isnotnull("ts")).select(*BAR_KEY, *RECENCY, F.struct(*MEASURES).alias("measures"))
+    is_hot = has_hot_key(rows, BAR_KEY)
+    usual, crowded = _versions_within(rows.where(~is_hot), BAR_KEY), _versions_in_chunks(rows.where(is_hot))
+    return usual.unionByName(crowded, allowMissingColumns=True).select(
+        *BAR_KEY, F.col("version_no").cast("int"), "measures.*", F.col("fetched_at").alias("valid_from"), "valid_to"
     )
 
 

@@ -12,7 +12,7 @@ from barwright.functions.measures import MEASURES
 from barwright.functions.parsing import parse_delivered_time
 from barwright.operators.bars import first_arrivals, within_rolling_window
 from barwright.operators.columns import with_columns_once
-from barwright.operators.fill import as_delivered, continuous_bars
+from barwright.operators.fill import as_delivered, continuous_bars, forward_fill
 from barwright.operators.joins import lookup
 from barwright.plans.cleaning.continuous import PAIR_AND_YEAR, with_year
 from barwright.session import output_folder
@@ -37,7 +37,8 @@ def rolled_forward(deliveries: DataFrame, delivered: DataFrame, raw: DataFrame,
     precedence = ["is_vendor", "batch", "position"]
     columns = ["pair", "ts", *MEASURES, *precedence]
     offered = within_rolling_window(published.select(*columns).union(vendor.select(*columns)), as_of, years)
-    bars = continuous_bars(first_arrivals(offered, precedence, [*MEASURES, "is_vendor"]))
+    values = [*MEASURES, "is_vendor"]
+    bars = continuous_bars(first_arrivals(offered, precedence, values), forward_fill(values))
     origin = F.when(F.col("missing_bar"), "filled").when(F.col("is_vendor"), "vendor").otherwise("published")
     return bars.withColumn("origin", origin).drop("is_vendor")
 

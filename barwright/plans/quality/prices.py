@@ -10,7 +10,7 @@ from barwright.functions.measures import PRICES, change_bps
 from barwright.operators.bars import priced_bars
 from barwright.operators.columns import with_columns_once
 from barwright.operators.intervals import merge_intervals
-from barwright.operators.quotes import is_valid_quote
+from barwright.operators.quotes import valid_messages
 from barwright.operators.sliding import block_window, in_blocks
 from barwright.sources.tables import read_table
 
@@ -56,8 +56,7 @@ def reconcile_bars_with_quotes(spark: SparkSession, data_dir: str, *, tolerance:
     bars = priced_bars(read_table(spark, data_dir, "vendor_bars")).select("pair", "minute", "close")
     # Resent quotes can't change which one is last, so there is no need to remove them.
     bids = (
-        read_table(spark, data_dir, "fx_quotes")
-        .where(is_valid_quote(["bid"]))
+        valid_messages(read_table(spark, data_dir, "fx_quotes"), ["bid"])
         .groupBy("pair", clock.minute_number("ts").alias("minute"))
         .agg(F.max_by("price", F.struct("ts", "seq")).alias("bid"))
     )

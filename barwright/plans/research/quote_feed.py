@@ -1,4 +1,4 @@
-"""What the quote feed tells beyond the bars: spreads, the bar known at each quote, and its coverage."""
+"""What the quote feed tells beyond the bars: the bar known at each quote, and how many minutes it covers."""
 
 from __future__ import annotations
 
@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.measures import BASIS_POINTS
 from barwright.operators.bars import priced_bars
 from barwright.operators.joins import has_hot_key, salted_join
-from barwright.operators.ordered import latest, median_of, ranked_values, with_balanced_chunks, with_preceding
-from barwright.operators.quotes import SIDES, is_valid_quote, valid_quotes
+from barwright.operators.ordered import latest, with_preceding
+from barwright.operators.quotes import valid_messages
 from barwright.session import output_folder
 from barwright.sources.tables import read_table, write_table
 
@@ -20,7 +19,7 @@ def quotes_asof_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All quotes of a minute share that bar, so it is looked up once per quoted minute.
     """
-    messages = read_table(spark, data_dir, "fx_quotes").where(is_valid_quote())
+    messages = valid_messages(read_table(spark, data_dir, "fx_quotes"))
     messages, key = messages.select("seq", "pair", "ts", clock.minute_number("ts").alias("minute")), ["pair", "minute"]
     bars = priced_bars(read_table(spark, data_dir, "vendor_bars")).select("pair", "minute", "ts", "close")
 
@@ -38,40 +37,6 @@ def quotes_asof_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.select("seq", "pair", "ts", "bar_ts", "bar_close")
 
 
-def quote_spreads(quotes: DataFrame, max_age_seconds: int) -> DataFrame:
-    """``spread_bps`` of each quote against the latest one of the other side, if that is recent enough."""
-    own = {f"{side}_{name}": F.when(F.col("side") == side, F.col(name)) for side in SIDES for name in ("ts", "price")}
-    in_order = with_balanced_chunks(quotes, ["pair"], ["ts", "seq"])
-    paired = with_preceding(in_order, ["pair"], "chunk", "serial", **{name: latest(own[name]) for name in own})
-    book = paired.withColumns({name: F.coalesce(value, name) for name, value in own.items()})
-
-    bid, ask = F.col("bid_price"), F.col("ask_price")
-    is_recent = F.abs(F.unix_micros("ask_ts") - F.unix_micros("bid_ts")) <= max_age_seconds * clock.SECOND
-    spread = 2 * BASIS_POINTS * (ask - bid) / (ask + bid)
-    return book.where(is_recent).select("pair", "ts", spread.alias("spread_bps"))
-
-
-def bid_ask_spreads(spark: SparkSession, data_dir: str, *, max_age_seconds: int = 60) -> DataFrame:
-    """Measure each pair's bid-ask spread per UTC hour: the trading cost that bid-only bars leave out.
-
-    Spreads are in basis points of the mid price. ``crossed`` counts the negative ones, which stay in.
-    """
-    quotes = valid_quotes(read_table(spark, data_dir, "fx_quotes").drop("size"))
-    spreads = quote_spreads(quotes, max_age_seconds).withColumn("hour_ts", clock.bucket_start("ts", 60))
-    keys = ["pair", "hour_ts"]
-    return (
-        ranked_values(spreads, keys, "spread_bps")
-        .groupBy(*keys)
-        .agg(
-            F.sum("cases").alias("n_spreads"),
-            F.sum(F.when(F.col("spread_bps") < 0, F.col("cases")).otherwise(0)).alias("crossed"),
-            median_of("spread_bps").alias("median_bps"),
-            F.min("spread_bps").alias("min_bps"),
-            F.max("spread_bps").alias("max_bps"),
-        )
-    )
-
-
 def daily_quote_summaries(messages: DataFrame) -> DataFrame:
     """Per pair and UTC date, the number of valid bid messages and a bitmap of the minutes that hold one.
 
@@ -80,7 +45,7 @@ def daily_quote_summaries(messages: DataFrame) -> DataFrame:
     minute_of_day = F.pmod(clock.minute_number("ts"), F.lit(clock.MINUTES_PER_DAY))
     bitmap = F.substring(F.bitmap_construct_agg(minute_of_day), 1, clock.MINUTES_PER_DAY // 8)
     return (
-        messages.where(is_valid_quote(["bid"]))
+        valid_messages(messages, ["bid"])
         .groupBy("pair", clock.utc_date("ts").alias("quote_date"))
         .agg(F.count("*").alias("n_rows"), bitmap.alias("minutes"))
     )

@@ -12,9 +12,9 @@ from barwright.operators.intervals import merge_intervals, split_at_midnight
 from barwright.operators.quotes import (
     SIDES,
     finish_bars,
-    is_valid_quote,
     merge_partial_bars,
-    quotes_as_partial_bars,
+    partial_bars,
+    valid_messages,
     valid_quotes,
 )
 from barwright.session import materialize, output_folder
@@ -44,7 +44,7 @@ def maintain_minute_bars(messages: DataFrame, folder: str) -> DataStreamWriter:
 
     def upsert(batch: DataFrame, store: Snapshot) -> None:
         quotes, dates = _take_new_quotes(batch, store)
-        arrived = with_date(quotes_as_partial_bars(quotes))
+        arrived = with_date(partial_bars(quotes))
         bars = merge_partial_bars(arrived.unionByName(store.read("bars", dates, like=arrived)))
         store.replace("bars", with_date(bars), ["date"], partitions=dates)
 
@@ -98,7 +98,7 @@ def maintain_latest_quotes(messages: DataFrame, folder: str) -> DataStreamWriter
     """Keep the table ``latest`` of ``folder``. Its state is one row per pair, so Spark's state store holds it."""
     newest = [F.max(F.when(F.col("side") == side, F.struct("ts", "seq", "price"))).alias(side) for side in SIDES]
     latest = (
-        messages.where(is_valid_quote())
+        valid_messages(messages)
         .groupBy("pair")
         .agg(*newest)
         .select(

@@ -1,4 +1,6 @@
+import math
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -106,3 +108,15 @@ def test_five_years_split_into_six_segments(spark, tables):
     full_years = [f"{year}-01-01_{year}-12-31" for year in range(2021, 2025)]
     labels = [label for (label,) in tuples(segments.select("label"), "label")]
     assert labels == ["2020-11-22_2020-12-31", *full_years, "2025-01-01_2025-11-22"]
+
+
+def test_volumes_are_the_same_to_the_last_digit_however_the_quotes_are_split(spark, tables):
+    random = Random(0)
+    sizes = [random.random() * 10 ** random.randint(-3, 6) for _ in range(3000)]
+    rows = [quote("2024-01-08 00:00", seq=100 * number, size=size) for number, size in enumerate(sizes)]
+    huge = [quote("2024-01-08 00:01", seq=-(10**exponent), size=1e30) for exponent in (1, 9)]
+    messages = read_table(spark, tables(fx_quotes=[*rows, *rows[::7], *huge]), "fx_quotes")
+
+    splits = [messages, messages.repartition(3, "size"), messages.repartition(7, "seq")]
+    (volumes,) = {tuple(tuples(Extraction().bars(split).select("volume"), "volume")) for split in splits}
+    assert volumes == ((pytest.approx(math.fsum(sizes), rel=1e-14),), (2e30,))

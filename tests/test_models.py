@@ -9,33 +9,22 @@ from barwright.plans.models.anomalies import bar_anomaly_scores
 from barwright.plans.models.missing_bars import missing_bar_risk
 from barwright.plans.models.regimes import market_regimes
 from barwright.plans.models.volatility import volatility_forecast
-from barwright.statements import statement, with_dependencies
+from barwright.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import MINUTE, bar, records, tuples, utc
 
 START = utc("2024-01-08 00:00")
-IS_HELD_OUT = "row_number() OVER (PARTITION BY pair ORDER BY {}) > 7 * count(*) OVER (PARTITION BY pair) // 10"
-QUARTER_HOURS = f"""-- uses: priced_bars
-    SELECT pair, time_bucket(INTERVAL 15 MINUTE, ts) AS block_ts, median(10000 * abs(high - low) / close) AS actual_bps,
-           {IS_HELD_OUT.format("block_ts")} AS held_out
-    FROM priced_bars GROUP BY pair, block_ts HAVING count(*) >= 5"""
-TRADING_MINUTES = f"""-- uses: aligned_minutes
-    SELECT pair, ts, missing_bar, {IS_HELD_OUT.format("ts")} AS held_out FROM aligned_minutes WHERE is_trading"""
-HOURS = """-- uses: priced_bars
-    SELECT pair, date_trunc('hour', ts) AS hour_ts, count(*) AS n_bars,
-           median(10000 * abs(high - low) / close) AS range_bps
-    FROM priced_bars GROUP BY ALL HAVING n_bars >= 10"""
-
-
-def split(query, data_dir):
+
+
+def split(name, data_dir):
     """The training rows as a pandas frame, and the held-out rows as a table."""
-    rows = run_sql(with_dependencies(query), data_dir)
+    rows = run_sql(statement(name), data_dir)
     frame = rows.to_pandas()
     return frame[~frame["held_out"]], rows.filter(rows["held_out"]).drop_columns("held_out")
 
 
 def test_volatility_is_forecast_for_the_held_out_quarter_hours(spark, any_dir, sample_dir, out):
-    training, held_out = split(QUARTER_HOURS, any_dir)
+    training, held_out = split("quarter_hour_ranges", any_dir)
     found = volatility_forecast(spark, any_dir, str(out)).toArrow()
     assert_same_rows(found.drop_columns("forecast_bps"), held_out)
     found = found.to_pandas()
@@ -51,7 +40,7 @@ def test_volatility_is_forecast_for_the_held_out_quarter_hours(spark, any_dir, s
 
 
 def test_risk_is_scored_for_the_held_out_trading_minutes(spark, any_dir, out):
-    training, held_out = split(TRADING_MINUTES, any_dir)
+    training, held_out = split("trading_minutes", any_dir)
     found = missing_bar_risk(spark, any_dir, str(out)).toArrow()
     assert_same_rows(found.drop_columns("probability"), held_out)
     found = found.to_pandas()
@@ -98,7 +87,7 @@ def test_models_cope_with_next_to_no_data(spark, tables, n_bars):
 
 def test_regimes_are_tight_clusters_numbered_from_calm_to_wild(spark, any_dir, out):
     found = market_regimes(spark, any_dir, str(out)).toArrow()
-    assert_same_rows(found.drop_columns("regime"), run_sql(with_dependencies(HOURS), any_dir))
+    assert_same_rows(found.drop_columns("regime"), run_sql(statement("hourly_ranges"), any_dir))
     if not len(found):
         return
     hours = found.to_pandas()

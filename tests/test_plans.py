@@ -13,6 +13,7 @@ from barwright.plans.quality.prices import price_spikes
 from barwright.plans.research.backtest import max_drawdown
 from barwright.plans.research.indicators import exponential_indicators
 from barwright.plans.research.quote_feed import quotes_asof_bars
+from barwright.plans.research.resampling import close_panel
 from barwright.plans.research.returns import realized_volatility
 from barwright.sources.tables import read_table
 from tests.compare import plan_of
@@ -34,6 +35,7 @@ def test_cleaning_stays_in_the_jvm_and_shuffles_the_bars_only_twice(spark, sampl
     "job",
     [
         cleaned_vendor_bars,
+        close_panel,
         gap_causes,
         price_spikes,
         max_drawdown,

@@ -13,7 +13,7 @@ from barwright.plans.publishing.end_to_end import build_deliverables, quotes_to_
 from barwright.plans.publishing.fingerprints import dataset_fingerprints, monthly_fingerprints, verify_fingerprints
 from barwright.plans.publishing.single_files import clean_bars_unfilled, publish_missing_timestamps
 from barwright.sources.deliverables import Deliverables
-from barwright.statements import with_dependencies
+from barwright.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.files import stopped_at, texts, visible_files, write_times
 from tests.tables import bar, quote, records, segment_tables, tuples
@@ -148,11 +148,8 @@ def test_files_are_named_on_a_file_system_that_only_hadoop_knows(spark, tables,
 
 
 def test_fingerprints_cover_every_delivered_month(spark, any_dir):
-    months = """-- uses: clean_bars
-        SELECT pair, "timestamp"[:7] AS period, count(*) AS n_rows, count(*) FILTER (missing_bar) AS filled_bars
-        FROM clean_bars GROUP BY ALL"""
     found = dataset_fingerprints(spark, any_dir)
-    assert_same_rows(found.drop("fingerprint"), run_sql(with_dependencies(months), any_dir))
+    assert_same_rows(found.drop("fingerprint"), run_sql(statement("monthly_row_counts"), any_dir))
     assert found.select("fingerprint").distinct().count() == found.count()
 
 

@@ -13,11 +13,11 @@ from barwright.plans.research.clipping import sigma_clip, sigma_clipped_returns
 from barwright.plans.research.correlations import correlate
 from barwright.plans.research.cross_rates import currency_conversion_routes
 from barwright.plans.research.indicators import exponential_indicators
-from barwright.plans.research.quote_feed import approx_quoted_minutes
 from barwright.plans.research.returns import approx_return_quantiles
+from barwright.plans.research.spreads import hourly_spreads
 from barwright.plans.research.swings import price_swings
 from barwright.sources.tables import read_table
-from barwright.statements import statement, with_dependencies
+from barwright.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import MINUTE, bar, records, tuples, utc
 
@@ -157,13 +157,7 @@ def test_return_quantiles_are_actual_returns_of_nearly_the_right_rank(spark, any
         assert min(abs(place - len(values) * row["permille"] / 1000) for place in positions) <= len(values) / 2000 + 1
 
 
-def test_quoted_minutes_from_the_summaries_are_exact(spark, any_dir):
-    counts = """-- uses: utc_messages
-        SELECT ['month', 'pair', NULL, 'all'][grouping(b.pair, b.month) + 1] AS grain,
-               coalesce(b.pair, '*') AS pair, coalesce(b.month, '*') AS period,
-               count(*) AS n_rows, count(DISTINCT (b.pair, date_trunc('minute', ts))) AS approx_bars
-        FROM (SELECT *, strftime(ts, '%Y-%m') AS month FROM utc_messages) b
-        WHERE ts IS NOT NULL AND side = 'bid' AND isfinite(price) AND price > 0
-        GROUP BY ROLLUP (b.pair, b.month)
-        HAVING n_rows > 0"""
-    assert_same_rows(approx_quoted_minutes(spark, any_dir), run_sql(with_dependencies(counts), any_dir))
+@pytest.mark.parametrize("max_quotes", [0, 90])
+def test_spreads_are_the_same_when_busy_hours_are_split(spark, awkward_dir, max_quotes):
+    found = hourly_spreads(read_table(spark, awkward_dir, "fx_quotes"), 60, max_quotes)
+    assert_same_rows(found, run_sql(statement("bid_ask_spreads"), awkward_dir))

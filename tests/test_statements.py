@@ -81,7 +81,8 @@ STATEMENT_OF_JOB = {
     "triangular_rate_check": "triangle_deviations",
     "quotes_asof_bars": "quotes_asof_bars",
     "bid_ask_spreads": "bid_ask_spreads",
-    "stream_minute_bars": "quoted_minute_bars",
+    "approx_quoted_minutes": "quoted_minute_counts",
+    "stream_minute_bars": "live_minute_bars",
     "stream_quote_sessions": "quote_sessions",
     "stream_latest_quotes": "latest_quotes",
     "stream_feed_health": "feed_health",
