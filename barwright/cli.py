@@ -23,6 +23,19 @@ from barwright.session import build_session
 
 SUPPLIED_BY_RUNNER = ("spark", "data_dir", "out_dir")
 FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+# Options that several jobs share. The others are explained in the description of their job.
+OPTION_HELP = {
+    "pairs": "only these pairs, instead of all",
+    "side": "bid or ask",
+    "first_date": "first UTC date to include",
+    "last_date": "last UTC date to include",
+    "file_list": "text file naming the CSV files in --data, one per line, in order of precedence",
+    "fill": "fill missing minutes from earlier bars",
+    "strict": "stop at an absent file or unreadable line",
+    "source": "name of the data source in metadata and summaries",
+    "batches": "number of batches in which the input is loaded",
+    "cutoff": "a UTC time",
+}
 
 
 def _options(function: Callable) -> Iterator[inspect.Parameter]:
@@ -43,7 +56,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         else:
             reading = {"type": FROM_TEXT.get(kind, kind)}
         flag = "--" + option.name.replace("_", "-")
-        parser.add_argument(flag, default=option.default, help="default: %(default)s", **reading)
+        about = OPTION_HELP.get(option.name, "") + ("" if option.default is None else " (default: %(default)s)")
+        parser.add_argument(flag, default=option.default, help=about, **reading)
 
 
 def _chosen_options(function: Callable, arguments: argparse.Namespace) -> dict[str, Any]:

@@ -95,10 +95,9 @@ def grid_stretches(
     day_starts = _with_carried_values(grid_days(bars), located, list(carry))
     if weekdays_only:
         day_starts = day_starts.where(clock.is_weekday(F.col("day")))
-    marks = by_lane(day_starts).withColumn("has_bar", F.lit(False)).unionByName(
-        located.withColumnRenamed("minute", "first_minute").withColumn("has_bar", F.lit(True)),
-        allowMissingColumns=True,
-    )
+    # Both kinds of marks are partitioned alike, so their union needs no further shuffle.
+    bar_marks = located.withColumnRenamed("minute", "first_minute").withColumn("has_bar", F.lit(True))
+    marks = by_lane(day_starts).withColumn("has_bar", F.lit(False)).unionByName(bar_marks, allowMissingColumns=True)
 
     in_order = Window.partitionBy(*LANE).orderBy("first_minute", "has_bar")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -113,12 +112,13 @@ def _with_carried_values(days: DataFrame, located: DataFrame, names: Sequence[st
     """Add to each grid day the latest non-null value of each of ``names`` before that day."""
     if not names:
         return days
-    # Marking day ends through ``open``, which the flags always need, lets both share one shuffle of the bars.
+    # Day ends are marked through ``open`` so that they need the same columns as the flags, and share their shuffle.
     day_ends = located.groupBy(*LANE).agg(
         F.bool_or(F.isnotnull("open")).alias("has_real_bar"),
         *[F.max_by(name, F.when(F.isnotnull(name), F.col("minute"))).alias(name) for name in names],
     )
     is_day_end = F.isnotnull("has_real_bar")
+    # This window spans a whole pair, but sees only two rows for each of its days.
     earlier = (
         Window.partitionBy("pair", "phase")
         .orderBy("day", is_day_end)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +29,11 @@ def extract_remaining_segments(
     """
     spark = messages.sparkSession
     progress = Snapshot(spark, f"{out_dir}/progress")
-    if progress.notes.get("extraction", repr(extraction)) != repr(extraction):
+    request = json.dumps(asdict(extraction), default=str)
+    if progress.notes.get("extraction", request) != request:
         raise ValueError(f"{out_dir} holds a different extraction: {progress.notes['extraction']}")
     run = progress.notes.get("run", 0) + 1
-    progress.commit(extraction=repr(extraction), run=run)
+    progress.commit(extraction=request, run=run)
 
     messages = messages.withColumn("label", extraction.label_of("ts"))
     if through_year is not None:

@@ -73,12 +73,9 @@ def publish_deliveries(bars: DataFrame, out_dir: str, *, fill: bool = True, sour
     treatment = FILLED if fill else UNFILLED
 
     bars = materialize(bars)
-    due = _wanted_deliveries(bars, f"{treatment} {source}")
-    if "files" in manifest:
-        due = _withdraw_unfinished(due, manifest, files)
-        bars = lookup(bars, due.select("pair"), ["pair"], "left_semi", salt_by="ts")
-    else:
-        due = materialize(due)
+    wanted = _wanted_deliveries(bars, f"{treatment} {source}")
+    due = _withdraw_unfinished(wanted, manifest, files) if "files" in manifest else materialize(wanted)
+    bars = lookup(bars, due.select("pair"), ["pair"], "left_semi", salt_by="ts")
 
     # A pair without gaps gets a blank list, so that one from an earlier run can't outlive its gaps.
     gapless = due.where(~F.col("has_gaps")).select("pair")
@@ -133,12 +130,13 @@ def _validate(listed: DataFrame, files: Deliverables) -> DataFrame:
     )
 
 
-def validate_published(spark: SparkSession, out_dir: str) -> DataFrame:
+def validate_published(spark: SparkSession, out_dir: str, *, filled: bool = True) -> DataFrame:
     """One row per delivery on the manifest of ``out_dir``, computed from the files as they are in storage.
 
-    ``ok`` means that all four files exist, the metadata agrees with the CSV, and no cell is empty.
+    ``ok`` means that all four files exist, the metadata agrees with the CSV and, if the deliveries
+    were ``filled``, no cell is empty.
     """
     checked = _validate(Snapshot(spark, f"{out_dir}/manifest").read("files"), Deliverables(spark, out_dir))
-    ok = F.col("files_ok") & F.col("metadata_ok") & (F.col("null_cells") == 0)
+    ok = F.col("files_ok") & F.col("metadata_ok") & ((F.col("null_cells") == 0) | F.lit(not filled))
     described = ["pair", "stem", "first_timestamp", "last_timestamp", *REPORTED_COUNTS]
     return checked.select(*described, "files_ok", "metadata_ok", ok.alias("ok"))

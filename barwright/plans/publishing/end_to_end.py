@@ -34,7 +34,7 @@ def build_deliverables(
     out_dir = output_folder(spark, out_dir)
     rows = ingest_segments(read_segments(spark, data_dir, file_list), out_dir, strict=strict)
     publish_deliveries(first_lines(rows), out_dir, fill=fill, source=source)
-    return write_table(validate_published(spark, out_dir), f"{out_dir}/validation")
+    return write_table(validate_published(spark, out_dir, filled=fill), f"{out_dir}/validation")
 
 
 def quotes_to_deliverables(
@@ -48,8 +48,7 @@ def quotes_to_deliverables(
 ) -> DataFrame:
     """Extract minute bars from quotes, store the raw segments, and publish validated deliveries from them.
 
-    Raises a ``DataError`` if a delivery fails validation; empty cells are expected when ``fill``
-    is off. Returns the rows of the final CSVs.
+    Raises a ``DataError`` if a delivery fails validation. Returns the rows of the final CSVs.
     """
     if extraction.interval_minutes != 1:
         raise ValueError("deliveries consist of one-minute bars")
@@ -57,7 +56,6 @@ def quotes_to_deliverables(
     raw = extract_raw_segments(spark, data_dir, out_dir, extraction=extraction)
     publish_deliveries(raw.drop("label"), out_dir, fill=fill, source=source)
 
-    report = write_table(validate_published(spark, out_dir), f"{out_dir}/validation")
-    sound = F.col("ok") if fill else F.col("files_ok") & F.col("metadata_ok")
-    require_none(report.where(~sound), "delivery failed validation")
+    report = write_table(validate_published(spark, out_dir, filled=fill), f"{out_dir}/validation")
+    require_none(report.where(~F.col("ok")), "delivery failed validation")
     return Deliverables(spark, out_dir).read_bars()

@@ -67,7 +67,6 @@ def resample_bars(
 
 def trading_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build daily bars on the market's own day, which ends at 17:00 in New York; Sunday evening is Monday."""
-    # Reading and writing the wall clock with explicit zones keeps the session's zone out of it.
     local = F.from_utc_timestamp("ts", MARKET_ZONE)
     trading_day = clock.floor_div(F.unix_micros(local) + (24 - MARKET_DAY_END) * clock.HOUR, clock.DAY)
     return (

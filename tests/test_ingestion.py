@@ -1,5 +1,7 @@
 """Reading raw CSV files from a folder. The files, sound and corrupted, are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from barwright.errors import DataError
@@ -62,6 +64,14 @@ def test_a_list_entry_that_names_no_pair_is_an_error(spark, csv_folder):
         read_file_list(spark, listing).collect()
 
 
+def test_a_listed_name_that_fits_two_files_is_an_error(spark, csv_folder):
+    folder, listing = csv_folder({"AAABBB_1m_raw_a.csv": HEADER})
+    Path(folder, "older").mkdir()
+    Path(folder, "older", "AAABBB_1m_raw_a.csv").write_text(HEADER)
+    with pytest.raises(DataError, match="ambiguous file name"):
+        segment_profile(spark, folder, file_list=listing)
+
+
 def test_strict_mode_stops_at_an_absent_file_or_a_bad_line(spark, tables):
     sound = ("AAABBB", f"{HEADER}\n2024-01-08T00:00:00Z,1,1,1,1,NA")
     assert merge_raw_segments(spark, tables(**segment_tables([sound])), strict=True).count() == 1

@@ -12,7 +12,7 @@ from barwright.functions import clock
 from barwright.functions.measures import sum_of
 from barwright.operators.batches import consecutive_batches
 from barwright.operators.intervals import merge_intervals, split_at_midnight
-from barwright.operators.joins import BROADCAST_SETTING, lookup
+from barwright.operators.joins import BROADCAST_SETTING, has_hot_key, lookup, salted_join
 from barwright.operators.ordered import (
     highest,
     latest,
@@ -108,6 +108,14 @@ def test_lookup_salts_a_table_that_is_too_large_to_broadcast(spark, skewed, conf
     assert_same_rows(salted, skewed.join(table, "key", how))
 
 
+def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, skewed, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = small_table(spark, [("hot", 1), ("warm", 2)], "key STRING, fact INT")
+    joined = salted_join(skewed, table, ["key"], salt_by="serial", hot=has_hot_key(skewed, ["key"]))
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 2
+
+
 @pytest.mark.parametrize(("serials", "count"), [([5], 3), ([-(2**63), 0, 0, 2**63 - 1], 3), (list(range(10)), 4)])
 def test_batches_hold_every_row_once_and_in_order(spark, serials, count):
     batches = consecutive_batches(small_table(spark, [(n,) for n in serials], "n BIGINT"), "n", count)

@@ -13,6 +13,8 @@ from barwright.plans.publishing.end_to_end import build_deliverables, quotes_to_
 from barwright.plans.publishing.fingerprints import dataset_fingerprints, monthly_fingerprints, verify_fingerprints
 from barwright.plans.publishing.single_files import clean_bars_unfilled, publish_missing_timestamps
 from barwright.sources.deliverables import Deliverables
+from barwright.sources.filesystem import rename_files
+from barwright.sources.tables import small_table
 from barwright.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.files import stopped_at, texts, visible_files, write_times
@@ -44,7 +46,9 @@ def minutes_file(pair, *minutes):
 
 
 def test_the_four_files_of_a_delivery(spark, tables, out):
-    report = build_deliverables(spark, tables(**segment_tables(WEEKEND_FILES)), str(out), source="Süd")
+    weekend_only = ("SATURD", "UTC,Open\n06/01/2024 10:00,1\n06/01/2024 10:05,1")
+    data = tables(**segment_tables([*WEEKEND_FILES, weekend_only]))
+    report = build_deliverables(spark, data, str(out), source="Süd")
 
     assert texts(out / "bars") == {
         f"{STEM}.csv": """timestamp,open,high,low,close,volume,missing_bar
@@ -147,6 +151,14 @@ def test_files_are_named_on_a_file_system_that_only_hadoop_knows(spark, tables,
     assert list(texts(mounted)) == ["AAABBB_1m_UTC_2024-01-08_2024-01-08_missing_timestamps.txt"]
 
 
+def test_renaming_can_be_repeated_by_a_retried_task(spark, tmp_path):
+    (tmp_path / "part-0").write_text("content")
+    renames = small_table(spark, [(f"file:{tmp_path}/part-0", "named.csv")], "path STRING, new_name STRING")
+    for _ in range(2):
+        rename_files(renames, str(tmp_path))
+        assert texts(tmp_path) == {"named.csv": "content"}
+
+
 def test_fingerprints_cover_every_delivered_month(spark, any_dir):
     found = dataset_fingerprints(spark, any_dir)
     assert_same_rows(found.drop("fingerprint"), run_sql(statement("monthly_row_counts"), any_dir))
