@@ -31,7 +31,7 @@ def sum_of(*values: Column) -> Column:
 
 
 def reproducible_sum(value: Column) -> Column:
-    """An aggregate sum whose last digits don't depend on the order of the rows, unless it exceeds 10**20."""
+    """An aggregate sum to 18 decimals that is the same in any row order. Above 10**20 it is a plain sum."""
     exact = value.try_cast("decimal(38, 18)")
     return F.coalesce(F.when(F.count(exact) == F.count(value), F.try_sum(exact).cast("double")), F.sum(value))
 

@@ -9,15 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.clock import MINUTES_PER_DAY
 from barwright.operators.joins import with_summary
-from barwright.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # Beyond this weight, the decay over half a day would leave too little of a double's range for the values.
 MAX_WEIGHT = 0.5
@@ -44,26 +40,35 @@ def with_exponential_smoothing(bars: DataFrame, smoothings: Mapping[str, Smoothi
     }
     rows = bars.withColumn("step", F.row_number().over(in_day)).withColumns(own_day)
 
-    days = rows.groupBy("pair", "day").agg(
+    results = [
+        (F.col(name) + F.col(f"{name}_start") * F.pow(decay, "step")).alias(name) for name, decay in decays.items()
+    ]
+    return with_summary(rows, _start_states(rows, smoothings), ["pair", "day"]).select(*bars.columns, *results)
+
+
+def _start_states(rows: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataFrame:
+    """The state with which each pair starts each day, by running the recurrence over one summary per day."""
+    summary = F.struct(
+        "day",
         F.max("step").alias("steps"),
         *[F.max_by(name, "step").alias(f"{name}_gain") for name in smoothings],
         *[F.min_by(column, "step").alias(f"{name}_first") for name, (column, _) in smoothings.items()],
     )
-    schema = ", ".join(["pair STRING, day BIGINT", *[f"{name}_start DOUBLE" for name in smoothings]])
-    starts = days.groupBy("pair").applyInPandas(lambda pair_days: _start_states(pair_days, decays), schema)
-    results = [
-        (F.col(name) + F.col(f"{name}_start") * F.pow(decay, "step")).alias(name) for name, decay in decays.items()
-    ]
-    return with_summary(rows, starts, ["pair", "day"]).select(*bars.columns, *results)
-
-
-def _start_states(days: pd.DataFrame, decays: Mapping[str, float]) -> pd.DataFrame:
-    """The state with which each day of one pair starts, from one summary row per day."""
-    days = days.sort_values("day")
-    starts = days[["pair", "day"]].copy()
-    for name, decay in decays.items():
-        states = [days[f"{name}_first"].iloc[0]]
-        for steps, gain in zip(days["steps"], days[f"{name}_gain"]):
-            states.append(states[-1] * decay**steps + gain)
-        starts[f"{name}_start"] = states[:-1]
-    return starts
+    days = F.col("days")
+
+    def states(name: str) -> Column:
+        def advance(earlier: Column, day: Column) -> Column:
+            decayed = F.element_at(earlier, -1) * F.pow(1 - smoothings[name].weight, day["steps"])
+            return F.array_append(earlier, decayed + day[f"{name}_gain"])
+
+        return F.aggregate(F.slice(days, 1, F.size(days) - 1), F.array(days[0][f"{name}_first"]), advance)
+
+    starts = {f"{name}_start": states(name) for name in smoothings}
+    return (
+        rows.groupBy("pair", "day")
+        .agg(summary.alias("summary"))
+        .groupBy("pair")
+        .agg(F.sort_array(F.collect_list("summary")).alias("days"))
+        .withColumns({"day": days["day"], **starts})
+        .select("pair", F.inline(F.arrays_zip("day", *starts)))
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators.bars import minute_returns, priced_bars
 from barwright.operators.joins import lookup
-from barwright.session import materialize, ship_with_tasks
+from barwright.session import materialize, ship_with_tasks, shuffle_width
 from barwright.sources.tables import read_table
 
 ship_with_tasks(__name__)
@@ -85,7 +85,8 @@ def sigma_clip(returns: DataFrame, deviations: float, bins_per_side: int = BINS_
     )
     settled = []
     while not settled or not unsettled.isEmpty():
-        by_pair = _histograms(returns, unsettled, bins_per_side).groupBy("pair")
+        histograms = _histograms(returns, unsettled, bins_per_side)
+        by_pair = histograms.repartition(shuffle_width(returns.sparkSession), "pair").groupBy("pair")
         states = materialize(by_pair.applyInPandas(lambda bins: _clip_histogram(bins, deviations), STATE_SCHEMA))
         settled.append(states.where("settled"))
         unsettled = states.where(~F.col("settled"))

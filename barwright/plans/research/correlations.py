@@ -8,14 +8,15 @@ such vectors. A base currency with many pairs is split into several tiles, so no
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.naming import base_currency
 from barwright.operators.bars import day_vectors, minute_returns, priced_bars
 from barwright.operators.joins import lookup, with_summary
-from barwright.session import materialize, ship_with_tasks
+from barwright.session import materialize, ship_with_tasks, shuffle_width
 from barwright.sources.tables import read_table
 
 ship_with_tasks(__name__)
@@ -30,19 +31,18 @@ SUMS = ["sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
 SUMS_SCHEMA = "pair_a STRING, pair_b STRING, n_minutes BIGINT, " + ", ".join(f"{name} DOUBLE" for name in SUMS)
 
 
-def _cell_sums(cell: pd.DataFrame) -> pd.DataFrame:
+def _cell_sums(cell: pa.Table) -> pa.Table:
     """Sums over the shared minutes of one day, for the couples that this cell is responsible for."""
-    cell = cell.sort_values("pair")
-    pairs, tiles, vectors = cell["pair"].to_numpy(), cell["tile"].to_numpy(), np.stack(cell["values"].to_list())
+    cell = cell.sort_by("pair")
+    vectors = pc.list_flatten(cell["values"]).to_numpy().reshape(len(cell), -1)
     present, values = np.isfinite(vectors).astype(float), np.nan_to_num(vectors)
     counts, sums, squares, products = present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T
 
-    within_one_tile = cell["left_tile"].iloc[0] == cell["right_tile"].iloc[0]
+    tiles, within_one_tile = cell["tile"].to_numpy(), cell["left_tile"][0] == cell["right_tile"][0]
     a, b = np.nonzero(np.triu((counts > 0) & (within_one_tile | (tiles[:, None] != tiles)), k=1))
+    couples = {"pair_a": cell["pair"].take(a), "pair_b": cell["pair"].take(b), "n_minutes": counts[a, b].astype(int)}
     moments = [sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]]
-    return pd.DataFrame(
-        {"pair_a": pairs[a], "pair_b": pairs[b], "n_minutes": counts[a, b].astype(np.int64), **dict(zip(SUMS, moments))}
-    )
+    return pa.table({**couples, **dict(zip(SUMS, moments))})
 
 
 def correlate(returns: DataFrame, main_pair: str, min_minutes: int, pairs_per_tile: int = PAIRS_PER_TILE) -> DataFrame:
@@ -65,8 +65,9 @@ def correlate(returns: DataFrame, main_pair: str, min_minutes: int, pairs_per_ti
     )
     couples = (
         members.unionByName(guests)
+        .repartition(shuffle_width(returns.sparkSession), *CELL)
         .groupBy(*CELL)
-        .applyInPandas(_cell_sums, SUMS_SCHEMA)
+        .applyInArrow(_cell_sums, SUMS_SCHEMA)
         .groupBy("pair_a", "pair_b")
         .agg(*[F.sum(name).alias(name) for name in ("n_minutes", *SUMS)])
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.operators.bars import priced_bars
 from barwright.operators.joins import with_summary
-from barwright.session import materialize, ship_with_tasks
+from barwright.session import materialize, ship_with_tasks, shuffle_width
 from barwright.sources.tables import read_table
 
 ship_with_tasks(__name__)
@@ -114,6 +114,7 @@ def find_swings(bars: DataFrame, rule: SwingRule) -> DataFrame:
     )
     starts = (
         days.select("pair", "day", entries("minutes", "closes").alias("entries"))
+        .repartition(shuffle_width(bars.sparkSession), "pair")
         .groupBy("pair")
         .applyInPandas(lambda pair_days: rule.start_states(pair_days), f"pair STRING, day BIGINT, {STATE_SCHEMA}")
     )

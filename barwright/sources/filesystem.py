@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 import re
 import uuid
 from collections.abc import Iterable
@@ -12,11 +11,14 @@ from urllib.parse import quote
 from pyarrow import ArrowException
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from barwright.session import ship_with_tasks
+from barwright.session import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
+MAX_RENAMES_IN_TURN = 1000
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -77,22 +79,23 @@ class Folder:
             raise OSError(f"could not rename {name} to {target.toString()}")
 
 
-def rename_files(renames: DataFrame, root: str) -> None:
+def rename_files(renames: DataFrame, root: str, max_in_turn: int = MAX_RENAMES_IN_TURN) -> None:
     """Give each file below ``root``, identified by its full ``path``, its ``new_name`` in the same folder.
 
-    Renaming copies data on object stores, so the executors share the work through Arrow's file
-    systems. Stores that only Hadoop can reach are served one file at a time, like a job commit.
+    Up to ``max_in_turn`` files are renamed one after another, as Spark's own job commit does. More
+    are shared out among the executors, unless Arrow has no connector for the file system.
     """
     spark = renames.sparkSession
-    root = Folder(spark, root).path
-    renames = renames.select("path", "new_name")
-    if _arrow_can_reach(root):
-        shares = renames.repartition(spark.sparkContext.defaultParallelism, "path")
-        shares.foreachPartition(partial(_rename_with_arrow, root))
-        return
-    for path, new_name in renames.toLocalIterator():
-        parent, name = posixpath.split(path)
-        Folder(spark, parent).rename(name, new_name)
+    folder = Folder(spark, root)
+    name = F.substr("path", F.lit(len(folder.path) + 2))
+    moves = renames.select(name.alias("name"), F.concat(F.regexp_replace(name, "[^/]+$", ""), "new_name"))
+    if not _arrow_can_reach(folder.path):
+        for old_name, new_name in moves.toLocalIterator():
+            folder.rename(old_name, new_name)
+    elif len(few := moves.take(max_in_turn + 1)) <= max_in_turn:
+        _rename_with_arrow(folder.path, few)
+    else:
+        moves.repartition(shuffle_width(spark), "name").foreachPartition(partial(_rename_with_arrow, folder.path))
 
 
 def _open_with_arrow(root: str) -> tuple[FileSystem, str]:
@@ -107,11 +110,10 @@ def _arrow_can_reach(root: str) -> bool:
         return False
 
 
-def _rename_with_arrow(root: str, renames: Iterable[Row]) -> None:
+def _rename_with_arrow(root: str, moves: Iterable[Row]) -> None:
     store, folder = _open_with_arrow(root)
-    for path, new_name in renames:
-        source = folder + path.removeprefix(root)
-        target = posixpath.join(posixpath.dirname(source), new_name)
+    for old_name, new_name in moves:
+        source, target = f"{folder}/{old_name}", f"{folder}/{new_name}"
         try:
             store.move(source, target)
         except OSError:

@@ -91,16 +91,13 @@ class TextFiles:
             # Each page brings along a header page, of which one is kept; this spares a second pass.
             title = F.struct(F.lit(None).cast("long").alias("page"), F.lit(header).alias("text"))
             pages = pages.select(*self.keys, F.inline(F.array(title, F.struct("page", "text"))))
-        in_order = [*self.keys, "page"]
-        self._save(self._by_file(pages).dropDuplicates(in_order).sortWithinPartitions(*in_order), keep_others)
+        # The width is fixed because creating a file takes time however small it is.
+        by_file, in_order = pages.repartition(shuffle_width(self.spark), *self.keys), [*self.keys, "page"]
+        self._save(by_file.dropDuplicates(in_order).sortWithinPartitions(*in_order), keep_others)
 
     def write_documents(self, rows: DataFrame, text: Column, *, keep_others: bool = False) -> None:
         """Write each row's ``text`` as a whole file."""
-        self._save(self._by_file(rows.withColumn("text", text)), keep_others)
-
-    def _by_file(self, rows: DataFrame) -> DataFrame:
-        # The width is fixed because creating a file takes time however small it is.
-        return rows.repartition(shuffle_width(self.spark), *self.keys)
+        self._save(rows.withColumn("text", text).repartition(shuffle_width(self.spark), "text"), keep_others)
 
     def _save(self, texts: DataFrame, keep_others: bool) -> None:
         writer = texts.select(*self.keys, "text").write.mode("overwrite").partitionBy(*self.keys)

@@ -151,12 +151,14 @@ def test_files_are_named_on_a_file_system_that_only_hadoop_knows(spark, tables,
     assert list(texts(mounted)) == ["AAABBB_1m_UTC_2024-01-08_2024-01-08_missing_timestamps.txt"]
 
 
-def test_renaming_can_be_repeated_by_a_retried_task(spark, tmp_path):
-    (tmp_path / "part-0").write_text("content")
-    renames = small_table(spark, [(f"file:{tmp_path}/part-0", "named.csv")], "path STRING, new_name STRING")
+def test_executors_share_many_renames_and_may_repeat_them(spark, out):
+    folder = out / "pair=A%2FÉ+"
+    folder.mkdir(parents=True)
+    (folder / "part-0").write_text("content")
+    renames = small_table(spark, [(f"file:{folder}/part-0", "named.csv")], "path STRING, new_name STRING")
     for _ in range(2):
-        rename_files(renames, str(tmp_path))
-        assert texts(tmp_path) == {"named.csv": "content"}
+        rename_files(renames, str(out), max_in_turn=0)
+        assert visible_files(out) == [folder / "named.csv"]
 
 
 def test_fingerprints_cover_every_delivered_month(spark, any_dir):
