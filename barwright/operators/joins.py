@@ -17,14 +17,23 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 MIN_HOT_SHARE = 0.001
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure ``table`` and tell whether it is within the session's limit for a broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored ``table``, marked for a broadcast join if it fits, else for a merge join that Spark splits at skew."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: str) -> DataFrame:
     """Join a ``table`` that is usually small onto ``rows``: by broadcast if it is, else by :func:`salted_join`.
 
     ``table`` is measured first, so materialize it if it is costly to compute.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how, salt_by=salt_by, hot=has_hot_key(rows, on))
 

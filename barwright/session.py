@@ -67,6 +67,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared one. It is removed when the application ends."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toString()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that each reader scans only the columns and rows it needs."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], None]) -> None:
     """Run independent steps side by side, so that the last tasks of one don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
