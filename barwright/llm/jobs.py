@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.corpus import or_empty, read_corpus_table
+from barwright.llm.html_text import extract_main_text
+from barwright.llm.language_model import train_model
 from barwright.llm.lines import apply_bitmaps, keep_bitmaps
 from barwright.llm.minhash import Similarity
 from barwright.llm.mixing import Mix, mix_counts
 from barwright.llm.near_duplicates import near_duplicates
+from barwright.llm.packing import pack_documents
 from barwright.llm.quality import certify_cutoffs, judge_quality
+from barwright.llm.search import build_index, integer_vectors, top_matches
+from barwright.llm.tokens import prefix_token_index
+from barwright.llm.urls import RULE_SCHEMA, index_rules, judge_urls
+from barwright.sources.tables import small_table
 
 TRAINING_MIX = Mix(weights=(3, 1, 2), budgets=(1.5,), max_epochs=2)
+TOKENIZER_NAME = "byte_bpe_50k.json"
+
+# The crawl policy: decisions about sites, and words that get a host blocked unless such a decision fits.
+SITE_PRIORITY, KEYWORD_PRIORITY = 1, 0
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+BLOCKED_HOST_WORDS = ("casino", "poker", "bets", "betting", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +42,21 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(docs, Similarity(shingle_words=3, threshold=0.85))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without menus, adverts, comments and other furniture."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest site ``rule`` that fits its URL, or else by a ``keyword_rule``."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    rules = [(pattern, verdict, SITE_PRIORITY) for pattern, verdict in SITE_RULES.items()]
+    rules += [(f"*^{word}^*", "block", KEYWORD_PRIORITY) for word in BLOCKED_HOST_WORDS]
+    judged = judge_urls(pages, index_rules(small_table(spark, rules, RULE_SCHEMA), pages))
+    site, keyword = (F.when(F.col("priority") == each, F.col("rule")) for each in (SITE_PRIORITY, KEYWORD_PRIORITY))
+    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", keyword.alias("keyword_rule"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep or reject it by cutoffs certified per language on the labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -30,11 +66,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, cutoffs).select("row.doc_id", *counts, "base_failed", "kept", reasons)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 words, with copies apart and at most four sources in each."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 512) -> DataFrame:
+    """Count the tokens of every document, and tell after how many code points to cut it to stay within ``limit``.
+
+    The tokenizer defaults to the byte-level BPE in the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    index = prefix_token_index(read_corpus_table(spark, data_dir, "documents"), tokenizer_file, [limit])
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return index.select("doc_id", "n_bytes", "n_tokens", over_limit, F.col("chars_within")[0].alias("chars_in_limit"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes of each document: 150% of the corpus, in at most two epochs."""
     return mix_counts(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIX).drop("budget")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Score every document with a Kneser-Ney model that is trained on all but a ``held_out`` seventh of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = train_model(docs.where(~held_out), order)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each document loses to an earlier one, and give a digest of the text that is left."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -44,3 +107,9 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_dropped",
         F.sha2(or_empty("kept_text"), 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, find the five others with the highest integer inner product."""
+    vectors = integer_vectors(read_corpus_table(spark, data_dir, "embeddings"), scale=256)
+    return top_matches(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
