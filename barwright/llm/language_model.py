@@ -11,6 +11,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -154,7 +155,7 @@ def load_model(spark: SparkSession, folder: str, mounted: bool | None = None) ->
 def _opened(spark: SparkSession, home: Folder, mounted: bool | None, **numbers) -> KneserNey:
     model = KneserNey(home.path, home.path.startswith("file:") if mounted is None else mounted, **numbers)
     if not model.mounted:
-        spark.sparkContext.addFile(home.path, recursive=True)
+        spark.sparkContext.addFile(quote(home.path, safe="/:@"), recursive=True)
     return model
 
 
