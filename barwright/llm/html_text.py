@@ -97,7 +97,8 @@ def _paths(blocks: list[Block]) -> list[_Path]:
         for element in reversed(unseen[:-1]):
             parent = path_of[element.block]
             depth = parent.depth + 1 if parent else 0
-            lays_out = element.holds_blocks and not element.in_article and (depth <= LAYOUT_DEPTH or element.tag == "td")
+            is_outer = (depth <= LAYOUT_DEPTH or element.tag == "td") and not element.in_article
+            lays_out = is_outer and element.holds_blocks
             name = (element.name or (element if lays_out else "")) if element.tag in BOXES else ""
             if (step := (parent, element.tag, name)) not in steps:
                 steps[step] = _Path(element, parent, depth)

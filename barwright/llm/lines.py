@@ -48,7 +48,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     noted = store(in_order.mapInArrow(_stream_first_occurrences, f"{LINE_SCHEMA}, is_repeat BOOLEAN"))
 
     at_edges = noted.where(~F.col("is_repeat")).distinct()
-    overruled = at_edges.withColumn("is_repeat", F.col("doc_key") > F.min("doc_key").over(Window.partitionBy(LINE_HASH)))
+    first_holder = F.min("doc_key").over(Window.partitionBy(LINE_HASH))
+    overruled = at_edges.withColumn("is_repeat", F.col("doc_key") > first_holder)
     repeats = noted.unionByName(overruled).where("is_repeat")
     losses = repeats.groupBy(*ROW_KEY, "n_lines").agg(F.collect_set("position").alias("dropped"))
     return store(
@@ -107,7 +108,8 @@ def _stream_first_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         *line_hash, doc_key = columns_of(rows, *LINE_HASH, "doc_key")
         first = run_start_of_rows(*line_hash)
         is_repeat = doc_key != doc_key[first]
-        yield rows.append_column("is_repeat", pa.array(is_repeat)).filter(is_repeat | (first == 0) | (first == first[-1]))
+        at_edge = (first == 0) | (first == first[-1])
+        yield rows.append_column("is_repeat", pa.array(is_repeat)).filter(is_repeat | at_edge)
 
 
 def _encode_bitmaps(line_counts: pa.Array, dropped: pa.Array) -> pa.Array:

@@ -8,7 +8,8 @@ sites(site, prefix, decision) AS (
   VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
          ('com', '/fr/', 'allow'), ('com', '/de/', 'block')),
 keywords AS (
-  SELECT unnest(['casino', 'poker', 'bets', 'betting', 'adult', 'porn', 'xxx', 'pills', 'viagra', 'spam', 'ads']) AS word),
+  SELECT unnest(['casino', 'poker', 'bets', 'betting', 'adult', 'porn', 'xxx',
+                 'pills', 'viagra', 'spam', 'ads']) AS word),
 matched AS (
   SELECT *,
          (SELECT max_by({'rule': site || prefix, 'verdict': decision}, length(site || prefix)) FROM sites

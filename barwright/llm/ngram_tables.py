@@ -81,7 +81,8 @@ class TableWriter:
         """Count the binary column ``text``. Each order takes one shuffle, and is derived from the one above."""
         blocks = texts.mapInArrow(self._count_slices, BLOCK_SCHEMA)
         for _ in range(self.order):
-            blocks = blocks.groupBy("kind", "length", "shard").applyInArrow(lambda rows: self._merge(rows), BLOCK_SCHEMA)
+            shards = blocks.groupBy("kind", "length", "shard")
+            blocks = shards.applyInArrow(lambda rows: self._merge(rows), BLOCK_SCHEMA)
         blocks.write.format("noop").mode("append").save()
 
     def _count_slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +111,8 @@ class TableWriter:
         if n_words == 1:
             return BLOCK_FIELDS.empty_table()
         count, frequency = values
-        contexts = self._blocks("contexts", length, [sequence_hash(words[:-1])], [count, count == 1, count == 2, count > 2])
+        followers = [count, count == 1, count == 2, count > 2]
+        contexts = self._blocks("contexts", length, [sequence_hash(words[:-1])], followers)
         suffixes = self._blocks("grams", length - 1, words[1:], [count > 0, frequency])
         return pa.Table.from_pylist(contexts + suffixes, BLOCK_FIELDS)
 

@@ -135,7 +135,8 @@ class Shard:
         values, starts, postings = impacts * row["unit"].as_py(), starts_of(sizes), postings.astype(np.intp)
         self._tiers: list[list[tuple[int, float, np.ndarray]]] = [[] for _ in range(TIERS)]
         for dimension, value, start, size in zip(dimensions, values.tolist(), starts, sizes):
-            self._tiers[start * TIERS // len(postings)].append((dimension, float(value), postings[start : start + size]))
+            tier = self._tiers[start * TIERS // len(postings)]
+            tier.append((dimension, float(value), postings[start : start + size]))
 
         # The unread part includes what quantising lost. The allowance covers rounding in 32-bit accumulators.
         unread = self.vectors.astype(np.float64)

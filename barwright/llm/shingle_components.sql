@@ -5,7 +5,8 @@ WITH RECURSIVE worded AS (
   FROM documents),
 shingles AS (
   SELECT DISTINCT doc_id,
-         unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
+         unnest([array_to_string(words[i:i + 2], ' ')
+                 FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
   FROM worded WHERE len(words) > 0),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (

@@ -90,7 +90,9 @@ def _require_byte_level_bpe(definition: dict) -> None:
         raise ValueError("prefix counts need a byte-level BPE tokenizer that leaves the text as it is")
 
 
-def _index_texts(definition: str, budgets: Sequence[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_texts(
+    definition: str, budgets: Sequence[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counter = None
     for rows in text_slices(batches, SLICE_BYTES):
         counter = counter or PrefixCounter(definition)

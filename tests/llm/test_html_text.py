@@ -14,11 +14,11 @@ from barwright.sources.tables import small_table
 from tests.llm.samples import stored_rows, with_clashing_columns
 from tests.tables import tuples
 
-FIRST = "The river rose overnight, and by dawn the lower town stood in water. Boats, ropes and sandbags were handed out."
+FIRST = "The river rose overnight, and by dawn the lower town stood in water. Boats, ropes and sandbags were sent."
 SECOND = "By noon, the level had begun to fall. The council, which met twice, expects the roads to open on Friday."
 PARAGRAPHS = f"<p>{FIRST}</p><h2>Relief</h2><p>Yes.</p><p>{SECOND}</p>"
 ARTICLE = f"Flood {FIRST} Relief Yes. {SECOND}"
-MENU = "<ul>" + "".join(f'<li><a href="/{name}">All about {name}</a></li>' for name in ("news", "sport", "art")) + "</ul>"
+MENU = "<ul>" + "".join(f'<li><a href="/{name}">All about {name}</a></li>' for name in "ABC") + "</ul>"
 NOTICE = "We use cookies, as everyone does. By reading on, you agree."
 REMARK = "<p>I was there, and it was far worse than this report says. Who pays for it?</p>"
 LEGAL = "Copyright, all rights reserved."
@@ -86,7 +86,8 @@ def test_sample_pages_give_the_text_of_their_article_element(spark, sample_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
         return page["page_id"], page["url"], text, len(text)
 
-    assert tuples(page_main_text(spark, sample_dir), "page_id") == sorted(map(article, stored_rows(sample_dir, "pages")))
+    expected = sorted(map(article, stored_rows(sample_dir, "pages")))
+    assert tuples(page_main_text(spark, sample_dir), "page_id") == expected
 
 
 def test_null_repeated_deep_and_very_long_pages_and_an_empty_table(spark):

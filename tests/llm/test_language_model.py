@@ -76,7 +76,8 @@ def test_scores_over_many_shards_equal_the_plain_model(spark, order):
     training = [*zipf_texts(1, 300), *ODD_TEXTS, *["the same text again"] * 300, "w1 w2 " * 20_000]
     scored = [*zipf_texts(2, 30), *training[:30], *ODD_TEXTS, "never seen </s>"]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in training])).repartition(3)
-    found = train_model(docs, order, shard_bytes=30_000).score(with_clashing_columns(documents(spark, enumerate(scored))))
+    model = train_model(docs, order, shard_bytes=30_000)
+    found = model.score(with_clashing_columns(documents(spark, enumerate(scored))))
     assert scores_of(records(found, "doc_id")) == list(PlainModel(training, order).scores(scored))
 
 

@@ -80,7 +80,8 @@ def test_crowded_buckets_are_refined_and_smaller_budgets_nest_in_larger_ones(spa
 def test_unnamed_sources_get_nothing_even_if_the_budget_cannot_be_met(spark):
     docs = documents(spark, [(1, "abc", "books"), (2, "abcde", None), (3, "abcdefg", "spam")])
     found = source_thresholds(docs, Mix({"books": 5, None: 1}, budgets=(9,), max_epochs=3), F.col("n_chars"))
-    assert tuples(found.select("source", "target", "epochs"), "source") == [("books", 9, 3), ("spam", 0, 0), (None, 15, 3)]
+    targets = tuples(found.select("source", "target", "epochs"), "source")
+    assert targets == [("books", 9, 3), ("spam", 0, 0), (None, 15, 3)]
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

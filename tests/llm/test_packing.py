@@ -43,8 +43,8 @@ def reassembled_lengths(pieces):
 @pytest.mark.parametrize("seed", range(5))
 def test_each_piece_goes_to_the_tightest_compatible_bin(seed):
     random, packing = Random(seed), Packing(capacity=30, max_sources=2)
-    pieces = [(random.randint(1, 20), random.choice([0, random.randrange(90)]), random.randrange(4)) for _ in range(400)]
-    pieces.sort(reverse=True)
+    clusters = [random.choice([0, random.randrange(90)]) for _ in range(400)]
+    pieces = sorted(((random.randint(1, 20), cluster, random.randrange(4)) for cluster in clusters), reverse=True)
     bins = defaultdict(list)
     for (length, cluster, source), (number, offset) in zip(pieces, best_fit(pieces, packing), strict=True):
         fills = {
@@ -67,7 +67,8 @@ def test_sample_documents_fill_their_sequences(spark, sample_dir):
 
 def test_floods_of_copies_long_documents_and_nulls_over_many_shards(spark):
     random, packing = Random(0), Packing(capacity=64, max_sources=2, pieces_per_shard=500)
-    rows = [(n, random.randint(1, 70), random.choice([None, "a", "b"]), random.choice([None, 7, n])) for n in range(1, 900)]
+    sources = [None, "a", "b"]
+    rows = [(n, random.randint(1, 70), random.choice(sources), random.choice([None, 7, n])) for n in range(1, 900)]
     rows += [(1000, 3, "a", None)] * 2500 + [(1001, 6400, "b", 1), (None, 5, None, None)]
     empty = [(1002, 0, "a", 1), (1003, None, "a", 1), (1004, -5, "a", 1)]
     items = with_clashing_columns(small_table(spark, rows + empty, ITEM_SCHEMA))

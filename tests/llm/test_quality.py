@@ -106,7 +106,7 @@ def test_without_usable_labels_only_the_base_rules_reject(spark):
     def repeating(n_repeated, n_words):
         return " ".join(["la"] * n_repeated + [f"w{n}" for n in range(n_words - n_repeated)])
 
-    passing = [(1, repeating(0, 50)), (1, repeating(0, 50)), (2, repeating(25, 50)), (None, with_symbols(Random(3), 900))]
+    passing = [*[(1, repeating(0, 50))] * 2, (2, repeating(25, 50)), (None, with_symbols(Random(3), 900))]
     failing = [(3, repeating(0, 49)), (4, repeating(26, 50)), *enumerate(ODD_TEXTS, start=5)]
     docs = with_clashing_columns(documents(spark, [(*row, None, None) for row in passing + failing]))
     kept = drop_low_quality(docs, with_clashing_columns(labels(spark, [(None, 1), (1, None), (2, 0), (2, 1), (99, 1)])))
