@@ -41,9 +41,9 @@ def raw_file_name(pair: Column | str, interval_minutes: Column | int, label: Col
     return F.format_string("%s_%dm_raw_%s.csv", pair, F.lit(interval_minutes), label)
 
 
-def delivery_stem(pair: Column | str, first_date: Column, last_date: Column) -> Column:
+def delivery_stem(pair: Column | str, first_date: Column, last_date: Column, minutes: Column | int = 1) -> Column:
     """What the names of a delivery's files start with, like ``EURUSD_1m_UTC_2024-01-01_2024-12-31``."""
-    return F.concat(pair, F.lit("_1m_UTC_"), date_span_label(first_date, last_date))
+    return F.concat(pair, F.format_string("_%dm_UTC_", F.lit(minutes)), date_span_label(first_date, last_date))
 
 
 def deliverable_name(stem: Column | str, kind: str) -> Column:

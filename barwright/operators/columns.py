@@ -1,7 +1,9 @@
-"""Adding costly columns that later steps filter on."""
+"""Column expressions whose plain form would be costly to build or to evaluate."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,12 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def where_among(rows: DataFrame, text: Column, values: Iterable[str]) -> DataFrame:
+    """The ``rows`` whose ``text`` is one of thousands of ``values``, as a filter by which a scan can skip files.
+
+    ``isin`` would hand the values to the JVM one call at a time. As hexadecimal SQL they need no escaping.
+    """
+    literals = ["NULL", *(f"'{value.encode().hex().upper()}'" for value in values)]
+    return rows.withColumn("_hex", F.hex(text)).where(f"_hex IN ({', '.join(literals)})").drop("_hex")

@@ -62,13 +62,14 @@ def prior_close_fill() -> Fill:
     )
 
 
-def continuous_bars(bars: DataFrame, fill: Fill | None = None) -> DataFrame:
+def continuous_bars(bars: DataFrame, fill: Fill | None = None, *, weekdays_only: bool = True) -> DataFrame:
     """Deduplicated ``bars`` as one flagged row per Monday-to-Friday grid minute, filled forward by default.
 
     The fill sees weekend bars although they are not returned, so Sunday evening seeds Monday.
+    ``pair`` may be of any type, so any series can be cleaned under that name.
     """
     fill = fill or forward_fill()
-    return align(bars, fill.carry, weekdays_only=True).withColumns(dict(fill.output)).drop(*fill.carry)
+    return align(bars, fill.carry, weekdays_only=weekdays_only).withColumns(dict(fill.output)).drop(*fill.carry)
 
 
 def as_delivered(bars: DataFrame, *extra: str) -> DataFrame:

@@ -43,16 +43,3 @@ def merge_intervals(
     daily = merged_within(intervals, clock.day_number("start"))
     is_settled = clock.floor_div(start - gap, clock.DAY) == clock.floor_div(end + gap, clock.DAY)
     return merged_within(daily, F.when(is_settled, start))
-
-
-def split_at_midnight(intervals: DataFrame, count: str) -> DataFrame:
-    """Cut intervals into one piece per UTC day, to be merged again. The first piece keeps the column ``count``."""
-    first_day = clock.day_number("start")
-    midnight = F.col("_day") * clock.DAY
-    piece = {
-        "start": F.greatest("start", F.timestamp_micros(midnight)),
-        "end": F.least("end", F.timestamp_micros(midnight + (clock.DAY - 1))),
-        count: F.when(F.col("_day") == first_day, F.col(count)).otherwise(0),
-    }
-    days = intervals.withColumn("_day", F.explode(F.sequence(first_day, clock.day_number("end"))))
-    return days.withColumns(piece).drop("_day")

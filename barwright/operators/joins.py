@@ -5,16 +5,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.operators.columns import with_columns_once
 from barwright.session import shuffle_width
 
 BROADCAST_SETTING = "spark.barwright.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-MIN_HOT_SHARE = 0.001
+MIN_ROWS_PER_TASK = 256
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -35,39 +37,62 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, salt_by=salt_by, hot=has_hot_key(rows, on))
+    return salted_join(rows, table, on, how, salt_by=salt_by)
 
 
-def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A test for the keys that hold more than a shuffle partition's share of ``rows``.
+class HotKeys:
+    """The values of the columns ``on`` that have more of ``rows`` than one task should get. False if there are none.
 
-    They are found in one pass with a fixed number of counters, which may let in a few other keys.
+    Keys are counted exactly, and a task's due is half the mean of a shuffle partition. So there are at most
+    two hot keys per partition, and they need at most four tasks per partition between them.
     """
-    share = max(1 / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_SHARE)
-    key = F.xxhash64(*on)
-    return key.isin(rows.select(key.alias("key")).freqItems(["key"], share).first()[0])
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        per_task = max(rows.count() // (2 * shuffle_width(rows.sparkSession)), MIN_ROWS_PER_TASK)
+        self._key = F.xxhash64(*on)
+        needs = rows.groupBy(self._key).agg(F.ceil(F.count("*") / per_task).alias("tasks"))
+        self._keys_by_tasks: dict[int, list[str]] = defaultdict(list)
+        for key, tasks in needs.where(F.col("tasks") > 1).collect():
+            self._keys_by_tasks[tasks].append(f"{key}L")
+
+    def __bool__(self) -> bool:
+        return bool(self._keys_by_tasks)
+
+    def with_tasks(self, rows: DataFrame) -> DataFrame:
+        """Add ``_tasks``, the number of tasks over which the row's key is to be spread."""
+        needs = [F.when(F.expr(f"_key IN ({', '.join(keys)})"), tasks) for tasks, keys in self._keys_by_tasks.items()]
+        return with_columns_once(rows, _key=self._key).withColumn("_tasks", F.coalesce(*needs, F.lit(1))).drop("_key")
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: str, hot: Column
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    salt_by: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join by shuffle, spreading the ``rows`` whose key is ``hot`` over all partitions.
+    """Join by shuffle, spreading each ``hot`` key, by default those of ``rows``, over as many tasks as it needs.
 
     Only the hot keys of ``table`` are copied, so both sides must agree on the types of the keys. The
     salt is a hash of the column ``salt_by``, which a retried task reproduces exactly.
     """
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"the two sides differ in the types of {list(on)}")
-    salts = F.when(hot, shuffle_width(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    hot = HotKeys(rows, on) if hot is None else hot
+    if not hot:
+        return rows.join(table.hint("merge"), list(on), how)
+    salted = hot.with_tasks(rows).withColumn("_salt", F.pmod(F.hash(salt_by), "_tasks")).drop("_tasks")
+    copies = hot.with_tasks(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt", "_tasks")
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per bounded group, such as a pair's day, onto the rows of those groups.
 
-    Both sides are partitioned by ``on``, which a window over the groups then reuses. Left to its
-    estimates, Spark might broadcast ``rows`` instead: it doesn't see how much a generator adds.
+    Both sides are partitioned by ``on``, which a window over the groups then reuses. The join merges, so
+    neither side has to fit in memory. Left to its estimates, Spark might broadcast ``rows`` instead: it
+    doesn't see how much a generator adds.
     """
-    return rows.join(summary.hint("shuffle_hash"), list(on), how)
+    return rows.join(summary.hint("merge"), list(on), how)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import parsing
+from barwright.functions.headers import normalized_names
 from barwright.functions.measures import MEASURES, any_of
 from barwright.operators.bars import first_arrivals
 from barwright.operators.columns import with_columns_once
@@ -13,27 +14,6 @@ from barwright.operators.joins import lookup
 
 LINE_KEY = ["file_id", "line_no"]
 
-# Header names that some sources use, and the column that each stands for.
-HEADER_ALIASES = {
-    "UTC": "timestamp",
-    "Open": "open",
-    "High": "high",
-    "Low": "low",
-    "Close": "close",
-    "Volume": "volume",
-}
-
-
-def header_names(header: Column | str) -> Column:
-    """The names in a header line, without surrounding spaces."""
-    return F.transform(F.split(header, ","), lambda name: F.trim(name))
-
-
-def normalized_names(header: Column | str) -> Column:
-    """The names in a header line, with aliases replaced by the common names."""
-    aliases = F.create_map(*[F.lit(text) for alias in HEADER_ALIASES.items() for text in alias])
-    return F.transform(header_names(header), lambda name: F.coalesce(F.try_element_at(aliases, name), name))
-
 
 def read_lines(lines: DataFrame, files: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Split each non-empty line by the header of its file, and parse its time and ``measures``.
@@ -96,7 +76,7 @@ def good_rows(checked: DataFrame) -> DataFrame:
 
 
 def first_lines(rows: DataFrame) -> DataFrame:
-    """One bar per pair and time among materialized good rows: that of the earliest line in the earliest file.
+    """One bar per pair and time among stored good rows: that of the earliest line in the earliest file.
 
     File and line are packed into one number where their ranges allow it, which spares a sort.
     """

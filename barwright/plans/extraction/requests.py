@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.functions.naming import date_span_label, raw_file_name
-from barwright.operators.joins import has_hot_key, lookup, salted_join
+from barwright.operators.joins import lookup, salted_join
 from barwright.operators.quotes import FEED, SIDES, finish_bars, merge_partial_bars, partial_bars, valid_messages
 from barwright.session import materialize, output_folder
 from barwright.sources.tables import read_table, save_parquet, write_table
@@ -67,7 +67,7 @@ def answer_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
     first, last = F.greatest("lowest", page_of(start)), F.least("highest", page_of(end))
     requests = lookup(requests, extents, SERIES, salt_by="request_id").where(first <= last)
     pages, key = requests.withColumn("page", F.explode(F.sequence(first, last))), [*SERIES, "page"]
-    answers = salted_join(pages, bars, key, salt_by="request_id", hot=has_hot_key(pages, key))
+    answers = salted_join(pages, bars, key, salt_by="request_id")
     return answers.where(F.col("ts").between(start, end)).select("request_id", "pair", "ts", *MEASURES, "n_quotes")
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.headers import header_names, normalized_names
 from barwright.functions.measures import MEASURES
-from barwright.operators.lines import LINE_KEY, check_lines, good_rows, header_names, normalized_names
+from barwright.operators.lines import LINE_KEY, check_lines, good_rows
 from barwright.operators.ordered import highest, with_id_chunks, with_preceding
 from barwright.sources.raw_csv import read_segments
 from barwright.sources.tables import read_table

@@ -1,47 +1,49 @@
 """Two ways to fold overlapping downloads into one stored bar table: first arrival or newest version.
 
-Both tables are partitioned by month, and a batch reads only the months that it touches.
+Both tables are partitioned by date and pair bucket, and a batch reads only the partitions that it touches.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.errors import require_none
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.operators.bars import BAR_KEY, RECENCY, first_arrivals, pick_rows
 from barwright.operators.batches import consecutive_batches
-from barwright.operators.joins import has_hot_key, lookup, salted_join
+from barwright.operators.joins import lookup, salted_join
 from barwright.session import materialize, output_folder
-from barwright.sources.snapshots import Snapshot, calendar_partitions
+from barwright.sources.partitions import BY_DATE
+from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
 
 ARRIVAL = ["download_id", "bar_id"]
 
 
-def _month() -> Column:
-    return clock.month_text(clock.utc_date("ts"))
-
-
 def merge_download_batch(rows: DataFrame, folder: str) -> None:
     """Merge whole downloads into the table ``bars`` of ``folder``, and add a row for each to its ``ledger``.
 
     A stored bar is never changed. Downloads that are in the ledger already are skipped, and both
-    tables change in one commit, so a batch can be repeated or stopped at any point.
+    tables change in one commit, so a batch can be repeated or stopped at any point. A download that
+    comes back with another number of rows raises a ``DataError``: later ones may have taken its bars' places.
     """
     store = Snapshot(rows.sparkSession, folder)
     if "ledger" in store:
-        rows = lookup(rows, store.read("ledger").select("download_id"), ["download_id"], "left_anti", salt_by="bar_id")
+        offered_rows = rows.groupBy("download_id").agg(F.count("*").alias("offered_rows"))
+        known = materialize(offered_rows.join(store.read("ledger").select("download_id", "n_rows"), "download_id"))
+        require_none(known.where(F.col("offered_rows") != F.col("n_rows")), "download has changed since it was merged")
+        rows = lookup(rows, known, ["download_id"], "left_anti", salt_by="bar_id")
         if rows.isEmpty():
             return
-    months = calendar_partitions(rows.withColumn("month", _month()), "month")
+    touched = BY_DATE.touched_by(rows)
 
-    offered = first_arrivals(rows, ARRIVAL, [*ARRIVAL, *MEASURES]).withColumn("month", _month())
-    store.append("bars", offered.join(store.read("bars", months, like=offered), BAR_KEY, "left_anti"), ["month"])
-    store.append("ledger", _ledger_rows(rows, store.read("bars", months)))
+    offered = BY_DATE.assign(first_arrivals(rows, ARRIVAL, [*ARRIVAL, *MEASURES]))
+    store.append("bars", offered.join(store.read("bars", touched, like=offered), BAR_KEY, "left_anti"), BY_DATE.columns)
+    store.append("ledger", _ledger_rows(rows, store.read("bars", touched)))
     store.commit()
 
 
@@ -51,7 +53,7 @@ def _ledger_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     kept = stored.select(*BAR_KEY, F.col("bar_id").alias("kept_id"), measures.alias("kept"))
     inserted, agrees = F.count_if(F.col("bar_id") == F.col("kept_id")), measures.eqNullSafe(F.col("kept"))
     return (
-        salted_join(rows, kept, BAR_KEY, "left", salt_by="bar_id", hot=has_hot_key(rows, BAR_KEY))
+        salted_join(rows, kept, BAR_KEY, "left", salt_by="bar_id")
         .groupBy("download_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -79,20 +81,20 @@ def upsert_corrections(load: DataFrame, folder: str) -> None:
     """Upsert a load into the table ``bars`` of ``folder``; per pair and time the latest fetch wins.
 
     A row that is not newer than the stored one is ignored, so loads can be repeated or come out of
-    order. Only months with a newer row are rewritten. Each bar records the ``action`` of the load
+    order. Only partitions with a newer row are rewritten. Each bar records the ``action`` of the load
     that set it: ``inserted``, ``updated`` or ``unchanged``.
     """
     store = Snapshot(load.sparkSession, folder)
-    load = load.where(F.isnotnull("ts")).withColumn("month", _month())
+    load = load.where(F.isnotnull("ts"))
     changes = pick_rows(load, BAR_KEY, RECENCY, [*RECENCY, *MEASURES], F.max_by).drop("copies")
-    changes = changes.withColumns({"action": F.lit("inserted"), "month": _month()})
+    changes = BY_DATE.assign(changes.withColumn("action", F.lit("inserted")))
     if "bars" not in store:
-        store.replace("bars", changes, ["month"])
+        store.replace("bars", changes, BY_DATE.columns)
         store.commit()
         return
 
     recency, measures = F.struct(*RECENCY), F.struct(*MEASURES)
-    stored = store.read("bars", calendar_partitions(load, "month"))
+    stored = store.read("bars", BY_DATE.touched_by(load))
     stored = stored.select(*BAR_KEY, recency.alias("stored_recency"), measures.alias("stored"))
     is_new = F.isnull("stored_recency")
     action = F.when(is_new, "inserted").when(measures.eqNullSafe(F.col("stored")), "unchanged").otherwise("updated")
@@ -102,9 +104,9 @@ def upsert_corrections(load: DataFrame, folder: str) -> None:
         .withColumn("action", action)
         .select(*changes.columns)
     )
-    if months := calendar_partitions(changes, "month"):
-        untouched = store.read("bars", months).join(changes, BAR_KEY, "left_anti")
-        store.replace("bars", untouched.unionByName(changes), ["month"], partitions=months)
+    if touched := BY_DATE.touched_by(changes):
+        untouched = store.read("bars", touched).join(changes, BAR_KEY, "left_anti")
+        store.replace("bars", untouched.unionByName(changes), BY_DATE.columns, partitions=touched)
         store.commit()
 
 

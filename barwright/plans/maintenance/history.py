@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.operators.bars import BAR_KEY, RECENCY, pick_rows
-from barwright.operators.joins import has_hot_key, with_summary
+from barwright.operators.joins import HotKeys, with_summary
 from barwright.operators.ordered import with_balanced_chunks
 from barwright.session import output_folder
 from barwright.sources.tables import read_table, write_table
@@ -58,9 +58,13 @@ def _versions_in_chunks(rows: DataFrame) -> DataFrame:
 def version_history(raw: DataFrame) -> DataFrame:
     """One row per change in a bar's measures, numbered, with the period in which it was the newest known."""
     rows = raw.where(F.isnotnull("ts")).select(*BAR_KEY, *RECENCY, F.struct(*MEASURES).alias("measures"))
-    is_hot = has_hot_key(rows, BAR_KEY)
-    usual, crowded = _versions_within(rows.where(~is_hot), BAR_KEY), _versions_in_chunks(rows.where(is_hot))
-    return usual.unionByName(crowded, allowMissingColumns=True).select(
+    if hot := HotKeys(rows, BAR_KEY):
+        rows, is_hot = hot.with_tasks(rows), F.col("_tasks") > 1
+        usual, crowded = _versions_within(rows.where(~is_hot), BAR_KEY), _versions_in_chunks(rows.where(is_hot))
+        versions = usual.unionByName(crowded, allowMissingColumns=True)
+    else:
+        versions = _versions_within(rows, BAR_KEY)
+    return versions.select(
         *BAR_KEY, F.col("version_no").cast("int"), "measures.*", F.col("fetched_at").alias("valid_from"), "valid_to"
     )
 

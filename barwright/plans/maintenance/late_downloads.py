@@ -1,67 +1,127 @@
-"""Bringing stored clean bars up to date when downloads arrive late."""
+"""Bringing stored clean bars up to date when downloads arrive late.
+
+A bar on the grid with all five measures is an *anchor*: no fill reaches past it. So a late bar can change
+the clean bars only between the anchors around it, unless it starts the grid at another phase. Next to the
+table ``bars``, the table ``lanes`` keeps each day's first anchor, which tells that span without the history.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.measures import MEASURES
-from barwright.operators.bars import first_arrivals
+from barwright.functions.measures import MEASURES, null_cells
+from barwright.operators.bars import BAR_KEY, first_arrivals
 from barwright.operators.fill import as_delivered, continuous_bars
+from barwright.operators.grid import LANE, with_lane
 from barwright.operators.joins import lookup
-from barwright.plans.cleaning.continuous import PAIR_AND_YEAR, with_year
 from barwright.session import materialize, output_folder
+from barwright.sources.partitions import BY_MONTH
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
 
-ROW_KEY = [*PAIR_AND_YEAR, "ts"]
+PAIR_DAY = ["pair", "day"]
+
+
+def _whole_seconds(ts: str) -> Column:
+    """Clean bars are keyed as clients see them, by their time in whole seconds."""
+    return F.timestamp_seconds(F.unix_seconds(ts))
 
 
-def _clean_state(raw: DataFrame) -> DataFrame:
-    """Clean bars keyed as clients see them, by their time in whole seconds."""
-    whole_seconds = F.timestamp_seconds(F.unix_seconds("ts"))
-    return with_year(continuous_bars(first_arrivals(raw))).withColumn("ts", whole_seconds)
+def _lanes(bars: DataFrame) -> DataFrame:
+    anchor = F.min(F.when(null_cells() == 0, F.col("ts"))).alias("anchor")
+    return with_lane(bars).groupBy(*LANE).agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"), anchor)
 
 
 def store_clean_state(raw: DataFrame, folder: str) -> None:
-    """Clean ``raw`` from scratch into the table ``bars`` of ``folder``."""
-    store = Snapshot(raw.sparkSession, folder)
-    store.replace("bars", _clean_state(raw), PAIR_AND_YEAR)
+    """Clean ``raw`` from scratch into the tables of ``folder``."""
+    store, bars = Snapshot(raw.sparkSession, folder), materialize(first_arrivals(raw))
+    clean = continuous_bars(bars).withColumn("ts", _whole_seconds("ts"))
+    store.replace("bars", BY_MONTH.assign(clean), BY_MONTH.columns)
+    store.replace("lanes", _lanes(bars))
     store.commit()
 
 
+def days_to_reclean(lanes: DataFrame, late: DataFrame) -> DataFrame:
+    """One row per ``pair`` and ``day`` of each span, from ``since`` to ``until``, that the ``late`` rows can change."""
+    arrived = materialize(_lanes(late.where(F.isnotnull("ts"))).withColumn("is_late", F.lit(True)))
+    known = lookup(lanes, arrived.select("pair").distinct(), ["pair"], "left_semi", salt_by="earliest")
+    lanes = arrived.unionByName(known.withColumn("is_late", F.lit(False)))
+    grids = lanes.groupBy("pair").agg(
+        F.min("earliest").alias("grid_start"),
+        F.max("latest").alias("grid_end"),
+        clock.phase(F.min(F.when(~F.col("is_late"), F.col("earliest")))).alias("old_phase"),
+    )
+    on_both_grids = (F.col("phase") == F.col("old_phase")) & (F.col("phase") == clock.phase("grid_start"))
+    days = (
+        lookup(lanes, materialize(grids), ["pair"], salt_by="earliest")
+        .groupBy(*PAIR_DAY, "grid_start", "grid_end")
+        .agg(F.bool_or("is_late").alias("is_late"), F.min(F.when(on_both_grids, F.col("anchor"))).alias("anchor"))
+    )
+
+    def nearest_anchor(order: Column) -> Column:
+        # On a day with late rows, one of those may have taken the anchor's place.
+        trusted = F.when(~F.col("is_late"), F.col("anchor"))
+        return F.last(trusted, ignorenulls=True).over(Window.partitionBy("pair").orderBy(order))
+
+    since = F.coalesce(nearest_anchor(F.asc("day")), "grid_start")
+    until = F.coalesce(nearest_anchor(F.desc("day")), "grid_end")
+    spans = days.withColumns({"since": since, "until": until}).where("is_late").select("pair", "since", "until")
+    return spans.distinct().withColumn("day", F.explode(F.sequence(*map(clock.day_number, ("since", "until")))))
+
+
 def update_clean_state(raw: DataFrame, late: DataFrame, folder: str) -> DataFrame:
-    """Update the table ``bars`` of ``folder`` for the ``late`` rows, and return the changes made.
+    """Update the tables of ``folder`` for the ``late`` rows, and return the changes made to ``bars``.
 
-    ``raw`` holds all rows, the late ones included. A late bar can change any number of fills or
-    move the whole grid, so the pairs that have one are cleaned again. Of those, only the years
-    that come out differently are rewritten.
+    ``raw`` holds all rows, the late ones included, and the tables must reflect all the others. Only the
+    spans of :func:`days_to_reclean` are cleaned again, and only partitions that come out differently are rewritten.
     """
     store = Snapshot(raw.sparkSession, folder)
-    # Filtering after the materialization lets Spark skip the stored partitions of all other pairs.
-    affected = materialize(late.groupBy("pair").agg(F.count("ts").alias("dated"))).where(F.col("dated") > 0)
+    days = materialize(days_to_reclean(store.read("lanes"), late))
+    first, last = days.agg(F.min(F.unix_seconds("since")), F.max(F.unix_seconds("until")) + 1).first()
+    in_reach = F.col("ts").between(*[F.timestamp_seconds(F.lit(bound).cast("long")) for bound in (first, last)])
+
+    def in_spans(rows: DataFrame, since: Column, salt_by: str) -> DataFrame:
+        nearby = rows.where(in_reach).withColumn("day", clock.day_number("ts"))
+        return lookup(nearby, days, PAIR_DAY, salt_by=salt_by).where(F.col("ts").between(since, F.col("until")))
+
+    # Each span is cleaned as a series of its own. Where two meet, both have the anchor and agree on it.
+    series = in_spans(raw, F.col("since"), "bar_id").withColumn("pair", F.struct("pair", "since"))
     values = F.struct(*MEASURES, "missing_bar")
-    old = lookup(store.read("bars"), affected, ["pair"], "left_semi", salt_by="ts")
-    new = _clean_state(lookup(raw, affected, ["pair"], "left_semi", salt_by="bar_id"))
-    old, new = old.select(*ROW_KEY, values.alias("old")), new.select(*ROW_KEY, values.alias("new"))
+    new = continuous_bars(first_arrivals(series))
+    new = new.select("pair.*", _whole_seconds("ts").alias("ts"), values.alias("new"))
+    months = BY_MONTH.touched_by(days.withColumn("ts", clock.instant(F.col("day") * clock.MINUTES_PER_DAY)))
+    old = in_spans(store.read("bars", months), _whole_seconds("since"), "ts")
+    old = old.select(*BAR_KEY, "since", values.alias("old"))
 
     change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    differences = old.join(new, ROW_KEY, "full").where(~F.equal_null("old", "new"))
-    differences = differences.select(*ROW_KEY, change.alias("change"), F.coalesce("new", "old").alias("row"))
-    store.replace("changes", differences.select(*ROW_KEY, "change", "row.*"), PAIR_AND_YEAR)
+    differences = old.join(new, [*BAR_KEY, "since"], "full").where(~F.equal_null("old", "new"))
+    differences = differences.select(*BAR_KEY, change.alias("change"), F.coalesce("new", "old").alias("row"))
+    store.replace("changes", BY_MONTH.assign(differences.select(*BAR_KEY, "change", "row.*")), BY_MONTH.columns)
 
     changes, touched = store.read("changes"), list(store.partitions("changes"))
     if touched:
-        untouched = store.read("bars", touched).join(changes, ROW_KEY, "left_anti")
+        untouched = store.read("bars", touched).join(changes, BAR_KEY, "left_anti")
         upserts = changes.where(F.col("change") != "delete").drop("change")
-        store.replace("bars", untouched.unionByName(upserts), PAIR_AND_YEAR, partitions=touched)
+        store.replace("bars", untouched.unionByName(upserts), BY_MONTH.columns, partitions=touched)
+    if _update_lanes(store, raw.where(in_reach), days) or touched:
         store.commit()
     return changes
 
 
+def _update_lanes(store: Snapshot, raw: DataFrame, days: DataFrame) -> bool:
+    """Bring the lanes of ``days`` up to date, and tell whether any has changed."""
+    rows = lookup(raw.withColumn("day", clock.day_number("ts")), days, PAIR_DAY, "left_semi", salt_by="bar_id")
+    changed = materialize(_lanes(first_arrivals(rows)).subtract(store.read("lanes")))
+    if changed.isEmpty():
+        return False
+    store.replace("lanes", store.read("lanes").join(changed, LANE, "left_anti").unionByName(changed))
+    return True
+
+
 def apply_late_downloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: datetime = datetime(2025, 11, 24, 12)
 ) -> DataFrame:

@@ -14,9 +14,9 @@ from barwright.operators.bars import first_arrivals, within_rolling_window
 from barwright.operators.columns import with_columns_once
 from barwright.operators.fill import as_delivered, continuous_bars, forward_fill
 from barwright.operators.joins import lookup
-from barwright.plans.cleaning.continuous import PAIR_AND_YEAR, with_year
 from barwright.session import output_folder
-from barwright.sources.deliverables import DEFAULT_SOURCE, metadata_json, metadata_note, profile_rows
+from barwright.sources.deliverables import DEFAULT_SOURCE, metadata_json, metadata_note, profile_rows, rolling_period
+from barwright.sources.partitions import BY_YEAR
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
 
@@ -61,9 +61,10 @@ def refresh_rolling_window(
     window = {"as_of": as_of.isoformat(), "years": years, "source": source}
     if store.notes != window:
         inputs = [read_table(spark, data_dir, name) for name in ("deliveries", "delivered_bars", "vendor_bars")]
-        store.replace("bars", with_year(rolled_forward(*inputs, as_of, years)), PAIR_AND_YEAR)
+        store.replace("bars", BY_YEAR.assign(rolled_forward(*inputs, as_of, years)), BY_YEAR.columns)
         bounds_as_text = {name: clock.iso_text(name) for name in ("first_timestamp", "last_timestamp")}
         profile = profile_rows(store.read("bars"), "pair", "ts", "ts").withColumns(bounds_as_text)
-        store.replace("metadata", profile.withColumn("document", metadata_json(source, metadata_note(years=years))))
+        document = metadata_json(source, metadata_note(period=rolling_period(years)))
+        store.replace("metadata", profile.withColumn("document", document))
         store.commit(**window)
     return as_delivered(store.read("bars"), "origin")

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.functions.fingerprint import fingerprint
 from barwright.functions.measures import MEASURES
-from barwright.functions.naming import deliverable_names, delivery_stem, storable_name
+from barwright.functions.naming import delivery_stem
 from barwright.operators.bars import first_arrivals
 from barwright.operators.fill import continuous_bars, forward_fill, no_fill
 from barwright.operators.grid import daily_coverage, grid_days, missing_minutes
 from barwright.operators.joins import lookup
-from barwright.session import concurrently, materialize
-from barwright.sources.deliverables import DEFAULT_SOURCE, FILLED, UNFILLED, Deliverables, metadata_note
+from barwright.plans.publishing.issuing import CHECKS, REPORTED_COUNTS, check_deliveries, is_intact, issue_deliveries
+from barwright.session import materialize, store
+from barwright.sources.deliverables import (
+    DEFAULT_SOURCE,
+    FILLED,
+    UNFILLED,
+    Deliverables,
+    metadata_note,
+    rolling_period,
+    with_file_names,
+)
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
 
-REPORTED_COUNTS = ["total_rows", "real_bars", "filled_bars", "null_cells", "gap_lines"]
+MANIFEST_COLUMNS = ["pair", "stem", "made_from", "n_gaps", "kind", "file_name", "digest"]
 
 
 def _stem_of_days() -> Column:
@@ -37,106 +48,91 @@ def artifact_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the four files that publishing the vendor's bars would give each pair, without writing any."""
     days = grid_days(first_arrivals(read_table(spark, data_dir, "vendor_bars")))
     stems = days.where(clock.is_weekday(F.col("day"))).groupBy("pair").agg(_stem_of_days())
-    return stems.select("pair", deliverable_names("stem"))
+    return with_file_names(stems).drop("stem")
+
 
+def open_manifest(spark: SparkSession, out_dir: str) -> Snapshot:
+    """The manifest of ``out_dir``. It has the table ``files`` once a delivery has been published there."""
+    return Snapshot(spark, f"{out_dir}/manifest")
 
-def _wanted_deliveries(bars: DataFrame, options: str) -> DataFrame:
-    """One row per pair with a weekday minute: ``stem``, ``has_gaps``, and what it is ``made_from``."""
+
+def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per file of each complete delivery: ``pair``, ``stem``, ``kind``, ``file_name`` and ``digest``."""
+    return open_manifest(spark, out_dir).read("files").drop("made_from", "n_gaps")
+
+
+def _wanted_deliveries(bars: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """One row per pair with a weekday minute: ``stem``, ``n_gaps``, the ``labels``, and what it is ``made_from``."""
     calendars = (
         daily_coverage(bars)
         .groupBy("pair")
         .agg(
             _stem_of_days(),
-            F.bool_or(F.col("real_bars") < F.col("expected")).alias("has_gaps"),
+            F.sum(F.col("expected") - F.col("real_bars")).alias("n_gaps"),
             F.bool_or(clock.is_weekday(F.col("day"))).alias("has_weekdays"),
         )
     )
-    inputs = bars.groupBy("pair").agg(F.concat_ws(" ", fingerprint("ts", *MEASURES), F.lit(options)).alias("made_from"))
-    return calendars.where("has_weekdays").drop("has_weekdays").join(inputs, "pair")
-
-
-def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per file of every complete delivery in ``out_dir``: ``pair``, ``stem``, ``kind``, ``file_name``."""
-    return Snapshot(spark, f"{out_dir}/manifest").read("files").drop("made_from")
-
-
-def publish_deliveries(bars: DataFrame, out_dir: str, *, fill: bool = True, source: str = DEFAULT_SOURCE) -> None:
-    """Write the four files of every pair in the deduplicated ``bars`` that isn't up to date in ``out_dir``.
-
-    The manifest lists complete deliveries only: a pair is taken off it before its files are touched
-    and put back once all four are there. It also holds a fingerprint of what each was made from,
-    so a rerun skips finished pairs and redoes those that are unfinished, changed or damaged.
+    constants = {name: F.lit(text) for name, text in labels.items()}
+    made_from = F.concat_ws(" ", fingerprint("ts", *MEASURES), *constants.values())
+    inputs = bars.groupBy("pair").agg(made_from.alias("made_from"), F.lit(1).alias("interval_minutes"))
+    return calendars.where("has_weekdays").drop("has_weekdays").join(inputs, "pair").withColumns(constants)
+
+
+def publish_deliveries(
+    bars: DataFrame,
+    out_dir: str,
+    *,
+    fill: bool = True,
+    source: str = DEFAULT_SOURCE,
+    period: str = rolling_period(),
+    **details: str,
+) -> DataFrame:
+    """Bring the deliveries of the pairs in the deduplicated ``bars`` up to date, and validate just those.
+
+    Deliveries of other pairs in ``out_dir`` stay as they are. The metadata's note names the ``period``,
+    and ``details`` are further keys for it. The report is like that of :func:`validate_published`.
+
+    The manifest lists complete deliveries only: a pair is taken off it before its files are touched and put
+    back once all four are there. It also holds fingerprints of what each was made from and of each file, so a
+    rerun skips finished pairs and redoes those that are unfinished, changed or damaged.
     """
     spark = bars.sparkSession
-    files = Deliverables(spark, out_dir, keep_others=True)
-    manifest = Snapshot(spark, f"{out_dir}/manifest")
+    files, manifest = Deliverables(spark, out_dir, keep_others=True), open_manifest(spark, out_dir)
     treatment = FILLED if fill else UNFILLED
-
-    bars = materialize(bars)
-    wanted = _wanted_deliveries(bars, f"{treatment} {source}")
-    due = _withdraw_unfinished(wanted, manifest, files) if "files" in manifest else materialize(wanted)
-    bars = lookup(bars, due.select("pair"), ["pair"], "left_semi", salt_by="ts")
-
-    # A pair without gaps gets a blank list, so that one from an earlier run can't outlive its gaps.
-    gapless = due.where(~F.col("has_gaps")).select("pair")
-    concurrently(
-        spark,
-        lambda: files.write_bars(continuous_bars(bars, forward_fill() if fill else no_fill())),
-        lambda: files.write_gap_lists(missing_minutes(bars).unionByName(gapless, allowMissingColumns=True)),
-    )
-    profile = materialize(files.profile().join(due, "pair", "left_semi"))
-    concurrently(
-        spark,
-        lambda: files.write_metadata(profile, source, metadata_note(treatment)),
-        lambda: files.write_gap_summaries(profile, source, treatment),
-    )
-    files.name_files(due)
-
-    manifest.append("files", due.select("pair", "stem", "made_from", deliverable_names("stem")))
+    labels = {"source": source, "note": metadata_note(treatment, period), **details}
+
+    bars = store(bars)
+    due, finished = materialize(_wanted_deliveries(bars, labels)), None
+    if "files" in manifest:
+        listed = manifest.read("files")
+        current = listed.join(due, ["pair", "made_from"], "left_semi")
+        finished = materialize(_report(check_deliveries(current, files.of(due)), fill).where(is_intact()))
+        due = materialize(due.join(finished, "pair", "left_anti"))
+        if due.isEmpty():
+            return finished
+        manifest.replace("files", listed.join(due, "pair", "left_anti"))
+        manifest.commit()
+        bars = lookup(bars, due.select("pair"), ["pair"], "left_semi", salt_by="ts")
+
+    rows = continuous_bars(bars, forward_fill() if fill else no_fill())
+    gaps = lookup(missing_minutes(bars), due.select("pair"), ["pair"], "left_semi", salt_by="ts")
+    issue = issue_deliveries(files, due, rows, gaps, treatment=treatment, details=list(details))
+    manifest.append("files", issue.listed.select(*MANIFEST_COLUMNS))
     manifest.commit()
-
-
-def _withdraw_unfinished(wanted: DataFrame, manifest: Snapshot, files: Deliverables) -> DataFrame:
-    """The ``wanted`` deliveries that still have to be written, after taking them off the manifest."""
-    listed = manifest.read("files")
-    finished = _validate(listed, files).where(F.col("files_ok") & F.col("metadata_ok"))
-    due = materialize(wanted.join(finished, ["pair", "made_from"], "left_anti"))
-    manifest.replace("files", listed.join(due, "pair", "left_anti"))
-    manifest.commit()
-    return due
-
-
-def _file_check(listed: DataFrame, files: Deliverables) -> DataFrame:
-    """One row per delivery on the manifest; ``files_ok`` says whether all its files are in storage."""
-    return (
-        listed.withColumn("name", storable_name("file_name"))
-        .join(files.listing(), ["pair", "kind", "name"], "left")
-        .groupBy("pair", "stem", "made_from")
-        .agg(F.every(F.isnotnull("path")).alias("files_ok"))
-    )
-
-
-def _validate(listed: DataFrame, files: Deliverables) -> DataFrame:
-    gap_lines = files.read_gap_lists().groupBy("pair").agg(F.count("*").alias("gap_lines"))
-    stated = F.struct("record.pair", "record.from", "record.to", "record.total_rows", "record.missing_bars")
-    found = F.struct("pair", "first_timestamp", "last_timestamp", "total_rows", "filled_bars")
-    return (
-        _file_check(listed, files)
-        .join(files.profile(), "pair", "left")
-        .join(gap_lines, "pair", "left")
-        .join(files.read_metadata(), "pair", "left")
-        .fillna(0, REPORTED_COUNTS)
-        .withColumn("metadata_ok", stated.eqNullSafe(found))
-    )
+    report = _report(issue.checked, fill)
+    return report if finished is None else report.unionByName(finished)
 
 
 def validate_published(spark: SparkSession, out_dir: str, *, filled: bool = True) -> DataFrame:
     """One row per delivery on the manifest of ``out_dir``, computed from the files as they are in storage.
 
-    ``ok`` means that all four files exist, the metadata agrees with the CSV and, if the deliveries
-    were ``filled``, no cell is empty.
+    ``ok`` means that all four files exist as they were written, the CSV has the right columns, the
+    metadata agrees with it and, if the deliveries were ``filled``, no cell is empty.
     """
-    checked = _validate(Snapshot(spark, f"{out_dir}/manifest").read("files"), Deliverables(spark, out_dir))
-    ok = F.col("files_ok") & F.col("metadata_ok") & ((F.col("null_cells") == 0) | F.lit(not filled))
+    return _report(check_deliveries(open_manifest(spark, out_dir).read("files"), Deliverables(spark, out_dir)), filled)
+
+
+def _report(checked: DataFrame, filled: bool) -> DataFrame:
+    ok = is_intact() & ((F.col("null_cells") == 0) | F.lit(not filled))
     described = ["pair", "stem", "first_timestamp", "last_timestamp", *REPORTED_COUNTS]
-    return checked.select(*described, "files_ok", "metadata_ok", ok.alias("ok"))
+    return checked.select(*described, *CHECKS, ok.alias("ok"))

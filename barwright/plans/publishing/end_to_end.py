@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.errors import require_none
+from barwright.operators.joins import lookup
 from barwright.operators.lines import first_lines
-from barwright.plans.extraction.segments import Extraction, extract_raw_segments
+from barwright.plans.extraction.segments import FIRST_DATE, LAST_DATE, Extraction
 from barwright.plans.ingestion.merge import ingest_segments
-from barwright.plans.publishing.delivery import publish_deliveries, validate_published
-from barwright.session import output_folder
-from barwright.sources.deliverables import DEFAULT_SOURCE, Deliverables
-from barwright.sources.raw_csv import read_segments
-from barwright.sources.tables import write_table
+from barwright.plans.publishing.delivery import publish_deliveries
+from barwright.session import output_folder, store
+from barwright.sources.deliverables import DEFAULT_SOURCE, Deliverables, rolling_period
+from barwright.sources.raw_csv import SegmentFolder, read_segments
+from barwright.sources.tables import read_table, write_table
 
 
 def build_deliverables(
@@ -28,13 +29,14 @@ def build_deliverables(
 ) -> DataFrame:
     """Clean raw CSV segments, publish every pair's four files, and return the validation report.
 
-    Safe to run again after a stop: it then writes only the pairs that are not complete. The report
-    is also stored in ``<out_dir>/validation``.
+    Safe to run again after a stop: it then writes only the pairs that are unfinished, changed or damaged.
+    Earlier deliveries of pairs that are no longer in the input are kept, but not reported. The report is
+    also stored in ``<out_dir>/validation``, there with a column for every check.
     """
     out_dir = output_folder(spark, out_dir)
     rows = ingest_segments(read_segments(spark, data_dir, file_list), out_dir, strict=strict)
-    publish_deliveries(first_lines(rows), out_dir, fill=fill, source=source)
-    return write_table(validate_published(spark, out_dir, filled=fill), f"{out_dir}/validation")
+    report = publish_deliveries(first_lines(rows), out_dir, fill=fill, source=source)
+    return write_table(report, f"{out_dir}/validation").drop("columns_ok", "content_ok")
 
 
 def quotes_to_deliverables(
@@ -48,14 +50,20 @@ def quotes_to_deliverables(
 ) -> DataFrame:
     """Extract minute bars from quotes, store the raw segments, and publish validated deliveries from them.
 
-    Raises a ``DataError`` if a delivery fails validation. Returns the rows of the final CSVs.
+    Raises a ``DataError`` if a delivery fails validation. Returns the rows of the final CSVs that this run
+    delivers. Other pairs keep the raw segments and deliveries they have; their metadata tells the side.
     """
     if extraction.interval_minutes != 1:
         raise ValueError("deliveries consist of one-minute bars")
     out_dir = output_folder(spark, out_dir)
-    raw = extract_raw_segments(spark, data_dir, out_dir, extraction=extraction)
-    publish_deliveries(raw.drop("label"), out_dir, fill=fill, source=source)
+    extracted = store(extraction.bars(read_table(spark, data_dir, "fx_quotes")))
+    folder, segment = SegmentFolder(spark, f"{out_dir}/raw"), ["pair", "label"]
+    folder.write(extracted, keep_others=True)
+    raw = lookup(folder.read(), extracted.select(*segment).distinct(), segment, "left_semi", salt_by="ts").drop("label")
 
-    report = write_table(validate_published(spark, out_dir, filled=fill), f"{out_dir}/validation")
+    dates = extraction.first_date, extraction.last_date
+    period = rolling_period() if dates == (FIRST_DATE, LAST_DATE) else " to ".join(map(str, dates))
+    report = publish_deliveries(raw, out_dir, fill=fill, source=source, period=period, side=extraction.side)
+    report = write_table(report, f"{out_dir}/validation")
     require_none(report.where(~F.col("ok")), "delivery failed validation")
-    return Deliverables(spark, out_dir).read_bars()
+    return Deliverables(spark, out_dir).of(report).read_bars()

@@ -1,25 +1,41 @@
-"""Jobs that publish one kind of deliverable for every pair, replacing the earlier files of that kind."""
+"""Jobs that publish one kind of deliverable for every pair, replacing the earlier files of that kind.
+
+They refuse a folder of complete deliveries, whose manifest they would make untrue.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.naming import delivery_stem
 from barwright.operators.bars import first_arrivals
 from barwright.operators.fill import continuous_bars, forward_fill, no_fill
 from barwright.operators.grid import missing_minutes
 from barwright.operators.lines import first_lines
 from barwright.plans.ingestion.merge import ingest_segments
-from barwright.plans.publishing.delivery import delivery_stems
-from barwright.session import output_folder
+from barwright.plans.publishing.delivery import delivery_stems, open_manifest
+from barwright.session import materialize, output_folder, store
 from barwright.sources.deliverables import DEFAULT_SOURCE, Deliverables, metadata_note
 from barwright.sources.raw_csv import read_segments
 from barwright.sources.tables import read_table
 
 
-def publish_final_csvs(bars: DataFrame, out_dir: str, *, fill: bool = True) -> DataFrame:
-    """Write deduplicated ``bars`` as each pair's final CSV in ``<out_dir>/bars``, and read those back."""
-    files = Deliverables(bars.sparkSession, out_dir)
+def _loose_files(spark: SparkSession, out_dir: str | None) -> Deliverables:
+    if out_dir and "files" in open_manifest(spark, out_dir):
+        raise FileExistsError(f"{out_dir} holds complete deliveries; choose another folder")
+    return Deliverables(spark, output_folder(spark, out_dir))
+
+
+def _publish_profiled_csvs(spark: SparkSession, data_dir: str, files: Deliverables) -> DataFrame:
+    """Write the vendor's bars as final CSVs, and return the profile and ``stem`` of each as it is stored."""
+    files.write_bars(continuous_bars(first_arrivals(read_table(spark, data_dir, "vendor_bars"))))
+    first, last = (F.substring_index(name, "T", 1) for name in ("first_timestamp", "last_timestamp"))
+    return materialize(files.profile().withColumn("stem", delivery_stem("pair", first, last)))
+
+
+def publish_final_csvs(bars: DataFrame, files: Deliverables, *, fill: bool = True) -> DataFrame:
+    """Write deduplicated ``bars``, which are read twice, as each pair's final CSV, and read those back."""
     files.write_bars(continuous_bars(bars, forward_fill() if fill else no_fill()))
     files.name_files(delivery_stems(bars), "bars")
     return files.read_bars()
@@ -39,9 +55,9 @@ def clean_raw_segments(
     Of repeated times, the line that comes first in the earliest listed file wins. Bad lines go to
     ``<out_dir>/quarantine``. Returns the rows read back from the files in ``<out_dir>/bars``.
     """
-    out_dir = output_folder(spark, out_dir)
-    rows = ingest_segments(read_segments(spark, data_dir, file_list), out_dir, strict=strict)
-    return publish_final_csvs(first_lines(rows), out_dir, fill=fill)
+    files = _loose_files(spark, out_dir)
+    rows = ingest_segments(read_segments(spark, data_dir, file_list), files.root, strict=strict)
+    return publish_final_csvs(first_lines(rows), files, fill=fill)
 
 
 def clean_bars_unfilled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,14 +65,14 @@ def clean_bars_unfilled(spark: SparkSession, data_dir: str, out_dir: str | None
 
     For clients who fill by rules of their own. Returns the rows read back from ``<out_dir>/bars``.
     """
-    bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
-    return publish_final_csvs(bars, output_folder(spark, out_dir), fill=False)
+    files = _loose_files(spark, out_dir)
+    return publish_final_csvs(store(first_arrivals(read_table(spark, data_dir, "vendor_bars"))), files, fill=False)
 
 
 def publish_missing_timestamps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each pair's full list of missing minutes, weekends included, and return its numbered lines."""
-    bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
-    files = Deliverables(spark, output_folder(spark, out_dir))
+    files = _loose_files(spark, out_dir)
+    bars = store(first_arrivals(read_table(spark, data_dir, "vendor_bars"), columns=["open"]))
     files.write_gap_lists(missing_minutes(bars))
     files.name_files(delivery_stems(bars), "gap_list")
     return files.read_gap_lists(numbered=True).select("pair", "line_no", "timestamp")
@@ -69,11 +85,10 @@ def publish_metadata(
 
     Bounds and counts are taken from the stored CSV, so they describe what the client gets.
     """
-    bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
-    files = Deliverables(spark, output_folder(spark, out_dir))
-    files.write_bars(continuous_bars(bars))
-    files.write_metadata(files.profile(), source, metadata_note())
-    files.name_files(delivery_stems(bars), "bars", "metadata")
+    files = _loose_files(spark, out_dir)
+    profile = _publish_profiled_csvs(spark, data_dir, files)
+    files.write_metadata(profile, source, metadata_note())
+    files.name_files(profile, "bars", "metadata")
     return files.read_metadata().select(F.col("record.*")).withColumnsRenamed({"from": "from_ts", "to": "to_ts"})
 
 
@@ -81,9 +96,8 @@ def publish_gap_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, source: str = DEFAULT_SOURCE
 ) -> DataFrame:
     """Publish each pair's final CSV and a readable summary of its coverage and fills, and return the summaries."""
-    bars = first_arrivals(read_table(spark, data_dir, "vendor_bars"))
-    files = Deliverables(spark, output_folder(spark, out_dir))
-    files.write_bars(continuous_bars(bars))
-    files.write_gap_summaries(files.profile(), source)
-    files.name_files(delivery_stems(bars), "bars", "gap_summary")
+    files = _loose_files(spark, out_dir)
+    profile = _publish_profiled_csvs(spark, data_dir, files)
+    files.write_gap_summaries(profile, source)
+    files.name_files(profile, "bars", "gap_summary")
     return files.read_gap_summaries()

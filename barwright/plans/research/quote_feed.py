@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.operators.bars import priced_bars
-from barwright.operators.joins import has_hot_key, salted_join
+from barwright.operators.joins import HotKeys, salted_join
 from barwright.operators.ordered import latest, with_preceding
 from barwright.operators.quotes import valid_messages
 from barwright.session import output_folder
@@ -33,7 +33,7 @@ def quotes_asof_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         timeline, ["pair"], "day", "position", bar_ts=latest(F.col("ts")), bar_close=latest(F.col("close"))
     )
     known = known.where(~is_bar).select("pair", "minute", "bar_ts", "bar_close")
-    quotes = salted_join(messages.distinct(), known, key, salt_by="seq", hot=has_hot_key(messages, key))
+    quotes = salted_join(messages.distinct(), known, key, salt_by="seq", hot=HotKeys(messages, key))
     return quotes.select("seq", "pair", "ts", "bar_ts", "bar_close")
 
 

@@ -1,20 +1,24 @@
-"""The four files that a client gets per pair: their content, and how they are written and read.
+"""The four files that a client gets per delivery: their content, and how they are written and read.
 
-They lie at ``<root>/<kind>/pair=<pair>/<stem><suffix>``, so that each kind is also a Spark table.
+They lie at ``<root>/<kind>/<key>=<value>/<stem><suffix>``, so that each kind is also a Spark table. The key
+is the pair, or an id where a pair can have several deliveries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
+from barwright.functions.headers import field_count
 from barwright.functions.measures import MEASURES, null_cells
-from barwright.functions.naming import DELIVERABLE_SUFFIXES, deliverable_names
+from barwright.functions.naming import DELIVERABLE_SUFFIXES, deliverable_names, storable_name
 from barwright.sources.tables import MEASURES_SCHEMA
-from barwright.sources.textfiles import TextFiles, csv_line, name_files
+from barwright.sources.textfiles import TextFiles, csv_line, digest_files, name_files
 
 DEFAULT_SOURCE = "vendor"
 
@@ -26,11 +30,10 @@ METADATA_SCHEMA = (
 )
 FILLED, UNFILLED = "forward-filled", "left empty"
 METADATA_NOTE = (
-    "Rolling {years}-year weekday-only data (Sat/Sun excluded); "
-    "missing weekday minutes {treatment} and flagged via missing_bar."
+    "{period} weekday-only data (Sat/Sun excluded); missing weekday minutes {treatment} and flagged via missing_bar."
 )
 GAP_SUMMARY = """\
-%s 1-minute %s (UTC)
+%s %d-minute %s (UTC)
 
 Coverage:
 - From: %s
@@ -43,12 +46,22 @@ Counts (Weekdays Only):
 
 Notes:
 - Weekends excluded.
-- Missing weekday minutes %s."""
+- Missing weekday %s %s."""
 
 
-def metadata_note(treatment: str = FILLED, years: int = 5) -> str:
+def rolling_period(years: int = 5) -> str:
+    """How a note names a rolling window."""
+    return f"Rolling {years}-year"
+
+
+def metadata_note(treatment: str = FILLED, period: str = rolling_period()) -> str:
     """The sentence that tells a client how the data was prepared."""
-    return METADATA_NOTE.format(years=years, treatment=treatment)
+    return METADATA_NOTE.format(period=period, treatment=treatment)
+
+
+def with_file_names(deliveries: DataFrame) -> DataFrame:
+    """Four rows per ``stem``, with the ``kind`` of each file and the ``file_name`` under which it is stored."""
+    return deliveries.select("*", deliverable_names("stem")).withColumn("file_name", storable_name("file_name"))
 
 
 def profile_rows(rows: DataFrame, key: str, timestamp: str, position: Column | str) -> DataFrame:
@@ -63,62 +76,94 @@ def profile_rows(rows: DataFrame, key: str, timestamp: str, position: Column | s
     )
 
 
-def metadata_json(source: Column | str, note: Column | str) -> Column:
-    """The metadata document for a row of :func:`profile_rows` that also has its ``pair``."""
-    record = F.struct(
-        "pair", "first_timestamp", "last_timestamp", "total_rows", "filled_bars", F.lit(source), F.lit(note)
-    )
-    return F.to_json(record.cast(f"STRUCT<{METADATA_SCHEMA}>"), {"pretty": "true", "ignoreNullFields": "false"})
+def metadata_json(source: Column | str, note: Column | str, details: Sequence[str] = ()) -> Column:
+    """The metadata document for a row of :func:`profile_rows` that also has its ``pair``, and any ``details``."""
+    record = {
+        "pair": F.col("pair"),
+        "from": F.col("first_timestamp"),
+        "to": F.col("last_timestamp"),
+        "total_rows": F.col("total_rows"),
+        "missing_bars": F.col("filled_bars"),
+        "source": F.lit(source),
+        "note": F.lit(note),
+    }
+    members = F.struct(*[value.alias(key) for key, value in record.items()], *details)
+    return F.to_json(members, {"pretty": "true", "ignoreNullFields": "false"})
 
 
-def gap_summary_text(source: str, treatment: str) -> Column:
+def gap_summary_text(source: Column | str, treatment: str, interval_minutes: Column | int = 1) -> Column:
     """The gap summary for a row of :func:`profile_rows` that also has its ``pair``."""
     first, last = (
         clock.utc_text(F.col(name).cast("timestamp"), suffix=" UTC") for name in ("first_timestamp", "last_timestamp")
     )
-    counts = ("total_rows", "real_bars", "filled_bars")
-    return F.format_string(GAP_SUMMARY, "pair", F.lit(source), first, last, *counts, F.lit(treatment))
+    interval, counts = F.lit(interval_minutes), ("total_rows", "real_bars", "filled_bars")
+    steps = F.when(interval == 1, "minutes").otherwise("bars")
+    return F.format_string(GAP_SUMMARY, "pair", interval, F.lit(source), first, last, *counts, steps, F.lit(treatment))
 
 
+@dataclass(frozen=True)
 class Deliverables:
-    """The deliverables below ``root``. With ``keep_others``, a write replaces only the pairs it is given."""
+    """The deliverables below ``root``, told apart by the string column ``key``.
 
-    def __init__(self, spark: SparkSession, root: str, *, keep_others: bool = False) -> None:
-        self._spark, self._root, self._keep_others = spark, root, keep_others
+    With ``keep_others``, a write replaces only the deliveries it is given.
+    """
+
+    spark: SparkSession
+    root: str
+    _: KW_ONLY
+    key: str = "pair"
+    keep_others: bool = False
+    only: Sequence[str] | None = None
+
+    def of(self, deliveries: DataFrame) -> Deliverables:
+        """The same, reading only these ``deliveries``. Their keys are fewer than the files that Spark has to list."""
+        return replace(self, only=[value for (value,) in deliveries.select(self.key).collect()])
 
     def files(self, kind: str) -> TextFiles:
         """The files of one kind."""
-        return TextFiles(self._spark, f"{self._root}/{kind}")
+        return TextFiles(self.spark, f"{self.root}/{kind}", (self.key,), self.only)
 
-    def listing(self, *kinds: str) -> DataFrame:
-        """``pair``, ``kind``, ``path`` and ``name`` of the stored files of these ``kinds``, or of all."""
+    def name_files(self, stems: DataFrame, *kinds: str) -> None:
+        """Give the files of these ``kinds``, or of all, their names from the ``stem`` of each delivery."""
         kinds = kinds or tuple(DELIVERABLE_SUFFIXES)
-        return reduce(DataFrame.union, [self.files(kind).listing().withColumn("kind", F.lit(kind)) for kind in kinds])
+        listings = [self.files(kind).listing().withColumn("kind", F.lit(kind)) for kind in kinds]
+        names = stems.select(self.key, deliverable_names("stem"))
+        name_files(reduce(DataFrame.union, listings).join(names, [self.key, "kind"]), "file_name", self.root)
 
-    def name_files(self, stems: DataFrame, *kinds: str) -> None:
-        """Give the files of these ``kinds``, or of all, their names from the ``stem`` of each ``pair``."""
-        names = stems.select("pair", deliverable_names("stem"))
-        name_files(self.listing(*kinds).join(names, ["pair", "kind"]), "file_name", self._root)
+    def survey(self) -> DataFrame:
+        """One row per stored file: ``kind``, ``file_name``, ``first_line``, ``digest``, and two counts.
+
+        ``n_lines`` leaves out empty lines. ``ragged_lines`` are those of a final CSV with too few or too many fields.
+        """
+        scans = [self.files(kind).inspect_lines().withColumn("kind", F.lit(kind)) for kind in DELIVERABLE_SUFFIXES]
+        filled = F.col("line") != ""
+        ragged = filled & (F.col("kind") == "bars") & (field_count("line") != len(FINAL_HEADER.split(",")))
+        lines = reduce(DataFrame.unionByName, scans)
+        return digest_files(lines, [self.key, "kind", "file_name"], n_lines=filled, ragged_lines=ragged)
 
     def write_bars(self, bars: DataFrame) -> None:
-        """Write continuous bars as one time-ordered CSV per pair."""
+        """Write continuous bars as one time-ordered CSV per delivery."""
         line = csv_line(clock.iso_text("ts"), *MEASURES, F.when(F.col("missing_bar"), "True").otherwise("False"))
         self.files("bars").write_lines(
-            bars, line, clock.minute_number("ts"), header=FINAL_HEADER, keep_others=self._keep_others
+            bars, line, clock.minute_number("ts"), header=FINAL_HEADER, keep_others=self.keep_others
         )
 
-    def read_bars(self) -> DataFrame:
-        """The rows of the final CSVs, with their pair."""
-        return self.files("bars").read_csv(FINAL_SCHEMA).select("pair", *FINAL_HEADER.split(","))
+    def read_bars(self, *, numbered: bool = False) -> DataFrame:
+        """The rows of the final CSVs with their key, and if asked their ``line_no`` below the header."""
+        if not numbered:
+            return self.files("bars").read_csv(FINAL_SCHEMA).select(self.key, *FINAL_HEADER.split(","))
+        lines = self.files("bars").read_lines(numbered=True).withColumn("line_no", F.col("line_no") - 1)
+        fields = F.from_csv("line", FINAL_SCHEMA, {"mode": "FAILFAST"})
+        return lines.where(F.col("line_no") > 0).select(self.key, "line_no", F.inline(F.array(fields)))
 
     def profile(self) -> DataFrame:
-        """:func:`profile_rows` of each pair's final CSV as it lies in storage."""
-        return profile_rows(self.files("bars").inspect_csv(FINAL_SCHEMA), "pair", "timestamp", "position")
+        """:func:`profile_rows` of each final CSV as it lies in storage."""
+        return profile_rows(self.files("bars").inspect_csv(FINAL_SCHEMA), self.key, "timestamp", "position")
 
     def write_gap_lists(self, missing: DataFrame) -> None:
-        """Write each pair's missing times ``ts``, one per line. A single null time gives a blank list."""
+        """Write each delivery's missing times ``ts``, one per line. A single null time gives a blank list."""
         self.files("gap_list").write_lines(
-            missing, clock.iso_text("ts"), clock.minute_number("ts"), keep_others=self._keep_others
+            missing, clock.iso_text("ts"), clock.minute_number("ts"), keep_others=self.keep_others
         )
 
     def read_gap_lists(self, *, numbered: bool = False) -> DataFrame:
@@ -126,20 +171,24 @@ class Deliverables:
         lines = self.files("gap_list").read_lines(numbered=numbered)
         return lines.where(F.col("line") != "").withColumnRenamed("line", "timestamp")
 
-    def write_metadata(self, profile: DataFrame, source: str, note: str) -> None:
-        """Write one JSON document per row of ``profile``."""
-        self.files("metadata").write_documents(profile, metadata_json(source, note), keep_others=self._keep_others)
+    def write_metadata(
+        self, profile: DataFrame, source: Column | str, note: Column | str, details: Sequence[str] = ()
+    ) -> None:
+        """Write one JSON document per row of ``profile``. The columns ``details`` follow the usual keys."""
+        document = metadata_json(source, note, details)
+        self.files("metadata").write_documents(profile, document, keep_others=self.keep_others)
 
-    def read_metadata(self) -> DataFrame:
-        """``pair`` and the parsed ``record`` of each metadata file; its fields are null if it is damaged."""
-        documents = self.files("metadata").read_documents()
-        return documents.select("pair", F.from_json("text", METADATA_SCHEMA).alias("record"))
+    def read_metadata(self, schema: str = METADATA_SCHEMA) -> DataFrame:
+        """The key and the parsed ``record`` of each metadata file; its fields are null if it is damaged."""
+        return self.files("metadata").read_documents().select(self.key, F.from_json("text", schema).alias("record"))
 
-    def write_gap_summaries(self, profile: DataFrame, source: str, treatment: str = FILLED) -> None:
+    def write_gap_summaries(
+        self, profile: DataFrame, source: Column | str, treatment: str = FILLED, interval_minutes: Column | int = 1
+    ) -> None:
         """Write one summary per row of ``profile``."""
-        summary = gap_summary_text(source, treatment)
-        self.files("gap_summary").write_documents(profile, summary, keep_others=self._keep_others)
+        summary = gap_summary_text(source, treatment, interval_minutes)
+        self.files("gap_summary").write_documents(profile, summary, keep_others=self.keep_others)
 
     def read_gap_summaries(self) -> DataFrame:
-        """``pair`` and ``summary`` of each summary file."""
-        return self.files("gap_summary").read_documents().select("pair", F.col("text").alias("summary"))
+        """The key and ``summary`` of each summary file."""
+        return self.files("gap_summary").read_documents().select(self.key, F.col("text").alias("summary"))

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterable
-from functools import partial
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
-from pyarrow import ArrowException
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.session import ship_with_tasks, shuffle_width
-
-ship_with_tasks(__name__)
-
-MAX_RENAMES_IN_TURN = 1000
+RENAME_THREADS = 16
+RENAMES_AT_ONCE = 10_000
 
 
 class Folder:
@@ -42,7 +35,7 @@ class Folder:
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern)]
 
     def contains(self, pattern: str) -> bool:
-        """Whether any path matches ``pattern``."""
+        """Whether any path matches ``pattern``. Without a wildcard, nothing is listed."""
         return bool(self._matches(pattern))
 
     def exists(self) -> bool:
@@ -71,7 +64,7 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file a name that no other file has."""
+        """Give a file or subfolder a name that no other has."""
         target = self._child(new_name)
         if self._fs.exists(target):
             raise FileExistsError(target.toString())
@@ -79,44 +72,16 @@ class Folder:
             raise OSError(f"could not rename {name} to {target.toString()}")
 
 
-def rename_files(renames: DataFrame, root: str, max_in_turn: int = MAX_RENAMES_IN_TURN) -> None:
+def rename_files(renames: DataFrame, root: str) -> None:
     """Give each file below ``root``, identified by its full ``path``, its ``new_name`` in the same folder.
 
-    Up to ``max_in_turn`` files are renamed one after another, as Spark's own job commit does. More
-    are shared out among the executors, unless Arrow has no connector for the file system.
+    Like the commit of the job that wrote them, this is one call to the file system per file, with Spark's
+    own connectors and credentials. Several calls are under way at a time.
     """
-    spark = renames.sparkSession
-    folder = Folder(spark, root)
+    folder = Folder(renames.sparkSession, root)
     name = F.substr("path", F.lit(len(folder.path) + 2))
-    moves = renames.select(name.alias("name"), F.concat(F.regexp_replace(name, "[^/]+$", ""), "new_name"))
-    if not _arrow_can_reach(folder.path):
-        for old_name, new_name in moves.toLocalIterator():
-            folder.rename(old_name, new_name)
-    elif len(few := moves.take(max_in_turn + 1)) <= max_in_turn:
-        _rename_with_arrow(folder.path, few)
-    else:
-        moves.repartition(shuffle_width(spark), "name").foreachPartition(partial(_rename_with_arrow, folder.path))
-
-
-def _open_with_arrow(root: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe="/:@"))
-
-
-def _arrow_can_reach(root: str) -> bool:
-    try:
-        store, folder = _open_with_arrow(root)
-        return store.get_file_info(folder).type == FileType.Directory
-    except (ArrowException, OSError):
-        return False
-
-
-def _rename_with_arrow(root: str, moves: Iterable[Row]) -> None:
-    store, folder = _open_with_arrow(root)
-    for old_name, new_name in moves:
-        source, target = f"{folder}/{old_name}", f"{folder}/{new_name}"
-        try:
-            store.move(source, target)
-        except OSError:
-            # An earlier attempt of this task may have moved the file already.
-            if store.get_file_info(source).is_file or not store.get_file_info(target).is_file:
-                raise
+    moves = renames.select(name, F.concat(F.regexp_replace(name, "[^/]+$", ""), "new_name")).hint("rebalance")
+    pending = moves.toLocalIterator()
+    with ThreadPoolExecutor(RENAME_THREADS) as pool:
+        while some := list(islice(pending, RENAMES_AT_ONCE)):
+            list(pool.map(folder.rename, *zip(*some)))

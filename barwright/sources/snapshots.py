@@ -4,25 +4,30 @@ Overwriting a Parquet folder in place exposes readers to half-written data and l
 the job stops. So every write goes to a new subfolder, and a small numbered JSON file, written
 last, says which subfolders make up the tables now. An update writes only the partitions that it
 changes. Nothing is ever deleted, and one job at a time may write.
+
+Tables are partitioned by a calendar period and a fixed number of pair buckets, so the JSON file
+doesn't grow with the number of pairs.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barwright.operators.columns import where_among
 from barwright.sources.filesystem import Folder
-from barwright.sources.tables import restore_pair, save_parquet, small_table
+from barwright.sources.partitions import subfolder
+from barwright.sources.tables import save_parquet, small_table
 
 
-def calendar_partitions(rows: DataFrame, column: str) -> list[str]:
-    """The partitions that ``rows`` fall in, for a date or month ``column``. The calendar bounds their number."""
-    return [f"{column}={value}" for (value,) in rows.select(column).dropna().distinct().collect()]
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
 
 
 class Snapshot:
@@ -35,11 +40,22 @@ class Snapshot:
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._commits = Folder(spark, f"{folder}/_commits")
-        record = json.loads(self._commits.read_last("*.json") or "{}")
+        record = json.loads(self._commits.read_last(_commit_name(self._last_version())) or "{}")
         self.version: int = record.get("version", 0)
         self.notes: dict[str, Any] = record.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = record.get("tables", {})
 
+    def _last_version(self) -> int:
+        """Versions count up from 1, so a few probes find the last one without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self._commits.contains(_commit_name(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
@@ -54,20 +70,26 @@ class Snapshot:
         entry, writes = self._tables[table], self.partitions(table)
         schema, root = StructType.fromJson(entry["schema"]), f"{self._folder.path}/{table}"
         wanted = writes if partitions is None else partitions
-        paths = [f"{root}/{write}/{partition}" for partition in wanted for write in writes.get(partition, [])]
-        if not paths:
+        folders = [f"{write}/{partition}" for partition in wanted for write in writes.get(partition, [])]
+        if not folders:
             return small_table(self._spark, [], schema)
-        rows = self._spark.read.schema(schema).option("basePath", root).parquet(*paths)
-        return restore_pair(rows, entry["partition_by"]).select(*schema.names)
+        reader = self._spark.read.schema(StructType([*schema]).add("write", "string")).option("basePath", root)
+        if entry["partition_by"] and writes.keys() <= set(wanted):
+            # Spark checks each given path in turn, so a whole table is listed by its writes and then filtered.
+            whole_writes = reader.parquet(*{f"{root}/{folder.partition('/')[0]}" for folder in folders})
+            rows = where_among(whole_writes, subfolder(["write", *entry["partition_by"]]), folders)
+        else:
+            rows = reader.parquet(*[f"{root}/{folder}" for folder in folders])
+        return rows.select(*schema.names)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to a table."""
         self.replace(table, rows, partition_by, partitions=())
 
-    def compact(self, table: str) -> None:
-        """Rewrite the partitions that appends have scattered over several writes."""
-        scattered = [name for name, writes in self.partitions(table).items() if len(writes) > 1]
-        self.replace(table, self.read(table, scattered), self._tables[table]["partition_by"], partitions=scattered)
+    def compact(self, table: str, max_writes: int = 1) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_writes`` writes."""
+        if scattered := [name for name, writes in self.partitions(table).items() if len(writes) > max_writes]:
+            self.replace(table, self.read(table, scattered), self._tables[table]["partition_by"], partitions=scattered)
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), *, partitions: Iterable[str] | None = None
@@ -88,7 +110,7 @@ class Snapshot:
     def commit(self, **notes: Any) -> None:
         """Show all changes to new readers at once. Fails if another writer has committed meanwhile."""
         record = {"version": self.version + 1, "notes": {**self.notes, **notes}, "tables": self._tables}
-        self._commits.create(f"{record['version']:012d}.json", json.dumps(record))
+        self._commits.create(_commit_name(record["version"]), json.dumps(record))
         self.version, self.notes = record["version"], record["notes"]
 
     def unused_writes(self) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.functions.naming import storable_name
+from barwright.operators.columns import where_among
 from barwright.operators.joins import lookup
 from barwright.session import materialize, shuffle_width
 from barwright.sources.filesystem import Folder, rename_files
@@ -17,6 +18,9 @@ from barwright.sources.tables import restore_pair, small_table
 
 PAGE_LINES = clock.MINUTES_PER_DAY
 EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+CHECKSUM_PRIME = 2**31 - 1
+# On a local disk, Hadoop would put a hidden checksum beside each file, and refuse to read a file that was edited.
+WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def csv_line(*fields: Column | str) -> Column:
@@ -50,6 +54,37 @@ def with_line_numbers(scan: DataFrame, file_key: Sequence[str]) -> DataFrame:
     return numbered.select(*scan.columns, (F.col("serial") + F.col("shift")).alias("line_no"))
 
 
+def digest_files(lines: DataFrame, file_key: Sequence[str], **counted: Column) -> DataFrame:
+    """One row per file of ``lines``: its ``first_line``, a ``digest``, and the number of lines that meet each test.
+
+    ``lines`` come with their :func:`file_position`. The digest changes with the text or the order of the lines,
+    but not with how a scan splits the file: each split weights its lines' hashes by their serial numbers, and
+    is then shifted to where the splits before it end.
+    """
+
+    def reduced(value: Column) -> Column:
+        return F.pmod(value, F.lit(CHECKSUM_PRIME))
+
+    serial, line_hash = F.col("position.serial"), F.xxhash64("line")
+    splits = lines.groupBy(*file_key, "position.file_block_start").agg(
+        F.count("*").alias("size"),
+        F.max(serial).alias("last_serial"),
+        F.min_by("line", serial).alias("first_line"),
+        F.bit_xor(line_hash).alias("content"),
+        reduced(F.sum(reduced(line_hash))).alias("plain"),
+        reduced(F.sum(reduced(reduced(line_hash) * reduced(serial)))).alias("weighted"),
+        *[F.count_if(test).alias(name) for name, test in counted.items()],
+    )
+    shift = F.sum("size").over(Window.partitionBy(*file_key).orderBy("file_block_start")) - F.col("last_serial")
+    placed = splits.withColumn("weighted", reduced(F.col("weighted") + reduced(shift) * F.col("plain")))
+    digest = F.format_string("%d-%016x-%08x", F.sum("size"), F.bit_xor("content"), reduced(F.sum("weighted")))
+    return placed.groupBy(*file_key).agg(
+        F.min_by("first_line", "file_block_start").alias("first_line"),
+        digest.alias("digest"),
+        *[F.sum(name).alias(name) for name in counted],
+    )
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``name`` of every non-empty, visible file below ``folder``. No content is read."""
     if not Folder(spark, folder).exists():
@@ -66,11 +101,15 @@ def name_files(listing: DataFrame, file_name: Column | str, root: str) -> None:
 
 @dataclass(frozen=True)
 class TextFiles:
-    """One text file per value of the string columns ``keys``, at ``<folder>/<key>=<value>/...``."""
+    """One text file per value of the string columns ``keys``, at ``<folder>/<key>=<value>/...``.
+
+    Given ``only`` some values of the first key, reading opens no other files.
+    """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str] = ("pair",)
+    only: Sequence[str] | None = None
 
     def write_lines(
         self, rows: DataFrame, line: Column, position: Column, *, header: str | None = None, keep_others: bool = False
@@ -101,7 +140,8 @@ class TextFiles:
 
     def _save(self, texts: DataFrame, keep_others: bool) -> None:
         writer = texts.select(*self.keys, "text").write.mode("overwrite").partitionBy(*self.keys)
-        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").text(self.folder)
+        scope = "dynamic" if keep_others else "static"
+        writer.options(partitionOverwriteMode=scope, **WITHOUT_SIDE_FILES).text(self.folder)
 
     def listing(self) -> DataFrame:
         """The keys, ``path`` and ``name`` of the files that are there."""
@@ -114,29 +154,36 @@ class TextFiles:
     def _reader(self, schema: str) -> DataFrameReader:
         return self.spark.read.schema(", ".join([schema, *[f"{key} STRING" for key in self.keys]]))
 
+    def _keyed(self, scan: DataFrame) -> DataFrame:
+        rows = restore_pair(scan, self.keys)
+        return rows if self.only is None else where_among(rows, F.col(self.keys[0]), self.only)
+
     def _text_scan(self, column: str, *, wholetext: bool = False) -> DataFrame:
         if Folder(self.spark, self.folder).contains("*=*"):
-            return self._reader(f"{column} STRING").text(self.folder, wholetext=wholetext)
+            return self._keyed(self._reader(f"{column} STRING").text(self.folder, wholetext=wholetext))
         # Without a partition to discover, Spark would look for the keys inside the text.
-        nothing = self.spark.read.schema(f"{column} STRING").text(self.folder)
+        nothing = self.spark.read.schema(f"{column} STRING").text([])
         return nothing.withColumns(dict.fromkeys(self.keys, F.lit("")))
 
     def read_csv(self, schema: str) -> DataFrame:
         """The files as CSV. A header or value that doesn't fit ``schema`` is an error, not a null."""
-        rows = self._reader(schema).csv(self.folder, header=True, enforceSchema=False, mode="FAILFAST")
-        return restore_pair(rows, self.keys)
+        return self._keyed(self._reader(schema).csv(self.folder, header=True, enforceSchema=False, mode="FAILFAST"))
 
     def inspect_csv(self, schema: str) -> DataFrame:
         """The files as CSV with each row's ``position``. For checks: damage shows as nulls and stops nothing."""
-        rows = self._reader(schema).csv(self.folder, header=True)
-        return restore_pair(rows.withColumn("position", file_position()), self.keys)
+        paths = [self.folder] if Folder(self.spark, self.folder).exists() else []
+        return self._keyed(self._reader(schema).csv(paths, header=True)).withColumn("position", file_position())
+
+    def inspect_lines(self) -> DataFrame:
+        """One row per ``line``, with its ``file_name`` and ``position``."""
+        found_in = {"file_name": percent_decode("_metadata.file_name"), "position": file_position()}
+        return self._text_scan("line").withColumns(found_in)
 
     def read_lines(self, *, numbered: bool = False) -> DataFrame:
         """One row per ``line``, if asked with its ``line_no``."""
-        lines = restore_pair(self._text_scan("line"), self.keys)
+        lines = self._text_scan("line")
         return with_line_numbers(lines, self.keys) if numbered else lines
 
     def read_documents(self) -> DataFrame:
         """One row per file, with its ``text`` up to any trailing line feeds."""
-        documents = self._text_scan("text", wholetext=True)
-        return restore_pair(documents.withColumn("text", F.rtrim("text", F.lit("\n"))), self.keys)
+        return self._text_scan("text", wholetext=True).withColumn("text", F.rtrim("text", F.lit("\n")))

@@ -1,30 +1,30 @@
 """Applying micro-batches to stored tables exactly once, and backfilling a stream from an archive.
 
 A quote counts however late it comes, so no watermark could ever release state. The state
-therefore lives in tables partitioned by date, of which a batch reads only the dates it touches,
-instead of in a state store that would grow with the whole history.
+therefore lives in tables partitioned by time and pair bucket, of which a batch reads only the
+partitions it touches, instead of in a state store that would grow with the whole history.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barwright.functions import clock
+from barwright.errors import require_none
 from barwright.operators.batches import consecutive_batches
+from barwright.session import store
 from barwright.sources.filesystem import Folder
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import SCHEMAS, read_table, save_parquet
 
 # The column that gives the order of arrival in each table that can be streamed.
 ARRIVAL_ORDER = {"fx_quotes": "seq", "vendor_bars": "bar_id", "segment_lines": "file_id"}
-
-
-def with_date(rows: DataFrame, ts: str = "ts") -> DataFrame:
-    """Add the UTC ``date`` by which the stored tables are partitioned."""
-    return rows.withColumn("date", clock.utc_date(ts))
+# The tables whose streams give other results in another order.
+ORDER_MATTERS = {"vendor_bars"}
 
 
 def landed_rows(spark: SparkSession, landing: str, table: str) -> DataFrame:
@@ -41,16 +41,16 @@ def apply_batches(stream: DataFrame, folder: str, apply: Callable[[DataFrame, Sn
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store = Snapshot(spark, folder)
+        tables = Snapshot(spark, folder)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if store.notes.get("stream_id", stream_id) != stream_id:
+        if tables.notes.get("stream_id", stream_id) != stream_id:
             raise ValueError(f"the tables in {folder} were kept by a stream with another checkpoint")
-        if batch_id <= store.notes.get("batch_id", -1):
+        if batch_id <= tables.notes.get("batch_id", -1):
             # Stateful operators upstream must still see the batch.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch, store)
-        store.commit(stream_id=stream_id, batch_id=batch_id)
+        apply(batch, tables)
+        tables.commit(stream_id=stream_id, batch_id=batch_id)
 
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{folder}/_checkpoint")
 
@@ -66,18 +66,37 @@ def backfill(
     """Feed an archived table, unchanged and in order of arrival, to a stream, and return the resulting tables.
 
     Each batch is copied to ``<folder>/landing``, and the stream then resumes from its checkpoint
-    until it has caught up. A stopped backfill can be run again; landed batches are not copied twice.
+    until it has caught up. A backfill can be run again, stopped or not, and on an archive that has
+    grown since: it lands exactly the rows, resends included, that aren't there yet.
     """
-    landing, plan = Folder(spark, f"{folder}/landing"), f"{batches} batches of {data_dir}/{table}"
-    if not landing.contains("_plan"):
-        landing.create("_plan", plan)
-    if (begun := landing.read_last("_plan")) != plan:
+    landing, source = Folder(spark, f"{folder}/landing"), f"{data_dir}/{table}"
+    if not landing.contains("_source"):
+        landing.create("_source", source)
+    if (begun := landing.read_last("_source")) != source:
         raise ValueError(f"{folder} holds a different backfill: {begun}")
 
-    archive = read_table(spark, data_dir, table)
-    for number, rows in enumerate(consecutive_batches(archive, ARRIVAL_ORDER[table], batches)):
-        if not landing.contains(f"{number}/_SUCCESS"):
-            save_parquet(rows, f"{landing.path}/{number}")
+    def catch_up() -> None:
         writer = maintain(landed_rows(spark, landing.path, table), folder)
         writer.trigger(availableNow=True).start().awaitTermination()
+
+    pending = read_table(spark, data_dir, table)
+    if n_landed := len(landing.glob("[0-9]*")):
+        catch_up()
+        pending = _not_landed(pending, landing.path, table)
+        if pending.isEmpty():
+            return Snapshot(spark, folder)
+    for number, rows in enumerate(consecutive_batches(pending, ARRIVAL_ORDER[table], batches), start=n_landed):
+        draft = f"_draft-{uuid.uuid4().hex}"
+        save_parquet(rows, f"{landing.path}/{draft}")
+        landing.rename(draft, str(number))
+        catch_up()
     return Snapshot(spark, folder)
+
+
+def _not_landed(archive: DataFrame, landing: str, table: str) -> DataFrame:
+    landed = archive.sparkSession.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(landing)
+    pending, serial = store(archive.exceptAll(landed)), ARRIVAL_ORDER[table]
+    if table in ORDER_MATTERS:
+        overtaken = pending.where(F.col(serial) < F.lit(landed.agg(F.max(serial)).first()[0]))
+        require_none(overtaken, "a new row belongs before rows that have been streamed")
+    return pending

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions import clock
 from barwright.functions.measures import is_price
-from barwright.operators.intervals import merge_intervals, split_at_midnight
+from barwright.operators.intervals import merge_intervals
 from barwright.operators.quotes import (
     SIDES,
     finish_bars,
@@ -18,35 +18,45 @@ from barwright.operators.quotes import (
     valid_quotes,
 )
 from barwright.session import materialize, output_folder
-from barwright.sources.snapshots import Snapshot, calendar_partitions
-from barwright.streaming.batches import apply_batches, backfill, with_date
+from barwright.sources.partitions import BY_DATE, BY_HOUR
+from barwright.sources.snapshots import Snapshot
+from barwright.streaming.batches import apply_batches, backfill
 
 SESSION_GAP_SECONDS = 300
+MAX_WRITES_PER_PARTITION = 8
 HEALTH_WINDOW, HEALTH_STEP = "15 minutes", "5 minutes"
 # An alert is raised when more than one in this many messages is unusable.
 MESSAGES_PER_TOLERATED_FAULT = 20
 
 
-def _take_new_quotes(batch: DataFrame, store: Snapshot) -> tuple[DataFrame, list[str]]:
-    """The valid quotes of ``batch`` that were not seen before, and the date partitions of the batch.
+def _take_new_quotes(batch: DataFrame, store: Snapshot) -> DataFrame:
+    """The valid quotes of ``batch`` that were not seen before, after noting them in the table ``seen``.
 
-    A resent quote has the time of its original, so only the batch's own dates can hold that.
+    A resent quote has the pair and time of its original, so only the batch's own partitions can hold that,
+    and in them only the files whose message numbers reach into the batch's range. Each partition is kept
+    to a few files, so a batch reads no more of them as the stream goes on.
     """
-    quotes = with_date(valid_quotes(batch))
-    dates = calendar_partitions(quotes, "date")
-    new = materialize(quotes.join(store.read("seen", dates, like=quotes).select("seq"), "seq", "left_anti"))
-    store.append("seen", new.select("seq", "date"), ["date"])
-    return new, dates
+    quotes = materialize(valid_quotes(batch))
+    numbers = BY_HOUR.assign(quotes).select("seq", *BY_HOUR.columns)
+    lowest, highest = quotes.agg(F.min("seq"), F.max("seq")).first()
+    seen = store.read("seen", BY_HOUR.touched_by(quotes), like=numbers).where(F.col("seq").between(lowest, highest))
+    new = materialize(quotes.join(seen.select("seq"), "seq", "left_anti"))
+    store.append("seen", BY_HOUR.assign(new).select(*numbers.columns), BY_HOUR.columns)
+    store.compact("seen", MAX_WRITES_PER_PARTITION)
+    return new
 
 
 def maintain_minute_bars(messages: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep the table ``bars`` of ``folder``: partial bars per pair, side and minute, which late quotes revise."""
+    """Keep the table ``bars`` of ``folder``: partial bars per pair, side and minute, which late quotes revise.
+
+    A batch rewrites only the hours and pair buckets in which it has a new quote.
+    """
 
     def upsert(batch: DataFrame, store: Snapshot) -> None:
-        quotes, dates = _take_new_quotes(batch, store)
-        arrived = with_date(partial_bars(quotes))
-        bars = merge_partial_bars(arrived.unionByName(store.read("bars", dates, like=arrived)))
-        store.replace("bars", with_date(bars), ["date"], partitions=dates)
+        quotes = _take_new_quotes(batch, store)
+        hours, arrived = BY_HOUR.touched_by(quotes), BY_HOUR.assign(partial_bars(quotes))
+        bars = merge_partial_bars(arrived.unionByName(store.read("bars", hours, like=arrived)))
+        store.replace("bars", BY_HOUR.assign(bars), BY_HOUR.columns, partitions=hours)
 
     return apply_batches(messages, folder, upsert)
 
@@ -60,28 +70,35 @@ def stream_minute_bars(
 
 
 def maintain_quote_sessions(messages: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep the table ``sessions`` of ``folder``, partitioned by the date on which each session ends."""
+    """Keep the table ``sessions`` of ``folder``, which :func:`read_sessions` reads.
+
+    It holds a session as one piece per UTC day, so a batch rewrites only the dates and pair buckets of its quotes.
+    """
 
     def upsert(batch: DataFrame, store: Snapshot) -> None:
-        quotes, dates = _take_new_quotes(batch, store)
+        quotes = _take_new_quotes(batch, store)
+        dates, piece = BY_DATE.touched_by(quotes), ["pair", *BY_DATE.columns]
         # Quotes within a slot as long as the allowed gap belong together, and are merged before the shuffle.
         slot = clock.floor_div(F.unix_seconds("ts"), SESSION_GAP_SECONDS).alias("slot")
         bursts = (
-            quotes.groupBy("pair", "date", slot)
+            BY_DATE.assign(quotes)
+            .groupBy(*piece, slot)
             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("n_quotes"))
             .drop("slot")
         )
-        # New quotes can reach the sessions that end on their dates, after them, or just before the first.
-        stored = sorted(store.partitions("sessions"))
-        n_earlier = sum(all(partition < date for date in dates) for partition in stored)
-        reachable = stored[max(n_earlier - 1, 0) :]
-        known = split_at_midnight(store.read("sessions", reachable, like=bursts), "n_quotes")
-        sessions = merge_intervals(bursts.unionByName(known), ["pair"], SESSION_GAP_SECONDS, n_quotes=F.sum)
-        store.replace("sessions", with_date(sessions, "end"), ["date"], partitions=reachable)
+        known = store.read("sessions", dates, like=bursts)
+        pieces = merge_intervals(bursts.unionByName(known), piece, SESSION_GAP_SECONDS, n_quotes=F.sum)
+        store.replace("sessions", pieces, BY_DATE.columns, partitions=dates)
 
     return apply_batches(messages, folder, upsert)
 
 
+def read_sessions(store: Snapshot) -> DataFrame:
+    """The whole sessions in the tables of :func:`maintain_quote_sessions`, joined up across midnight."""
+    sessions = merge_intervals(store.read("sessions"), ["pair"], SESSION_GAP_SECONDS, n_quotes=F.sum)
+    return sessions.select("pair", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "n_quotes")
+
+
 def stream_quote_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
@@ -90,8 +107,7 @@ def stream_quote_sessions(
     A late quote extends a session or joins two.
     """
     folder = f"{output_folder(spark, out_dir)}/quote_sessions"
-    sessions = backfill(spark, data_dir, "fx_quotes", folder, maintain_quote_sessions, batches).read("sessions")
-    return sessions.select("pair", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "n_quotes")
+    return read_sessions(backfill(spark, data_dir, "fx_quotes", folder, maintain_quote_sessions, batches))
 
 
 def maintain_latest_quotes(messages: DataFrame, folder: str) -> DataStreamWriter:
@@ -139,14 +155,14 @@ def maintain_feed_health(messages: DataFrame, folder: str) -> DataStreamWriter:
             .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
             .select("pair", F.col("window.start").alias("window_start"), *counted)
         )
-        counts = materialize(with_date(counts, "window_start"))
-        dates = calendar_partitions(counts, "date")
+        counts = materialize(BY_DATE.assign(counts, "window_start"))
+        dates = BY_DATE.touched_by(counts, "window_start")
         totals = (
             counts.unionByName(store.read("windows", dates, like=counts).drop("alert"))
-            .groupBy("pair", "window_start", "date")
+            .groupBy("pair", "window_start", *BY_DATE.columns)
             .agg(*[F.sum(name).alias(name) for name in counted])
         )
-        store.replace("windows", totals.withColumn("alert", alert), ["date"], partitions=dates)
+        store.replace("windows", totals.withColumn("alert", alert), BY_DATE.columns, partitions=dates)
 
     return apply_batches(messages, folder, add)
 
@@ -156,4 +172,5 @@ def stream_feed_health(
 ) -> DataFrame:
     """Stream the quote archive into 15-minute windows, five minutes apart, that alert above 5% unusable messages."""
     folder = f"{output_folder(spark, out_dir)}/feed_health"
-    return backfill(spark, data_dir, "fx_quotes", folder, maintain_feed_health, batches).read("windows").drop("date")
+    windows = backfill(spark, data_dir, "fx_quotes", folder, maintain_feed_health, batches).read("windows")
+    return windows.drop(*BY_DATE.columns)

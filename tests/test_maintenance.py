@@ -1,13 +1,18 @@
 """Stored tables under repeated, reordered and stopped updates."""
 
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
+import pytest
+
+from barwright.errors import DataError
+from barwright.operators.fill import as_delivered
 from barwright.plans.cleaning.continuous import cleaned_vendor_bars
 from barwright.plans.maintenance.downloads import merge_downloads, upsert_corrections
 from barwright.plans.maintenance.history import bar_revision_history, known_at
-from barwright.plans.maintenance.late_downloads import apply_late_downloads
+from barwright.plans.maintenance.late_downloads import apply_late_downloads, days_to_reclean, store_clean_state
 from barwright.plans.maintenance.refresh import refresh_rolling_window
+from barwright.sources.partitions import PAIR_BUCKETS
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
 from barwright.statements import statement
@@ -18,6 +23,19 @@ from tests.tables import MINUTE, bar, tuples, utc
 LATE = utc("2025-11-25 00:00")
 
 
+def last_written(store):
+    """The periods of the partitions of ``bars`` that the last commit wrote."""
+    partitions, last = store.partitions("bars").items(), f"write=v{store.version}-"
+    return sorted(name.split("/")[0] for name, writes in partitions if writes[-1].startswith(last))
+
+
+def test_a_download_that_has_grown_is_refused(spark, tables, out):
+    rows = [bar(f"2024-01-08 00:0{minute}") for minute in range(4)]
+    merge_downloads(spark, tables(vendor_bars=rows[:2]), str(out))
+    with pytest.raises(DataError, match="'offered_rows': 4, 'n_rows': 2"):
+        merge_downloads(spark, tables(vendor_bars=rows), str(out))
+
+
 def test_downloads_can_be_merged_again_and_after_a_stop(spark, tables, out):
     data = tables(
         vendor_bars=[
@@ -46,12 +64,13 @@ def test_repeated_and_older_corrections_change_nothing(spark, tables, out):
         upsert_corrections(read_table(spark, tables(vendor_bars=rows), "vendor_bars"), str(out))
         return Snapshot(spark, str(out))
 
-    original = [bar("2024-01-08 00:00", 1.0), bar("2024-02-08 00:00", 2.0)]
+    original = [bar("2024-02-07 00:00", 1.0), bar("2024-02-08 00:00", 2.0), bar("2024-02-08 00:00", 4.0, "STEADY")]
     correction = bar("2024-02-08 00:00", 3.0, fetched_at=LATE)
-    january = upsert(*original).partitions("bars")["month=2024-01"]
+    upsert(*original)
     corrected = upsert(correction)
-    assert tuples(corrected.read("bars").select("close", "action"), "close") == [(1.0, "inserted"), (3.0, "updated")]
-    assert corrected.partitions("bars")["month=2024-01"] == january
+    stored = tuples(corrected.read("bars").select("close", "action"), "close")
+    assert stored == [(1.0, "inserted"), (3.0, "updated"), (4.0, "inserted")]
+    assert (len(corrected.partitions("bars")), last_written(corrected)) == (3, ["date=2024-02-08"])
     assert upsert(correction).version == upsert(*original).version == corrected.version
 
 
@@ -74,13 +93,48 @@ def test_late_downloads_rewrite_only_their_pairs_and_only_once(spark, tables, ou
         ("2025-01-01T00:00:00Z", "delete", 5.0, False),
     ]
     store = Snapshot(spark, f"{out}/current_bars")
-    assert_same_rows(store.read("bars").drop("year"), cleaned_vendor_bars(spark, data))
-    assert store.partitions("bars")["pair=STEADY/year=2024"][0].startswith("write=v1-")
+    assert_same_rows(store.read("bars").drop("month", "bucket"), cleaned_vendor_bars(spark, data))
+    assert (len(store.partitions("bars")), last_written(store)) == (3, ["month=2024-01", "month=2024-12"])
 
     assert apply_late_downloads(spark, data, str(out)).isEmpty()
     assert Snapshot(spark, f"{out}/current_bars").version == store.version
 
 
+def test_one_late_bar_in_five_years_recleans_three_days(spark, tables, out):
+    history = [bar(utc("2020-11-23 12:00") + timedelta(days=day)) for day in range(5 * 365)]
+    data = tables(vendor_bars=[*history, bar("2023-03-15 18:00", 2.0, fetched_at=LATE)])
+    raw, folder = read_table(spark, data, "vendor_bars"), f"{out}/current_bars"
+    store_clean_state(raw.where("close = 1"), folder)
+
+    days = days_to_reclean(Snapshot(spark, folder).read("lanes"), raw.where("close = 2"))
+    assert tuples(days.select("since", "until")) == [(utc("2023-03-14 12:00"), utc("2023-03-16 12:00"))] * 3
+    assert apply_late_downloads(spark, data, str(out)).count() == 18 * 60
+    assert last_written(Snapshot(spark, folder)) == ["month=2023-03"]
+
+
+def test_successive_late_loads_give_what_cleaning_from_scratch_gives(spark, tables, out):
+    random = Random(0)
+
+    def any_bar(pair):
+        phase = random.choice([0] * 12 + [0.5])
+        ts = utc("2024-01-25 00:00") + timedelta(hours=12 * random.randrange(24), seconds=phase)
+        holes = dict.fromkeys(random.sample(["open", "close", "volume"], random.choice([0, 0, 1, 2])))
+        return bar(ts, random.random(), pair, fetched_at=LATE + random.choice([-1] * 8 + [0, 1]) * MINUTE, **holes)
+
+    rows = [any_bar(f"PAIR{number}") for number in range(24) for _ in range(number + 1)]
+    for cutoff in (LATE, LATE + MINUTE):
+        data = tables(vendor_bars=[{**row, "bar_id": n} for n, row in enumerate(rows) if row["fetched_at"] <= cutoff])
+        apply_late_downloads(spark, data, str(out), cutoff=cutoff)
+        stored = Snapshot(spark, f"{out}/current_bars").read("bars")
+        assert_same_rows(as_delivered(stored), as_delivered(cleaned_vendor_bars(spark, data)))
+
+
+def test_the_commit_of_a_refresh_does_not_grow_with_the_number_of_pairs(spark, tables, out):
+    data = tables(vendor_bars=[bar("2024-01-08 00:00", pair=f"PAIR{number}") for number in range(2000)])
+    assert refresh_rolling_window(spark, data, str(out)).count() == 2000
+    assert len(Snapshot(spark, f"{out}/rolling_dataset").partitions("bars")) == PAIR_BUCKETS
+
+
 def test_a_refresh_switches_bars_and_metadata_together(spark, tables, out):
     data = tables(vendor_bars=[bar("2024-01-08 23:59", 1.0), bar("2024-01-09 00:01", 2.0)])
 

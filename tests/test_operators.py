@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import sum_of
 from barwright.operators.batches import consecutive_batches
-from barwright.operators.intervals import merge_intervals, split_at_midnight
-from barwright.operators.joins import BROADCAST_SETTING, has_hot_key, lookup, salted_join
+from barwright.operators.intervals import merge_intervals
+from barwright.operators.joins import BROADCAST_SETTING, HotKeys, lookup, salted_join
 from barwright.operators.ordered import (
     highest,
     latest,
@@ -91,7 +91,13 @@ def test_intervals_merge_across_any_number_of_days(spark):
         else:
             expected.append((start, end, 1))
 
-    pieces = split_at_midnight(small_table(spark, intervals, "start TIMESTAMP, end TIMESTAMP, n BIGINT"), "n")
+    daily = []
+    for start, end, n in intervals:
+        while (midnight := start.replace(hour=0) + timedelta(days=1)) <= end:
+            daily.append((start, midnight - timedelta.resolution, 0))
+            start = midnight
+        daily.append((start, end, n))
+    pieces = small_table(spark, daily, "start TIMESTAMP, end TIMESTAMP, n BIGINT")
     assert tuples(merge_intervals(pieces, [], max_gap_seconds=7200, n=F.sum), "start") == expected
 
 
@@ -111,11 +117,24 @@ def test_lookup_salts_a_table_that_is_too_large_to_broadcast(spark, skewed, conf
 def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, skewed, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     table = small_table(spark, [("hot", 1), ("warm", 2)], "key STRING, fact INT")
-    joined = salted_join(skewed, table, ["key"], salt_by="serial", hot=has_hot_key(skewed, ["key"]))
+    joined = salted_join(skewed, table, ["key"], salt_by="serial")
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < sum(sizes) / 2
 
 
+@pytest.mark.parametrize(("width", "tasks"), [("200", [1, 2, 40]), ("20000", [2, 8, 157])])
+def test_only_keys_that_are_too_large_for_a_task_are_copied_and_each_by_its_size(spark, configure, width, tasks):
+    configure("spark.sql.shuffle.partitions", width)
+    serial = F.col("id")
+    key = F.when(serial < 40_000, -1).when(serial < 42_000, -2).when(serial < 42_300, -3).otherwise(serial % 40_000)
+    rows = spark.range(400_000, numPartitions=1).select(key.alias("key"))
+    hot = HotKeys(rows, ["key"])
+    assert not HotKeys(rows.where(F.col("key") >= 0), ["key"])
+
+    found = tuples(hot.with_tasks(spark.range(-3, 40_000).toDF("key")), "key")
+    assert [n for _, n in found] == tasks + [1] * 40_000
+
+
 @pytest.mark.parametrize(("serials", "count"), [([5], 3), ([-(2**63), 0, 0, 2**63 - 1], 3), (list(range(10)), 4)])
 def test_batches_hold_every_row_once_and_in_order(spark, serials, count):
     batches = consecutive_batches(small_table(spark, [(n,) for n in serials], "n BIGINT"), "n", count)

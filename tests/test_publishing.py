@@ -1,24 +1,34 @@
 """The files that clients get, and what happens when a run is stopped or a file is damaged."""
 
 import json
+from datetime import date
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from barwright.errors import DataError
+from barwright.functions.naming import DELIVERABLE_SUFFIXES
 from barwright.plans.cleaning.continuous import cleaned_vendor_bars
-from barwright.plans.publishing.delivery import read_manifest, validate_published
+from barwright.plans.extraction.segments import Extraction
+from barwright.plans.publishing.delivery import artifact_manifest, read_manifest, validate_published
 from barwright.plans.publishing.end_to_end import build_deliverables, quotes_to_deliverables
 from barwright.plans.publishing.fingerprints import dataset_fingerprints, monthly_fingerprints, verify_fingerprints
-from barwright.plans.publishing.single_files import clean_bars_unfilled, publish_missing_timestamps
+from barwright.plans.publishing.requested import publish_requested_datasets
+from barwright.plans.publishing.single_files import (
+    clean_bars_unfilled,
+    clean_raw_segments,
+    publish_gap_summary,
+    publish_metadata,
+    publish_missing_timestamps,
+)
 from barwright.sources.deliverables import Deliverables
 from barwright.sources.filesystem import rename_files
 from barwright.sources.tables import small_table
 from barwright.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.files import stopped_at, texts, visible_files, write_times
-from tests.tables import bar, quote, records, segment_tables, tuples
+from tests.tables import bar, quote, records, segment_tables, tuples, utc
 
 # From a Friday to a Monday, with a Sunday bar, a repeated time, empty cells and an off-grid row.
 WEEKEND_FILES = [
@@ -45,6 +55,10 @@ def minutes_file(pair, *minutes):
     return pair, "\n".join(["UTC,Open,High,Low,Close,Volume", *[f"09/01/2024 10:0{m},1,1,1,1,1" for m in minutes]])
 
 
+def delivered_texts(folder):
+    return {name: text for kind in DELIVERABLE_SUFFIXES for name, text in texts(folder / kind).items()}
+
+
 def test_the_four_files_of_a_delivery(spark, tables, out):
     weekend_only = ("SATURD", "UTC,Open\n06/01/2024 10:00,1\n06/01/2024 10:05,1")
     data = tables(**segment_tables([*WEEKEND_FILES, weekend_only]))
@@ -103,20 +117,97 @@ def test_a_rerun_after_a_stop_completes_only_the_unfinished_pairs(spark, tables,
 
 
 def test_validation_finds_damaged_files_and_a_rerun_mends_them(spark, tables, out):
-    data = tables(**segment_tables([minutes_file(pair, 0, 2) for pair in ("EDITED", "LOSSES", "SOUNDS")]))
-    build_deliverables(spark, data, str(out))
-    (metadata,) = visible_files(out / "metadata" / "pair=EDITED")
-    metadata.write_text(json.dumps({**json.loads(metadata.read_text()), "total_rows": 4}))
-    (summary,) = visible_files(out / "gap_summary" / "pair=LOSSES")
-    summary.unlink()
-
-    checks = ["pair", "files_ok", "metadata_ok", "ok"]
-    assert tuples(validate_published(spark, str(out)).select(*checks), "pair") == [
-        ("EDITED", True, False, False),
-        ("LOSSES", False, True, False),
-        ("SOUNDS", True, True, True),
+    def swap_lines(text):
+        lines = text.splitlines(keepends=True)
+        return "".join([*lines[:2], lines[3], lines[2], *lines[4:]])
+
+    # The file to damage, how, and the checks that must then fail besides that of the content.
+    damages = {
+        "BLANKS": ("bars", lambda text: text.replace(",1.0,", ",,", 1), []),
+        "COLUMN": ("bars", lambda text: text.replace("high,low", "low,high"), ["columns_ok"]),
+        "CUTOFF": ("gap_list", lambda text: text.splitlines(keepends=True)[0], []),
+        "EDITED": ("metadata", lambda text: json.dumps({**json.loads(text), "total_rows": 4}), ["metadata_ok"]),
+        "LOSSES": ("gap_summary", lambda text: "", ["files_ok"]),
+        "PRICED": ("bars", lambda text: text.replace("1.0", "1.1", 1), []),
+        "RAGGED": ("bars", lambda text: text.replace("True", "True,1", 1), ["columns_ok"]),
+        "TURNED": ("bars", swap_lines, []),
+    }
+    data = tables(**segment_tables([minutes_file(pair, 0, 5) for pair in (*damages, "SOUNDS")]))
+    first_report, published = tuples(build_deliverables(spark, data, str(out)), "pair"), delivered_texts(out)
+    for pair, (kind, damage, _) in damages.items():
+        (path,) = visible_files(out / kind / f"pair={pair}")
+        path.write_text(damage(path.read_text()))
+
+    report = records(validate_published(spark, str(out)))
+    failed = {row["pair"]: [name for name, value in row.items() if value is False] for row in report}
+    assert failed == {"SOUNDS": []} | {pair: [*checks, "content_ok", "ok"] for pair, (*_, checks) in damages.items()}
+    assert tuples(build_deliverables(spark, data, str(out)), "pair") == first_report
+    assert delivered_texts(out) == published
+
+
+def test_a_rerun_with_fewer_pairs_reports_only_those_and_loose_files_stay_out(spark, tables, out):
+    files = [minutes_file("AAABBB", 0, 2), minutes_file("EUR USD", 0, 2)]
+    build_deliverables(spark, tables(**segment_tables(files)), str(out))
+    published = delivered_texts(out)
+    data = tables(**segment_tables(files[:1]), vendor_bars=[bar("2024-01-09 10:00", pair=pair) for pair, _ in files])
+
+    assert tuples(build_deliverables(spark, data, str(out)).select("pair", "ok")) == [("AAABBB", True)]
+    writing_bars = (clean_raw_segments, clean_bars_unfilled, publish_metadata, publish_gap_summary)
+    for job in (*writing_bars, publish_missing_timestamps):
+        with pytest.raises(FileExistsError, match="complete deliveries"):
+            job(spark, data, str(out))
+    assert delivered_texts(out) == published
+    for names in (artifact_manifest(spark, data), read_manifest(spark, str(out))):
+        assert {row["file_name"] for row in records(names)} == set(published)
+
+
+def test_a_run_for_another_side_and_range_says_so_and_leaves_other_pairs_whole(spark, tables, out):
+    feeds = [(pair, side, price) for pair in ("AAABBB", "CCCDDD") for side, price in (("bid", 1.0), ("ask", 2.0))]
+    data = tables(fx_quotes=[quote("2024-01-09 10:00", price, pair, side=side) for pair, side, price in feeds])
+    quotes_to_deliverables(spark, data, str(out))
+    others = {path: time for path, time in write_times(out).items() if path.name.startswith("CCCDDD")}
+
+    asks = Extraction(["AAABBB"], side="ask", first_date=date(2024, 1, 1), last_date=date(2024, 1, 31))
+    rows = quotes_to_deliverables(spark, data, str(out), extraction=asks)
+    assert tuples(rows.select("pair", "close")) == [("AAABBB", 2.0)]
+    assert len(others) == 5
+    assert others.items() <= write_times(out).items()
+    documents = map(json.loads, texts(out / "metadata").values())
+    stated = [(document["side"], document["note"].split(" weekday")[0]) for document in documents]
+    assert stated == [("ask", "2024-01-01 to 2024-01-31"), ("bid", "Rolling 5-year")]
+
+
+def test_each_request_gets_its_own_dataset_and_a_rerun_leaves_only_its_own(spark, tables, out):
+    def request(minutes, start="2024-01-05 00:00", end="2024-01-09 00:00", side="ask"):
+        return {"pair": "AAABBB", "interval_minutes": minutes, "side": side, "start_ts": utc(start), "end_ts": utc(end)}
+
+    prices = {"2024-01-05 22:10": 1.0, "2024-01-07 23:30": 2.0, "2024-01-08 01:59": 6.0}
+    quotes = [quote(ts, price, side="ask") for ts, price in prices.items()]
+    requests = [request(60), request(1440), request(0), request(60, side="bid"), request(5, "2024-01-06", "2024-01-08")]
+    found = publish_requested_datasets(spark, tables(fx_quotes=quotes, extract_requests=requests), str(out))
+
+    described = found.select("from_ts", "to_ts", "total_rows", "missing_bars", "mean_close", "gap_lines")
+    assert tuples(described, "to_ts") == [
+        ("2024-01-05T00:00:00Z", "2024-01-08T00:00:00Z", 2, 0, 3.5, 1),
+        ("2024-01-05T22:00:00Z", "2024-01-08T01:00:00Z", 4, 2, 2.5, 49),
     ]
-    assert tuples(build_deliverables(spark, data, str(out)).select("ok")) == [(True,)] * 3
+    folder = out / "requested_datasets"
+    undelivered = spark.read.parquet(str(folder / "undelivered")).select("request_id", "reason")
+    assert tuples(undelivered, "request_id") == [(3, "bad_interval"), (4, "no_quotes"), (5, "weekend_only")]
+    summary = delivered_texts(folder)["AAABBB_60m_UTC_2024-01-05_2024-01-08_gap_summary.txt"]
+    assert summary.startswith("AAABBB 60-minute quotes (UTC)")
+
+    rerun = publish_requested_datasets(spark, tables(fx_quotes=quotes, extract_requests=requests[:1]), str(out))
+    assert tuples(rerun.select("request_id", "side", "interval_minutes")) == [(1, "ask", 60)]
+    assert len(delivered_texts(folder)) == 4
+
+
+def test_a_digest_does_not_depend_on_how_a_file_is_split(spark, tables, out, configure):
+    clean_bars_unfilled(spark, tables(vendor_bars=[bar("2024-01-08 00:00"), bar("2024-01-08 10:00")]), str(out))
+    whole = tuples(Deliverables(spark, str(out)).survey())
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    assert tuples(Deliverables(spark, str(out)).survey()) == whole
+    assert whole[0][-2:] == (602, 0)
 
 
 def test_quotes_give_the_same_deliverables_on_a_rerun(spark, tables, out):
@@ -151,14 +242,14 @@ def test_files_are_named_on_a_file_system_that_only_hadoop_knows(spark, tables,
     assert list(texts(mounted)) == ["AAABBB_1m_UTC_2024-01-08_2024-01-08_missing_timestamps.txt"]
 
 
-def test_executors_share_many_renames_and_may_repeat_them(spark, out):
+def test_files_are_renamed_in_folders_with_odd_names(spark, out):
     folder = out / "pair=A%2FÉ+"
     folder.mkdir(parents=True)
-    (folder / "part-0").write_text("content")
-    renames = small_table(spark, [(f"file:{folder}/part-0", "named.csv")], "path STRING, new_name STRING")
-    for _ in range(2):
-        rename_files(renames, str(out), max_in_turn=0)
-        assert visible_files(out) == [folder / "named.csv"]
+    for number in range(40):
+        (folder / f"part-{number}").write_text(str(number))
+    moves = [(f"file:{folder}/part-{number}", f"{number}.csv") for number in range(40)]
+    rename_files(small_table(spark, moves, "path STRING, new_name STRING"), str(out))
+    assert texts(out) == {f"{number}.csv": str(number) for number in range(40)}
 
 
 def test_fingerprints_cover_every_delivered_month(spark, any_dir):

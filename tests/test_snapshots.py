@@ -50,3 +50,10 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, out):
     with pytest.raises(FileExistsError):
         second.commit(writer="second")
     assert Snapshot(spark, str(out)).notes == {"writer": "first"}
+
+
+def test_the_last_of_any_number_of_commits_is_found(spark, out):
+    for version in range(10):
+        store = Snapshot(spark, str(out))
+        assert store.version == version
+        store.commit()

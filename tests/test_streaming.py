@@ -4,14 +4,17 @@ from unittest import mock
 
 import pytest
 
+from barwright.errors import DataError
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
 from barwright.statements import statement
+from barwright.streaming import quotes
 from barwright.streaming.bars import stream_clean_bars
 from barwright.streaming.batches import landed_rows
 from barwright.streaming.quotes import (
     maintain_feed_health,
     maintain_quote_sessions,
+    read_sessions,
     stream_feed_health,
     stream_latest_quotes,
     stream_minute_bars,
@@ -20,7 +23,7 @@ from barwright.streaming.quotes import (
 from barwright.streaming.segments import stream_segment_ingest
 from tests.compare import assert_same_rows, run_sql
 from tests.files import stopped_at
-from tests.tables import bar, quote, tuples, utc
+from tests.tables import MINUTE, bar, quote, segment_tables, tuples, utc, write_tables
 
 STREAMS = [
     (stream_minute_bars, "quoted_minute_bars"),
@@ -56,7 +59,7 @@ def test_a_running_stream_ignores_resends_and_lets_a_late_quote_join_sessions(sp
     def sessions_after(*messages):
         read_table(spark, tables(fx_quotes=messages), "fx_quotes").write.parquet(str(landing), "append")
         stream.processAllAvailable()
-        return tuples(Snapshot(spark, str(out)).read("sessions").select("start", "end", "n_quotes"), "start")
+        return tuples(read_sessions(Snapshot(spark, str(out))).drop("pair"), "session_start")
 
     try:
         assert sessions_after(evening, night) == [(evening["ts"], evening["ts"], 1), (night["ts"], night["ts"], 1)]
@@ -92,8 +95,62 @@ def test_tables_of_another_stream_are_not_written_to(spark, tables, tmp_path, ou
         run("replacement")
 
 
-def test_a_backfill_cannot_be_resumed_with_other_batches(spark, tables, out):
-    data = tables(fx_quotes=[quote("2024-01-08 00:00"), quote("2024-01-08 00:01")])
-    stream_feed_health(spark, data, str(out), batches=1)
+def growing_archive(folder, n_rows):
+    """Every fifth message is a resend of the first, and the one segment file gets longer."""
+    times = [utc("2024-01-08 23:50") + 3 * step * MINUTE for step in range(n_rows)]
+    messages = [quote(ts, step + 1.0, seq=step) for step, ts in enumerate(times)]
+    return write_tables(
+        folder,
+        fx_quotes=[messages[step if step % 5 else 0] for step in range(n_rows)],
+        vendor_bars=[bar(ts, step + 1.0) for step, ts in enumerate(times)],
+        **segment_tables([("AAABBB", "\n".join(["timestamp,open", *[f"{ts},1" for ts in times]]))]),
+    )
+
+
+@pytest.mark.parametrize(("job", "name"), STREAMS)
+def test_an_archive_may_grow_between_a_stop_and_the_resume(spark, tmp_path, out, job, name):
+    with stopped_at(Snapshot, "commit"):
+        job(spark, growing_archive(tmp_path / "archive", 6), str(out), batches=2)
+    data = growing_archive(tmp_path / "archive", 12)
+    assert_same_rows(job(spark, data, str(out), batches=1), run_sql(statement(name), data))
+
+
+def test_a_backfill_refuses_another_archive_and_bars_that_it_has_passed(spark, tmp_path, tables, out):
+    rows = [bar("2024-01-08 00:01", bar_id=5)]
+    stream_clean_bars(spark, write_tables(tmp_path / "archive", vendor_bars=rows), str(out))
     with pytest.raises(ValueError, match="different backfill"):
-        stream_feed_health(spark, data, str(out), batches=2)
+        stream_clean_bars(spark, tables(vendor_bars=rows), str(out))
+    grown = write_tables(tmp_path / "archive", vendor_bars=[*rows, bar("2024-01-08 00:00", bar_id=4)])
+    with pytest.raises(DataError, match="belongs before"):
+        stream_clean_bars(spark, grown, str(out))
+
+
+@pytest.mark.parametrize(
+    ("job", "folder", "table", "period"),
+    [
+        (stream_minute_bars, "minute_bars", "bars", "hour=2024-01-01T00"),
+        (stream_quote_sessions, "quote_sessions", "sessions", "date=2024-01-01"),
+    ],
+)
+def test_one_old_quote_rewrites_only_its_own_partition(spark, tmp_path, out, job, folder, table, period):
+    times = [utc("2024-01-01 00:00") + 720 * step * MINUTE for step in range(8)]
+    archive = [quote(ts, pair=pair) for ts in times for pair in ("AAABBB", "CCCDDD", "EEEFFF")]
+
+    def partitions_after(messages):
+        rows = job(spark, write_tables(tmp_path / "archive", fx_quotes=messages), str(out), batches=1)
+        assert sum(n for (n,) in tuples(rows.select("n_quotes"))) == len(messages)
+        return Snapshot(spark, f"{out}/{folder}").partitions(table)
+
+    before, after = partitions_after(archive), partitions_after([*archive, quote("2024-01-01 00:02")])
+    (rewritten,) = [name for name in after if after[name] != before[name]]
+    assert rewritten.startswith(period)
+    assert sum(name.startswith(period) for name in after) > 1
+
+
+def test_the_files_that_a_batch_reads_do_not_pile_up(spark, tables, out):
+    data = tables(fx_quotes=[quote(f"2024-01-08 00:00:0{second}") for second in range(4)])
+    with mock.patch.object(quotes, "MAX_WRITES_PER_PARTITION", 2):
+        assert tuples(stream_minute_bars(spark, data, str(out), batches=4).select("n_quotes")) == [(4,)]
+    store = Snapshot(spark, f"{out}/minute_bars")
+    assert [len(writes) for table in ("seen", "bars") for writes in store.partitions(table).values()] == [2, 1]
+    assert store.read("seen").count() == 4
