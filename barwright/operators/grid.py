@@ -48,7 +48,10 @@ def minutes_covered() -> Column:
 
 def grid_spans(bars: DataFrame) -> DataFrame:
     """One row per pair: the ``phase``, ``first_minute`` and ``last_minute`` of its grid."""
-    bounds = bars.groupBy("pair").agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+    return _spans(bars.groupBy("pair").agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest")))
+
+
+def _spans(bounds: DataFrame) -> DataFrame:
     phase = clock.phase("earliest")
     return bounds.select(
         "pair",
@@ -92,7 +95,7 @@ def grid_stretches(
     """
     carry = dict(carry or {})
     located = by_lane(with_lane(bars)).withColumns(carry).drop("ts")
-    day_starts = _with_carried_values(grid_days(bars), located, list(carry))
+    day_starts = _days_with_carried_values(located, list(carry)) if carry else grid_days(bars)
     if weekdays_only:
         day_starts = day_starts.where(clock.is_weekday(F.col("day")))
     # Both kinds of marks are partitioned alike, so their union needs no further shuffle.
@@ -108,16 +111,25 @@ def grid_stretches(
     return marks.withColumns({**carried, "last_minute": stretch_end}).where(minutes_covered() > 0)
 
 
-def _with_carried_values(days: DataFrame, located: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add to each grid day the latest non-null value of each of ``names`` before that day."""
-    if not names:
-        return days
-    # Day ends are marked through ``open`` so that they need the same columns as the flags, and share their shuffle.
-    day_ends = located.groupBy(*LANE).agg(
-        F.bool_or(F.isnotnull("open")).alias("has_real_bar"),
+def _days_with_carried_values(located: DataFrame, names: Sequence[str]) -> DataFrame:
+    """:func:`grid_days`, each with the latest non-null value of each of ``names`` before that day.
+
+    Both the grid's span and the values come from one summary row per lane, so the bars aren't read again.
+    Spark shares a shuffle only between readers of the same columns. That is why a summary mentions
+    ``open``, as the flags do, and why both its readers take it whole.
+    """
+    summary = F.struct(
+        grid_time(F.min("minute")).alias("earliest"),
+        grid_time(F.max("minute")).alias("latest"),
+        F.count("open").alias("real_bars"),
         *[F.max_by(name, F.when(F.isnotnull(name), F.col("minute"))).alias(name) for name in names],
     )
-    is_day_end = F.isnotnull("has_real_bar")
+    lanes = located.groupBy(*LANE).agg(summary.alias("summary")).repartition("pair", "phase")
+    first_lane = F.min(F.struct("summary", "day"))
+    bounds = first_lane["summary"]["earliest"].alias("earliest"), F.max("summary.latest").alias("latest")
+    days = split_minutes(_spans(lanes.groupBy("pair").agg(*bounds)), clock.MINUTES_PER_DAY, "day")
+
+    is_day_end = F.isnotnull("summary")
     # This window spans a whole pair, but sees only two rows for each of its days.
     earlier = (
         Window.partitionBy("pair", "phase")
@@ -125,10 +137,10 @@ def _with_carried_values(days: DataFrame, located: DataFrame, names: Sequence[st
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        days.unionByName(day_ends, allowMissingColumns=True)
-        .withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in names})
+        days.unionByName(lanes, allowMissingColumns=True)
+        .withColumns({name: F.last(f"summary.{name}", ignorenulls=True).over(earlier) for name in names})
         .where(~is_day_end)
-        .drop("has_real_bar")
+        .drop("summary")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.errors import require_none
 from barwright.operators.lines import LINE_KEY, bad_lines, check_lines, good_rows, read_lines
-from barwright.session import materialize, output_folder
+from barwright.session import output_folder, store
 from barwright.sources.raw_csv import Segments, read_segments
 from barwright.sources.tables import save_parquet, write_table
 
@@ -26,7 +26,7 @@ def ingest_segments(segments: Segments, out_dir: str, *, strict: bool = False) -
     save_parquet(absent, f"{out_dir}/absent_files")
     if strict:
         require_none(absent, "absent file")
-    checked = materialize(check_lines(segments.lines, segments.files))
+    checked = store(check_lines(segments.lines, segments.files))
     quarantine = write_table(bad_lines(checked), f"{out_dir}/quarantine")
     if strict:
         require_none(quarantine, "unreadable line")

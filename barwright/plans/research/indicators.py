@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import is_price
 from barwright.operators.bars import priced_bars
+from barwright.operators.fill import forward_fill
 from barwright.operators.ordered import latest, with_preceding
 from barwright.operators.sliding import Trailing, block_window, in_blocks, with_trailing
 from barwright.operators.smoothing import Smoothing, with_exponential_smoothing
@@ -21,7 +22,7 @@ CHANNEL_ROWS = clock.MINUTES_PER_DAY
 
 def delivered_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars, filled ones too, whose close is a usable price: ready for :func:`in_blocks`."""
-    bars = cleaned_vendor_bars(spark, data_dir).where(is_price(F.col("close")))
+    bars = cleaned_vendor_bars(spark, data_dir, forward_fill(["close"])).where(is_price(F.col("close")))
     return materialize(bars.select("pair", "ts", "close", "missing_bar")).withColumn("day", clock.day_number("ts"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES, usable_volume
 from barwright.operators.bars import first_arrivals, priced_bars
-from barwright.operators.fill import continuous_bars
+from barwright.operators.fill import continuous_bars, forward_fill
 from barwright.operators.grid import daily_coverage
 from barwright.plans.cleaning.continuous import cleaned_vendor_bars
 from barwright.session import output_folder
@@ -90,7 +90,7 @@ def close_panel(spark: SparkSession, data_dir: str, *, width: int = 6) -> DataFr
     rank = F.array_position(F.lit(chosen).cast("array<string>"), F.col("pair"))
     closes = [F.max(F.when(rank == place, F.col("close"))).alias(f"close_{place}") for place in range(1, width + 1)]
     panel = (
-        continuous_bars(first_arrivals(raw.where(F.col("pair").isin(chosen))))
+        continuous_bars(first_arrivals(raw.where(F.col("pair").isin(chosen))), forward_fill(["close"]))
         .groupBy(F.unix_seconds("ts").alias("second"))
         .agg(*closes, F.count_if(~F.col("missing_bar")).cast("int").alias("n_real"))
     )

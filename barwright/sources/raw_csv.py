@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from barwright.errors import require_none
 from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.functions.naming import raw_file_name
+from barwright.operators.columns import where_among
 from barwright.operators.joins import lookup
 from barwright.session import materialize
 from barwright.sources.tables import MEASURES_SCHEMA, read_table
@@ -45,9 +47,10 @@ def _on_all_cores(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores, "file_id", "line_no") if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
-def _read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _read_numbered_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     scan = spark.read.schema("line STRING").text(path, recursiveFileLookup=True)
-    return with_line_numbers(scan.withColumn("file_name", percent_decode("_metadata.file_name")), ["file_name"])
+    scan = scan.withColumn("file_name", percent_decode("_metadata.file_name"))
+    return with_line_numbers(scan if only is None else where_among(scan, F.col("file_name"), only), ["file_name"])
 
 
 def read_file_list(spark: SparkSession, path: str) -> DataFrame:
@@ -71,13 +74,15 @@ def read_csv_folder(folder: str, listed: DataFrame) -> Segments:
     """The ``listed`` files found anywhere below ``folder``; an absent one gets a null header.
 
     All files are read in one scan as plain text, since Spark's CSV reader would apply one header to
-    all of them. Unlisted files are ignored, and a name must not occur twice below ``folder``.
+    all of them. Unlisted files are never opened, and a name must not occur twice below ``folder``.
     """
     spark, listed = listed.sparkSession, materialize(listed)
     found = list_files(spark, folder).groupBy(F.col("name").alias("file_name")).count()
-    require_none(found.where(F.col("count") > 1).join(listed, "file_name", "left_semi"), "ambiguous file name")
+    found = materialize(found.join(listed, "file_name", "left_semi"))
+    require_none(found.where(F.col("count") > 1), "ambiguous file name")
 
-    text = _read_numbered_lines(spark, folder)
+    # These names are no more than the listing that Spark holds to plan any scan of the folder.
+    text = _read_numbered_lines(spark, folder, only=[row.file_name for row in found.collect()])
     lines = lookup(text, listed.select("file_name", "file_id"), ["file_name"], salt_by="line_no")
     lines = lines.select("file_id", (F.col("line_no") - 1).alias("line_no"), "line")
     headers = lines.where(F.col("line_no") == 0).select("file_id", F.col("line").alias("header"))

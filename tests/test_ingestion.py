@@ -58,6 +58,12 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, csv_folder, co
     assert tuples(merged.select("line_no", "open"), "line_no") == [(number, number) for number in range(1, 1001)]
 
 
+def test_an_unlisted_file_is_never_opened(spark, csv_folder):
+    folder, listing = csv_folder({"AAABBB_1m_raw_2024.csv": f"{HEADER}\n2024-01-08 00:00:00,1,1,1,1,1"})
+    (Path(folder) / "unreadable.csv.gz").write_text("not gzip")
+    assert merge_raw_segments(spark, folder, file_list=listing).count() == 1
+
+
 def test_a_list_entry_that_names_no_pair_is_an_error(spark, csv_folder):
     _, listing = csv_folder({"notes.csv": HEADER})
     with pytest.raises(Exception, match="not the name of a raw segment: notes.csv"):

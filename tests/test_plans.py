@@ -24,11 +24,12 @@ def unabridged_plans(configure):
     configure("spark.sql.maxMetadataStringLength", "10000")
 
 
-def test_cleaning_stays_in_the_jvm_and_shuffles_the_bars_only_twice(spark, sample_dir):
+def test_cleaning_stays_in_the_jvm_scans_the_bars_once_and_shuffles_them_twice(spark, sample_dir):
     plan = plan_of(cleaned_vendor_bars(spark, sample_dir))
     assert not re.search("Python|Pandas|Join|Broadcast|SinglePartition", plan)
-    # Besides these two, three shuffles carry one row per pair or per day.
-    assert len(re.findall(r"- Exchange ", plan)) == 2 + 3
+    # Besides these two, four shuffles carry one row per pair or per day.
+    assert len(re.findall(r"- Exchange ", plan)) == 2 + 4
+    assert plan.count("FileScan") == 1
 
 
 @pytest.mark.parametrize(

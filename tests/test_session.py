@@ -3,7 +3,7 @@ from unittest import mock
 
 import pytest
 
-from barwright.session import CHECKPOINT_SETTING, materialize, output_folder, shared_folder
+from barwright.session import CHECKPOINT_SETTING, materialize, output_folder, shared_folder, store
 
 
 def session_without_folder(master):
@@ -24,6 +24,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_stored_results_are_parquet_in_the_configured_folder(spark):
+    rows = store(spark.range(10))
+    assert all(spark.conf.get(CHECKPOINT_SETTING) in path and path.endswith(".parquet") for path in rows.inputFiles())
+    assert rows.count() == 10
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(session_without_folder("yarn"))
