@@ -10,15 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.measures import BASIS_POINTS, is_finite, names_that_hold, range_bps, sum_of, usable_volume
+from barwright.functions.measures import (
+    BASIS_POINTS,
+    PRICES,
+    is_finite,
+    is_price,
+    names_that_hold,
+    range_bps,
+    sum_of,
+    usable_volume,
+)
 from barwright.functions.naming import base_currency, quote_currency
-from barwright.operators.bars import BAR_KEY, first_arrivals, minute_returns, priced_bars
-from barwright.operators.joins import lookup
+from barwright.operators.bars import BAR_KEY, is_priced
+from barwright.operators.joins import lookup, salted_join
+from barwright.operators.ordered import latest, with_preceding
 from barwright.plans.quality.rules import bar_rules
-from barwright.session import materialize, output_folder
+from barwright.session import output_folder, store
 from barwright.sources.tables import read_table, save_parquet, small_table, write_table
 
 FEATURES = ("price_move", "price_range", "traded_volume", "peer_gap")
+MINUTE_KEY = ["pair", "minute"]
 # The distance between the 10th and 90th percentile of a normal distribution, in standard deviations.
 NORMAL_DECILE_RANGE = 2.563
 MIN_SCALE = 0.05
@@ -29,52 +40,92 @@ RIDGE = 0.05
 DEGREES_OF_FREEDOM = 4
 
 
-def _with_peer_return(returns: DataFrame) -> DataFrame:
-    """Add ``peer_return``: the mean move of the other pairs that share a currency, in this pair's direction."""
-    limited = F.greatest(F.lit(-MAX_PEER_RETURN), F.least("log_return", F.lit(MAX_PEER_RETURN)))
-    base, quote = base_currency("pair"), quote_currency("pair")
+def _timeline(raw: DataFrame) -> DataFrame:
+    """One row per pair and minute with a bar: the ``prices`` of its first priced one, and what went before.
+
+    ``previous`` and ``second_previous`` are the two latest earlier minutes with prices, however long ago.
+    ``run`` is the minute since which the four prices have not changed.
+    """
+    first_prices = F.min_by(F.struct(*PRICES), F.when(is_priced(), F.col("bar_id"))).alias("prices")
+    minutes = raw.where(F.isnotnull("minute")).groupBy(*MINUTE_KEY).agg(first_prices)
+    minutes = minutes.withColumn("day", clock.floor_div(F.col("minute"), clock.MINUTES_PER_DAY))
+
+    priced = F.isnotnull("prices")
+    this = F.when(priced, F.struct("minute", "prices"))
+    changed_at = F.when(priced & ~F.equal_null("prices", "previous.prices"), F.col("minute"))
+    linked = with_preceding(minutes, ["pair"], "day", "minute", previous=latest(this))
+    earlier = {"second_previous": latest(F.when(priced, F.col("previous"))), "run": latest(changed_at)}
+    linked = with_preceding(store(linked), ["pair"], "day", "minute", **earlier)
+    return store(linked.withColumn("run", F.when(priced, F.coalesce(changed_at, "run"))))
+
+
+def _move_since(close: Column, earlier: str) -> Column:
+    """The log return since an ``earlier`` minute, scaled to one minute as a random walk would be."""
+    return (F.ln(close) - F.ln(f"{earlier}.prices.close")) / F.sqrt(F.col("minute") - F.col(f"{earlier}.minute"))
+
+
+def _peer_returns(timeline: DataFrame) -> DataFrame:
+    """``peer_return``: the mean one-minute move of the other pairs that share a currency, in this pair's direction."""
+    move = _move_since(F.col("prices.close"), "previous")
+    limited = F.greatest(F.lit(-MAX_PEER_RETURN), F.least(move, F.lit(MAX_PEER_RETURN)))
+    returns = timeline.where(F.col("previous.minute") == F.col("minute") - 1).select(*MINUTE_KEY, limited.alias("own"))
+    own, base, quote = F.col("own"), base_currency("pair"), quote_currency("pair")
     currencies = (
-        returns.select("minute", F.stack(F.lit(2), base, limited, quote, -limited).alias("currency", "gain"))
+        returns.select("minute", F.stack(F.lit(2), base, own, quote, -own).alias("currency", "gain"))
         .groupBy("minute", "currency")
         .agg(F.struct(F.sum("gain").alias("gain"), F.count("*").alias("pairs")).alias("total"))
     )
     for side, currency in (("base", base), ("quote", quote)):
         returns = returns.withColumn("currency", currency)
         returns = returns.join(currencies.withColumnRenamed("total", side), ["minute", "currency"])
-    others_gain = F.col("base.gain") - F.col("quote.gain") - 2 * limited
-    return returns.withColumn("peer_return", F.try_divide(others_gain, F.col("base.pairs") + F.col("quote.pairs") - 2))
+    others_gain = F.col("base.gain") - F.col("quote.gain") - 2 * own
+    peer_return = F.try_divide(others_gain, F.col("base.pairs") + F.col("quote.pairs") - 2)
+    return returns.select(*MINUTE_KEY, peer_return.alias("peer_return"))
 
 
 def bar_features(raw: DataFrame) -> DataFrame:
-    """The features of every deduplicated bar, null where unknown, and the ``broken_rules`` that it has."""
-    returns = _with_peer_return(materialize(minute_returns(priced_bars(raw))))
-    returns = returns.select("pair", clock.instant(F.col("minute")).alias("ts"), "log_return", "peer_return")
+    """The features of every raw bar, null where unknown, its ``run_length`` and the ``broken_rules`` that it has."""
+    raw = raw.withColumn("minute", clock.minute_number("ts"))
+    timeline = _timeline(raw)
+    runs = timeline.groupBy("pair", "run").agg(F.count("run").alias("run_length")).where(F.col("run_length") > 1)
+    context = lookup(timeline, store(runs), ["pair", "run"], "left", salt_by="minute")
+    context = context.join(_peer_returns(timeline), MINUTE_KEY, "left")
+
+    close = F.when(is_price(F.col("close")), F.col("close"))
+    last_move, longer_move = _move_since(close, "previous"), _move_since(close, "second_previous")
+    # Coming back from a spike is no anomaly of its own.
+    is_rebound = (F.abs(last_move) > MAX_PEER_RETURN) & (F.abs(longer_move) < F.abs(last_move) / 2)
+    move = F.when(is_rebound, longer_move).otherwise(last_move)
     values = {
-        "price_move": BASIS_POINTS * F.col("log_return"),
+        "price_move": BASIS_POINTS * move,
         "price_range": F.when(F.col("close") > 0, F.log1p(range_bps())),
         "traded_volume": F.log1p(usable_volume()),
-        "peer_gap": BASIS_POINTS * (F.col("log_return") - F.col("peer_return")),
+        "peer_gap": BASIS_POINTS * (move - F.col("peer_return")),
     }
-    return (
-        first_arrivals(raw)
-        .join(returns, BAR_KEY, "left")
-        .select(
-            *BAR_KEY,
-            *[F.when(is_finite(value), value).alias(name) for name, value in values.items()],
-            names_that_hold(**bar_rules()).alias("broken_rules"),
-        )
+    run_length = F.coalesce(F.when(F.struct(*PRICES) == F.col("prices"), F.col("run_length")), F.lit(1))
+    return salted_join(raw, context, MINUTE_KEY, "left", salt_by="bar_id").select(
+        "bar_id",
+        *BAR_KEY,
+        *[F.when(is_finite(value), value).alias(name) for name, value in values.items()],
+        run_length.alias("run_length"),
+        names_that_hold(**bar_rules()).alias("broken_rules"),
     )
 
 
 def _pair_norms(features: DataFrame) -> DataFrame:
-    """Each pair's ``centre`` and ``scale`` of every feature, from quantiles so that outliers don't move them."""
+    """Each pair's ``centre`` and ``scale`` of every feature, from quantiles so that outliers don't move them.
+
+    ``repeat_surprise`` is how unusual it is for the pair that new prices are repeated by the next bar.
+    """
 
     def norm(name: str) -> Column:
         deciles = F.percentile_approx(F.when(F.size("broken_rules") == 0, F.col(name)), [0.1, 0.5, 0.9])
         scale = F.greatest((deciles[2] - deciles[0]) / NORMAL_DECILE_RANGE, F.lit(MIN_SCALE))
         return F.struct(deciles[1].alias("centre"), scale.alias("scale")).alias(f"{name}_norm")
 
-    return features.groupBy("pair").agg(*map(norm, FEATURES))
+    n_runs = F.sum(1 / F.col("run_length"))
+    repeat_rate = (n_runs - F.count_if(F.col("run_length") == 1) + 1) / (n_runs + 2)
+    return features.groupBy("pair").agg(*map(norm, FEATURES), (-F.ln(repeat_rate)).alias("repeat_surprise"))
 
 
 class MarketModel(NamedTuple):
@@ -112,24 +163,26 @@ def _fit_market_model(standardized: DataFrame) -> MarketModel:
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every deduplicated bar by how unusual it is, so that the highest can be looked at first.
+    """Score every bar, revised copies and undated ones too, so that the most unusual can be looked at first.
 
-    Its return, range, volume and disagreement with related pairs are measured against what is
-    normal for its pair, and each rule that it breaks by how rarely that happens. ``score`` is the
+    Its move since the latest earlier close, its range, volume and disagreement with related pairs are
+    measured against what is normal for its pair. Each rule that it breaks counts by how rarely that
+    happens, and so does each doubling of a run of frozen prices that it belongs to. ``score`` is the
     negative log-likelihood of all that: about 2 for an ordinary bar, and over 10 for a suspicious
     one. ``main_factor`` names what stands out most. The model is stored in ``<out_dir>/anomalies``.
     """
     folder = f"{output_folder(spark, out_dir)}/anomalies"
-    features = materialize(bar_features(read_table(spark, data_dir, "vendor_bars")))
+    features = store(bar_features(read_table(spark, data_dir, "vendor_bars")))
     norms = write_table(_pair_norms(features), f"{folder}/pair_norms")
     scores = {name: (F.col(name) - F.col(f"{name}_norm.centre")) / F.col(f"{name}_norm.scale") for name in FEATURES}
-    standardized = lookup(features, norms, ["pair"], salt_by="ts").withColumns(scores).fillna(0.0, list(FEATURES))
+    standardized = lookup(features, norms, ["pair"], salt_by="bar_id").withColumns(scores).fillna(0.0, list(FEATURES))
 
     model = _fit_market_model(standardized)
     schema = "features ARRAY<STRING>, whitening ARRAY<ARRAY<DOUBLE>>, rule_surprise MAP<STRING, DOUBLE>"
     save_parquet(small_table(spark, [(FEATURES, *model)], schema), f"{folder}/market_model")
 
-    factors = {**{name: _surprise(F.col(name) ** 2) for name in FEATURES}, "broken_rule": model.rule_score()}
+    events = {"broken_rule": model.rule_score(), "frozen_prices": F.col("repeat_surprise") * F.log2("run_length")}
+    factors = {name: _surprise(F.col(name) ** 2) for name in FEATURES} | events
     largest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in factors.items()])
-    score = model.feature_score() + model.rule_score()
-    return standardized.select(*BAR_KEY, score.alias("score"), largest["name"].alias("main_factor"))
+    score = sum_of(model.feature_score(), *events.values())
+    return standardized.select("bar_id", *BAR_KEY, score.alias("score"), largest["name"].alias("main_factor"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -41,7 +42,12 @@ def _fit_centres(points: DataFrame, k: int) -> list[list[float]]:
         outcomes.append((empty_clusters, model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]))
         if not empty_clusters and model.summary.trainingCost <= accepted_cost:
             break
-    return min(outcomes)[-1]
+    empty_clusters, cost, centres = min(outcomes)
+    if empty_clusters or cost > accepted_cost:
+        residual = ACCEPTED_RESIDUAL * cost / accepted_cost
+        problem = f"{residual:.0%} of the variance is unexplained, and {empty_clusters} of {k} regimes are empty"
+        warnings.warn(f"the hours form no tight regimes: after {MAX_STARTS} starts, {problem}", stacklevel=3)
+    return centres
 
 
 def nearest_centre(point: Column, centres: Sequence[Sequence[float]]) -> Column:
@@ -55,6 +61,7 @@ def market_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Hours with fewer than ten priced bars are left out. ``<out_dir>/regimes`` gets the ``scaling``
     of the two features and the ``centres`` of the regimes, with which further hours can be labelled.
+    If even the best clustering is loose or has an empty cluster, it is returned with a warning that says so.
     """
     folder = f"{output_folder(spark, out_dir)}/regimes"
     hours = materialize(

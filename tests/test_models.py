@@ -113,7 +113,8 @@ def test_each_of_a_few_distinct_hours_gets_its_own_regime(spark, tables, highs):
 
 def test_every_bar_gets_a_finite_anomaly_score(spark, any_dir):
     found = bar_anomaly_scores(spark, any_dir).toArrow()
-    assert_same_rows(found.select(["pair", "ts"]), run_sql(statement("first_arrivals"), any_dir).select(["pair", "ts"]))
+    keys = ["bar_id", "pair", "ts"]
+    assert_same_rows(found.select(keys), run_sql(statement("utc_bars"), any_dir).select(keys))
     assert np.isfinite(found["score"].to_numpy()).all()
 
 
@@ -133,3 +134,25 @@ def test_planted_anomalies_score_highest_and_are_named(spark, tables):
     highest = records(bar_anomaly_scores(spark, tables(vendor_bars=rows)), "score")[-3:]
     found = {(row["pair"], row["ts"]): row["main_factor"] for row in highest}
     assert found == {("AAABBB", START + step * MINUTE): factor for step, factor in planted.items()}
+
+
+def test_spikes_after_a_gap_and_in_a_revision_and_a_frozen_run_rank_in_the_top_percent(spark, tables):
+    random, price, rows = Random(1), 1.0, {}
+
+    def sound_bar(step, level):
+        width = level * random.uniform(1e-4, 2e-4)
+        return bar(START + step * MINUTE, level, high=level + width, low=level - width, volume=random.uniform(50, 100))
+
+    for step in range(1000):
+        price *= 1 + random.gauss(0, 2e-4) * (step not in range(601, 606))
+        rows[step] = sound_bar(step, price)
+    del rows[199], rows[201]
+    rows[200] = sound_bar(200, 10 * rows[200]["close"])
+    rows[1000] = sound_bar(400, 10 * rows[400]["close"])
+    rows |= {step: {**rows[600], "ts": rows[step]["ts"]} for step in range(601, 606)}
+
+    data = tables(vendor_bars=[{**row, "bar_id": n} for n, row in rows.items()])
+    found = records(bar_anomaly_scores(spark, data), "score")
+    planted = {200: "price_move", 1000: "price_move"} | dict.fromkeys(range(600, 606), "frozen_prices")
+    assert {row["bar_id"]: row["main_factor"] for row in found[-8:]} == planted
+    assert found[-9]["score"] < 10 < found[-8]["score"]
