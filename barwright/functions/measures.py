@@ -30,10 +30,9 @@ def sum_of(*values: Column) -> Column:
     return reduce(operator.add, values)
 
 
-def reproducible_sum(value: Column) -> Column:
-    """An aggregate sum to 18 decimals that is the same in any row order. Above 10**20 it is a plain sum."""
-    exact = value.try_cast("decimal(38, 18)")
-    return F.coalesce(F.when(F.count(exact) == F.count(value), F.try_sum(exact).cast("double")), F.sum(value))
+def sum_ascending(values: Column) -> Column:
+    """The sum of an array of doubles, added from the lowest up so that their order makes no difference."""
+    return F.aggregate(F.sort_array(values), F.lit(0.0), lambda total, value: total + value)
 
 
 def names_that_hold(**conditions: Column) -> Column:

@@ -31,6 +31,8 @@ TIME_LAYOUTS = {
 DELIVERED_LAYOUT = rf"{_ISO_DATE}T{_TIME}Z"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# By default Spark also reads single quotes, NaN and Infinity, none of which is JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CLOSING_MARK = "__end_of_text__"
 
 
@@ -83,7 +85,7 @@ def parse_json_object(text: Column, keys: Sequence[str]) -> Column:
     """
     members = ", ".join(f"`{key}` VARIANT" for key in (*keys, _CLOSING_MARK))
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_CLOSING_MARK}":1}}]'))
-    items = F.from_json(listed, f"ARRAY<STRUCT<{members}>>", {"allowSingleQuotes": "false"})
+    items = F.from_json(listed, f"ARRAY<STRUCT<{members}>>", STRICT_JSON)
     return F.when((F.size(items) == 2) & F.get(items, 1)[_CLOSING_MARK].isNotNull(), F.get(items, 0))
 
 

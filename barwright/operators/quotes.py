@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.functions.measures import is_finite, is_price, reproducible_sum
+from barwright.functions.measures import is_finite, is_price, sum_ascending
 
 SIDES = ("bid", "ask")
 FEED = ("pair", "side")
@@ -52,7 +52,7 @@ def partial_bars(valid: DataFrame, interval_minutes: Column | int = 1, keys: Seq
             F.max("quote").alias("last_quote"),
             F.max("quote.price").alias("high"),
             F.min("quote.price").alias("low"),
-            F.aggregate(F.sort_array(lots["size"]), F.lit(0.0), lambda total, lot: total + lot).alias("volume"),
+            sum_ascending(lots["size"]).alias("volume"),
             F.size(lots).cast("long").alias("n_quotes"),
         )
         .drop("block")
@@ -60,13 +60,16 @@ def partial_bars(valid: DataFrame, interval_minutes: Column | int = 1, keys: Seq
 
 
 def merge_partial_bars(partial: DataFrame, keys: Sequence[str] = FEED) -> DataFrame:
-    """One partial bar per key and ``ts``, from partial bars that have no quote in common."""
+    """One partial bar per key and ``ts``, from partial bars that have no quote in common.
+
+    To add the volumes in a fixed order it holds one number per partial bar, never one per quote.
+    """
     return partial.groupBy(*keys, "ts").agg(
         F.min("first_quote").alias("first_quote"),
         F.max("last_quote").alias("last_quote"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        reproducible_sum(F.col("volume")).alias("volume"),
+        sum_ascending(F.collect_list("volume")).alias("volume"),
         F.sum("n_quotes").alias("n_quotes"),
     )
 

@@ -1,7 +1,8 @@
 """Exponential smoothing along a pair's whole history, with the days worked on in parallel.
 
-Smoothing is linear: a row's result is what the rows of its own day contribute, plus the state at
-the start of that day, decayed by the rows since. Only the daily states depend on one another.
+Smoothing is linear: the state at the end of a day is what that day's rows give from a state of zero,
+plus the state at its start, decayed by the number of rows. That chains the days' starting states
+together, and from those each day runs the plain recurrence on its own.
 """
 
 from __future__ import annotations
@@ -9,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.clock import MINUTES_PER_DAY
 from barwright.operators.joins import with_summary
+from barwright.session import ship_with_tasks
 
-# Beyond this weight, the decay over half a day would leave too little of a double's range for the values.
-MAX_WEIGHT = 0.5
+ship_with_tasks(__name__)
 
 
 class Smoothing(NamedTuple):
@@ -28,47 +30,62 @@ class Smoothing(NamedTuple):
 
 def with_exponential_smoothing(bars: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataFrame:
     """Add each of ``smoothings``, starting at the pair's first value. ``bars`` need ``day`` and a unique ``minute``."""
-    if not all(0 < smoothing.weight <= MAX_WEIGHT for smoothing in smoothings.values()):
-        raise ValueError(f"weights must lie above 0 and not above {MAX_WEIGHT}")
-    decays = {name: 1 - smoothing.weight for name, smoothing in smoothings.items()}
-
-    in_day = Window.partitionBy("pair", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
-    centred = F.col("step") - MINUTES_PER_DAY // 2
-    own_day = {
-        name: weight * F.pow(decays[name], centred) * F.sum(F.col(column) * F.pow(decays[name], -centred)).over(in_day)
+    if not all(0 < smoothing.weight <= 1 for smoothing in smoothings.values()):
+        raise ValueError("weights must lie above 0 and not above 1")
+    row = F.struct("minute", *[name for name in bars.columns if name not in ("pair", "day", "minute")])
+    days = bars.groupBy("pair", "day").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+
+    recurrence = F.arrow_udf(_run_recurrence, "ARRAY<DOUBLE>")
+    results = {
+        name: recurrence(F.col("rows")[column], f"{name}_start", F.lit(float(weight)))
         for name, (column, weight) in smoothings.items()
     }
-    rows = bars.withColumn("step", F.row_number().over(in_day)).withColumns(own_day)
+    return (
+        with_summary(days, _start_states(days, smoothings), ["pair", "day"])
+        .withColumns(results)
+        .select("pair", "day", F.inline(F.arrays_zip("rows", *results)))
+        .select("*", "rows.*")
+        .select(*bars.columns, *results)
+    )
+
 
-    results = [
-        (F.col(name) + F.col(f"{name}_start") * F.pow(decay, "step")).alias(name) for name, decay in decays.items()
-    ]
-    return with_summary(rows, _start_states(rows, smoothings), ["pair", "day"]).select(*bars.columns, *results)
+def _run_recurrence(days: pa.Array, start_states: pa.Array, weights: pa.Array) -> pa.Array:
+    """Advance all the days of a batch together, one row at a time."""
+    values, lengths = days.flatten().to_numpy(zero_copy_only=False).copy(), days.value_lengths().to_numpy()
+    states, weights = start_states.to_numpy().copy(), weights.to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    for step in range(lengths.max(initial=0)):
+        running = np.flatnonzero(lengths > step)
+        at, weight = offsets[running] + step, weights[running]
+        values[at] = states[running] = weight * values[at] + (1 - weight) * states[running]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def _start_states(rows: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataFrame:
+def _start_states(days: DataFrame, smoothings: Mapping[str, Smoothing]) -> DataFrame:
     """The state with which each pair starts each day, by running the recurrence over one summary per day."""
-    summary = F.struct(
-        "day",
-        F.max("step").alias("steps"),
-        *[F.max_by(name, "step").alias(f"{name}_gain") for name in smoothings],
-        *[F.min_by(column, "step").alias(f"{name}_first") for name, (column, _) in smoothings.items()],
-    )
-    days = F.col("days")
+    rows, history = F.col("rows"), F.col("history")
+
+    def from_zero(column: str, weight: float) -> Column:
+        return F.aggregate(rows[column], F.lit(0.0), lambda state, value: weight * value + (1 - weight) * state)
 
     def states(name: str) -> Column:
         def advance(earlier: Column, day: Column) -> Column:
-            decayed = F.element_at(earlier, -1) * F.pow(1 - smoothings[name].weight, day["steps"])
-            return F.array_append(earlier, decayed + day[f"{name}_gain"])
+            # In one step, a day's decay could be too small for a double although the decayed state is not.
+            half_decay = F.pow(1 - smoothings[name].weight, day["steps"] / 2)
+            return F.array_append(earlier, F.element_at(earlier, -1) * half_decay * half_decay + day[f"{name}_gain"])
 
-        return F.aggregate(F.slice(days, 1, F.size(days) - 1), F.array(days[0][f"{name}_first"]), advance)
+        return F.aggregate(F.slice(history, 1, F.size(history) - 1), F.array(history[0][f"{name}_first"]), advance)
 
+    summary = F.struct(
+        "day",
+        F.size(rows).alias("steps"),
+        *[from_zero(*smoothing).alias(f"{name}_gain") for name, smoothing in smoothings.items()],
+        *[rows[0][column].alias(f"{name}_first") for name, (column, _) in smoothings.items()],
+    )
     starts = {f"{name}_start": states(name) for name in smoothings}
     return (
-        rows.groupBy("pair", "day")
-        .agg(summary.alias("summary"))
-        .groupBy("pair")
-        .agg(F.sort_array(F.collect_list("summary")).alias("days"))
-        .withColumns({"day": days["day"], **starts})
+        days.groupBy("pair")
+        .agg(F.sort_array(F.collect_list(summary)).alias("history"))
+        .withColumns({"day": history["day"], **starts})
         .select("pair", F.inline(F.arrays_zip("day", *starts)))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.naming import base_currency
@@ -23,16 +23,17 @@ ship_with_tasks(__name__)
 
 PAIRS_PER_TILE = 256
 GUEST_TILE = -1
-# A series whose variance is below this share of its mean square is constant within floating-point error.
-CONSTANT_BELOW = 1e-12
+# Below this share of the sum of squares, a spread from matrix products has lost digits and is worked out anew.
+RECOMPUTE_BELOW = 1e-3
 
 CELL = ["base", "day", "left_tile", "right_tile"]
-SUMS = ["sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
-SUMS_SCHEMA = "pair_a STRING, pair_b STRING, n_minutes BIGINT, " + ", ".join(f"{name} DOUBLE" for name in SUMS)
+COUPLE = ["pair_a", "pair_b"]
+MOMENTS = ["mean_a", "mean_b", "spread_aa", "spread_bb", "spread_ab"]
+MOMENTS_SCHEMA = "pair_a STRING, pair_b STRING, n_minutes BIGINT, " + ", ".join(f"{name} DOUBLE" for name in MOMENTS)
 
 
-def _cell_sums(cell: pa.Table) -> pa.Table:
-    """Sums over the shared minutes of one day, for the couples that this cell is responsible for."""
+def _cell_moments(cell: pa.Table) -> pa.Table:
+    """Means and centred sums of products over one day's shared minutes, for the couples of this cell."""
     cell = cell.sort_by("pair")
     vectors = pc.list_flatten(cell["values"]).to_numpy().reshape(len(cell), -1)
     present, values = np.isfinite(vectors).astype(float), np.nan_to_num(vectors)
@@ -40,9 +41,21 @@ def _cell_sums(cell: pa.Table) -> pa.Table:
 
     tiles, within_one_tile = cell["tile"].to_numpy(), cell["left_tile"][0] == cell["right_tile"][0]
     a, b = np.nonzero(np.triu((counts > 0) & (within_one_tile | (tiles[:, None] != tiles)), k=1))
-    couples = {"pair_a": cell["pair"].take(a), "pair_b": cell["pair"].take(b), "n_minutes": counts[a, b].astype(int)}
-    moments = [sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]]
-    return pa.table({**couples, **dict(zip(SUMS, moments))})
+    n, totals, raw = counts[a, b], sums[[a, b], [b, a]], squares[[a, b], [b, a]]
+    spreads = raw - totals**2 / n
+    moments = np.vstack([totals / n, spreads, products[a, b] - totals.prod(axis=0) / n])
+    for couple in np.flatnonzero((spreads < RECOMPUTE_BELOW * raw).any(axis=0)):
+        moments[:, couple] = _exact_moments(vectors[[a[couple], b[couple]]])
+    couples = {"pair_a": cell["pair"].take(a), "pair_b": cell["pair"].take(b), "n_minutes": n.astype(int)}
+    return pa.table({**couples, **dict(zip(MOMENTS, moments))})
+
+
+def _exact_moments(couple: np.ndarray) -> list[float]:
+    """Measured from its first value, a constant series has exactly that mean and exactly no spread."""
+    shared = couple[:, np.isfinite(couple).all(axis=0)]
+    shifted = shared - shared[:, :1]
+    a, b = shifted - shifted.mean(axis=1, keepdims=True)
+    return [*(shared[:, 0] + shifted.mean(axis=1)), a @ a, b @ b, a @ b]
 
 
 def correlate(returns: DataFrame, main_pair: str, min_minutes: int, pairs_per_tile: int = PAIRS_PER_TILE) -> DataFrame:
@@ -63,24 +76,23 @@ def correlate(returns: DataFrame, main_pair: str, min_minutes: int, pairs_per_ti
     guests = with_summary(hosts, series.where(F.col("pair") == main_pair), ["day"]).withColumns(
         {"tile": F.lit(GUEST_TILE), "left_tile": F.col("other_tile"), "right_tile": F.col("other_tile")}
     )
-    couples = (
+    days = (
         members.unionByName(guests)
         .repartition(shuffle_width(returns.sparkSession), *CELL)
         .groupBy(*CELL)
-        .applyInArrow(_cell_sums, SUMS_SCHEMA)
-        .groupBy("pair_a", "pair_b")
-        .agg(*[F.sum(name).alias(name) for name in ("n_minutes", *SUMS)])
+        .applyInArrow(_cell_moments, MOMENTS_SCHEMA)
+        .withColumns({mean: F.col(mean) - F.min(mean).over(Window.partitionBy(COUPLE)) for mean in MOMENTS[:2]})
     )
 
-    def centred(first: str, second: str) -> Column:
-        return F.col(f"sum_{first}{second}") - F.col(f"sum_{first}") * F.col(f"sum_{second}") / F.col("n_minutes")
+    def spread(first: str, second: str) -> Column:
+        """That within the days plus that between their means; exactly 0 for a constant series."""
+        n, x, y = F.col("n_minutes"), F.col(f"mean_{first}"), F.col(f"mean_{second}")
+        return F.sum(f"spread_{first}{second}") + (F.sum(n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n))
 
-    varies_a, varies_b = (centred(side, side) > CONSTANT_BELOW * F.col(f"sum_{side}{side}") for side in "ab")
-    pearson = centred("a", "b") / F.sqrt(centred("a", "a") * centred("b", "b"))
-    correlation = F.when(varies_a & varies_b, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
-    return couples.where(F.col("n_minutes") >= min_minutes).select(
-        "pair_a", "pair_b", "n_minutes", correlation.alias("correlation")
-    )
+    pearson = F.try_divide(spread("a", "b"), F.sqrt(spread("a", "a") * spread("b", "b")))
+    correlation = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
+    couples = days.groupBy(*COUPLE).agg(F.sum("n_minutes").alias("n_minutes"), correlation.alias("correlation"))
+    return couples.where(F.col("n_minutes") >= min_minutes)
 
 
 def return_correlations(
