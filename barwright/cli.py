@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from barwright.catalog import JOBS
 from barwright.errors import DataError, require_none
 from barwright.session import build_session
+from barwright.sources.filesystem import Folder
 
 SUPPLIED_BY_RUNNER = ("spark", "data_dir", "out_dir")
 FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -88,6 +89,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the parsed command, and store or show what it returns."""
+    if arguments.result and Folder(spark, arguments.result).exists():
+        raise FileExistsError(f"--result {arguments.result} exists already")
     folders = [arguments.data, arguments.out] if "out" in arguments else [arguments.data]
     rows = arguments.job(spark, *folders, **_chosen_options(arguments.job, arguments))
     if arguments.result:
@@ -98,14 +101,14 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it rejects its data or reports a row that is not ``ok``."""
+    """Run one job. The exit status is 1 if it rejects its data or folders, or reports a row that is not ``ok``."""
     arguments = build_parser().parse_args(argv)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
     try:
         rows = run_job(spark, arguments)
         if "ok" in rows.columns:
             require_none(rows.where(~F.col("ok")), "validation failed")
-    except DataError as error:
+    except (DataError, FileExistsError) as error:
         print(f"barwright: {error}", file=sys.stderr)
         return 1
     return 0

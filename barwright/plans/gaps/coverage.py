@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
@@ -46,11 +46,16 @@ def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each pair's grid minutes by their ``missing_bar`` flag, for the values that occur, weekends included."""
+    """Count each pair's grid minutes by their ``missing_bar`` flag, for the values that occur, weekends included.
+
+    Rows are ordered by pair and ``frequency_rank``: 1 for the more frequent value, which is false in a tie.
+    """
     days = daily_coverage(first_arrivals(read_table(spark, data_dir, "vendor_bars")))
     real, missing = F.col("real_bars"), F.col("expected") - F.col("real_bars")
     flags = days.select("pair", F.stack(F.lit(2), F.lit(False), real, F.lit(True), missing).alias("missing_bar", "n"))
-    return flags.where(F.col("n") > 0).groupBy("pair", "missing_bar").agg(F.sum("n").alias("n"))
+    counts = flags.where(F.col("n") > 0).groupBy("pair", "missing_bar").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc("n"), "missing_bar"))
+    return counts.withColumn("frequency_rank", rank).orderBy("pair", "frequency_rank")
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

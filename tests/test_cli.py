@@ -39,3 +39,9 @@ def test_rejected_input_and_failed_checks_set_the_exit_status(tables, awkward_di
     assert cli.main(["merge_raw_segments", "--data", data, "--out", str(out), "--strict"]) == 1
     assert "absent file" in capsys.readouterr().err
     assert cli.main(["validate_deliveries", "--data", awkward_dir, "--out", str(out)]) == 1
+
+
+def test_an_existing_result_folder_is_refused_before_any_work(empty_dir, out, tmp_path, capsys):
+    assert cli.main(["clean_bars", "--data", empty_dir, "--out", str(out), "--result", str(tmp_path)]) == 1
+    assert "exists already" in capsys.readouterr().err
+    assert not out.exists()
