@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from barwright.plans.audit.files import audit_deliverable_files
 from barwright.plans.audit.metadata import read_metadata
+from barwright.plans.audit.repair import repair_delivered_bars
 from barwright.plans.audit.rows import delivered_row_defects, delivery_restatements, gap_list_consistency
 from barwright.plans.audit.validation import repair_delivery_metadata, validate_deliveries
 from barwright.plans.cleaning.accounting import null_cell_counts, row_reconciliation
+from barwright.plans.cleaning.consolidation import consolidate_sources
 from barwright.plans.cleaning.continuous import (
     clean_bars,
     fill_from_prior_close,
@@ -34,6 +36,7 @@ from barwright.plans.models.volatility import volatility_forecast
 from barwright.plans.publishing.delivery import artifact_manifest
 from barwright.plans.publishing.end_to_end import build_deliverables, quotes_to_deliverables
 from barwright.plans.publishing.fingerprints import dataset_fingerprints
+from barwright.plans.publishing.requested import publish_requested_datasets
 from barwright.plans.publishing.single_files import (
     clean_bars_unfilled,
     clean_raw_segments,
@@ -41,6 +44,7 @@ from barwright.plans.publishing.single_files import (
     publish_metadata,
     publish_missing_timestamps,
 )
+from barwright.plans.quality.columns import check_csv_columns
 from barwright.plans.quality.prices import price_spikes, reconcile_bars_with_quotes, stale_price_runs
 from barwright.plans.quality.raw_files import clock_shift_detection, segment_seams
 from barwright.plans.quality.rules import bar_rule_violations, duplicate_conflicts
@@ -48,6 +52,7 @@ from barwright.plans.research.backtest import crossover_backtest, max_drawdown
 from barwright.plans.research.clipping import sigma_clipped_returns
 from barwright.plans.research.correlations import return_correlations
 from barwright.plans.research.cross_rates import currency_conversion_routes, triangular_rate_check
+from barwright.plans.research.exits import stop_target_outcomes
 from barwright.plans.research.indicators import exponential_indicators, rolling_price_bands
 from barwright.plans.research.quote_feed import approx_quoted_minutes, quotes_asof_bars
 from barwright.plans.research.resampling import close_panel, resample_bars, trading_day_bars
@@ -87,6 +92,7 @@ JOBS = (
     select_synthetic_bars,
     row_reconciliation,
     null_cell_counts,
+    consolidate_sources,
     clean_raw_segments,
     clean_bars_unfilled,
     publish_missing_timestamps,
@@ -95,6 +101,7 @@ JOBS = (
     artifact_manifest,
     build_deliverables,
     quotes_to_deliverables,
+    publish_requested_datasets,
     dataset_fingerprints,
     merge_downloads,
     upsert_bar_corrections,
@@ -119,10 +126,12 @@ JOBS = (
     reconcile_bars_with_quotes,
     segment_seams,
     clock_shift_detection,
+    check_csv_columns,
     audit_deliverable_files,
     read_metadata,
     validate_deliveries,
     repair_delivery_metadata,
+    repair_delivered_bars,
     delivered_row_defects,
     gap_list_consistency,
     delivery_restatements,
@@ -137,6 +146,7 @@ JOBS = (
     exponential_indicators,
     crossover_backtest,
     max_drawdown,
+    stop_target_outcomes,
     price_swings,
     return_correlations,
     triangular_rate_check,

@@ -11,7 +11,8 @@ from barwright.sources.tables import read_table
 FILE_KEY = ["delivery_id", "file_name"]
 
 
-def _registered_stem() -> Column:
+def registered_stem() -> Column:
+    """The stem of a delivery's file names, by its row in the register."""
     return delivery_stem("pair", F.col("from_date"), F.col("to_date"))
 
 
@@ -19,14 +20,14 @@ def with_stored_file(deliveries: DataFrame, stored: DataFrame, kind: str) -> Dat
     """Add each delivery's ``file_name`` of one kind, whether that file is ``present``, and its ``content``."""
     files = stored.where(F.col("file_name").endswith(DELIVERABLE_SUFFIXES[kind]))
     files = files.select(*FILE_KEY, "content", F.lit(True).alias("present"))
-    expected = deliveries.withColumn("file_name", deliverable_name(_registered_stem(), kind))
+    expected = deliveries.withColumn("file_name", deliverable_name(registered_stem(), kind))
     # Text compresses so well that its size in storage says little, so it is never broadcast.
     return expected.join(files.hint("merge"), FILE_KEY, "left").fillna({"present": False})
 
 
 def file_audit(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per file that is expected or stored; one that is only stored has the kind ``unexpected``."""
-    expected = deliveries.select("delivery_id", deliverable_names(_registered_stem()))
+    expected = deliveries.select("delivery_id", deliverable_names(registered_stem()))
     listing = stored.select(*FILE_KEY, F.lit(True).alias("present"), "size_bytes")
     return expected.join(listing, FILE_KEY, "full").fillna({"kind": "unexpected", "present": False})
 

@@ -31,6 +31,7 @@ STATEMENT_OF_JOB = {
     "select_synthetic_bars": "synthetic_bars",
     "row_reconciliation": "row_reconciliation",
     "null_cell_counts": "null_cell_counts",
+    "consolidate_sources": "consolidated_bars",
     "clean_raw_segments": "clean_segment_bars",
     "clean_bars_unfilled": "unfilled_bars",
     "publish_missing_timestamps": "gap_list_lines",
@@ -39,6 +40,7 @@ STATEMENT_OF_JOB = {
     "artifact_manifest": "artifact_manifest",
     "build_deliverables": "segment_delivery_report",
     "quotes_to_deliverables": "clean_quote_bars",
+    "publish_requested_datasets": "requested_datasets",
     "merge_downloads": "download_ledger",
     "upsert_bar_corrections": "corrected_bars",
     "apply_late_downloads": "late_download_changes",
@@ -62,10 +64,12 @@ STATEMENT_OF_JOB = {
     "reconcile_bars_with_quotes": "bar_quote_agreement",
     "segment_seams": "segment_seams",
     "clock_shift_detection": "clock_shifts",
+    "check_csv_columns": "csv_column_faults",
     "audit_deliverable_files": "deliverable_file_audit",
     "read_metadata": "stored_metadata",
     "validate_deliveries": "delivery_validation",
     "repair_delivery_metadata": "metadata_repairs",
+    "repair_delivered_bars": "mended_rows",
     "delivered_row_defects": "delivered_row_defects",
     "gap_list_consistency": "gap_list_consistency",
     "delivery_restatements": "delivery_restatements",
@@ -77,6 +81,7 @@ STATEMENT_OF_JOB = {
     "rolling_price_bands": "rolling_price_bands",
     "crossover_backtest": "crossover_results",
     "max_drawdown": "max_drawdown",
+    "stop_target_outcomes": "trade_exits",
     "return_correlations": "return_correlations",
     "triangular_rate_check": "triangle_deviations",
     "quotes_asof_bars": "quotes_asof_bars",
