@@ -22,6 +22,7 @@ from barwright.errors import DataError, require_none
 from barwright.session import build_session
 from barwright.sources.filesystem import Folder
 
+DESCRIPTION = "Continuous, audited minute bars on Spark."
 SUPPLIED_BY_RUNNER = ("spark", "data_dir", "out_dir")
 FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 # Options that several jobs share. The others are explained in the description of their job.
@@ -70,11 +71,11 @@ def _chosen_options(function: Callable, arguments: argparse.Namespace) -> dict[s
     return chosen
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS, description: str = DESCRIPTION) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="barwright", description="Continuous, audited minute bars on Spark.")
+    parser = argparse.ArgumentParser(prog="barwright", description=description)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -100,9 +101,9 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return rows
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one job. The exit status is 1 if it rejects its data or folders, or reports a row that is not ``ok``."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf))
     try:
         rows = run_job(spark, arguments)
