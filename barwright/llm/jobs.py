@@ -113,3 +113,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, find the five others with the highest integer inner product."""
     vectors = integer_vectors(read_corpus_table(spark, data_dir, "embeddings"), scale=256)
     return top_matches(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+JOBS = (
+    url_verdicts,
+    page_main_text,
+    quality_verdicts,
+    shared_line_removal,
+    near_duplicate_components,
+    language_model_scores,
+    token_counts,
+    source_mix,
+    packed_sequences,
+    nearest_vectors,
+)
