@@ -85,7 +85,7 @@ class KneserNey:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for length in range(1, self.order + 1):
                 if columns := tables.shard("grams", length, number):
-                    _, count, frequency = columns
+                    count, frequency = columns[1], columns[2] if length == 1 else None
                     capped = np.minimum(count, 5).astype(np.intp)
                     weights = {"grams": None, "count": count, "frequency": frequency}
                     sums = {name: np.bincount(capped, each, 6).astype(np.int64) for name, each in weights.items()}
@@ -98,7 +98,7 @@ class KneserNey:
             count, frequency = tables.lookup("grams", 1, words[-1])
             chance = self._interpolate(1, count, self.empty_context, 1 / (self.n_types + 1))
             for length in range(2, self.order + 1):
-                count, _ = tables.lookup("grams", length, sequence_hash(words[-length:]))
+                (count,) = tables.lookup("grams", length, sequence_hash(words[-length:]))
                 context = tables.lookup("contexts", length, sequence_hash(words[-length:-1]))
                 chance = self._interpolate(length, count, context, chance)
             per_token = {

@@ -2,8 +2,8 @@
 
 There are two tables per order ``k``, each cut into shards by ranges of its 64-bit key:
 
-- ``grams-k`` has an n-gram's ``count`` and ``frequency``. Below the highest order, the count is the number
-  of different words seen before the n-gram, as Kneser-Ney smoothing asks.
+- ``grams-k`` has an n-gram's ``count``. Below the highest order, that is the number of different words seen
+  before the n-gram, as Kneser-Ney smoothing asks. A single word also has its plain ``frequency``.
 - ``contexts-k`` has, for the first ``k - 1`` words, the ``total`` count of the n-grams that start with them,
   and how many of those have a count of one, two, or more.
 
@@ -49,6 +49,11 @@ def token_windows(texts: Sequence[bytes], order: int) -> tuple[list[np.ndarray],
     return [padded[tokens - back] for back in reversed(range(order))], n_words + 1
 
 
+def _stored_values(kind: str, length: int) -> Sequence[str]:
+    """Longer n-grams carry their frequency only to pass it down to the words."""
+    return VALUES[kind][:1] if kind == "grams" and length > 1 else VALUES[kind]
+
+
 def _shard_ranges(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     numbers = ((sorted_keys >> 32) * np.uint64(shards)) >> 32
     starts = run_starts(numbers)
@@ -107,7 +112,7 @@ class TableWriter:
         n_words = length if kind == "grams" else 1
         keys, matrix = _summed(*np.split(_unpacked(blocks, n_words + len(VALUES[kind])), [n_words]))
         words, values = np.split(matrix, [n_words])
-        self._write(f"{kind}-{length}-{shard}.arrow", keys, dict(zip(VALUES[kind], values)))
+        self._write(f"{kind}-{length}-{shard}.arrow", keys, dict(zip(_stored_values(kind, length), values)))
         if n_words == 1:
             return BLOCK_FIELDS.empty_table()
         count, frequency = values
@@ -152,7 +157,7 @@ class MappedTables:
     def lookup(self, kind: str, length: int, keys: np.ndarray) -> np.ndarray:
         """One row per value column and one column per key, 0 where the key is absent."""
         wanted, places = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(VALUES[kind]), len(wanted)))
+        found = np.zeros((len(_stored_values(kind, length)), len(wanted)))
         for number, part in _shard_ranges(wanted, self._shards):
             if columns := self.shard(kind, length, number):
                 stored, *values = columns
