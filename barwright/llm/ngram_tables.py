@@ -31,8 +31,8 @@ from barwright.llm.arrays import hashed_words, ranges, run_starts, sequence_hash
 BEGIN, END = 1, 2
 SLICE_BYTES = 2**23
 VALUES = {"grams": ("count", "frequency"), "contexts": ("total", "ones", "twos", "more")}
-BLOCK_SCHEMA = "kind STRING, length BIGINT, shard BIGINT, size BIGINT, block BINARY"
-BLOCK_FIELDS = pa.schema({"kind": "string", "length": "int64", "shard": "int64", "size": "int64", "block": "binary"})
+BLOCK_SCHEMA = "kind STRING, length BIGINT, shard INT, size BIGINT, block BINARY"
+BLOCK_FIELDS = pa.schema({"kind": "string", "length": "int64", "shard": "int32", "size": "int64", "block": "binary"})
 
 
 def token_windows(texts: Sequence[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -86,7 +86,7 @@ class TableWriter:
         """Count the binary column ``text``. Each order takes one shuffle, and is derived from the one above."""
         blocks = texts.mapInArrow(self._count_slices, BLOCK_SCHEMA)
         for _ in range(self.order):
-            shards = blocks.groupBy("kind", "length", "shard")
+            shards = blocks.repartitionById(self.shards, "shard").groupBy("kind", "length", "shard")
             blocks = shards.applyInArrow(lambda rows: self._merge(rows), BLOCK_SCHEMA)
         blocks.write.format("noop").mode("append").save()
 
