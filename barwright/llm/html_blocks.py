@@ -35,7 +35,7 @@ FURNITURE_WORDS = frozenset(
     """.split()
 )
 HEADER_WORDS = frozenset("header masthead".split())
-ARTICLE_WORDS = frozenset("article entry post story section".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -66,6 +66,11 @@ class Element:
         """The block to which text directly inside this element belongs."""
         return self if self.block is None or _is_block(self.tag) else self.block
 
+    @property
+    def is_named_article(self) -> bool:
+        """Whether the element's name says that it holds an article."""
+        return not ARTICLE_WORDS.isdisjoint(_name_words(self.name))
+
     def lineage(self) -> Iterator[Element]:
         """This element and all around it."""
         element = self
@@ -87,6 +92,10 @@ def _is_block(tag: str) -> bool:
     return tag in PARAGRAPHS or tag in GROUPS or tag in BOXES
 
 
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", names))]
+
+
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page that aren't furniture, in page order, with character references decoded."""
     reader = _Reader()
@@ -139,8 +148,7 @@ def _furniture_level(tag: str, attributes: dict[str, str], parent: Element) -> i
             return CERTAIN
         # The id of a heading is usually its title.
         anchor = "" if tag in HEADINGS else attributes.get("id", "")
-        names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {anchor}")
-        words.update(word.lower() for word in NAME_WORD.findall(names))
+        words.update(_name_words(f"{attributes.get('class', '')} {anchor}"))
     if words & HEADER_WORDS and not (parent.in_article or words & ARTICLE_WORDS):
         return LIKELY if parent.in_main else CERTAIN
     return LIKELY if words & FURNITURE_WORDS or (tag == "article" and parent.in_article) else CONTENT

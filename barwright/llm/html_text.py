@@ -28,7 +28,8 @@ from barwright.llm.html_blocks import BOXES, HEADINGS, Block, Element, read_bloc
 THRESHOLD = 0.5
 PUNCTUATION = ".,;:!?。、，；：！？"
 LANDMARK_BONUS = 8
-# The share of a score that leaves a layout box, and that enters one. Other elements let all of it pass.
+# The share of a score that leaves a layout box, and that enters one. Other elements let all of it pass,
+# and so does a box beside the headline on the way out.
 OUT_OF_BOX, INTO_BOX = 0.25, 0.7
 # Nameless boxes down to this depth lay out the page, so each is a path of its own.
 LAYOUT_DEPTH = 3
@@ -44,6 +45,7 @@ class _Path:
     depth: int = 0
     blocks: list[Block] = field(default_factory=list)
     beside_headline: bool = False
+    in_story: bool = False
     is_box: bool = False
     score: float = 0.0
 
@@ -65,8 +67,9 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks whose path scores at least ``threshold`` times the best, in page order, joined by one space."""
     blocks = read_blocks(html)
     paths = _paths(blocks)
-    headline = max((path for path in paths if path.example.tag == "h1"), key=_landmarks, default=None)
-    _fuse_ratios(paths, headline)
+    _fuse_ratios(paths)
+    headline = _headline(paths)
+    _favour_landmarks(paths, headline)
     _smooth(paths)
     least = threshold * max((path.score for path in paths), default=0)
 
@@ -111,7 +114,7 @@ def _landmarks(path: _Path) -> int:
     return path.example.in_article + path.example.in_main + path.beside_headline
 
 
-def _fuse_ratios(paths: list[_Path], headline: _Path | None) -> None:
+def _fuse_ratios(paths: list[_Path]) -> None:
     """Length is taken per enclosing element: an article's paragraphs share one, while each comment has its own."""
     for path in paths:
         elements = {block.element for block in path.blocks}
@@ -124,9 +127,27 @@ def _fuse_ratios(paths: list[_Path], headline: _Path | None) -> None:
             punctuation_ratio = sum(map(text.count, PUNCTUATION)) / len(path.blocks)
             path.score = length_ratio * math.sqrt(1 + punctuation_ratio)
 
+
+def _headline(paths: list[_Path]) -> _Path | None:
+    """The ``h1`` of the article rather than of the site: one inside a landmark, or else with most text beside it."""
+    totals = {path: path.score for path in paths}
+    for path in reversed(paths[1:]):
+        totals[path.parent] += totals[path]
+    candidates = (path for path in paths if path.example.tag == "h1")
+    return max(candidates, key=lambda path: (_landmarks(path), path.depth > 1, totals[path.parent]), default=None)
+
+
+def _favour_landmarks(paths: list[_Path], headline: _Path | None) -> None:
+    """Raise the scores inside ``article`` and ``main``, and in the headline's box unless that is the whole page."""
+    home = headline.parent if headline else None
+    for path in paths[1:]:
+        path.beside_headline = path.parent is home or path.parent.beside_headline
+    leaves_text_out = any(path.blocks and path is not home and not path.beside_headline for path in paths)
     for path in paths[1:]:
-        path.is_box &= not path.parent.example.in_article
-        path.beside_headline = path.parent.beside_headline or bool(headline and path.parent is headline.parent)
+        path.beside_headline = path.beside_headline and (leaves_text_out or home.depth > 1)
+        around = path.parent.example
+        path.in_story = path.parent.in_story or around.in_article or around.is_named_article
+        path.is_box &= not path.in_story
         if path is not headline or path.example.in_article:
             path.score *= LANDMARK_BONUS ** _landmarks(path)
 
@@ -134,6 +155,7 @@ def _fuse_ratios(paths: list[_Path], headline: _Path | None) -> None:
 def _smooth(paths: list[_Path]) -> None:
     """Raise each path to the best score that reaches it through the tree."""
     for path in reversed(paths[1:]):
-        path.parent.score = max(path.parent.score, path.score * (OUT_OF_BOX if path.is_box else 1))
+        is_closed = path.is_box and not path.beside_headline
+        path.parent.score = max(path.parent.score, path.score * (OUT_OF_BOX if is_closed else 1))
     for path in paths[1:]:
         path.score = max(path.score, path.parent.score * (INTO_BOX if path.is_box else 1))

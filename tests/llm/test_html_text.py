@@ -40,6 +40,8 @@ LAYOUTS = {
         </div></div><label>Search</label><button>Go</button></form>""",
     "boxes as paragraphs": f"""<div>{MENU}</div><div class="a"><h1>Flood</h1><div class="b">{FIRST}</div><h2>Relief</h2>
         <div class="b">Yes.</div><div class="b">{SECOND}</div></div><div class="c">{LEGAL}</div>""",
+    "nested boxes": f"""<div><h1>Daily</h1>{MENU}</div><div><div><h1>Flood</h1><table><tr><td>{FIRST}</table>
+        <div><h2>Relief</h2></div><p>Yes.</p><div><p>{SECOND}</p></div></div><div>{REMARK}</div></div>""",
     "line breaks": f"""<div class="a">{NOTICE}</div><div class="b"><b>Flood</b><br>{FIRST}<br><br>Relief<br>Yes.<br>
         {SECOND}</div><div class="c">{LEGAL}</div>""",
 }
