@@ -9,11 +9,23 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-from barwright.llm.arrays import GOLDEN, hashed_words, mix, ranges, run_starts, sequence_hash, starts_of, text_slices
+from barwright.llm.arrays import (
+    GOLDEN,
+    columns_of,
+    hashed_words,
+    mix,
+    ranges,
+    run_start_of_rows,
+    run_starts,
+    sequence_hash,
+    starts_of,
+    text_slices,
+)
 
 HASHES_PER_BATCH = 32
 SLICE_BYTES = 2**19
@@ -21,6 +33,7 @@ SKETCH_SCHEMA = (
     "doc_key BIGINT, text_key BIGINT, n_shingles BIGINT, set_high BIGINT, set_low BIGINT, "
     "bands ARRAY<BIGINT>, signature BINARY"
 )
+HOLDER_SCHEMA = "shingle BIGINT, holders BIGINT, node BIGINT, size BIGINT"
 
 
 @dataclass(frozen=True)
@@ -43,6 +56,11 @@ class Similarity:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
             raise ValueError("threshold and miss_probability must lie between 0 and 1")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a pair right on it is judged without rounding."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     @property
     def n_bands(self) -> int:
         """So many bands that a pair at the threshold almost surely agrees in one."""
@@ -136,24 +154,51 @@ class Similarity:
         return survives
 
     def similar_pairs(self, rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A test that verifies the survivors of :meth:`plausible_pairs` on the full sets of their ``text``."""
-        survives = self.plausible_pairs(rows)
-        needed, out_of = Fraction(str(self.threshold)).as_integer_ratio()
+        """A test that verifies the survivors of :meth:`plausible_pairs` on the full sets of their ``text``.
+
+        The two rows of a pair must lie in the same run of ``group`` and ``tile``, and pairs must come run by run.
+        """
+        survives, (needed, out_of) = self.plausible_pairs(rows), self.ratio
         sets: list[np.ndarray] = []
         for some in text_slices(rows.to_batches(), SLICE_BYTES):
             shingles, sizes = self.shingles(some["text"].to_pylist())
             sets += np.split(shingles, np.cumsum(sizes)[:-1])
+        sizes = np.array([len(shingles) for shingles in sets])
+        tile_start = run_start_of_rows(*columns_of(rows, "group", "tile"))
 
-        def reaches_threshold(one: np.ndarray, other: np.ndarray) -> bool:
-            both = np.concatenate((one, other))
-            both.sort()
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            return out_of * shared >= needed * (len(both) - shared)
+        @cache
+        def bitsets(start: int) -> np.ndarray:
+            return _shared_bitsets(sets[start : np.searchsorted(tile_start, start, side="right")])
 
         def is_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             found = survives(left, right)
             survivors = np.flatnonzero(found)
-            found[survivors] = [reaches_threshold(sets[a], sets[b]) for a, b in zip(left[survivors], right[survivors])]
+            for pairs in np.split(survivors, run_starts(tile_start[left[survivors]]))[1:]:
+                one, other, start = left[pairs], right[pairs], tile_start[left[pairs[0]]]
+                in_both = bitsets(start)[one - start] & bitsets(start)[other - start]
+                shared = np.bitwise_count(in_both).sum(axis=1, dtype=np.int64)
+                found[pairs] = out_of * shared >= needed * (sizes[one] + sizes[other] - shared)
             return found
 
         return is_similar
+
+    def shingle_holders(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each ``shingle`` in a slice of texts: how many ``holders`` it has, and one's ``node`` and ``size``."""
+        for rows in text_slices(batches, SLICE_BYTES):
+            shingles, sizes = self.shingles(rows["text"].to_pylist())
+            distinct, first, holders = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+            owners = np.repeat(np.arange(len(rows)), sizes)[first]
+            holder = {"node": rows["node"].take(owners), "size": sizes[owners]}
+            yield pa.record_batch({"shingle": distinct, "holders": holders, **holder})
+
+
+def _shared_bitsets(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set, one bit per shingle that two or more hold. No other can be in an intersection."""
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    wanted = is_shared[shingle]
+    owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])[wanted]
+    word, bit = np.divmod((np.cumsum(is_shared) - 1)[shingle[wanted]], 64)
+    bitsets = np.zeros((len(sets), is_shared.sum() // 64 + 1), np.uint64)
+    np.bitwise_or.at(bitsets, (owners, word), np.uint64(1) << bit.astype(np.uint64))
+    return bitsets

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.components import connected_components, spanning_links
 from barwright.llm.corpus import ROW_KEY, id_of, join_rows, row_key, utf8
-from barwright.llm.minhash import SKETCH_SCHEMA, Similarity
+from barwright.llm.minhash import HOLDER_SCHEMA, SKETCH_SCHEMA, Similarity
 from barwright.operators.joins import broadcast_if_small
 from barwright.session import store
 
@@ -67,12 +67,9 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_documents: int)
     signatures = nodes.select("node", "signature")
     plausible = spanning_links(candidates, signatures, similarity.plausible_pairs, block_documents)
     suspects = _suspects(docs, nodes, candidates, connected_components(plausible))
-    verified = spanning_links(
-        suspects.select("group", "node", "weight", "centrality"),
-        suspects.select("node", "signature", "text"),
-        similarity.similar_pairs,
-        block_documents * SHINGLES_PER_DOCUMENT,
-    )
+    block_weight = block_documents * SHINGLES_PER_DOCUMENT
+    members, texts = _without_loners(suspects, similarity, block_weight), suspects.select("node", "signature", "text")
+    verified = spanning_links(members, texts, similarity.similar_pairs, block_weight)
 
     labelled = nodes.join(connected_components(verified).hint("merge"), "node", "left")
     grouped = labelled.where(F.isnotnull("component") | (F.col("copies") > 1))
@@ -125,3 +122,22 @@ def _suspects(docs: DataFrame, nodes: DataFrame, candidates: DataFrame, neighbou
     wanted = join_rows(docs.select("doc_id", "text"), members.select(*ROW_KEY), "left_semi")
     texts = wanted.select(*ROW_KEY, utf8("row.text").alias("text")).dropDuplicates(ROW_KEY)
     return store(members.join(texts.hint("merge"), ROW_KEY).drop(*ROW_KEY))
+
+
+def _without_loners(suspects: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The members of the neighbourhoods, less those of large ones that provably resemble no other enough.
+
+    Pages made from one template all look plausible to each other. But a node can share at most the shingles
+    that some other node holds, and counting those takes linear work where comparing them all would not.
+    """
+    members = suspects.select("group", "node", "weight", "centrality")
+    large = store(members.groupBy("group").agg(F.sum("weight").alias("total")).where(F.col("total") > block_weight))
+    if large.isEmpty():
+        return members
+    crowded = suspects.join(broadcast_if_small(large), "group").select("node", "text")
+    shingles = crowded.mapInArrow(similarity.shingle_holders, HOLDER_SCHEMA).groupBy("shingle")
+    counted = shingles.agg(F.sum("holders").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+    private = counted.where(F.col("holders") == 1).groupBy("node", "size").count()
+    (needed, out_of), size = similarity.ratio, F.col("size")
+    loners = private.where(out_of * (size - F.col("count")) < needed * size)
+    return store(members.join(loners.hint("merge"), "node", "left_anti"))
