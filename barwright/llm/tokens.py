@@ -33,11 +33,13 @@ from barwright.llm.arrays import text_slices
 from barwright.llm.corpus import utf8
 
 SLICE_BYTES = 2**22
-MEMO_ENTRIES = 600_000
-MEMO_WORD_CHARS = 64
+# What a task remembers at most: words, of what length, and pairs of tokens.
+MEMO_WORDS, MEMO_WORD_CHARS, MEMO_PAIRS = 1_000_000, 64, 2_000_000
 INDEX_SCHEMA = "doc_id BIGINT, n_bytes BIGINT, n_tokens BIGINT, prefix_steps BINARY, chars_within ARRAY<BIGINT>"
-# No token reaches from a visible character across a following space.
+# No token reaches from a visible character to a following space, or from a letter to what is none.
 WORD_BREAK = re.compile(r" (?<=\S )")
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+LEADING_LETTERS = re.compile(rf"[{LATIN_LETTERS}]++(?![^\x00-\x7F])")
 
 
 def prefix_token_index(docs: DataFrame, tokenizer_file: str, budgets: Sequence[int] = ()) -> DataFrame:
@@ -73,6 +75,10 @@ def _answer(question: Callable[[np.ndarray, int], int], prefix_steps: Column | s
     return F.arrow_udf(for_batch, "long")(prefix_steps, F.lit(number))
 
 
+def _differences(counts: list[int]) -> bytes:
+    return array("b", map(sub, counts[1:], counts)).tobytes()
+
+
 def _counts(steps: bytes) -> np.ndarray:
     return np.frombuffer(b"\0" + steps, np.int8).cumsum(dtype=np.int64)
 
@@ -114,17 +120,17 @@ def _index_texts(
 
 
 class _Memo(dict):
-    """Remembers the results of a function of one argument, and starts afresh when full."""
+    """Remembers the results of a function of a word, and starts afresh when full."""
 
-    def __init__(self, function: Callable) -> None:
+    def __init__(self, function: Callable[[str], bytes]) -> None:
         self.function = function
 
-    def __missing__(self, argument):
-        if len(self) >= MEMO_ENTRIES:
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= MEMO_WORDS:
             self.clear()
-        result = self.function(argument)
-        if len(argument) <= MEMO_WORD_CHARS:
-            self[argument] = result
+        result = self.function(word)
+        if len(word) <= MEMO_WORD_CHARS:
+            self[word] = result
         return result
 
 
@@ -135,16 +141,18 @@ class PrefixCounter:
         tokenizer = Tokenizer.from_str(definition)
         self._pieces = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
+        # Each token comes with what is known so far of the tokens that it can follow.
         self._vocabulary = ahocorasick.Automaton()
         for token in tokenizer.get_vocab(with_added_tokens=False):
-            self._vocabulary.add_word(token, token)
+            self._vocabulary.add_word(token, (token, len(token), {}))
         self._vocabulary.make_automaton()
+        self._pairs_tested = 0
+        self._symbols = {ord(char): self._pieces(char)[0][0] for char in f" {LATIN_LETTERS}"}
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
         # Without a reference cycle the memos are freed as soon as the task ends; its process lives on.
-        counter = weakref.proxy(self)
-        self._fits = _Memo(lambda neighbours: counter._is_own_encoding(neighbours))
-        self._spaced_word = _Memo(lambda word: counter._word_steps(" " + word))
+        self._spaced_word = _Memo(partial(PrefixCounter._spaced_word_steps, weakref.proxy(self)))
+        self._bare_word = _Memo(partial(PrefixCounter._word_steps, weakref.proxy(self)))
 
     def steps(self, text: str) -> bytes:
         """For each code point, by how much it changes the token count of the prefix, as a signed byte."""
@@ -157,6 +165,16 @@ class PrefixCounter:
         first, *others = WORD_BREAK.split(text[start:])
         return b"".join([*parts, self._word_steps(first), *map(self._spaced_word.__getitem__, others)])
 
+    def _spaced_word_steps(self, word: str) -> bytes:
+        """Most words are a run of Latin letters, which is one piece, and perhaps some punctuation after it."""
+        letters = LEADING_LETTERS.match(word)
+        if not letters:
+            return self._word_steps(" " + word)
+        if letters.end() < len(word):
+            return self._spaced_word[letters[0]] + self._bare_word[word[letters.end() :]]
+        piece = " " + word
+        return _differences(self._piece_counts(piece, piece.translate(self._symbols)))
+
     def _word_steps(self, word: str) -> bytes:
         """Tokens never span two of the pieces into which the tokenizer splits a text, so each has its own pass.
 
@@ -165,11 +183,7 @@ class PrefixCounter:
         """
         counts, recounts, previous_start = [0], {}, 0
         for symbols, (start, end) in self._pieces(word):
-            by_byte = self._piece_counts(symbols, counts[-1])
-            if len(symbols) == end - start:
-                counts += by_byte[1:]
-            else:
-                counts += [by_byte[size] for size in accumulate(len(char.encode()) for char in word[start:end])]
+            counts += self._piece_counts(word[start:end], symbols, counts[-1])[1:]
             if word[start] == "'" and end - start == 3:
                 recounts[start + 2] = counts[start] + self._total(word[start : start + 2])
             if start and word[start - 1 : start + 1].isspace():
@@ -177,22 +191,31 @@ class PrefixCounter:
             previous_start = start
         for length, count in recounts.items():
             counts[length] = count
-        return array("b", map(sub, counts[1:], counts)).tobytes()
+        return _differences(counts)
 
     def _total(self, text: str) -> int:
-        return sum(self._piece_counts(symbols, 0)[-1] for symbols, _ in self._pieces(text))
+        return sum(self._piece_counts(text[start:end], symbols)[-1] for symbols, (start, end) in self._pieces(text))
 
-    def _piece_counts(self, symbols: str, tokens_before: int) -> list[int]:
-        """The recurrence itself, over a piece written with one symbol per byte."""
-        last_tokens, counts, fits, settled = [""], [tokens_before], self._fits, -1
-        for last_symbol, token in self._vocabulary.iter(symbols):
+    def _piece_counts(self, piece: str, symbols: str, tokens_before: int = 0) -> list[int]:
+        """The counts of a piece's prefixes, by the recurrence over its ``symbols``, one for each byte."""
+        last_tokens, counts, settled = [""], [tokens_before], -1
+        for last_symbol, candidate in self._vocabulary.iter(symbols):
             if last_symbol > settled:
-                start = last_symbol + 1 - len(token)
-                if fits[last_tokens[start], token]:
+                token, length, can_follow = candidate
+                before = last_tokens[-length]
+                if (fits := can_follow.get(before)) is None:
+                    fits = can_follow[before] = self._are_own_encoding(before, token)
+                if fits:
                     last_tokens.append(token)
-                    counts.append(counts[start] + 1)
+                    counts.append(counts[-length] + 1)
                     settled = last_symbol
-        return counts
-
-    def _is_own_encoding(self, neighbours: tuple[str, str]) -> bool:
+        if len(symbols) == len(piece):
+            return counts
+        return [counts[size] for size in accumulate(map(len, map(str.encode, piece)), initial=0)]
+
+    def _are_own_encoding(self, *neighbours: str) -> bool:
+        self._pairs_tested += 1
+        if self._pairs_tested % MEMO_PAIRS == 0:
+            for _, _, can_follow in self._vocabulary.values():
+                can_follow.clear()
         return [token.value for token in self._merge("".join(neighbours))] == [token for token in neighbours if token]
