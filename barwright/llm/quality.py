@@ -115,22 +115,29 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _with_twin(entries: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The ``entries`` whose key another has too. Each starts with its key, so sorting makes those neighbours."""
+
+    def twins(in_order: Column, keys: Column) -> Column:
+        return F.filter(in_order, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1)))
+
+    return _let(F.sort_array(entries), lambda found: _let(F.transform(found, key_of), lambda keys: twins(found, keys)))
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows, each followed by its position, makes equal ones neighbours in n log n steps."""
+    """Windows are sorted as a hash and a position packed in a long. Those with equal hashes are compared as text."""
 
-    def covered(entries: Column, windows: Column) -> Column:
-        repeated = F.filter(
-            entries, lambda _, i: (windows[i] == F.get(windows, i - 1)) | (windows[i] == F.get(windows, i + 1))
-        )
-        starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32).bitwiseOR(at)
 
-    def windows_of(entries: Column) -> Column:
-        return F.transform(entries, lambda entry: F.substring_index(entry, " ", 3))
+    def spelled(entry: Column) -> Column:
+        at = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string"))
 
-    openers = F.slice(words, 1, F.size(words) - 2)
-    placed = F.transform(openers, lambda word, i: F.concat_ws(" ", word, words[i + 1], words[i + 2], i.cast("string")))
-    return _let(F.sort_array(placed), lambda entries: _let(windows_of(entries), lambda found: covered(entries, found)))
+    suspects = _with_twin(F.transform(F.slice(words, 1, F.size(words) - 2), hashed), lambda key: F.shiftright(key, 32))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda entry: F.substring_index(entry, " ", 3))
+    starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def _fails_base() -> Column:
