@@ -30,6 +30,8 @@ from barwright.llm.arrays import hashed_words, ranges, run_starts, sequence_hash
 # Stand-ins for the hashes of the two tokens that no text can spell.
 BEGIN, END = 1, 2
 SLICE_BYTES = 2**23
+# Linux allows a process about 65,000 mappings.
+MAX_MAPPED_FILES = 50_000
 VALUES = {"grams": ("count", "frequency"), "contexts": ("total", "ones", "twos", "more")}
 BLOCK_SCHEMA = "kind STRING, length BIGINT, shard INT, size BIGINT, block BINARY"
 BLOCK_FIELDS = pa.schema({"kind": "string", "length": "int64", "shard": "int32", "size": "int64", "block": "binary"})
@@ -150,6 +152,8 @@ class MappedTables:
         """The sorted keys of a shard and its value columns; nothing if no key fell into it."""
         name = f"{kind}-{length}-{number}.arrow"
         if name in self._files and name not in self._mapped:
+            if len(self._mapped) >= MAX_MAPPED_FILES:
+                self._mapped.popitem()
             with pa.memory_map(f"{self._folder}/{name}") as file:
                 self._mapped[name] = [column.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
         return self._mapped.get(name, [])
