@@ -11,11 +11,12 @@ from barwright.functions import clock
 from barwright.functions.measures import MEASURES
 from barwright.operators.bars import BAR_KEY, first_arrivals, pick_rows, within_rolling_window
 from barwright.operators.grid import align, by_lane, each_minute, grid_days, grid_time
-from barwright.operators.ordered import with_row_numbers
+from barwright.operators.ordered import with_balanced_chunks, with_row_numbers
 from barwright.plans.extraction.segments import LAST_DATE
 from barwright.sources.tables import read_table
 
 AFTER_ALL_DAYS = 2**62
+MAX_ODD_TIMES_PER_DAY = 1_000_000
 
 
 def rolling_window(spark: SparkSession, data_dir: str, *, as_of: date = LAST_DATE, years: int = 5) -> DataFrame:
@@ -30,9 +31,15 @@ def dedup_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     The first row wins as a whole, even if a later one is more complete. A pair's undated rows count
     as one time, which sorts last.
     """
-    winners = pick_rows(read_table(spark, data_dir, "vendor_bars"), BAR_KEY, ["bar_id"], ["bar_id", *MEASURES])
+    raw = read_table(spark, data_dir, "vendor_bars")
+    winners = pick_rows(raw, BAR_KEY, ["bar_id"], ["bar_id", *MEASURES])
     by_day = winners.withColumn("day", F.coalesce(clock.day_number("ts"), F.lit(AFTER_ALL_DAYS)))
-    numbered = with_row_numbers(by_day, ["pair"], "day", "ts")
+    # Only times off the whole minute can make a day too large for one task. Then a sort cuts the chunks.
+    odd_times = raw.where(clock.phase("ts") != 0).groupBy("pair", clock.day_number("ts")).count()
+    if odd_times.where(F.col("count") > MAX_ODD_TIMES_PER_DAY).isEmpty():
+        numbered = with_row_numbers(by_day, ["pair"], "day", "ts")
+    else:
+        numbered = with_row_numbers(with_balanced_chunks(by_day, ["pair"], ["day", "ts"]), ["pair"], "chunk", "serial")
     return numbered.select("pair", "row_no", "ts", "bar_id", *MEASURES, "copies")
 
 
