@@ -31,7 +31,7 @@ def _publish_profiled_csvs(spark: SparkSession, data_dir: str, files: Deliverabl
     """Write the vendor's bars as final CSVs, and return the profile and ``stem`` of each as it is stored."""
     files.write_bars(continuous_bars(first_arrivals(read_table(spark, data_dir, "vendor_bars"))))
     first, last = (F.substring_index(name, "T", 1) for name in ("first_timestamp", "last_timestamp"))
-    return materialize(files.profile().withColumn("stem", delivery_stem("pair", first, last)))
+    return materialize(files.profile().drop("null_cells").withColumn("stem", delivery_stem("pair", first, last)))
 
 
 def publish_final_csvs(bars: DataFrame, files: Deliverables, *, fill: bool = True) -> DataFrame:
