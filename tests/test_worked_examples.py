@@ -2,7 +2,6 @@
 
 import json
 import math
-from datetime import date
 from operator import itemgetter
 
 import pytest
@@ -11,6 +10,7 @@ from barwright.plans.audit.files import audit_deliverable_files
 from barwright.plans.audit.metadata import read_metadata
 from barwright.plans.audit.repair import repair_delivered_bars
 from barwright.plans.audit.rows import delivered_row_defects, gap_list_consistency
+from barwright.plans.cleaning import steps
 from barwright.plans.cleaning.consolidation import consolidate_sources
 from barwright.plans.cleaning.continuous import fill_from_prior_close, fill_with_limit
 from barwright.plans.cleaning.steps import align_to_grid, dedup_timestamps, minute_grid
@@ -29,36 +29,17 @@ from barwright.plans.research.backtest import crossover_backtest, max_drawdown
 from barwright.plans.research.correlations import return_correlations
 from barwright.plans.research.exits import ExitRule, stop_target_outcomes
 from barwright.plans.research.indicators import exponential_indicators
+from tests.examples import DELIVERY, STEM, at, delivered, series, stored_file
 from tests.files import texts
 from tests.tables import MINUTE, bar, quote, records, segment_tables, tuples, utc
 
-DELIVERY = {"pair": "AAABBB", "from_date": date(2024, 1, 5), "to_date": date(2024, 1, 8)}
-STEM = "AAABBB_1m_UTC_2024-01-05_2024-01-08"
 
-
-def at(minute):
-    """A time counted from the start of a Monday."""
-    return utc("2024-01-08 00:00") + minute * MINUTE
-
-
-def series(closes, pair="AAABBB", start=0):
-    return [bar(at(start + step), close, pair) for step, close in enumerate(closes)]
-
-
-def delivered(*rows):
-    """The lines of delivery 1, each given as a time text and the cells in which it differs from a sound one."""
-    sound = {**bar(None), "delivery_id": 1, "missing_bar": False}
-    return [{**sound, "line_no": n, "ts_text": text, **changes} for n, (text, changes) in enumerate(rows, start=1)]
-
-
-def stored_file(suffix, content, delivery_id=1):
-    return {"delivery_id": delivery_id, "file_name": STEM + suffix, "size_bytes": 1, "content": content}
-
-
-def test_the_first_arrival_wins_and_undated_rows_come_last(spark, tables):
-    data = tables(vendor_bars=[bar(None), bar(at(1), None), bar(at(1), 2.0), bar(at(0), 3.0), bar(None)])
+@pytest.mark.parametrize("most_odd_times", [0, steps.MAX_ODD_TIMES_PER_DAY])
+def test_the_first_arrival_wins_and_undated_rows_come_last(spark, tables, monkeypatch, most_odd_times):
+    monkeypatch.setattr(steps, "MAX_ODD_TIMES_PER_DAY", most_odd_times)
+    data = tables(vendor_bars=[bar(None), bar(at(1), None), bar(at(1), 2.0), bar(at(0.5), 3.0), bar(None)])
     found = dedup_timestamps(spark, data).select("row_no", "ts", "bar_id", "close", "copies")
-    assert tuples(found, "row_no") == [(1, at(0), 4, 3.0, 1), (2, at(1), 2, None, 2), (3, None, 1, 1.0, 2)]
+    assert tuples(found, "row_no") == [(1, at(0.5), 4, 3.0, 1), (2, at(1), 2, None, 2), (3, None, 1, 1.0, 2)]
 
 
 def test_the_grid_keeps_the_phase_of_its_first_bar(spark, tables):
