@@ -85,6 +85,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 def _hash_lines(min_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, SLICE_BYTES):
+        # Repeated rows share a bitmap, so they need to be hashed only once.
+        rows = rows.take(np.unique(columns_of(rows, *ROW_KEY), axis=1, return_index=True)[1])
         digests, places = [], []
         for row, text in enumerate(rows["text"].to_pylist()):
             lines = text.lower().split(b"\n")
