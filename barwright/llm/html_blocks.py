@@ -39,8 +39,8 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 
 WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as has-sidebar or tag-social describe the page, not the element.
-DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Names that say nothing of the element: has-sidebar and tag-social describe the page, and x9ad4 is generated.
+IGNORED_NAME = re.compile(r"\b(?:(?:has|with|no|tag|category)[-_]\S*|[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*)")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # How sure it is that an element is furniture. A likely one is cleared if it holds the article's headline.
@@ -93,7 +93,7 @@ def _is_block(tag: str) -> bool:
 
 
 def _name_words(names: str) -> list[str]:
-    return [word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", names))]
+    return [word.lower() for word in NAME_WORD.findall(IGNORED_NAME.sub("", names))]
 
 
 def read_blocks(html: str) -> list[Block]:

@@ -65,10 +65,11 @@ def test_only_the_article_is_left(layout):
         ('<p>1 < 2.</p><![odd]><p>Cut off.</p><a href="', "1 < 2. Cut off."),
         ("<p>&#" + "9" * 5000 + ";</p>", "�"),
         (f'<nav>{MENU}</nav><div class="ad">{NOTICE}</div><article></article><footer>{LEGAL}</footer>', ""),
+        ('<div class="ad3f"><p>Text.</p></div><div class="ad3">Buy, buy, buy!</div>', "Text."),
         (MENU, ""),
         ("plain text", "plain text"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_text_is_decoded_and_spaced_like_in_a_browser(page, text):
     assert main_text(page) == text
