@@ -42,6 +42,10 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._root)
 
+    def size(self) -> int:
+        """The number of bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the small file that sorts last among those matching ``pattern``, if any."""
         matches = self._matches(pattern)
