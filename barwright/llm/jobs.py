@@ -92,7 +92,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) ->
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     model = train_model(docs.where(~held_out), order)
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    train_tokens = F.lit(model.smoothing.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )

@@ -1,16 +1,17 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) for scoring documents.
+"""Training a Kneser-Ney language model on documents, and scoring documents with it.
 
-Tokens are the words of a text, with A to Z in lower case, and one end mark; a null text is empty. Every
-n-gram of the training texts is kept. The lowest order is interpolated with a uniform distribution over the
-vocabulary and one unknown word, so that every text has a finite score.
+Every n-gram of the training texts is kept. Workers map the model's tables into memory and score without a
+shuffle. Only if the tables are too large for one machine do the texts' keys travel to the shards instead.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass
+from functools import cache, lru_cache, partial
+from itertools import product
 from urllib.parse import quote
 
 import numpy as np
@@ -19,112 +20,76 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import sequence_hash, starts_of, text_slices
+from barwright.llm.arrays import text_slices
 from barwright.llm.corpus import utf8
-from barwright.llm.ngram_tables import MappedTables, TableWriter, token_windows
-from barwright.session import scratch_folder
+from barwright.llm.kneser_ney import SCORE_SCHEMA, KneserNey, estimate_discounts
+from barwright.llm.ngram_tables import (
+    BLOCK_FIELDS,
+    BLOCK_SCHEMA,
+    Shard,
+    ShardFiles,
+    TableWriter,
+    find,
+    packed,
+    shard_ranges,
+    token_windows,
+    unpacked,
+)
+from barwright.session import scratch_folder, store
 from barwright.sources.filesystem import Folder
 
 MANIFEST = "model.json"
 TEXT_BYTES_PER_SHARD = 2**24
 SLICE_BYTES = 2**22
-# The discounts of the counts 0, 1, 2 and more, where the training texts are too few to estimate them.
-FALLBACK_DISCOUNTS = [0.0, 0.5, 1.0, 1.5]
+MAX_MAPPED_BYTES = 16 * 2**30
 TALLY_SCHEMA = "length BIGINT, capped_count BIGINT, grams BIGINT, count BIGINT, frequency BIGINT"
-SCORE_SCHEMA = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
+ROUTED_SCHEMA = f"{BLOCK_SCHEMA}, part BIGINT"
+ROUTED_FIELDS = BLOCK_FIELDS.append(pa.field("part", pa.int64()))
 
 
 @dataclass(frozen=True)
-class KneserNey:
-    """A trained model: a few numbers, and the ``folder`` with its tables.
-
-    Workers map the tables where they lie if the folder is ``mounted`` on every machine. Otherwise Spark
-    copies them to each executor's disk once.
-    """
+class LanguageModel:
+    """A trained model. Unless its ``folder`` is ``mounted`` on every machine, Spark copies it to those that map it."""
 
     folder: str
     mounted: bool
-    order: int
-    shards: int
-    n_tokens: int = 0
-    n_types: int = 0
-    discounts: Sequence[Sequence[float]] = ()
-    empty_context: Sequence[int] = ()
-
-    def score(self, docs: DataFrame) -> DataFrame:
+    smoothing: KneserNey
+
+    def score(self, docs: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
-        ``score`` is the log10 probability of the ``text``. ``base_score`` is that of an add-one unigram model,
-        for comparison, and ``n_known`` counts the tokens seen in training. Nothing is shuffled.
+        ``score`` is the log10 probability of the ``text``, with null read as empty. ``base_score`` is that of an
+        add-one unigram model, for comparison, and ``n_known`` counts the tokens seen in training. The result is
+        the same whether or not the model is within ``max_mapped_bytes``.
         """
         texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-        scores = texts.mapInArrow(self._score_slices, SCORE_SCHEMA)
+        scores = self._mapped(texts) if self.smoothing.n_bytes <= max_mapped_bytes else self._routed(texts)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
-    def _tables(self) -> MappedTables:
-        name = self.folder.rpartition("/")[2]
-        return MappedTables(self.folder.removeprefix("file:") if self.mounted else SparkFiles.get(name), self.shards)
-
-    def with_statistics(self, spark: SparkSession) -> KneserNey:
-        """Estimate each order's discounts from its numbers of n-grams with a count of 1, 2, 3 and 4."""
-        tallies = spark.range(self.shards).mapInArrow(self._tally_shards, TALLY_SCHEMA)
-        sums = np.zeros((3, self.order, 6), np.int64)
-        for length, capped_count, *totals in tallies.groupBy(tallies.columns[:2]).sum(*tallies.columns[2:]).collect():
-            sums[:, length - 1, capped_count] = totals
-        grams, counts, frequencies = sums.tolist()
-        return replace(
-            self,
-            n_tokens=sum(frequencies[0]),
-            n_types=sum(grams[0]),
-            discounts=[_discounts(by_count) for by_count in grams],
-            empty_context=[sum(counts[0]), grams[0][1], grams[0][2], sum(grams[0][3:])],
-        )
-
-    def _tally_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = self._tables()
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            for length in range(1, self.order + 1):
-                if columns := tables.shard("grams", length, number):
-                    count, frequency = columns[1], columns[2] if length == 1 else None
-                    capped = np.minimum(count, 5).astype(np.intp)
-                    weights = {"grams": None, "count": count, "frequency": frequency}
-                    sums = {name: np.bincount(capped, each, 6).astype(np.int64) for name, each in weights.items()}
-                    yield pa.record_batch({"length": [length] * 6, "capped_count": np.arange(6), **sums})
-
-    def _score_slices(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = self._tables()
-        for rows in text_slices(batches, SLICE_BYTES):
-            words, n_tokens = token_windows(rows["text"].to_pylist(), self.order)
-            count, frequency = tables.lookup("grams", 1, words[-1])
-            chance = self._interpolate(1, count, self.empty_context, 1 / (self.n_types + 1))
-            for length in range(2, self.order + 1):
-                (count,) = tables.lookup("grams", length, sequence_hash(words[-length:]))
-                context = tables.lookup("contexts", length, sequence_hash(words[-length:-1]))
-                chance = self._interpolate(length, count, context, chance)
-            per_token = {
-                "n_known": (frequency > 0).astype(np.int64),
-                "base_score": np.log10((frequency + 1) / (self.n_tokens + self.n_types + 1)),
-                "score": np.log10(chance),
-            }
-            sums = {name: np.add.reduceat(values, starts_of(n_tokens)) for name, values in per_token.items()}
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": n_tokens, **sums})
-
-    def _interpolate(self, length: int, count: np.ndarray, context: Sequence, lower: np.ndarray | float) -> np.ndarray:
-        """Give what the discounts take from a context to the order below. An unseen context leaves all to it."""
-        total, ones, twos, more = context
-        discount = np.array(self.discounts[length - 1])
-        freed = discount[1] * ones + discount[2] * twos + discount[3] * more
-        own = count - discount[np.minimum(count, 3).astype(np.intp)]
-        return np.where(total > 0, (own + freed * lower) / np.maximum(total, 1), lower)
+    def _mapped(self, texts: DataFrame) -> DataFrame:
+        if not self.mounted:
+            texts.sparkSession.sparkContext.addFile(quote(self.folder, safe="/:@"), recursive=True)
+        return texts.mapInArrow(partial(_score_mapped, self.smoothing, self.folder, self.mounted), SCORE_SCHEMA)
+
+    def _routed(self, texts: DataFrame) -> DataFrame:
+        """Each part of the texts asks the shards for its distinct keys, and is scored on the excerpts it gets back."""
+        smoothing = self.smoothing
+        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_parts(texts, SLICE_BYTES)))
+        parts = store(texts.withColumn("part", part))
+        requests = parts.groupBy("part").applyInArrow(lambda rows: _requests(smoothing, rows), ROUTED_SCHEMA)
+        by_shard = requests.repartitionById(smoothing.shards, "number").sortWithinPartitions(*Shard._fields)
+        excerpts = by_shard.mapInArrow(partial(_excerpts, self.folder), ROUTED_SCHEMA)
+        answered = parts.groupBy("part").cogroup(excerpts.groupBy("part"))
+        return answered.applyInArrow(lambda rows, blocks: _score_on_excerpts(smoothing, rows, blocks), SCORE_SCHEMA)
 
 
 def train_model(
     docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = TEXT_BYTES_PER_SHARD
-) -> KneserNey:
+) -> LanguageModel:
     """Count every row's ``text`` into a new ``folder``, by default one that lasts as long as the application.
 
-    There is a shard for every ``shard_bytes`` of text, which bounds the memory of a task. Repeated rows count
-    each time. A model of no rows knows only the unknown word, and gives every text a score of 0.
+    There is a shard for every ``shard_bytes`` of text, which bounds the memory of a task. A null text is empty,
+    and repeated rows count each time. A model of no rows knows only the unknown word, and scores every text 0.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -134,35 +99,84 @@ def train_model(
         raise FileExistsError(f"{home.path} is not empty")
     home.create("_STARTED", "")
     texts = docs.select(utf8("text").alias("text"))
-    shards = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / shard_bytes)
+    shards = _parts(texts, shard_bytes)
     TableWriter(home.path, order, shards).count(texts)
 
-    model = _opened(spark, home, None, order=order, shards=shards).with_statistics(spark)
-    numbers = {name: value for name, value in asdict(model).items() if name not in ("folder", "mounted")}
-    home.create(MANIFEST, json.dumps(numbers))
-    return model
-
-
-def load_model(spark: SparkSession, folder: str, mounted: bool | None = None) -> KneserNey:
+    tallies = spark.range(shards).mapInArrow(partial(_tally_shards, home.path, order), TALLY_SCHEMA)
+    sums = np.zeros((3, order, 6), np.int64)
+    for length, capped_count, *totals in tallies.groupBy(tallies.columns[:2]).sum(*tallies.columns[2:]).collect():
+        sums[:, length - 1, capped_count] = totals
+    grams, counts, frequencies = sums.tolist()
+    smoothing = KneserNey(
+        order,
+        shards,
+        n_bytes=home.size(),
+        n_tokens=sum(frequencies[0]),
+        n_types=sum(grams[0]),
+        discounts=[estimate_discounts(by_count) for by_count in grams],
+        empty_context=[sum(counts[0]), grams[0][1], grams[0][2], sum(grams[0][3:])],
+    )
+    home.create(MANIFEST, json.dumps(asdict(smoothing)))
+    return load_model(spark, home.path)
+
+
+def load_model(spark: SparkSession, folder: str, mounted: bool | None = None) -> LanguageModel:
     """The model that :func:`train_model` left in ``folder``. By default a ``file:`` path is taken to be mounted."""
     home = Folder(spark, folder)
     manifest = home.read_last(MANIFEST)
     if manifest is None:
         raise FileNotFoundError(f"{home.path} holds no finished model")
-    return _opened(spark, home, mounted, **json.loads(manifest))
-
-
-def _opened(spark: SparkSession, home: Folder, mounted: bool | None, **numbers) -> KneserNey:
-    model = KneserNey(home.path, home.path.startswith("file:") if mounted is None else mounted, **numbers)
-    if not model.mounted:
-        spark.sparkContext.addFile(quote(home.path, safe="/:@"), recursive=True)
-    return model
-
-
-def _discounts(grams_by_count: Sequence[int]) -> list[float]:
-    n = grams_by_count
-    if not all(n[1:5]):
-        return FALLBACK_DISCOUNTS
-    base = n[1] / (n[1] + 2 * n[2])
-    estimates = [count - (count + 1) * base * n[count + 1] / n[count] for count in (1, 2, 3)]
-    return [0.0, *estimates] if min(estimates) > 0 else FALLBACK_DISCOUNTS
+    mounted = home.path.startswith("file:") if mounted is None else mounted
+    return LanguageModel(home.path, mounted, KneserNey(**json.loads(manifest)))
+
+
+def _parts(texts: DataFrame, bytes_each: int) -> int:
+    return math.ceil((texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / bytes_each)
+
+
+def _tally_shards(folder: str, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard and order, the n-grams with a count of 1, 2, 3, 4 or more, and the sums of their values."""
+    files, numbers = ShardFiles(folder), [number for batch in batches for number in batch["id"].to_pylist()]
+    for length, number in product(range(1, order + 1), numbers):
+        if columns := files.read(Shard("grams", length, number)):
+            weights = {"grams": None, "count": columns[1], "frequency": columns[2] if length == 1 else None}
+            capped = np.minimum(columns[1], 5).astype(np.intp)
+            sums = {name: np.bincount(capped, each, 6).astype(np.int64) for name, each in weights.items()}
+            yield pa.record_batch({"length": [length] * 6, "capped_count": np.arange(6), **sums})
+
+
+def _score_mapped(
+    smoothing: KneserNey, folder: str, mounted: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    read = cache(ShardFiles(folder if mounted else f"file:{SparkFiles.get(folder.rpartition('/')[2])}").read)
+    return (smoothing.score(rows, read) for rows in text_slices(batches, SLICE_BYTES))
+
+
+def _requests(smoothing: KneserNey, rows: pa.Table) -> pa.Table:
+    words, _ = token_windows(rows["text"].to_pylist(), smoothing.order)
+    blocks = []
+    for kind, length, keys in smoothing.wanted_keys(words):
+        wanted = np.unique(keys)
+        for number, some in shard_ranges(wanted, smoothing.shards):
+            blocks.append({**packed(Shard(kind, length, number), wanted[None, some]), "part": rows["part"][0].as_py()})
+    return pa.Table.from_pylist(blocks, ROUTED_FIELDS)
+
+
+def _excerpts(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    read = lru_cache(maxsize=1)(ShardFiles(folder).read)
+    for requests in batches:
+        blocks = []
+        for request in requests.to_pylist():
+            shard, (wanted,) = unpacked(request)
+            if columns := read(shard):
+                places, present = find(columns[0], wanted)
+                if present.any():
+                    entries = np.array([column[places[present]] for column in columns], np.uint64)
+                    blocks.append({**packed(shard, entries), "part": request["part"]})
+        yield pa.RecordBatch.from_pylist(blocks, ROUTED_FIELDS)
+
+
+def _score_on_excerpts(smoothing: KneserNey, rows: pa.Table, blocks: pa.Table) -> pa.Table:
+    excerpts = dict(map(unpacked, blocks.to_pylist()))
+    slices = text_slices(rows.to_batches(), SLICE_BYTES)
+    return pa.Table.from_batches(smoothing.score(some, lambda shard: excerpts.get(shard, [])) for some in slices)

@@ -1,4 +1,4 @@
-"""Counting n-grams in Spark into sorted hash arrays, and looking them up through memory maps.
+"""Counting n-grams in Spark into sorted hash arrays, and looking them up.
 
 There are two tables per order ``k``, each cut into shards by ranges of its 64-bit key:
 
@@ -13,16 +13,16 @@ own hash, a frequent word or phrase weighs no more than a rare one.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame
 
 from barwright.llm.arrays import hashed_words, ranges, run_starts, sequence_hash, starts_of, text_slices
@@ -30,11 +30,23 @@ from barwright.llm.arrays import hashed_words, ranges, run_starts, sequence_hash
 # Stand-ins for the hashes of the two tokens that no text can spell.
 BEGIN, END = 1, 2
 SLICE_BYTES = 2**23
-# Linux allows a process about 65,000 mappings.
-MAX_MAPPED_FILES = 50_000
 VALUES = {"grams": ("count", "frequency"), "contexts": ("total", "ones", "twos", "more")}
-BLOCK_SCHEMA = "kind STRING, length BIGINT, shard INT, size BIGINT, block BINARY"
-BLOCK_FIELDS = pa.schema({"kind": "string", "length": "int64", "shard": "int32", "size": "int64", "block": "binary"})
+BLOCK_SCHEMA = "kind STRING, length INT, number INT, height INT, width INT, data BINARY"
+BLOCK_FIELDS = pa.schema(
+    {"kind": "string", **dict.fromkeys(["length", "number", "height", "width"], "int32"), "data": "binary"}
+)
+
+
+class Shard(NamedTuple):
+    """Names one shard of one table."""
+
+    kind: str
+    length: int
+    number: int
+
+
+# Gives a shard's sorted keys and its value columns, or nothing if it has no key.
+ShardReader = Callable[[Shard], Sequence[np.ndarray]]
 
 
 def token_windows(texts: Sequence[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -51,29 +63,73 @@ def token_windows(texts: Sequence[bytes], order: int) -> tuple[list[np.ndarray],
     return [padded[tokens - back] for back in reversed(range(order))], n_words + 1
 
 
-def _stored_values(kind: str, length: int) -> Sequence[str]:
-    """Longer n-grams carry their frequency only to pass it down to the words."""
-    return VALUES[kind][:1] if kind == "grams" and length > 1 else VALUES[kind]
-
-
-def _shard_ranges(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+def shard_ranges(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """The number of each shard that some of the keys fall in, and which keys do."""
     numbers = ((sorted_keys >> 32) * np.uint64(shards)) >> 32
     starts = run_starts(numbers)
     return zip(numbers[starts].tolist(), map(slice, starts, [*starts[1:], None]))
 
 
-def _summed(words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of the distinct word sequences, and a matrix of their words above their summed values."""
-    keys = sequence_hash(words)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    firsts = order[starts]
-    matrix = np.empty((len(words) + len(values), len(starts)), np.uint64)
-    for row, column in zip(matrix, words):
-        row[:] = column[firsts]
-    for row, column in zip(matrix[len(words) :], values):
-        row[:] = np.add.reduceat(column[order], starts, dtype=np.uint64)
-    return keys[firsts], matrix
+def packed(shard: Shard, matrix: np.ndarray) -> dict:
+    """A row of :data:`BLOCK_FIELDS` that carries a matrix of 64-bit numbers to or from a shard."""
+    data = pa.Codec("zstd", compression_level=3).compress(matrix.tobytes(), asbytes=True)
+    return {**shard._asdict(), "height": matrix.shape[0], "width": matrix.shape[1], "data": data}
+
+
+def unpacked(block: dict) -> tuple[Shard, np.ndarray]:
+    """Undo :func:`packed`."""
+    data = pa.decompress(block["data"], 8 * block["height"] * block["width"], "zstd", asbytes=True)
+    return Shard(*map(block.get, Shard._fields)), np.frombuffer(data, np.uint64).reshape(block["height"], -1)
+
+
+def find(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each ``wanted`` key would be among the sorted ``stored`` ones, and whether it is there."""
+    places = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
+    return places, stored[places] == wanted
+
+
+def look_up(read: ShardReader, shards: int, kind: str, length: int, keys: np.ndarray) -> np.ndarray:
+    """A table's values for ``keys``: one row per value column and one column per key, 0 where it is absent."""
+    wanted, repeats = np.unique(keys, return_inverse=True)
+    found = np.zeros((len(_stored_values(kind, length)), len(wanted)))
+    for number, part in shard_ranges(wanted, shards):
+        if len(columns := read(Shard(kind, length, number))):
+            places, present = find(columns[0], wanted[part])
+            found[:, part] = [column[places] * present for column in columns[1:]]
+    return found.take(repeats, axis=1)
+
+
+class ShardFiles:
+    """The shards in a folder, as uncompressed Arrow files.
+
+    Those on a local or mounted disk are mapped into memory, so the processes of a machine share their pages.
+    """
+
+    def __init__(self, uri: str) -> None:
+        files, self._folder = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
+        self._files = LocalFileSystem(use_mmap=True) if isinstance(files, LocalFileSystem) else files
+        if files.get_file_info(self._folder).type != FileType.Directory:
+            raise FileNotFoundError(f"this machine can't see {uri}")
+
+    def _path(self, shard: Shard) -> str:
+        return f"{self._folder}/{shard.kind}-{shard.length}-{shard.number}.arrow"
+
+    def read(self, shard: Shard) -> list[np.ndarray]:
+        """This folder's :data:`ShardReader`."""
+        if not self._files.get_file_info(self._path(shard)).is_file:
+            return []
+        with self._files.open_input_file(self._path(shard)) as file:
+            return [column.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+
+    def write(self, shard: Shard, keys: np.ndarray, values: np.ndarray) -> None:
+        """Store a shard. It appears whole or not at all, and a repeated task writes the same bytes again."""
+        columns = zip(_stored_values(shard.kind, shard.length), values)
+        narrow = {name: numbers.astype(np.min_scalar_type(numbers.max())) for name, numbers in columns}
+        entries = pa.record_batch({"key": keys, **narrow})
+        draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
+        with self._files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, entries.schema) as writer:
+            writer.write(entries)
+        self._files.move(draft, self._path(shard))
 
 
 @dataclass(frozen=True)
@@ -88,7 +144,7 @@ class TableWriter:
         """Count the binary column ``text``. Each order takes one shuffle, and is derived from the one above."""
         blocks = texts.mapInArrow(self._count_slices, BLOCK_SCHEMA)
         for _ in range(self.order):
-            shards = blocks.repartitionById(self.shards, "shard").groupBy("kind", "length", "shard")
+            shards = blocks.repartitionById(self.shards, "number").groupBy(*Shard._fields)
             blocks = shards.applyInArrow(lambda rows: self._merge(rows), BLOCK_SCHEMA)
         blocks.write.format("noop").mode("append").save()
 
@@ -100,21 +156,17 @@ class TableWriter:
 
     def _blocks(self, kind: str, length: int, words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[dict]:
         keys, matrix = _summed(words, values)
-        codec = pa.Codec("zstd", compression_level=3)
-        blocks = []
-        for shard, entries in _shard_ranges(keys, self.shards):
-            plain = matrix[:, entries].tobytes()
-            block = codec.compress(plain, asbytes=True)
-            blocks.append({"kind": kind, "length": length, "shard": shard, "size": len(plain), "block": block})
-        return blocks
+        parts = shard_ranges(keys, self.shards)
+        return [packed(Shard(kind, length, number), matrix[:, part]) for number, part in parts]
 
     def _merge(self, blocks: pa.Table) -> pa.Table:
         """Sum and write one shard. For n-grams, return what they add to their contexts and to the order below."""
-        kind, length, shard = (blocks[name][0].as_py() for name in ("kind", "length", "shard"))
+        kind, length, _ = shard = Shard(*(blocks[name][0].as_py() for name in Shard._fields))
         n_words = length if kind == "grams" else 1
-        keys, matrix = _summed(*np.split(_unpacked(blocks, n_words + len(VALUES[kind])), [n_words]))
+        matrix = np.hstack([unpacked(block)[1] for block in blocks.to_pylist()])
+        keys, matrix = _summed(*np.split(matrix, [n_words]))
         words, values = np.split(matrix, [n_words])
-        self._write(f"{kind}-{length}-{shard}.arrow", keys, dict(zip(_stored_values(kind, length), values)))
+        ShardFiles(self.folder).write(shard, keys, values)
         if n_words == 1:
             return BLOCK_FIELDS.empty_table()
         count, frequency = values
@@ -123,49 +175,21 @@ class TableWriter:
         suffixes = self._blocks("grams", length - 1, words[1:], [count > 0, frequency])
         return pa.Table.from_pylist(contexts + suffixes, BLOCK_FIELDS)
 
-    def _write(self, name: str, keys: np.ndarray, values: dict[str, np.ndarray]) -> None:
-        """A file appears whole or not at all, and a repeated task writes the same bytes again."""
-        narrow = {column: numbers.astype(np.min_scalar_type(numbers.max())) for column, numbers in values.items()}
-        entries = pa.record_batch({"key": keys, **narrow})
-        files, folder = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.folder), safe="/:@"))
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, entries.schema) as writer:
-            writer.write(entries)
-        files.move(draft, f"{folder}/{name}")
-
-
-def _unpacked(blocks: pa.Table, n_rows: int) -> np.ndarray:
-    pairs = zip(blocks["block"], blocks["size"].to_pylist())
-    plain = (pa.decompress(block.as_buffer(), size, "zstd", asbytes=True) for block, size in pairs)
-    return np.hstack([np.frombuffer(data, np.uint64).reshape(n_rows, -1) for data in plain])
-
-
-class MappedTables:
-    """Looks keys up in the tables of a local ``folder``. Processes on one machine share the mapped pages."""
-
-    def __init__(self, folder: str, shards: int) -> None:
-        self._folder, self._shards = folder, shards
-        self._files = set(os.listdir(folder))
-        self._mapped: dict[str, list[np.ndarray]] = {}
-
-    def shard(self, kind: str, length: int, number: int) -> list[np.ndarray]:
-        """The sorted keys of a shard and its value columns; nothing if no key fell into it."""
-        name = f"{kind}-{length}-{number}.arrow"
-        if name in self._files and name not in self._mapped:
-            if len(self._mapped) >= MAX_MAPPED_FILES:
-                self._mapped.popitem()
-            with pa.memory_map(f"{self._folder}/{name}") as file:
-                self._mapped[name] = [column.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
-        return self._mapped.get(name, [])
-
-    def lookup(self, kind: str, length: int, keys: np.ndarray) -> np.ndarray:
-        """One row per value column and one column per key, 0 where the key is absent."""
-        wanted, places = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(_stored_values(kind, length)), len(wanted)))
-        for number, part in _shard_ranges(wanted, self._shards):
-            if columns := self.shard(kind, length, number):
-                stored, *values = columns
-                nearest = np.minimum(np.searchsorted(stored, wanted[part]), len(stored) - 1)
-                present = stored[nearest] == wanted[part]
-                found[:, part] = [column[nearest] * present for column in values]
-        return found.take(places, axis=1)
+
+def _stored_values(kind: str, length: int) -> Sequence[str]:
+    """Longer n-grams carry their frequency only to pass it down to the words."""
+    return VALUES[kind][:1] if kind == "grams" and length > 1 else VALUES[kind]
+
+
+def _summed(words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the distinct word sequences, and a matrix of their words above their summed values."""
+    keys = sequence_hash(words)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    firsts = order[starts]
+    matrix = np.empty((len(words) + len(values), len(starts)), np.uint64)
+    for row, column in zip(matrix, words):
+        row[:] = column[firsts]
+    for row, column in zip(matrix[len(words) :], values):
+        row[:] = np.add.reduceat(column[order], starts, dtype=np.uint64)
+    return keys[firsts], matrix

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from barwright.llm import language_model
 from barwright.llm.jobs import language_model_scores
 from barwright.llm.language_model import load_model, train_model
 from tests.compare import assert_same_rows
@@ -72,13 +73,16 @@ def test_the_plain_model_is_a_distribution():
 
 
 @pytest.mark.parametrize("order", [1, 3, 5])
-def test_scores_over_many_shards_equal_the_plain_model(spark, order):
+def test_mapped_and_routed_scores_over_many_shards_equal_the_plain_model(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 5000)
     training = [*zipf_texts(1, 300), *ODD_TEXTS, *["the same text again"] * 300, "w1 w2 " * 20_000]
     scored = [*zipf_texts(2, 30), *training[:30], *ODD_TEXTS, "never seen </s>"]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in training])).repartition(3)
     model = train_model(docs, order, shard_bytes=30_000)
-    found = model.score(with_clashing_columns(documents(spark, enumerate(scored))))
-    assert scores_of(records(found, "doc_id")) == list(PlainModel(training, order).scores(scored))
+    expected = list(PlainModel(training, order).scores(scored))
+    for max_mapped_bytes in (model.smoothing.n_bytes, 0):
+        found = model.score(with_clashing_columns(documents(spark, enumerate(scored))), max_mapped_bytes)
+        assert scores_of(records(found, "doc_id")) == expected
 
 
 def test_sample_documents_are_scored_right_and_held_out_ones_beat_the_baseline(spark, sample_dir):
@@ -105,5 +109,7 @@ def test_a_saved_model_scores_alike_when_it_is_copied_to_the_executors(spark, ou
 
 def test_a_model_of_an_empty_table_knows_nothing(spark):
     model = train_model(documents(spark, []))
-    assert tuples(model.score(documents(spark, [(None, "two words")] * 2))) == [(None, 3, 0, 0.0, 0.0, 1.0)] * 2
-    assert tuples(model.score(documents(spark, []))) == []
+    for max_mapped_bytes in (model.smoothing.n_bytes, 0):
+        found = model.score(documents(spark, [(None, "two words")] * 2), max_mapped_bytes)
+        assert tuples(found) == [(None, 3, 0, 0.0, 0.0, 1.0)] * 2
+        assert tuples(model.score(documents(spark, []), max_mapped_bytes)) == []
