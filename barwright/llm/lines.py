@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import columns_of, run_start_of_rows, text_slices
-from barwright.llm.corpus import ROW_KEY, id_of, join_rows, row_key, utf8
+from barwright.llm.corpus import ROW_KEY, WORD, id_of, join_rows, row_key, utf8
+from barwright.operators.columns import with_columns_once
 from barwright.session import shuffle_width, store
 
 MIN_CHARS = 10
@@ -77,10 +78,15 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """All rows and columns of ``docs``, with the shared lines gone from ``text``."""
-    edited = apply_bitmaps(docs, keep_bitmaps(docs, min_chars))
-    return edited.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
+def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, *, keep_emptied: bool = True) -> DataFrame:
+    """``docs`` with all its columns, and the shared lines gone from ``text``.
+
+    Without ``keep_emptied``, a row goes too if it has lost lines and no word is left.
+    """
+    edited = with_columns_once(apply_bitmaps(docs, keep_bitmaps(docs, min_chars)), text=F.col("kept_text"))
+    if not keep_emptied:
+        edited = edited.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+    return edited.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _hash_lines(min_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,8 +27,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line to the first document that has it, and recount ``n_chars``. Every row stays."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Leave each shared line to its first document, drop those that lose every word, and recount ``n_chars``."""
+    return drop_shared_lines(docs, keep_emptied=False).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

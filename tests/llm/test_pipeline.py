@@ -24,8 +24,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(n, prose(random, random.randint(80, 300)) + FOOTER, ["a", "b", None][n % 3]) for n in range(90)]
     clean += [(90, prose(random, 30_000), "a"), (None, prose(random, 99), "b")]
     junk = [(100, prose(random, 99).replace(" ", "### "), "a"), *enumerate(ODD_TEXTS, start=101)]
-    near_copy, repeat = (200, "Reprint: " + clean[5][1], "b"), clean[7]
-    docs = with_clashing_columns(documents(spark, [*clean, *junk, near_copy, repeat]))
+    near_copy, copy, repeat = (200, "Reprint: " + clean[5][1], "b"), (201, clean[6][1], "b"), clean[7]
+    docs = with_clashing_columns(documents(spark, [*clean, *junk, near_copy, copy, repeat]))
     folder = write_input(spark, tmp_path, docs, [(n, 1, 0) for n in range(80)] + [(100, 0, None)])
 
     results, rows = {}, docs
@@ -35,7 +35,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         results[name] = records(rows, "doc_id")
     ids = {name: Counter(row["doc_id"] for row in found) for name, found in results.items()}
 
-    assert ids["quality_rules"] == ids["line_dedup"] == Counter(row[0] for row in [*clean, near_copy, repeat])
+    assert ids["quality_rules"] == Counter(row[0] for row in [*clean, near_copy, copy, repeat])
+    assert ids["line_dedup"] == Counter(row[0] for row in [*clean, near_copy, repeat])
     assert [row["doc_id"] for row in results["line_dedup"] if FOOTER in row["text"]] == [0]
     assert all(row["n_chars"] == len(row["text"]) for row in results["line_dedup"])
     assert ids["near_dedup"] == Counter(row[0] for row in clean)
