@@ -1,4 +1,4 @@
-"""Near-duplicate components equal those of comparing all pairs."""
+"""Near-duplicate components equal those of comparing all pairs. The texts and their edits are made up."""
 
 import math
 from itertools import combinations, pairwise
