@@ -121,7 +121,7 @@ def test_validation_finds_damaged_files_and_a_rerun_mends_them(spark, tables, ou
         lines = text.splitlines(keepends=True)
         return "".join([*lines[:2], lines[3], lines[2], *lines[4:]])
 
-    # The file to damage, how, and the checks that must then fail besides that of the content.
+    # Made-up damage: to which file, how, and the checks that must then fail besides that of the content.
     damages = {
         "BLANKS": ("bars", lambda text: text.replace(",1.0,", ",,", 1), []),
         "COLUMN": ("bars", lambda text: text.replace("high,low", "low,high"), ["columns_ok"]),

@@ -1,4 +1,4 @@
-"""Small cases whose results were worked out by hand, with rows on either side of each boundary."""
+"""Small made-up cases whose results were worked out by hand, with rows on either side of each boundary."""
 
 import json
 import math

@@ -1,4 +1,4 @@
-"""Profiles, quality reports and research series on small cases whose results were worked out by hand."""
+"""Profiles, quality reports and research series on small made-up cases whose results were worked out by hand."""
 
 import json
 import math
