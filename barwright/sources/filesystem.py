@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RENAME_THREADS = 16
-RENAMES_AT_ONCE = 10_000
+RENAME_THREADS = 8
 
 
 class Folder:
@@ -79,13 +77,11 @@ class Folder:
 def rename_files(renames: DataFrame, root: str) -> None:
     """Give each file below ``root``, identified by its full ``path``, its ``new_name`` in the same folder.
 
-    Like the commit of the job that wrote them, this is one call to the file system per file, with Spark's
+    Like the commit of the job that wrote them, this holds one name and makes one call per file, with Spark's
     own connectors and credentials. Several calls are under way at a time.
     """
     folder = Folder(renames.sparkSession, root)
     name = F.substr("path", F.lit(len(folder.path) + 2))
-    moves = renames.select(name, F.concat(F.regexp_replace(name, "[^/]+$", ""), "new_name")).hint("rebalance")
-    pending = moves.toLocalIterator()
+    moves = renames.select(name, F.concat(F.regexp_replace(name, "[^/]+$", ""), "new_name")).collect()
     with ThreadPoolExecutor(RENAME_THREADS) as pool:
-        while some := list(islice(pending, RENAMES_AT_ONCE)):
-            list(pool.map(folder.rename, *zip(*some)))
+        list(pool.map(lambda move: folder.rename(*move), moves))
