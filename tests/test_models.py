@@ -111,6 +111,14 @@ def test_each_of_a_few_distinct_hours_gets_its_own_regime(spark, tables, highs):
     assert [row["regime"] for row in found] == [sorted(set(highs)).index(high) for high in highs]
 
 
+def test_a_loose_clustering_is_reported(spark, tables, monkeypatch):
+    monkeypatch.setattr("barwright.plans.models.regimes.MAX_STARTS", 1)
+    corners = [(n_bars, high) for n_bars in (10, 20) for high in (1.1, 1.2)]
+    rows = [bar(START + (60 * h + m) * MINUTE, high=high) for h, (n, high) in enumerate(corners) for m in range(n)]
+    with pytest.warns(UserWarning, match="of the variance is unexplained"):
+        market_regimes(spark, tables(vendor_bars=rows), regimes=2)
+
+
 def test_every_bar_gets_a_finite_anomaly_score(spark, any_dir):
     found = bar_anomaly_scores(spark, any_dir).toArrow()
     keys = ["bar_id", "pair", "ts"]
