@@ -36,6 +36,9 @@ FURNITURE_WORDS = frozenset(
 )
 HEADER_WORDS = frozenset("header masthead".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
+LAYOUT_WORDS = frozenset("layout page main content wrap".split())
+# A page with no more text than this outside its furniture may have its article inside.
+STRAY_CHARS = 80
 
 WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -49,7 +52,10 @@ CONTENT, LIKELY, CERTAIN = range(3)
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """An element with its class or id as ``name``. ``block`` is the nearest block element around it."""
+    """An element with its class or id as ``name``.
+
+    ``block`` is the nearest block element around it, and ``opens_with`` the tag of the first one inside it.
+    """
 
     tag: str
     name: str = ""
@@ -59,13 +65,19 @@ class Element:
     in_link: bool = False
     in_article: bool = False
     in_main: bool = False
-    holds_blocks: bool = False
+    opens_with: str = ""
 
     @property
     def own_block(self) -> Element:
         """The block to which text directly inside this element belongs."""
         return self if self.block is None or _is_block(self.tag) else self.block
 
+    @property
+    def is_box(self) -> bool:
+        """Whether the element may serve the layout. A section does if it is named and outside the landmarks."""
+        in_landmark = self.in_article or self.in_main
+        return self.tag in BOXES or (self.tag == "section" and self.name != "" and not in_landmark)
+
     @property
     def is_named_article(self) -> bool:
         """Whether the element's name says that it holds an article."""
@@ -131,13 +143,25 @@ def _clear_wrappers(reader: _Reader, furniture: dict[Element | None, int]) -> bo
     for tag in ("main", "h1"):
         if best := min((each for each in landmarks if each.tag == tag), key=furniture.get, default=None):
             wrappers += [element for element in best.lineage() if element.furniture]
-    if not landmarks and all(furniture[element] for _, element, text in reader.nodes if text.strip()):
-        wrappers += [each for each in reader.elements if each.tag == "form" and each.parent is reader.elements[0]]
+    if not landmarks:
+        free_chars = sum(len(text.strip()) for _, element, text in reader.nodes if not furniture[element])
+        if not free_chars:
+            wrappers += [each for each in reader.elements if each.tag == "form" and each.parent is reader.elements[0]]
+        if free_chars <= STRAY_CHARS:
+            wrappers += _layout_around_article(reader.elements, furniture)
     for element in wrappers:
         element.furniture = CONTENT
     return bool(wrappers)
 
 
+def _layout_around_article(elements: list[Element], furniture: dict[Element | None, int]) -> list[Element]:
+    """The forms, and boxes with names like ``layout-sidebar``, around the first element marked as an article."""
+    unmarked = (each for each in elements if not each.furniture and furniture[each] < CERTAIN)
+    article = next((each for each in unmarked if each.tag == "article" or each.is_named_article), elements[0])
+    around = (each for each in article.lineage() if each.furniture)
+    return [each for each in around if each.tag == "form" or LAYOUT_WORDS.intersection(_name_words(each.name))]
+
+
 def _furniture_level(tag: str, attributes: dict[str, str], parent: Element) -> int:
     if tag in FURNITURE_TAGS:
         return CERTAIN
@@ -149,7 +173,7 @@ def _furniture_level(tag: str, attributes: dict[str, str], parent: Element) -> i
         # The id of a heading is usually its title.
         anchor = "" if tag in HEADINGS else attributes.get("id", "")
         words.update(_name_words(f"{attributes.get('class', '')} {anchor}"))
-    if words & HEADER_WORDS and not (parent.in_article or words & ARTICLE_WORDS):
+    if words & HEADER_WORDS and not (parent.in_article or parent.is_named_article or words & ARTICLE_WORDS):
         return LIKELY if parent.in_main else CERTAIN
     return LIKELY if words & FURNITURE_WORDS or (tag == "article" and parent.in_article) else CONTENT
 
@@ -170,7 +194,8 @@ class _Reader(HTMLParser):
             self._stretch += 1
             while (inner := self._current.own_block.tag) == "p" or inner in HEADINGS or inner in ENDED_BY.get(tag, ()):
                 self.handle_endtag(inner)
-            self._current.own_block.holds_blocks = True
+            holder = self._current.own_block
+            holder.opens_with = holder.opens_with or tag
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID or tag in ("html", "head", "body"):

@@ -4,7 +4,8 @@ Blocks with the same path of tags from the root play the same part in a page, an
 long, punctuated text. For each page:
 
 1. Text length and punctuation are summed per path, and turned into a ratio each.
-2. The ratios are fused into a score, which is raised inside ``article`` or ``main`` and beside the headline.
+2. The ratios are fused into a score. It is lowered in threads of signed entries, such as comments, and raised
+   inside ``article`` or ``main`` and beside the headline.
 3. Scores are smoothed along the tree of paths, so that headings, lists and captions share in the score of
    the paragraphs around them.
 4. The blocks of all paths that come near the best score are the main text, unless they are mostly links.
@@ -23,27 +24,37 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import text_slices
 from barwright.llm.corpus import utf8
-from barwright.llm.html_blocks import BOXES, HEADINGS, Block, Element, read_blocks
+from barwright.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 
 THRESHOLD = 0.5
-PUNCTUATION = ".,;:!?。、，；：！？"
+SENTENCE_ENDS = ".!?。！？"
+PUNCTUATION = SENTENCE_ENDS + ",;:、，；："
 LANDMARK_BONUS = 8
+# What the text beside a headline gains, by the headline's tag.
+HEADLINE_BONUS = {"h1": 8, "h2": 3}
+# An entry of a thread opens with a byline of at most so many characters, and keeps this share of its score.
+BYLINE_CHARS, IN_THREAD = 60, 0.25
+ENTRY_TAGS, TITLES, SUBHEADINGS = {"div", "li", "article"}, {"h1", "h2", "h3"}, HEADINGS - {"h1"}
 # The share of a score that leaves a layout box, and that enters one. Other elements let all of it pass,
 # and so does a box beside the headline on the way out.
 OUT_OF_BOX, INTO_BOX = 0.25, 0.7
-# Nameless boxes down to this depth lay out the page, so each is a path of its own.
+# Nameless boxes down to this depth lay out the page, so each is a path of its own. Deeper ones are told
+# apart by the tag they open with.
 LAYOUT_DEPTH = 3
 SLICE_BYTES = 2**22
 
 
 @dataclass(eq=False, repr=False)
 class _Path:
-    """A node in the tree of tag paths, with one of its elements and all its blocks."""
+    """A node in the tree of tag paths, with one of its elements, its blocks, and the first block in each element."""
 
     example: Element
     parent: _Path | None = None
     depth: int = 0
     blocks: list[Block] = field(default_factory=list)
+    openers: list[Block] = field(default_factory=list)
+    in_thread: bool = False
+    shut_out: bool = False
     beside_headline: bool = False
     in_story: bool = False
     is_box: bool = False
@@ -52,6 +63,9 @@ class _Path:
     def is_mostly_links(self) -> bool:
         return 2 * sum(block.link_chars for block in self.blocks) > sum(len(block.text) for block in self.blocks)
 
+    def recurs_with_byline(self) -> bool:
+        return self.example.tag in ENTRY_TAGS and len(self.openers) > 1 and all(map(_is_byline, self.openers))
+
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For each row of ``pages``: ``page_id``, ``url``, the :func:`main_text` of ``html`` as ``text``, ``n_chars``.
@@ -68,6 +82,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     blocks = read_blocks(html)
     paths = _paths(blocks)
     _fuse_ratios(paths)
+    _discount_threads(paths)
     headline = _headline(paths)
     _favour_landmarks(paths, headline)
     _smooth(paths)
@@ -79,7 +94,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         reach = OUT_OF_BOX * INTO_BOX if path is headline and not path.is_mostly_links() else 1
         return path.score >= least * reach and (is_prose or not path.is_mostly_links())
 
-    chosen = {block.element for path in paths if is_content(path) for block in path.blocks}
+    chosen = {block.element for path in paths if is_content(path) and not path.shut_out for block in path.blocks}
     return " ".join(block.text for block in blocks if block.element in chosen)
 
 
@@ -101,17 +116,18 @@ def _paths(blocks: list[Block]) -> list[_Path]:
             parent = path_of[element.block]
             depth = parent.depth + 1 if parent else 0
             is_outer = (depth <= LAYOUT_DEPTH or element.tag == "td") and not element.in_article
-            lays_out = is_outer and element.holds_blocks
-            name = (element.name or (element if lays_out else "")) if element.tag in BOXES else ""
+            lays_out = is_outer and element.opens_with and not _is_signature(block)
+            name = (element.name or (element if lays_out else element.opens_with)) if element.is_box else ""
             if (step := (parent, element.tag, name)) not in steps:
                 steps[step] = _Path(element, parent, depth)
             path_of[element] = steps[step]
+            steps[step].openers.append(block)
         path_of[block.element].blocks.append(block)
     return list(steps.values())
 
 
 def _landmarks(path: _Path) -> int:
-    return path.example.in_article + path.example.in_main + path.beside_headline
+    return path.example.in_article + path.example.in_main
 
 
 def _fuse_ratios(paths: list[_Path]) -> None:
@@ -120,7 +136,7 @@ def _fuse_ratios(paths: list[_Path]) -> None:
         elements = {block.element for block in path.blocks}
         holders = {element.block for element in elements}
         # A box that recurs with text of its own inside one element serves as a paragraph.
-        path.is_box = path.example.tag in BOXES and len(elements) == len(holders)
+        path.is_box = path.example.is_box and len(elements) == len(holders)
         if path.blocks:
             text = "".join(block.text for block in path.blocks)
             length_ratio = (len(text) - sum(block.link_chars for block in path.blocks)) / len(holders)
@@ -128,12 +144,57 @@ def _fuse_ratios(paths: list[_Path]) -> None:
             path.score = length_ratio * math.sqrt(1 + punctuation_ratio)
 
 
+def _discount_threads(paths: list[_Path]) -> None:
+    """Lower the scores inside an element that recurs, each time with a byline above its text.
+
+    If a part of every byline is a link, as to its author, the entries are comments for certain. They are then
+    shut out, and so is a box that holds nothing else but a heading.
+    """
+    with_text = _holders(path for path in paths if not all(map(_is_byline, path.blocks)))
+    with_title = _holders(path for path in paths if path.example.tag in ("h1", "h2", "main"))
+    entries = {path for path in with_text - with_title if path.recurs_with_byline()}
+    for path in paths[1:]:
+        path.in_thread = path.parent in entries or path.parent.in_thread
+        is_signed = path in entries and all(map(_is_signature, path.openers))
+        path.shut_out = is_signed or path.parent.shut_out
+    others = [path for path in paths if path.blocks and not path.shut_out and path.example.tag not in SUBHEADINGS]
+    threads = {path.parent for path in entries if path.shut_out} - _holders(others) - {*others, *paths[:1]}
+    for path in paths[1:]:
+        path.shut_out = path.shut_out or path in threads or path.parent.shut_out
+        path.score *= 0 if path.shut_out else IN_THREAD if path.in_thread else 1
+
+
+def _is_byline(block: Block) -> bool:
+    return len(block.text) <= BYLINE_CHARS and block.text[-1] not in SENTENCE_ENDS and block.element.tag not in TITLES
+
+
+def _is_signature(block: Block) -> bool:
+    return 0 < block.link_chars < len(block.text) and _is_byline(block)
+
+
+def _holders(paths: Iterable[_Path]) -> set[_Path]:
+    """All paths above these."""
+    found: set[_Path] = set()
+    for path in paths:
+        while (path := path.parent) and path not in found:
+            found.add(path)
+    return found
+
+
 def _headline(paths: list[_Path]) -> _Path | None:
-    """The ``h1`` of the article rather than of the site: one inside a landmark, or else with most text beside it."""
+    """The heading of the article rather than of the site: one inside a landmark, or else with most text beside it.
+
+    It is an ``h1`` if the page has one that isn't a link. Otherwise it may also be an ``h2`` that opens a box
+    with a good part of the text.
+    """
     totals = {path: path.score for path in paths}
+    least = THRESHOLD * max(totals.values(), default=0)
     for path in reversed(paths[1:]):
         totals[path.parent] += totals[path]
-    candidates = (path for path in paths if path.example.tag == "h1")
+    candidates = [path for path in paths if path.example.tag == "h1"]
+    if all(path.is_mostly_links() for path in candidates):
+        opening = (path for path in paths if path.example.tag == "h2" and path.parent.openers == path.blocks[:1])
+        candidates += [path for path in opening if totals[path.parent] >= least]
     return max(candidates, key=lambda path: (_landmarks(path), path.depth > 1, totals[path.parent]), default=None)
 
 
@@ -150,6 +211,7 @@ def _favour_landmarks(paths: list[_Path], headline: _Path | None) -> None:
         path.is_box &= not path.in_story
         if path is not headline or path.example.in_article:
             path.score *= LANDMARK_BONUS ** _landmarks(path)
+            path.score *= HEADLINE_BONUS[headline.example.tag] if path.beside_headline else 1
 
 
 def _smooth(paths: list[_Path]) -> None:

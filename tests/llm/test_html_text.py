@@ -11,6 +11,7 @@ from barwright.llm.corpus import SCHEMAS
 from barwright.llm.html_text import extract_main_text, main_text
 from barwright.llm.jobs import page_main_text
 from barwright.sources.tables import small_table
+from tests.llm.made_up_pages import STYLES, page_and_article
 from tests.llm.samples import stored_rows, with_clashing_columns
 from tests.tables import tuples
 
@@ -22,6 +23,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{name}">All about {name}</a></li>' for n
 NOTICE = "We use cookies, as everyone does. By reading on, you agree."
 REMARK = "<p>I was there, and it was far worse than this report says. Who pays for it?</p>"
 LEGAL = "Copyright, all rights reserved."
+SIGNED_REMARKS = f'<div><div><a href="/user">reader</a> 3 May</div>{REMARK * 3}</div>' * 5
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Daily</h1>{MENU}</header><div role="dialog">{NOTICE}</div><main><article>
@@ -44,6 +46,15 @@ LAYOUTS = {
         <div><h2>Relief</h2></div><p>Yes.</p><div><p>{SECOND}</p></div></div><div>{REMARK}</div></div>""",
     "line breaks": f"""<div class="a">{NOTICE}</div><div class="b"><b>Flood</b><br>{FIRST}<br><br>Relief<br>Yes.<br>
         {SECOND}</div><div class="c">{LEGAL}</div>""",
+    "named sections": f"""<section class="a"><p>{NOTICE}</p></section><section class="b"><h1>Flood</h1>{PARAGRAPHS}
+        </section><section class="c"><p>{LEGAL}</p></section>""",
+    "header of a post": f"""<header>{MENU}</header><div class="post"><header><h1>Flood</h1></header>{PARAGRAPHS}""",
+    "wrapper named like furniture": f"""<div class="layout-sidebar"><div class="post"><h2>Flood</h2>{PARAGRAPHS}</div>
+        <div class="sidebar">{REMARK}</div></div><div>{LEGAL}</div>""",
+    "thread in the article": f"<article><h1>Flood</h1>{PARAGRAPHS}<section><h3>Views</h3>{SIGNED_REMARKS}</section>",
+    "long thread below": f"<div><div><h1>Flood</h1></div><div>{PARAGRAPHS}</div></div><div>{SIGNED_REMARKS}</div>",
+    "comments as articles": f"""<div><h1>Flood</h1>{PARAGRAPHS}</div>
+        <div>{f"<article><div>reader, 3 May</div>{REMARK * 2}</article>" * 3}</div>""",
 }
 
 
@@ -68,13 +79,22 @@ def test_only_the_article_is_left(layout):
         ('<div class="ad3f"><p>Text.</p></div><div class="ad3">Buy, buy, buy!</div>', "Text."),
         (MENU, ""),
         ("plain text", "plain text"),
+        ("<article><p>How.</p>" + "<div><b>Step</b><p>Stir it.</p></div>" * 2, "How. Step Stir it. Step Stir it."),
+        (f"<div>{PARAGRAPHS}</div><div><h2>About</h2><p>{NOTICE}</p></div>", ARTICLE.removeprefix("Flood ")),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_text_is_decoded_and_spaced_like_in_a_browser(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nearly_all_pages_in_random_layouts_give_exactly_their_article(style):
+    pages = [page_and_article(seed, style) for seed in range(1000, 1300)]
+    exact = sum(main_text(page) == article for page, article in pages)
+    assert exact >= len(pages) * (1 if style in ("semantic", "named") else 0.9)
+
+
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(LAYOUTS.values())) + [*"<>&#;![-'\"/ x", "<![", "&#x"])))
 def test_any_soup_of_tags_gives_trimmed_text(parts):
