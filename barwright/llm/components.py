@@ -27,25 +27,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``node`` and ``other``. In each round every node takes its smallest
     neighbour as its parent. Links to a parent move on to the grandparent, and other links move to
     the parents of their ends. The links never get more, and a path halves with each round.
+
+    Parents are found by an aggregation and joined back, so the links of one node never have to meet in one task.
     """
-    edges = _with_parents(links.select("node", "other", F.lit(True).alias("moved")))
-    while not edges.where("moved").isEmpty():
+    edges, parents = _edges_and_parents(links.select("node", "other", F.lit(True).alias("moved")))
+    while not parents.where("moved").isEmpty():
+        own = parents.select("node", "parent").hint("merge")
+        others = parents.select(F.col("node").alias("other"), F.col("parent").alias("next")).hint("merge")
         to_parent = F.col("other") == F.col("parent")
-        parents = edges.where(to_parent).select(F.col("node").alias("other"), F.col("parent").alias("next"))
-        moved = edges.join(parents.hint("merge"), "other", "left").select(
+        ends = edges.join(own, "node").join(others, "other", "left")
+        moved = ends.select(
             F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("node"),
             F.coalesce("next", "other").alias("other"),
             (~to_parent | F.isnotnull("next")).alias("moved"),
         )
-        edges = _with_parents(moved)
+        edges, parents = _edges_and_parents(moved)
     ends = edges.select(F.explode(F.array("node", "other")).alias("node"), F.col("other").alias("component"))
     return ends.distinct()
 
 
-def _with_parents(links: DataFrame) -> DataFrame:
+def _edges_and_parents(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     downward = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")]
-    edges = links.where(F.col("node") != F.col("other")).groupBy(*downward).agg(F.max("moved").alias("moved"))
-    return store(edges.withColumn("parent", F.min("other").over(Window.partitionBy("node"))))
+    edges = store(links.where(F.col("node") != F.col("other")).groupBy(*downward).agg(F.max("moved").alias("moved")))
+    return edges, store(edges.groupBy("node").agg(F.min("other").alias("parent"), F.max("moved").alias("moved")))
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, block_weight: int) -> DataFrame:
