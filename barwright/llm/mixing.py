@@ -24,6 +24,8 @@ HASH_BITS = 60
 # The low bits that each histogram ignores. Two of 4,096 buckets leave a 16-millionth of a source for the last.
 HISTOGRAM_SHIFTS = (48, 36, 0)
 QUOTA = ["source_key", "budget"]
+# Repeated rows on a threshold are counted off in chunks of at most 2 to this power.
+TIE_CHUNK_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,10 @@ class Mix:
 
 
 def source_thresholds(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFrame:
-    """For each ``source`` and ``budget``: ``source_size``, ``target``, whole ``epochs`` and the hash ``threshold``."""
+    """For each ``source`` and ``budget``: ``source_size``, ``target``, whole ``epochs`` and the hash ``threshold``.
+
+    Where repeated rows lie right on the threshold, ``from_ties`` tells how many tokens are wanted of them.
+    """
     return _thresholds(store(_sized(docs, mix, size).drop("row")), mix).drop("source_key")
 
 
@@ -59,8 +64,9 @@ def mix_counts(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFra
     ``budget``. ``size`` defaults to the number of words, and null or less than 0 counts as 0. A row of
     size 0 isn't taken. Null is a source like any other.
 
-    The hash is of id and text, so reruns agree however the rows are partitioned, and repeated rows share
-    one fate. A source misses its target by at most half the size of one document with its repeats.
+    The hash is of id and text, so reruns agree however the rows are partitioned. Repeated rows share one
+    fate unless they lie on the threshold, where as many are taken as the target needs. So a source misses
+    its target by at most half the size of one row.
     """
     sized = store(_sized(docs, mix, size).select("row.doc_id", "source_key", "size", "hash"))
     rows = _with_copies(sized, _thresholds(sized, mix))
@@ -119,7 +125,8 @@ def _targets(sizes: DataFrame, mix: Mix) -> DataFrame:
 
 def _thresholds(sized: DataFrame, mix: Mix) -> DataFrame:
     def histogram(rows: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
-        return rows.groupBy(*keys, F.shiftright("hash", shift).alias("bucket")).agg(F.sum("size").alias("tokens"))
+        buckets = rows.groupBy(*keys, F.shiftright("hash", shift).alias("bucket"))
+        return buckets.agg(F.sum("size").alias("tokens"), F.count("*").alias("n_rows"))
 
     coarse = store(histogram(sized, ["source_key"], HISTOGRAM_SHIFTS[0]))
     targets = _targets(coarse.groupBy("source_key").agg(F.sum("tokens").alias("source_size")), mix)
@@ -132,19 +139,35 @@ def _thresholds(sized: DataFrame, mix: Mix) -> DataFrame:
         inside = rows.join(broadcast_if_small(boundaries), ["source_key", "bucket"]).drop("bucket")
         boundaries = _boundary_buckets(histogram(inside, [*QUOTA, "wanted"], shift))
 
-    nearer_with_it = (2 * F.col("wanted") >= F.col("tokens")).cast("long")
-    cuts = boundaries.select(*QUOTA, (F.col("bucket") + nearer_with_it).alias("threshold"))
+    is_tie = F.col("n_rows") > 1
+    threshold = F.col("bucket") + (~is_tie & (2 * F.col("wanted") >= F.col("tokens"))).cast("long")
+    cuts = boundaries.select(*QUOTA, threshold.alias("threshold"), F.when(is_tie, F.col("wanted")).alias("from_ties"))
     return store(quotas.drop("wanted").join(cuts, QUOTA, "left").fillna({"threshold": 0}))
 
 
 def _boundary_buckets(histogram: DataFrame) -> DataFrame:
     """The bucket in which the running total reaches the tokens ``wanted``, and how many are wanted from it."""
     before = F.sum("tokens").over(Window.partitionBy(*QUOTA).orderBy("bucket")) - F.col("tokens")
-    buckets = histogram.select(*QUOTA, "bucket", "tokens", (F.col("wanted") - before).alias("wanted"))
+    buckets = histogram.select(*QUOTA, "bucket", "tokens", "n_rows", (F.col("wanted") - before).alias("wanted"))
     return store(buckets.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("tokens"))))
 
 
 def _with_copies(sized: DataFrame, thresholds: DataFrame) -> DataFrame:
-    copies = F.col("epochs") + (F.col("hash") < F.col("threshold")).cast("long")
     rows = sized.join(broadcast_if_small(thresholds), "source_key")
+    rows = rows.withColumn("once_more", F.col("hash") < F.col("threshold"))
+    if not thresholds.where(F.isnotnull("from_ties")).isEmpty():
+        tied = (F.col("hash") == F.col("threshold")) & F.isnotnull("from_ties")
+        rows = rows.where(~tied).unionByName(_count_off(rows.where(tied)))
+    copies = F.col("epochs") + F.col("once_more").cast("long")
     return rows.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
+
+
+def _count_off(tied: DataFrame) -> DataFrame:
+    """Take rows ``once_more`` up to the tokens ``from_ties``. They are alike in id, text and source, so any will do."""
+    numbered = store(tied.withColumn("serial", F.monotonically_increasing_id()))
+    numbered, chunk = numbered.withColumn("chunk", F.shiftright("serial", TIE_CHUNK_BITS)), [*QUOTA, "chunk"]
+    totals = numbered.groupBy(*chunk).agg(F.sum("size").alias("tokens"))
+    before = F.sum("tokens").over(Window.partitionBy(*QUOTA).orderBy("chunk")) - F.col("tokens")
+    rows = numbered.join(totals.select(*chunk, before.alias("before")).hint("merge"), chunk)
+    middle = F.col("before") + F.sum("size").over(Window.partitionBy(*chunk).orderBy("serial")) - F.col("size") / 2
+    return store(rows.withColumn("once_more", middle <= F.col("from_ties")).select(*tied.columns))

@@ -77,6 +77,15 @@ def test_crowded_buckets_are_refined_and_smaller_budgets_nest_in_larger_ones(spa
     assert by_budget.where(F.col("mixes.copies") != F.sort_array("mixes.copies")).isEmpty()
 
 
+def test_a_flood_of_repeated_rows_on_the_threshold_is_taken_in_part(spark):
+    doc_id = F.when(F.col("id") < 1000, F.col("id")).alias("doc_id")
+    docs = spark.range(0, 60_000, 1, 2).select(doc_id, F.lit("w w").alias("text"), F.lit(None).alias("source"))
+    docs = with_clashing_columns(docs.withColumn("source", F.col("source").cast("string")))
+    counts = mix_counts(docs, Mix([1], budgets=(0.4, 1.5))).groupBy("budget").agg(F.count("*"), F.sum("taken"))
+    assert tuples(counts, "budget") == [(0.4, 60_000, 48_000), (1.5, 60_000, 180_000)]
+    assert mix_documents(docs, TRAINING_MIX).count() == 90_000
+
+
 def test_unnamed_sources_get_nothing_even_if_the_budget_cannot_be_met(spark):
     docs = documents(spark, [(1, "abc", "books"), (2, "abcde", None), (3, "abcdefg", "spam")])
     found = source_thresholds(docs, Mix({"books": 5, None: 1}, budgets=(9,), max_epochs=3), F.col("n_chars"))
