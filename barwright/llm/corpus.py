@@ -52,8 +52,12 @@ def row_key() -> list[Column]:
 
     ``doc_key`` orders documents by id, those without one last.
     """
-    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID_KEY))
-    return [doc_key.alias("doc_key"), F.xxhash64("text").alias("text_key")]
+    return [doc_key_of("doc_id").alias("doc_key"), F.xxhash64("text").alias("text_key")]
+
+
+def doc_key_of(doc_id: str) -> Column:
+    """The ``doc_key`` for a column of ids."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_ID_KEY))
 
 
 def id_of(doc_key: Column | str) -> Column:

@@ -15,10 +15,11 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.corpus import each_copy, in_runs, word_count
+from barwright.llm.corpus import ROW_KEY, WORD, doc_key_of, each_copy, in_runs, row_key, word_count
+from barwright.operators.columns import with_columns_once
 from barwright.session import shuffle_width, store
 
 PIECE_COLUMNS = ["doc_id", "copy", "start", "n_tokens", "source", "cluster"]
@@ -58,6 +59,34 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     return pack(sized, packing)
 
 
+def sequence_texts(pieces: DataFrame, docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """The sequences that :func:`pack_documents` laid out as ``pieces`` for these ``docs`` and this ``packing``.
+
+    Returns one row per ``bin_id`` with its ``n_tokens``, the ``text`` of its words joined by one space, and in
+    ``doc_ids`` and ``offsets`` where each document begins, for an attention mask. Texts are cut before they are
+    shuffled, so that no piece carries the rest of its document along. Wordless documents appear nowhere.
+    """
+    worded = docs.select(*row_key(), "text")
+    worded = with_columns_once(worded, words=F.regexp_extract_all("text", F.lit(WORD), 0)).drop("text")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(packing.capacity))
+
+    def cut(start: Column) -> Column:
+        text = F.concat_ws(" ", F.slice("words", start + 1, packing.capacity))
+        return F.struct(start.cast("long").alias("start"), text.alias("text"))
+
+    piece_key = [*ROW_KEY, "start"]
+    texts = store(worded.select(*ROW_KEY, F.inline(F.transform(starts, cut))).dropDuplicates(piece_key))
+    keys = {"doc_key": doc_key_of("doc_id"), "text_key": F.col("cluster")}
+    placed = pieces.where(F.isnotnull("bin_id")).withColumns(keys).join(texts.hint("merge"), piece_key)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+    return placed.groupBy("bin_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.concat_ws(" ", parts["text"]).alias("text"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["offset"].alias("offsets"),
+    )
+
+
 def pack(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Place every token of ``items`` (``doc_id``, ``n_tokens``, ``source``, and a long ``cluster``) in a bin.
 

@@ -1,16 +1,16 @@
 """Every token gets exactly one place, in the tightest bin that its conflicts allow."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
 
 from barwright.llm.jobs import packed_sequences
-from barwright.llm.packing import Packing, best_fit, pack, pack_documents
+from barwright.llm.packing import Packing, best_fit, pack, pack_documents, sequence_texts
 from barwright.sources.tables import small_table
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, documents, stored_rows, with_clashing_columns, words_of
+from tests.llm.samples import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns, words_of
 from tests.tables import records, tuples
 
 ITEM_SCHEMA = "doc_id BIGINT, n_tokens BIGINT, source STRING, cluster BIGINT"
@@ -80,6 +80,20 @@ def test_floods_of_copies_long_documents_and_nulls_over_many_shards(spark):
     assert_same_rows(pack(items.repartition(3, "n_tokens"), packing), packed)
 
 
+def test_the_sequences_hold_every_piece_of_every_text_at_its_offset(spark):
+    random, packing = Random(0), Packing(capacity=32)
+    rows = [(n, prose(random, random.randint(1, 100))) for n in range(40)]
+    rows += [rows[0], (1, "another text\nunder  one id"), *[(None, text) for text in ODD_TEXTS]]
+    docs = with_clashing_columns(documents(spark, rows))
+    found = Counter()
+    for sequence in records(sequence_texts(pack_documents(docs, packing), docs, packing)):
+        words, offsets = words_of(sequence["text"]), sequence["offsets"]
+        assert len(words) == sequence["n_tokens"] <= 32
+        found.update(zip(sequence["doc_ids"], (tuple(words[a:b]) for a, b in pairwise([*offsets, None]))))
+    worded = [(doc_id, tuple(words_of(text))) for doc_id, text in rows]
+    assert found == Counter((n, words[at : at + 32]) for n, words in worded for at in range(0, len(words), 32))
+
+
 def test_odd_texts_and_an_empty_table(spark):
     pieces = records(pack_documents(with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)))))
     assert reassembled_lengths(pieces) == Counter(enumerate(len(words_of(text)) for text in ODD_TEXTS))
