@@ -7,6 +7,8 @@ empty texts are treated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from barwright.llm.mixing import mix_documents
 from barwright.llm.near_duplicates import drop_near_duplicates
 from barwright.llm.packing import pack_documents
 from barwright.llm.quality import drop_low_quality
-from barwright.session import store
+from barwright.session import scratch_folder
+from barwright.sources.filesystem import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The results stay in ``<out_dir>/<stage name>``, and a rerun on the same input goes on after the last stage
+    that was finished there. Without ``out_dir`` they go to the shared folder until the application ends.
+    """
+    folder = Folder(spark, out_dir or scratch_folder(spark))
+    docs, finished = read_corpus_table(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        finished = finished and folder.contains(name)
+        if not finished:
+            if folder.contains(name):
+                raise FileExistsError(f"{folder.path}/{name} is older than the result of the stage before it")
+            # A stage gets its name only when it is complete.
+            draft = f"draft-{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}")
+            folder.rename(draft, name)
+        docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs
