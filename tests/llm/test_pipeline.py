@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 from barwright.llm.corpus import SCHEMAS
 from barwright.session import store
 from barwright.sources.tables import small_table
@@ -52,5 +54,23 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert max(Counter((piece["bin_id"], piece["doc_id"]) for piece in results["best_fit_packing"]).values()) == 1
 
 
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, tmp_path, out, monkeypatch):
+    calls = []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            return docs.where(f"doc_id != {doc_id}" if calls != [0, 1] else "raise_error('stopped') IS NULL")
+
+        return stage
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [(f"stage_{n}", without(n)) for n in range(3)])
+    folder = write_input(spark, tmp_path, documents(spark, enumerate("abcd")), [])
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, folder, str(out))
+    assert tuples(run(spark, folder, str(out)).select("text")) == [("d",)]
+    assert calls == [0, 1, 1, 2]
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     assert tuples(run(spark, write_input(spark, tmp_path, documents(spark, []), []))) == []
