@@ -39,7 +39,9 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> DataFrame:
     """
     host = ascii_lower(F.substring_index("pattern", "/", 1))
     path = F.substr("pattern", F.length(host) + 1)
-    regex = F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), _regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _regex(path, ".*"))
+    # A leading wildcard covers the subdomains too. Trying both would take quadratic time on a long host.
+    subdomains = F.when(host.startswith("*"), "").otherwise(r"(?:[^/]*\.)?")
+    regex = F.concat(F.lit("(?s)^"), subdomains, _regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _regex(path, ".*"))
     # A token beside a wildcard, or at the open end of the path, may be just a part of the URL's token.
     open_ended = F.concat(host, F.lit("/"), path, F.lit("*"))
     whole_token = f"(?<![{ALPHANUMERIC}*])[{ALPHANUMERIC}]+(?![{ALPHANUMERIC}*])"
