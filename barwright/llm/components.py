@@ -19,16 +19,20 @@ PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 PLACEMENT = ["group", "tile", "node", "alias", "centrality", "weight"]
 RESOLVED_SCHEMA = ", ".join(f"`{name}` BIGINT" for name in [*PLACEMENT, "root"]) + ", core BOOLEAN"
+# The links of a node are dealt into so many shares, and only one link of each share meets the others.
+LINK_SHARES = 4096
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, shares: int = LINK_SHARES) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for every node that ``links`` join to another.
 
     ``links`` has the columns ``node`` and ``other``. In each round every node takes its smallest
     neighbour as its parent. Links to a parent move on to the grandparent, and other links move to
     the parents of their ends. The links never get more, and a path halves with each round.
+
+    The links of one node are spread over up to ``shares`` tasks, which has no effect on the result.
     """
-    edges = _with_parents(links.select("node", "other", F.lit(True).alias("moved")))
+    edges = _with_parents(links.select("node", "other", F.lit(True).alias("moved")), shares)
     while not edges.where("moved").isEmpty():
         to_parent = F.col("other") == F.col("parent")
         parents = edges.where(to_parent).select(F.col("node").alias("other"), F.col("parent").alias("next"))
@@ -37,15 +41,19 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("next", "other").alias("other"),
             (~to_parent | F.isnotnull("next")).alias("moved"),
         )
-        edges = _with_parents(moved)
+        edges = _with_parents(moved, shares)
     ends = edges.select(F.explode(F.array("node", "other")).alias("node"), F.col("other").alias("component"))
     return ends.distinct()
 
 
-def _with_parents(links: DataFrame) -> DataFrame:
+def _with_parents(links: DataFrame, shares: int) -> DataFrame:
+    """The smallest link of each share gets the node's ``parent``. For the rest, that link's end stands in for it."""
     downward = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")]
     edges = links.where(F.col("node") != F.col("other")).groupBy(*downward).agg(F.max("moved").alias("moved"))
-    return store(edges.withColumn("parent", F.min("other").over(Window.partitionBy("node"))))
+    share = F.pmod(F.xxhash64("other"), F.lit(shares))
+    edges = edges.withColumn("parent", F.min("other").over(Window.partitionBy("node", share)))
+    unless_smallest = F.when(F.col("other") != F.col("parent"), share)
+    return store(edges.withColumn("parent", F.min("parent").over(Window.partitionBy("node", unless_smallest))))
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, block_weight: int) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.llm.components import connected_components, spanning_links
+from barwright.llm.components import LINK_SHARES, connected_components, spanning_links
 from barwright.llm.jobs import near_duplicate_components
 from barwright.llm.minhash import HASHES_PER_BATCH, Similarity
 from barwright.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -108,10 +108,12 @@ def test_a_pair_at_the_threshold_is_missed_no_more_often_than_promised(similarit
     assert chance_of_pruning(similarity.threshold - 0.35) > 0.999
 
 
-def test_components_of_long_paths_and_a_star(spark):
+@pytest.mark.parametrize("shares", [3, LINK_SHARES])
+def test_components_of_long_paths_and_a_star(spark, shares):
     nodes = Random(2).sample(range(10_000), 400)
     links = [*pairwise(nodes[:100]), *pairwise(sorted(nodes[100:200])), *[(10_000, leaf) for leaf in nodes[200:]]]
-    found = connected_components(small_table(spark, [*links, *links[:9], (-1, -1)], "node BIGINT, other BIGINT"))
+    table = small_table(spark, [*links, *links[:9], (-1, -1)], "node BIGINT, other BIGINT")
+    found = connected_components(table, shares)
     assert tuples(found, "node") == sorted(smallest_reachable([*nodes, 10_000], links).items())
 
 
