@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +38,12 @@ FURNITURE_WORDS = frozenset(
 HEADER_WORDS = frozenset("header masthead".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 LAYOUT_WORDS = frozenset("layout page main content wrap".split())
+# What the heading above reader comments says, in English, German, Spanish and French.
+COMMENTS_TITLE = re.compile(
+    r"(?:(?:\d+ )?(?:readers?'? |user )?(?:comments|kommentare|comentarios|commentaires)(?: \(\d+\))?"
+    r"|\d+ (?:comments?|responses?|reply|replies|thoughts?)(?: (?:on|to) [\"“].*)?|leave a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
 # A page with no more text than this outside its furniture may have its article inside.
 STRAY_CHARS = 80
 
@@ -55,6 +62,7 @@ class Element:
     """An element with its class or id as ``name``.
 
     ``block`` is the nearest block element around it, and ``opens_with`` the tag of the first one inside it.
+    ``end`` is the number of the first stretch of text after it.
     """
 
     tag: str
@@ -66,6 +74,7 @@ class Element:
     in_article: bool = False
     in_main: bool = False
     opens_with: str = ""
+    end: int = sys.maxsize
 
     @property
     def own_block(self) -> Element:
@@ -93,8 +102,9 @@ class Element:
 
 @dataclass
 class Block:
-    """A stretch of text that no block tag interrupts, with white space collapsed."""
+    """A numbered ``stretch`` of text that no block tag interrupts, with white space collapsed."""
 
+    stretch: int
     element: Element
     text: str
     link_chars: int
@@ -120,13 +130,47 @@ def read_blocks(html: str) -> list[Block]:
         furniture = _inherited_furniture(reader.elements)
 
     blocks = []
-    for _, stretch in groupby((node for node in reader.nodes if not furniture[node[1]]), key=itemgetter(0)):
+    for number, stretch in groupby((node for node in reader.nodes if not furniture[node[1]]), key=itemgetter(0)):
         nodes = list(stretch)
         text = WHITE_SPACE.sub(" ", "".join(text for _, _, text in nodes)).strip()
         if text:
             link_chars = sum(len(text.strip()) for _, element, text in nodes if element.in_link)
-            blocks.append(Block(nodes[0][1].own_block, text, min(link_chars, len(text))))
-    return blocks
+            blocks.append(Block(number, nodes[0][1].own_block, text, min(link_chars, len(text))))
+
+    sections = [each for each in reader.elements if each.tag == "section" and not (each.in_article or furniture[each])]
+    if _serve_the_layout(sections, blocks):
+        for section in sections:
+            section.tag = "div"
+    return list(_without_announced_comments(blocks))
+
+
+def _serve_the_layout(sections: list[Element], blocks: list[Block]) -> bool:
+    """Sections are chapters, unless one has ended before the headline. An ``h2`` is a headline only after a menu."""
+    titles = (block for block in blocks if block.element.tag in ("h1", "h2") and not block.link_chars)
+    headline = min(titles, key=lambda block: block.element.tag, default=None)
+    if headline is None or all(section.end > headline.stretch for section in sections):
+        return False
+    earlier = (block for block in blocks if block.stretch < headline.stretch)
+    return headline.element.tag == "h1" or any(block.link_chars == len(block.text) for block in earlier)
+
+
+def _without_announced_comments(blocks: list[Block]) -> Iterator[Block]:
+    """Skip from a subheading that announces comments to the end of its box, or to a heading of its rank beside it.
+
+    Comments follow their article, so such words in a link or right below the headline only count them.
+    """
+    title, chars_read = None, 0
+    for block in blocks:
+        element, is_heading = block.element, block.element.tag in HEADINGS
+        is_peer = title and is_heading and element.block is title.block and element.tag <= title.tag
+        if title and (is_peer or element.tag == "h1" or block.stretch >= title.block.end):
+            title = None
+        chars_read = 0 if element.tag == "h1" else chars_read + (not is_heading) * (len(block.text) - block.link_chars)
+        may_announce = is_heading and chars_read > STRAY_CHARS and not block.link_chars
+        if not title and may_announce and COMMENTS_TITLE.fullmatch(block.text):
+            title = element
+        if not title:
+            yield block
 
 
 def _inherited_furniture(elements: list[Element]) -> dict[Element | None, int]:
@@ -219,6 +263,7 @@ class _Reader(HTMLParser):
             closed, self._current = self._current, self._current.parent
             self._open[closed.tag] -= 1
             self._stretch += _is_block(closed.tag)
+            closed.end = self._stretch
             if closed.tag == tag:
                 break
 

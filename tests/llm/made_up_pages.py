@@ -2,7 +2,7 @@
 
 from random import Random
 
-STYLES = ("semantic", "named", "generated", "nameless", "table")
+STYLES = ("semantic", "named", "generated", "nameless", "table", "sections")
 # The element and the class by which a page may mark each of its parts.
 PARTS = {
     "header": ("header", "site-header"),
@@ -43,6 +43,8 @@ class PageMaker:
         tag, class_name = PARTS[name]
         if self.style == "semantic":
             return f'<{tag} class="{class_name}">{inside}</{tag}>'
+        if self.style == "sections":
+            return f"<section>{inside}</section>"
         names = {"named": class_name, "generated": self.generated_names[name]}
         return f'<div class="{names[self.style]}">{inside}</div>' if self.style in names else f"<div>{inside}</div>"
 

@@ -48,6 +48,13 @@ LAYOUTS = {
         {SECOND}</div><div class="c">{LEGAL}</div>""",
     "named sections": f"""<section class="a"><p>{NOTICE}</p></section><section class="b"><h1>Flood</h1>{PARAGRAPHS}
         </section><section class="c"><p>{LEGAL}</p></section>""",
+    "nameless sections": f"""<section><p>{NOTICE}</p></section><section><h1>Flood</h1>{PARAGRAPHS}</section>
+        <section><h3>About</h3>{REMARK}</section><section><p>{LEGAL}</p></section>""",
+    "sections as chapters": f"""<nav><section>{MENU}</section></nav><section><h1>Flood</h1><p>{FIRST}</p></section>
+        <section><h2>Relief</h2><p>Yes.</p></section><section><p>{SECOND}</p></section>""",
+    "announced comments": f"<article><h1>Flood</h1>{PARAGRAPHS}<div><h3>12 Comments</h3>{REMARK * 12}</div></article>",
+    "comments between chapters": f"""<article><h1>Flood</h1><p>{FIRST}</p><h2>Kommentare (2)</h2>
+        {f"<div><h2>reader</h2>{REMARK}</div>" * 2}<h2>Relief</h2><p>Yes.</p><p>{SECOND}</p></article>""",
     "header of a post": f"""<header>{MENU}</header><div class="post"><header><h1>Flood</h1></header>{PARAGRAPHS}""",
     "wrapper named like furniture": f"""<div class="layout-sidebar"><div class="post"><h2>Flood</h2>{PARAGRAPHS}</div>
         <div class="sidebar">{REMARK}</div></div><div>{LEGAL}</div>""",
@@ -81,8 +88,10 @@ def test_only_the_article_is_left(layout):
         ("plain text", "plain text"),
         ("<article><p>How.</p>" + "<div><b>Step</b><p>Stir it.</p></div>" * 2, "How. Step Stir it. Step Stir it."),
         (f"<div>{PARAGRAPHS}</div><div><h2>About</h2><p>{NOTICE}</p></div>", ARTICLE.removeprefix("Flood ")),
+        (f"<article><h1>Flood</h1><h4>2 comments</h4><p>{FIRST}</p></article>", f"Flood 2 comments {FIRST}"),
+        (f"<p>{FIRST}</p><h2>Comments by the mayor</h2><p>{SECOND}</p>", f"{FIRST} Comments by the mayor {SECOND}"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_text_is_decoded_and_spaced_like_in_a_browser(page, text):
     assert main_text(page) == text
