@@ -96,7 +96,7 @@ def _checked(listed: DataFrame, files: Deliverables, survey: DataFrame, profile:
     }
     return (
         deliveries.join(profile, files.key, "left")
-        .join(files.read_metadata(), files.key, "left")
+        .join(files.read_metadata().hint("merge"), files.key, "left")
         .fillna(0, REPORTED_COUNTS)
         .withColumns(checks)
         .drop("record", "unchanged")

@@ -72,6 +72,7 @@ def publish_requested_datasets(
     save_parquet(undelivered.select(*requests.columns, "reason"), f"{files.root}/undelivered")
 
     due, gaps = outcomes.where(F.isnull("reason")), grids.where("missing_bar").select("request_id", "ts")
+    files = files.in_tasks(due)
     issue = issue_deliveries(files, due, grids.where(on_weekday), gaps, details=list(REQUEST_DETAILS))
     report = write_table(issue.checked, f"{files.root}/validation")
     require_none(report.where(~is_intact() | (F.col("null_cells") > 0)), "dataset failed validation")
@@ -82,9 +83,10 @@ def _as_written(files: Deliverables, report: DataFrame) -> DataFrame:
     schema = ", ".join([METADATA_SCHEMA, *map(" ".join, REQUEST_DETAILS.items())])
     closes = files.read_bars().groupBy("request_id").agg(F.avg("close").alias("mean_close"))
     stated = ["pair", *REQUEST_DETAILS, "from", "to", "total_rows", "missing_bars", "note"]
+    # Spark can't tell how much text tasks will read, and might broadcast it.
     return (
-        report.join(files.read_metadata(schema), "request_id")
-        .join(closes, "request_id")
+        report.join(files.read_metadata(schema).hint("merge"), "request_id")
+        .join(closes.hint("merge"), "request_id")
         .withColumn("request_id", F.col("request_id").cast("long"))
         .select("request_id", *[f"record.{key}" for key in stated], "header", "mean_close", "gap_lines")
         .withColumnsRenamed({"from": "from_ts", "to": "to_ts", "header": "column_names"})

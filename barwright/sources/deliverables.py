@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 from barwright.functions.headers import field_count
 from barwright.functions.measures import MEASURES, null_cells
-from barwright.functions.naming import DELIVERABLE_SUFFIXES, deliverable_names, storable_name
+from barwright.functions.naming import DELIVERABLE_SUFFIXES, deliverable_name, deliverable_names, storable_name
 from barwright.sources.tables import MEASURES_SCHEMA
+from barwright.sources.taskfiles import TaskFiles, tasks_can_open
 from barwright.sources.textfiles import TextFiles, csv_line, digest_files, name_files
 
 DEFAULT_SOURCE = "vendor"
@@ -114,17 +115,34 @@ class Deliverables:
     key: str = "pair"
     keep_others: bool = False
     only: Sequence[str] | None = None
+    stems: DataFrame | None = None
 
     def of(self, deliveries: DataFrame) -> Deliverables:
         """The same, reading only these ``deliveries``. Their keys are fewer than the files that Spark has to list."""
         return replace(self, only=[value for (value,) in deliveries.select(self.key).collect()])
 
+    def in_tasks(self, deliveries: DataFrame) -> Deliverables:
+        """The same for any number of materialized ``deliveries``, whose files never pass through the driver.
+
+        Tasks write them under the names from each ``stem``, and read them back. ``root`` must exist. Where only
+        Hadoop's connectors reach it, the files are left to Spark's own writer and reader.
+        """
+        if not tasks_can_open(self.spark, self.root):
+            return self
+        return replace(self, stems=deliveries.select(self.key, "stem"))
+
     def files(self, kind: str) -> TextFiles:
         """The files of one kind."""
-        return TextFiles(self.spark, f"{self.root}/{kind}", (self.key,), self.only)
+        if self.stems is None:
+            return TextFiles(self.spark, f"{self.root}/{kind}", (self.key,), self.only)
+        names = self.stems.select(self.key, storable_name(deliverable_name("stem", kind)).alias("file_name"))
+        return TaskFiles(self.spark, f"{self.root}/{kind}", (self.key,), names=names)
 
     def name_files(self, stems: DataFrame, *kinds: str) -> None:
         """Give the files of these ``kinds``, or of all, their names from the ``stem`` of each delivery."""
+        if self.stems is not None:
+            # Tasks have written them under these names.
+            return
         kinds = kinds or tuple(DELIVERABLE_SUFFIXES)
         listings = [self.files(kind).listing().withColumn("kind", F.lit(kind)) for kind in kinds]
         names = stems.select(self.key, deliverable_names("stem"))

@@ -130,9 +130,15 @@ class TextFiles:
             # Each page brings along a header page, of which one is kept; this spares a second pass.
             title = F.struct(F.lit(None).cast("long").alias("page"), F.lit(header).alias("text"))
             pages = pages.select(*self.keys, F.inline(F.array(title, F.struct("page", "text"))))
+        self._save_pages(pages, keep_others)
+
+    def _in_file_order(self, pages: DataFrame) -> DataFrame:
         # The width is fixed because creating a file takes time however small it is.
         by_file, in_order = pages.repartition(shuffle_width(self.spark), *self.keys), [*self.keys, "page"]
-        self._save(by_file.dropDuplicates(in_order).sortWithinPartitions(*in_order), keep_others)
+        return by_file.dropDuplicates(in_order).sortWithinPartitions(*in_order)
+
+    def _save_pages(self, pages: DataFrame, keep_others: bool) -> None:
+        self._save(self._in_file_order(pages), keep_others)
 
     def write_documents(self, rows: DataFrame, text: Column, *, keep_others: bool = False) -> None:
         """Write each row's ``text`` as a whole file."""
