@@ -95,10 +95,14 @@ def repair_delivered_bars(spark: SparkSession, data_dir: str, out_dir: str | Non
         .fillna({"n_gaps": 0, "source": DEFAULT_SOURCE, "note": metadata_note(period="Reissued")})
         .withColumns({"stem": registered_stem(), "interval_minutes": F.lit(1)})
     )
-    issue = issue_deliveries(files, materialize(_keyed_by_text(due)), _keyed_by_text(mended), _keyed_by_text(gaps))
+    due = materialize(_keyed_by_text(due))
+    files = files.in_tasks(due)
+    issue = issue_deliveries(files, due, _keyed_by_text(mended), _keyed_by_text(gaps))
     report = write_table(issue.checked, f"{files.root}/validation")
     require_none(report.where(~is_intact()), "reissued delivery failed validation")
 
     history = mended.select("delivery_id", clock.iso_text("ts").alias("timestamp"), "old_line_no", "action")
     written = files.read_bars(numbered=True).withColumn("delivery_id", F.col("delivery_id").cast("long"))
-    return written.join(history, ["delivery_id", "timestamp"]).select(*written.columns, "old_line_no", "action")
+    # Spark can't tell how many lines tasks will read, and might broadcast them.
+    traced = written.join(history.hint("merge"), ["delivery_id", "timestamp"])
+    return traced.select(*written.columns, "old_line_no", "action")

@@ -1,7 +1,11 @@
 import json
+from unittest import mock
 
+from barwright.plans.audit.repair import repair_delivered_bars
 from barwright.plans.audit.validation import metadata_repairs, read_published, repair_delivery_metadata
-from tests.tables import records
+from tests.examples import DELIVERY, STEM, delivered
+from tests.files import visible_files
+from tests.tables import records, tuples
 
 
 def test_repairs_touch_only_wrong_metadata_and_leave_nothing_to_repair(spark, awkward_dir, out):
@@ -18,3 +22,14 @@ def test_repairs_touch_only_wrong_metadata_and_leave_nothing_to_repair(spark, aw
         assert json.loads(file["content"])["total_rows"] == repairs[file["delivery_id"]]["total_rows"]
 
     assert metadata_repairs(published._replace(stored=repaired)).isEmpty()
+
+
+def test_reissued_files_get_their_names_without_a_call_each_from_the_driver(spark, tables, out):
+    lines = [("2024-01-08T00:00:00Z", {}), ("2024-01-08T00:02:00Z", {})]
+    rows = [row for delivery_id in range(1, 41) for row in delivered(*lines, delivery_id=delivery_id)]
+    with mock.patch("barwright.sources.textfiles.rename_files") as rename_files:
+        found = repair_delivered_bars(spark, tables(deliveries=[DELIVERY] * 40, delivered_bars=rows), str(out))
+    rename_files.assert_not_called()
+    actions = tuples(found.groupBy("line_no", "action").count(), "line_no")
+    assert actions == [(1, "kept", 40), (2, "added", 40), (3, "kept", 40)]
+    assert sum(path.name.startswith(STEM) for path in visible_files(out)) == 160
