@@ -2,7 +2,8 @@
 
 Each hour borrows the last quotes of the hour before, which makes hours independent of one another.
 An ordinary hour is then one window and one median. Hours that are too busy for a single task are
-found by counting first, and go through chunked versions of both.
+found by counting first, and go through chunked versions of both. The more quotes there are, the more
+tasks share the hours, so a task's memory doesn't grow with the feed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from barwright.functions.measures import BASIS_POINTS
 from barwright.operators.joins import lookup
 from barwright.operators.ordered import latest, median_of, ranked_values, with_balanced_chunks, with_preceding
 from barwright.operators.quotes import SIDES, valid_messages
-from barwright.session import materialize
+from barwright.session import materialize, width_for
 from barwright.sources.tables import read_table
 
 MAX_QUOTES_PER_TASK = 100_000
@@ -46,10 +47,10 @@ def _describe(spreads: DataFrame, cases: Column, median: Column) -> DataFrame:
     )
 
 
-def _ordinary_hours(messages: DataFrame, max_age: int) -> DataFrame:
+def _ordinary_hours(messages: DataFrame, max_age: int, width: int) -> DataFrame:
     so_far = Window.partitionBy(*HOUR_KEY).orderBy(*QUOTE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     both_sides = {name: F.last(value, ignorenulls=True).over(so_far) for name, value in _own_side().items()}
-    books = messages.repartition(*HOUR_KEY).distinct().withColumns(both_sides)
+    books = messages.repartition(width, *HOUR_KEY).distinct().withColumns(both_sides)
     return _describe(_spreads(books, max_age), F.lit(1), F.median("spread"))
 
 
@@ -70,11 +71,13 @@ def hourly_spreads(messages: DataFrame, max_age_seconds: int, max_quotes: int =
         .withColumn("hour", F.explode(hours_served))
         .select("pair", F.timestamp_micros(F.col("hour") * clock.HOUR).alias("hour_ts"), *QUOTE_ORDER, "side", "price")
     )
-    busy = materialize(served.groupBy(*HOUR_KEY).count().where(F.col("count") > max_quotes))
+    hours = materialize(served.groupBy(*HOUR_KEY).count())
+    width = width_for(messages.sparkSession, hours.agg(F.sum("count")).first()[0] or 0)
+    busy = hours.where(F.col("count") > max_quotes)
     if busy.isEmpty():
-        return _ordinary_hours(served, max_age)
+        return _ordinary_hours(served, max_age, width)
     ordinary, crowded = (lookup(served, busy, HOUR_KEY, how, salt_by="seq") for how in ("left_anti", "left_semi"))
-    return _ordinary_hours(ordinary, max_age).union(_busy_hours(crowded, max_age))
+    return _ordinary_hours(ordinary, max_age, width).union(_busy_hours(crowded, max_age))
 
 
 def bid_ask_spreads(spark: SparkSession, data_dir: str, *, max_age_seconds: int = 60) -> DataFrame:

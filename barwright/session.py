@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import sys
 import tempfile
 import uuid
@@ -13,6 +14,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.barwright.shuffle.rowsPerTask"
+DEFAULT_TASK_ROWS = 400_000
 
 # Results never depend on these settings; they only make the jobs cheaper to run.
 RECOMMENDED_SETTINGS = {
@@ -98,6 +101,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or 2 * spark.sparkContext.defaultParallelism)
 
 
+def width_for(spark: SparkSession, n_rows: int) -> int:
+    """:func:`shuffle_width`, raised so that a task's share of ``n_rows`` doesn't grow with the input."""
+    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(shuffle_width(spark), math.ceil(n_rows / per_task))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

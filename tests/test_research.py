@@ -16,10 +16,11 @@ from barwright.plans.research.indicators import exponential_indicators
 from barwright.plans.research.returns import approx_return_quantiles
 from barwright.plans.research.spreads import hourly_spreads
 from barwright.plans.research.swings import price_swings
+from barwright.session import TASK_ROWS_SETTING
 from barwright.sources.tables import read_table
 from barwright.statements import statement
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import MINUTE, bar, records, tuples, utc
+from tests.tables import MINUTE, bar, quote, records, tuples, utc
 
 
 def by_pair(name, data_dir):
@@ -161,3 +162,13 @@ def test_return_quantiles_are_actual_returns_of_nearly_the_right_rank(spark, any
 def test_spreads_are_the_same_when_busy_hours_are_split(spark, awkward_dir, max_quotes):
     found = hourly_spreads(read_table(spark, awkward_dir, "fx_quotes"), 60, max_quotes)
     assert_same_rows(found, run_sql(statement("bid_ask_spreads"), awkward_dir))
+
+
+@pytest.mark.parametrize("n_hours", [60, 120])
+def test_more_quotes_are_spread_over_more_tasks(spark, tables, configure, n_hours):
+    configure(TASK_ROWS_SETTING, "10")
+    times = [utc("2024-01-08 00:00") + 60 * hour * MINUTE for hour in range(n_hours)]
+    data = tables(fx_quotes=[quote(ts, price, side=side) for ts in times for side, price in (("bid", 1), ("ask", 3))])
+    found = hourly_spreads(read_table(spark, data, "fx_quotes"), 60)
+    assert found.rdd.getNumPartitions() == 2 * n_hours // 10
+    assert tuples(found.select("n_spreads", "median_bps")) == [(1, 10_000)] * n_hours
