@@ -30,14 +30,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: str, width: int | None = None
+) -> DataFrame:
     """Join a ``table`` that is usually small onto ``rows``: by broadcast if it is, else by :func:`salted_join`.
 
     ``table`` is measured first, so materialize it if it is costly to compute.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, salt_by=salt_by)
+    return salted_join(rows, table, on, how, salt_by=salt_by, width=width)
 
 
 class HotKeys:
@@ -72,20 +74,28 @@ def salted_join(
     *,
     salt_by: str,
     hot: HotKeys | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """Join by shuffle, spreading each ``hot`` key, by default those of ``rows``, over as many tasks as it needs.
 
     Only the hot keys of ``table`` are copied, so both sides must agree on the types of the keys. The
-    salt is a hash of the column ``salt_by``, which a retried task reproduces exactly.
+    salt is a hash of the column ``salt_by``, which a retried task reproduces exactly. Given a ``width``, the
+    join runs in that many tasks instead of the session's number.
     """
+
+    def merged(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+        if width is not None:
+            left, right = left.repartition(width, *key), right.repartition(width, *key)
+        return left.join(right.hint("merge"), key, how)
+
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"the two sides differ in the types of {list(on)}")
     hot = HotKeys(rows, on) if hot is None else hot
     if not hot:
-        return rows.join(table.hint("merge"), list(on), how)
+        return merged(rows, table, list(on))
     salted = hot.with_tasks(rows).withColumn("_salt", F.pmod(F.hash(salt_by), "_tasks")).drop("_tasks")
     copies = hot.with_tasks(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt", "_tasks")
+    return merged(salted, copies, [*on, "_salt"]).drop("_salt", "_tasks")
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
@@ -23,13 +23,13 @@ from barwright.functions.measures import (
 from barwright.functions.naming import base_currency, quote_currency
 from barwright.operators.bars import BAR_KEY, is_priced
 from barwright.operators.joins import lookup, salted_join
-from barwright.operators.ordered import latest, with_preceding
+from barwright.operators.ordered import latest, with_id_chunks, with_preceding
 from barwright.plans.quality.rules import bar_rules
-from barwright.session import output_folder, store
+from barwright.session import output_folder, store, width_for
 from barwright.sources.tables import read_table, save_parquet, small_table, write_table
 
 FEATURES = ("price_move", "price_range", "traded_volume", "peer_gap")
-MINUTE_KEY = ["pair", "minute"]
+MINUTE_KEY, DAY_KEY = ["pair", "minute"], ["pair", "day"]
 # The distance between the 10th and 90th percentile of a normal distribution, in standard deviations.
 NORMAL_DECILE_RANGE = 2.563
 MIN_SCALE = 0.05
@@ -40,22 +40,31 @@ RIDGE = 0.05
 DEGREES_OF_FREEDOM = 4
 
 
-def _timeline(raw: DataFrame) -> DataFrame:
+def _timeline(raw: DataFrame, width: int) -> DataFrame:
     """One row per pair and minute with a bar: the ``prices`` of its first priced one, and what went before.
 
     ``previous`` and ``second_previous`` are the two latest earlier minutes with prices, however long ago.
     ``run`` is the minute since which the four prices have not changed.
     """
-    first_prices = F.min_by(F.struct(*PRICES), F.when(is_priced(), F.col("bar_id"))).alias("prices")
-    minutes = raw.where(F.isnotnull("minute")).groupBy(*MINUTE_KEY).agg(first_prices)
-    minutes = minutes.withColumn("day", clock.floor_div(F.col("minute"), clock.MINUTES_PER_DAY))
+
+    def first_priced(bars: DataFrame, *key: str) -> DataFrame:
+        prices = [F.min_by(name, "arrival").alias(name) for name in PRICES]
+        return bars.groupBy(*key).agg(F.min("arrival").alias("arrival"), *prices)
+
+    dated = raw.where(F.isnotnull("minute")).withColumn("arrival", F.when(is_priced(), F.col("bar_id")))
+    # A flood of copies collapses in chunks first, so that it never meets in the task of its day.
+    chunk_key = [*MINUTE_KEY, "chunk"]
+    firsts = first_priced(with_id_chunks(dated, "bar_id").repartition(width, *chunk_key), *chunk_key)
+    days = firsts.withColumn("day", clock.floor_div(F.col("minute"), clock.MINUTES_PER_DAY))
+    minutes = first_priced(days.repartition(width, *DAY_KEY), *DAY_KEY, "minute")
+    minutes = minutes.select(*DAY_KEY, "minute", F.when(F.isnotnull("arrival"), F.struct(*PRICES)).alias("prices"))
 
     priced = F.isnotnull("prices")
     this = F.when(priced, F.struct("minute", "prices"))
     changed_at = F.when(priced & ~F.equal_null("prices", "previous.prices"), F.col("minute"))
     linked = with_preceding(minutes, ["pair"], "day", "minute", previous=latest(this))
     earlier = {"second_previous": latest(F.when(priced, F.col("previous"))), "run": latest(changed_at)}
-    linked = with_preceding(store(linked), ["pair"], "day", "minute", **earlier)
+    linked = with_preceding(store(linked).repartition(width, *DAY_KEY), ["pair"], "day", "minute", **earlier)
     return store(linked.withColumn("run", F.when(priced, F.coalesce(changed_at, "run"))))
 
 
@@ -64,32 +73,35 @@ def _move_since(close: Column, earlier: str) -> Column:
     return (F.ln(close) - F.ln(f"{earlier}.prices.close")) / F.sqrt(F.col("minute") - F.col(f"{earlier}.minute"))
 
 
-def _peer_returns(timeline: DataFrame) -> DataFrame:
+def _peer_returns(timeline: DataFrame, width: int) -> DataFrame:
     """``peer_return``: the mean one-minute move of the other pairs that share a currency, in this pair's direction."""
     move = _move_since(F.col("prices.close"), "previous")
     limited = F.greatest(F.lit(-MAX_PEER_RETURN), F.least(move, F.lit(MAX_PEER_RETURN)))
     returns = timeline.where(F.col("previous.minute") == F.col("minute") - 1).select(*MINUTE_KEY, limited.alias("own"))
-    own, base, quote = F.col("own"), base_currency("pair"), quote_currency("pair")
-    currencies = (
-        returns.select("minute", F.stack(F.lit(2), base, own, quote, -own).alias("currency", "gain"))
-        .groupBy("minute", "currency")
-        .agg(F.struct(F.sum("gain").alias("gain"), F.count("*").alias("pairs")).alias("total"))
+    legs = F.stack(F.lit(2), base_currency("pair"), F.lit(1), quote_currency("pair"), F.lit(-1))
+    sign, currency = F.col("sign"), Window.partitionBy("minute", "currency")
+    totals = {"gain": F.sum(sign * F.col("own")).over(currency), "pairs": F.count("*").over(currency)}
+    peer_return = F.try_divide(F.sum(sign * F.col("gain")) - 2 * F.first("own"), F.sum("pairs") - 2)
+    # A minute has at most one row per pair, so one shuffle by minute serves both steps.
+    return (
+        returns.repartition(width, "minute")
+        .select("*", legs.alias("currency", "sign"))
+        .withColumns(totals)
+        .groupBy(*MINUTE_KEY)
+        .agg(peer_return.alias("peer_return"))
     )
-    for side, currency in (("base", base), ("quote", quote)):
-        returns = returns.withColumn("currency", currency)
-        returns = returns.join(currencies.withColumnRenamed("total", side), ["minute", "currency"])
-    others_gain = F.col("base.gain") - F.col("quote.gain") - 2 * own
-    peer_return = F.try_divide(others_gain, F.col("base.pairs") + F.col("quote.pairs") - 2)
-    return returns.select(*MINUTE_KEY, peer_return.alias("peer_return"))
 
 
 def bar_features(raw: DataFrame) -> DataFrame:
     """The features of every raw bar, null where unknown, its ``run_length`` and the ``broken_rules`` that it has."""
     raw = raw.withColumn("minute", clock.minute_number("ts"))
-    timeline = _timeline(raw)
-    runs = timeline.groupBy("pair", "run").agg(F.count("run").alias("run_length")).where(F.col("run_length") > 1)
-    context = lookup(timeline, store(runs), ["pair", "run"], "left", salt_by="minute")
-    context = context.join(_peer_returns(timeline), MINUTE_KEY, "left")
+    width = width_for(raw.sparkSession, raw.count())
+    timeline = _timeline(raw, width)
+    repeats = timeline.where(F.col("run") < F.col("minute"))
+    runs = repeats.groupBy("pair", "run").agg((F.count("*") + 1).alias("run_length"))
+    context = lookup(timeline, store(runs), ["pair", "run"], "left", salt_by="minute", width=width)
+    peers = _peer_returns(timeline, width).repartition(width, *MINUTE_KEY)
+    context = context.repartition(width, *MINUTE_KEY).join(peers.hint("merge"), MINUTE_KEY, "left")
 
     close = F.when(is_price(F.col("close")), F.col("close"))
     last_move, longer_move = _move_since(close, "previous"), _move_since(close, "second_previous")
@@ -103,7 +115,7 @@ def bar_features(raw: DataFrame) -> DataFrame:
         "peer_gap": BASIS_POINTS * (move - F.col("peer_return")),
     }
     run_length = F.coalesce(F.when(F.struct(*PRICES) == F.col("prices"), F.col("run_length")), F.lit(1))
-    return salted_join(raw, context, MINUTE_KEY, "left", salt_by="bar_id").select(
+    return salted_join(raw, context, MINUTE_KEY, "left", salt_by="bar_id", width=width).select(
         "bar_id",
         *BAR_KEY,
         *[F.when(is_finite(value), value).alias(name) for name, value in values.items()],

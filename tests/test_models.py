@@ -4,11 +4,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from barwright.plans.models.anomalies import bar_anomaly_scores
+from barwright.plans.models.anomalies import bar_anomaly_scores, bar_features
 from barwright.plans.models.missing_bars import missing_bar_risk
 from barwright.plans.models.regimes import market_regimes
 from barwright.plans.models.volatility import volatility_forecast
+from barwright.session import TASK_ROWS_SETTING
+from barwright.sources.tables import read_table
 from barwright.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import MINUTE, bar, records, tuples, utc
@@ -164,3 +167,17 @@ def test_spikes_after_a_gap_and_in_a_revision_and_a_frozen_run_rank_in_the_top_p
     planted = {200: "price_move", 1000: "price_move"} | dict.fromkeys(range(600, 606), "frozen_prices")
     assert {row["bar_id"]: row["main_factor"] for row in found[-8:]} == planted
     assert found[-9]["score"] < 10 < found[-8]["score"]
+
+
+def test_more_bars_are_spread_over_more_tasks_with_the_same_features(spark, tables, configure):
+    pairs = ("AAABBB", "BBBCCC", "AAACCC")
+    rows = [bar(START + (1400 + step) * MINUTE, 1 + step // 4 / 1000, pair) for pair in pairs for step in range(80)]
+    raw = read_table(spark, tables(vendor_bars=rows), "vendor_bars")
+    rules_as_text = {"broken_rules": F.array_join("broken_rules", ",")}
+    expected = bar_features(raw).withColumns(rules_as_text).toArrow()
+    assert expected["run_length"].to_pylist() == [4] * len(rows)
+
+    configure(TASK_ROWS_SETTING, "20")
+    found = bar_features(raw).withColumns(rules_as_text)
+    assert found.rdd.getNumPartitions() == len(rows) // 20
+    assert_same_rows(found, expected)
