@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from barwright.functions import clock
 
 PAIR_BUCKETS = 8
+# The part of an hour's name that it shares with the other hours of its date.
+DATE_CHARS = len("2024-03-05")
 
 
 def subfolder(columns: Sequence[str]) -> Column:

@@ -7,6 +7,10 @@ changes. Nothing is ever deleted, and one job at a time may write.
 
 Tables are partitioned by a calendar period and a fixed number of pair buckets, so the JSON file
 doesn't grow with the number of pairs.
+
+Where partitions are too small to be worth a file each, a table is *packed*: a write puts all partitions
+whose periods begin alike, such as the hours of a date, into one subfolder. They are still replaced one
+by one, as readers take from a write only the partitions that the JSON file lists for it.
 """
 
 from __future__ import annotations
@@ -18,18 +22,36 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.operators.columns import where_among
 from barwright.sources.filesystem import Folder
 from barwright.sources.partitions import subfolder
-from barwright.sources.tables import save_parquet, small_table
+from barwright.sources.tables import save_parquet, small_table, write_table
 
 
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
+def _pack_of(folder: str, pack_chars: int) -> str:
+    write, period, *_ = folder.split("/")
+    return f"{write}/pack={period.partition('=')[2][:pack_chars]}"
+
+
+def _save(rows: DataFrame, path: str, partition_by: Sequence[str], pack_chars: int) -> list[str]:
+    """Write ``rows``, and return the names of the partitions that they fall in."""
+    spark, order = rows.sparkSession, [name for name in ("pair", "ts") if name in rows.columns]
+    if pack_chars:
+        packed = rows.withColumn("pack", F.left(partition_by[0], F.lit(pack_chars)))
+        written = write_table(packed, path, ["pack"], [*partition_by, *order]).select(*partition_by).distinct()
+        return [name for (name,) in written.select(subfolder(partition_by)).collect()]
+    save_parquet(rows, path, partition_by, order)
+    pattern = "/".join(f"{column}=*" for column in partition_by)
+    return Folder(spark, path).glob(pattern) if pattern else [""]
+
+
 class Snapshot:
     """The tables in ``folder`` as last committed, plus the changes made through this object.
 
@@ -74,7 +96,11 @@ class Snapshot:
         if not folders:
             return small_table(self._spark, [], schema)
         reader = self._spark.read.schema(StructType([*schema]).add("write", "string")).option("basePath", root)
-        if entry["partition_by"] and writes.keys() <= set(wanted):
+        if pack_chars := entry.get("pack_chars"):
+            packs = reader.parquet(*{f"{root}/{_pack_of(folder, pack_chars)}" for folder in folders})
+            listed = F.broadcast(small_table(self._spark, [(folder,) for folder in folders], "_folder STRING"))
+            rows = packs.join(listed, subfolder(["write", *entry["partition_by"]]) == F.col("_folder"), "left_semi")
+        elif entry["partition_by"] and writes.keys() <= set(wanted):
             # Spark checks each given path in turn, so a whole table is listed by its writes and then filtered.
             whole_writes = reader.parquet(*{f"{root}/{folder.partition('/')[0]}" for folder in folders})
             rows = where_among(whole_writes, subfolder(["write", *entry["partition_by"]]), folders)
@@ -82,9 +108,9 @@ class Snapshot:
             rows = reader.parquet(*[f"{root}/{folder}" for folder in folders])
         return rows.select(*schema.names)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), *, pack_chars: int = 0) -> None:
         """Add ``rows`` to a table."""
-        self.replace(table, rows, partition_by, partitions=())
+        self.replace(table, rows, partition_by, partitions=(), pack_chars=pack_chars)
 
     def compact(self, table: str, max_writes: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_writes`` writes."""
@@ -92,20 +118,30 @@ class Snapshot:
             self.replace(table, self.read(table, scattered), self._tables[table]["partition_by"], partitions=scattered)
 
     def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), *, partitions: Iterable[str] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        *,
+        partitions: Iterable[str] | None = None,
+        pack_chars: int = 0,
     ) -> None:
-        """Put ``rows`` in the place of a table, or of some of its ``partitions``."""
+        """Put ``rows`` in the place of a table, or of some of its ``partitions``.
+
+        A new table is packed by the first ``pack_chars`` characters of its periods. An old one keeps its layout.
+        """
+        if table in self:
+            pack_chars = self._tables[table].get("pack_chars", 0)
         write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        path = f"{self._folder.path}/{table}/{write}"
-        save_parquet(rows, path, partition_by, [name for name in ("pair", "ts") if name in rows.columns])
+        written = _save(rows, f"{self._folder.path}/{table}/{write}", partition_by, pack_chars)
 
         current = self.partitions(table)
         replaced = set(current if partitions is None else partitions)
         kept = {name: writes for name, writes in current.items() if name not in replaced}
-        pattern = "/".join(f"{column}=*" for column in partition_by)
-        for name in Folder(self._spark, path).glob(pattern) if pattern else [""]:
+        for name in written:
             kept[name] = [*kept.get(name, []), write]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "partition_by": [*partition_by], "partitions": kept}
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": [*partition_by], "pack_chars": pack_chars}
+        self._tables[table] = {**layout, "partitions": kept}
 
     def commit(self, **notes: Any) -> None:
         """Show all changes to new readers at once. Fails if another writer has committed meanwhile."""

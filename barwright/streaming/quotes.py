@@ -18,7 +18,7 @@ from barwright.operators.quotes import (
     valid_quotes,
 )
 from barwright.session import materialize, output_folder
-from barwright.sources.partitions import BY_DATE, BY_HOUR
+from barwright.sources.partitions import BY_DATE, BY_HOUR, DATE_CHARS
 from barwright.sources.snapshots import Snapshot
 from barwright.streaming.batches import apply_batches, backfill
 
@@ -41,7 +41,7 @@ def _take_new_quotes(batch: DataFrame, store: Snapshot) -> DataFrame:
     lowest, highest = quotes.agg(F.min("seq"), F.max("seq")).first()
     seen = store.read("seen", BY_HOUR.touched_by(quotes), like=numbers).where(F.col("seq").between(lowest, highest))
     new = materialize(quotes.join(seen.select("seq"), "seq", "left_anti"))
-    store.append("seen", BY_HOUR.assign(new).select(*numbers.columns), BY_HOUR.columns)
+    store.append("seen", BY_HOUR.assign(new).select(*numbers.columns), BY_HOUR.columns, pack_chars=DATE_CHARS)
     store.compact("seen", MAX_WRITES_PER_PARTITION)
     return new
 
@@ -49,14 +49,15 @@ def _take_new_quotes(batch: DataFrame, store: Snapshot) -> DataFrame:
 def maintain_minute_bars(messages: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the table ``bars`` of ``folder``: partial bars per pair, side and minute, which late quotes revise.
 
-    A batch rewrites only the hours and pair buckets in which it has a new quote.
+    A batch rewrites only the hours and pair buckets in which it has a new quote. Those of one date share
+    their files.
     """
 
     def upsert(batch: DataFrame, store: Snapshot) -> None:
         quotes = _take_new_quotes(batch, store)
         hours, arrived = BY_HOUR.touched_by(quotes), BY_HOUR.assign(partial_bars(quotes))
         bars = merge_partial_bars(arrived.unionByName(store.read("bars", hours, like=arrived)))
-        store.replace("bars", BY_HOUR.assign(bars), BY_HOUR.columns, partitions=hours)
+        store.replace("bars", BY_HOUR.assign(bars), BY_HOUR.columns, partitions=hours, pack_chars=DATE_CHARS)
 
     return apply_batches(messages, folder, upsert)
 

@@ -57,3 +57,18 @@ def test_the_last_of_any_number_of_commits_is_found(spark, out):
         store = Snapshot(spark, str(out))
         assert store.version == version
         store.commit()
+
+
+@pytest.mark.parametrize(("first_pack_chars", "n_folders"), [(4, 2), (0, 3)])
+def test_packed_partitions_are_replaced_singly_and_a_table_keeps_its_layout(
+    spark, rows, out, first_pack_chars, n_folders
+):
+    store = Snapshot(spark, str(out))
+    store.append("t", rows(("2024-01", 1), ("2024-02", 2), ("2025-01", 3)), ["month"], pack_chars=first_pack_chars)
+    store.commit()
+    assert len(list(out.glob("t/write=*/*=*"))) == n_folders
+
+    store = Snapshot(spark, str(out))
+    store.replace("t", rows(("2024-02", 20)), ["month"], partitions=["month=2024-02", "month=2025-01"], pack_chars=4)
+    assert tuples(store.read("t"), "n") == [("2024-01", 1), ("2024-02", 20)]
+    assert tuples(store.read("t", ["month=2024-01"])) == [("2024-01", 1)]

@@ -22,7 +22,7 @@ from barwright.streaming.quotes import (
 )
 from barwright.streaming.segments import stream_segment_ingest
 from tests.compare import assert_same_rows, run_sql
-from tests.files import stopped_at
+from tests.files import stopped_at, visible_files
 from tests.tables import MINUTE, bar, quote, segment_tables, tuples, utc, write_tables
 
 STREAMS = [
@@ -154,3 +154,10 @@ def test_the_files_that_a_batch_reads_do_not_pile_up(spark, tables, out):
     store = Snapshot(spark, f"{out}/minute_bars")
     assert [len(writes) for table in ("seen", "bars") for writes in store.partitions(table).values()] == [2, 1]
     assert store.read("seen").count() == 4
+
+
+def test_the_hours_and_pairs_of_a_date_share_their_files(spark, tables, out):
+    times = [utc("2024-01-08 00:00") + 60 * hour * MINUTE for hour in range(48)]
+    data = tables(fx_quotes=[quote(ts, pair=pair) for ts in times for pair in ("AAABBB", "CCCDDD", "EEEFFF")])
+    assert stream_minute_bars(spark, data, str(out), batches=1).count() == 144
+    assert [len(visible_files(out / "minute_bars" / table)) for table in ("seen", "bars")] == [2, 2]
