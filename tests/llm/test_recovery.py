@@ -15,7 +15,8 @@ def with_losses(spark, compute):
     status, struck = spark.sparkContext.statusTracker(), set()
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(compute)
-        while wait([running], timeout=0.05).not_done:
+        # A stage runs again only if the loss comes before its tasks have fetched their input.
+        while wait([running], timeout=0.001).not_done:
             if new_jobs := set(status.getActiveJobsIds()) - struck:
                 outputs.removeOutputsOnExecutor("driver")
                 struck |= new_jobs
