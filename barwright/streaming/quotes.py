Shuffle the quotes of stream_minute_bars once per batch

Symptom: stream_minute_bars shuffled 505 MB to make bars from 43 MB of quotes.
Evidence: Dropping copies hashed whole rows (107 MB) and scattered each minute's quotes, so they hardly combined before the shuffle into bars (206 MB). The join for resends moved 37 MB more.
Fix: One shuffle by pair, side and block of message numbers now serves both steps, with more tasks as a batch grows. Only messages numbered no higher than one already seen are joined for resends, also in stream_quote_sessions.
Effect: at 1 GB of input CPU 1336 -> 1011 s, shuffle 6.80 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6145 -> 4575 s, shuffle 43.71 -> 22.45 GB, spill 0.00 -> 0.00 GB, read 11.27 -> 11.27 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1223 -> 981 s, shuffle 6.81 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,6 +10,8 @@ from barwright.functions import clock
 from barwright.functions.measures import is_price
 from barwright.operators.intervals import merge_intervals
 from barwright.operators.quotes import (
+    FEED,
+    SEQ_BLOCK_BITS,
     SIDES,
     finish_bars,
     merge_partial_bars,
@@ -17,33 +19,60 @@ from barwright.operators.quotes import (
     valid_messages,
     valid_quotes,
 )
-from barwright.session import materialize, output_folder
+from barwright.session import materialize, output_folder, width_for
 from barwright.sources.partitions import BY_DATE, BY_HOUR, DATE_CHARS
 from barwright.sources.snapshots import Snapshot
 from barwright.streaming.batches import apply_batches, backfill
 
 SESSION_GAP_SECONDS = 300
 MAX_WRITES_PER_PARTITION = 8
+# A block with more messages than this, four for each of its numbers, holds a flood of copies.
+MAX_MESSAGES_PER_BLOCK = 4 << SEQ_BLOCK_BITS
 HEALTH_WINDOW, HEALTH_STEP = "15 minutes", "5 minutes"
 # An alert is raised when more than one in this many messages is unusable.
 MESSAGES_PER_TOLERATED_FAULT = 20
 
 
+def _numbers(quotes: DataFrame) -> DataFrame:
+    return BY_HOUR.assign(quotes).select("seq", *BY_HOUR.columns)
+
+
 def _take_new_quotes(batch: DataFrame, store: Snapshot) -> DataFrame:
-    """The valid quotes of ``batch`` that were not seen before, after noting them in the table ``seen``.
+    """The valid messages of ``batch`` that are not in the table ``seen``. Copies within the batch may stay.
 
     A resent quote has the pair and time of its original, so only the batch's own partitions can hold that,
-    and in them only the files whose message numbers reach into the batch's range. Each partition is kept
-    to a few files, so a batch reads no more of them as the stream goes on.
+    and in them only the files whose message numbers reach into the batch's range. A message numbered above
+    all of those is new, and needs no join.
     """
-    quotes = materialize(valid_quotes(batch))
-    numbers = BY_HOUR.assign(quotes).select("seq", *BY_HOUR.columns)
-    lowest, highest = quotes.agg(F.min("seq"), F.max("seq")).first()
-    seen = store.read("seen", BY_HOUR.touched_by(quotes), like=numbers).where(F.col("seq").between(lowest, highest))
-    new = materialize(quotes.join(seen.select("seq"), "seq", "left_anti"))
-    store.append("seen", BY_HOUR.assign(new).select(*numbers.columns), BY_HOUR.columns, pack_chars=DATE_CHARS)
+    messages = materialize(valid_messages(batch))
+    lowest, highest = messages.agg(F.min("seq"), F.max("seq")).first()
+    seen = store.read("seen", BY_HOUR.touched_by(messages), like=_numbers(messages))
+    seen = seen.where(F.col("seq").between(lowest, highest)).select("seq")
+    (last_seen,) = seen.agg(F.max("seq")).first()
+    if last_seen is None:
+        return messages
+    may_be_resent = (F.col("seq") <= last_seen).eqNullSafe(True)
+    unseen = valid_quotes(messages.where(may_be_resent)).join(seen, "seq", "left_anti")
+    return messages.where(~may_be_resent).unionByName(materialize(unseen))
+
+
+def _note_seen(numbers: DataFrame, store: Snapshot) -> None:
+    """Add to the table ``seen``. Each partition is kept to a few files, so later batches read no more of them."""
+    store.append("seen", numbers, BY_HOUR.columns, pack_chars=DATE_CHARS)
     store.compact("seen", MAX_WRITES_PER_PARTITION)
-    return new
+
+
+def _bars_of_batch(messages: DataFrame) -> DataFrame:
+    """The partial bars of stored ``messages``, which are shuffled once: by feed and block of message numbers.
+
+    That brings together both the copies of a quote and the quotes of a partial bar, and spreads a busy minute.
+    Only a flood of copies can make a block large. Such a batch is rid of its copies first.
+    """
+    block = [*FEED, F.shiftright("seq", SEQ_BLOCK_BITS)]
+    n_messages, largest = messages.groupBy(*block).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if largest > MAX_MESSAGES_PER_BLOCK:
+        messages = valid_quotes(messages)
+    return partial_bars(valid_quotes(messages.repartition(width_for(messages.sparkSession, n_messages), *block)))
 
 
 def maintain_minute_bars(messages: DataFrame, folder: str) -> DataStreamWriter:
@@ -54,8 +83,9 @@ def maintain_minute_bars(messages: DataFrame, folder: str) -> DataStreamWriter:
     """
 
     def upsert(batch: DataFrame, store: Snapshot) -> None:
-        quotes = _take_new_quotes(batch, store)
-        hours, arrived = BY_HOUR.touched_by(quotes), BY_HOUR.assign(partial_bars(quotes))
+        new = _take_new_quotes(batch, store)
+        _note_seen(_numbers(new).distinct(), store)
+        hours, arrived = BY_HOUR.touched_by(new), BY_HOUR.assign(_bars_of_batch(new))
         bars = merge_partial_bars(arrived.unionByName(store.read("bars", hours, like=arrived)))
         store.replace("bars", BY_HOUR.assign(bars), BY_HOUR.columns, partitions=hours, pack_chars=DATE_CHARS)
 
@@ -77,7 +107,8 @@ def maintain_quote_sessions(messages: DataFrame, folder: str) -> DataStreamWrite
     """
 
     def upsert(batch: DataFrame, store: Snapshot) -> None:
-        quotes = _take_new_quotes(batch, store)
+        quotes = materialize(valid_quotes(_take_new_quotes(batch, store)))
+        _note_seen(_numbers(quotes), store)
         dates, piece = BY_DATE.touched_by(quotes), ["pair", *BY_DATE.columns]
         # Quotes within a slot as long as the allowed gap belong together, and are merged before the shuffle.
         slot = clock.floor_div(F.unix_seconds("ts"), SESSION_GAP_SECONDS).alias("slot")

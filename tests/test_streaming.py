@@ -1,10 +1,13 @@
 """Streams give the same tables whatever the batches, and wherever they are stopped."""
 
+import re
 from unittest import mock
 
 import pytest
 
 from barwright.errors import DataError
+from barwright.operators.quotes import finish_bars
+from barwright.session import TASK_ROWS_SETTING
 from barwright.sources.snapshots import Snapshot
 from barwright.sources.tables import read_table
 from barwright.statements import statement
@@ -13,6 +16,7 @@ from barwright.streaming.bars import stream_clean_bars
 from barwright.streaming.batches import landed_rows
 from barwright.streaming.quotes import (
     maintain_feed_health,
+    maintain_minute_bars,
     maintain_quote_sessions,
     read_sessions,
     stream_feed_health,
@@ -21,7 +25,8 @@ from barwright.streaming.quotes import (
     stream_quote_sessions,
 )
 from barwright.streaming.segments import stream_segment_ingest
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.examples import at
 from tests.files import stopped_at, visible_files
 from tests.tables import MINUTE, bar, quote, segment_tables, tuples, utc, write_tables
 
@@ -161,3 +166,41 @@ def test_the_hours_and_pairs_of_a_date_share_their_files(spark, tables, out):
     data = tables(fx_quotes=[quote(ts, pair=pair) for ts in times for pair in ("AAABBB", "CCCDDD", "EEEFFF")])
     assert stream_minute_bars(spark, data, str(out), batches=1).count() == 144
     assert [len(visible_files(out / "minute_bars" / table)) for table in ("seen", "bars")] == [2, 2]
+
+
+@pytest.mark.parametrize(("copies", "n_shuffles"), [(2, 1), (40, 2)])
+def test_quotes_are_shuffled_once_unless_copies_flood_a_block(spark, tables, out, configure, copies, n_shuffles):
+    messages = [quote(at(0), seq=seq) for seq in [*range(20), *[0] * copies]]
+    configure(TASK_ROWS_SETTING, "2")
+    with (
+        mock.patch.object(quotes, "MAX_MESSAGES_PER_BLOCK", 50, create=True),
+        mock.patch.object(quotes, "materialize", wraps=quotes.materialize) as stored,
+        mock.patch.object(quotes, "merge_partial_bars", wraps=quotes.merge_partial_bars) as merged,
+    ):
+        bars = stream_minute_bars(spark, tables(fx_quotes=messages), str(out), batches=1)
+    assert tuples(bars.select("volume", "n_quotes")) == [(20.0, 20)]
+    assert Snapshot(spark, f"{out}/minute_bars").read("seen").count() == 20
+
+    plans = "".join(plan_of(call.args[0]) for call in [*stored.call_args_list, *merged.call_args_list])
+    assert plans.count("- Exchange ") == n_shuffles
+    assert re.search(rf"hashpartitioning\(pair#\d+, side#\d+, .*seq.*, {len(messages) // 2}\)", plans)
+
+
+def test_later_batches_keep_odd_quotes_and_drop_only_numbers_that_were_seen(spark, tables, tmp_path, out):
+    landing = str(tmp_path / "landing")
+
+    def bars_after(*messages):
+        read_table(spark, tables(fx_quotes=messages), "fx_quotes").write.parquet(landing, "append")
+        writer = maintain_minute_bars(landed_rows(spark, landing, "fx_quotes"), str(out))
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return tuples(finish_bars(Snapshot(spark, str(out)).read("bars")).select("high", "close", "volume", "n_quotes"))
+
+    unusable = [quote(None, seq=2), quote(at(0), None, seq=2), quote(at(0), pair=None, seq=2), quote(at(0), side=None)]
+    first, fifth = quote(at(0), 1.0, seq=1), quote(at(0), 5.0, seq=5, size=None)
+    assert bars_after(*unusable) == []
+    assert bars_after(first, first, fifth, {**first, "price": 7.0}) == [(7.0, 5.0, 1.0, 2)]
+
+    overtaken, sixth, unnumbered = (quote(at(0), 6.0, seq=seq) for seq in (3, 6, None))
+    later = [first, {**fifth, "price": 9.0}, overtaken, overtaken, sixth, sixth, unnumbered]
+    assert bars_after(*later) == [(7.0, 6.0, 4.0, 5)]
+    assert bars_after(overtaken, sixth) == [(7.0, 6.0, 4.0, 5)]
