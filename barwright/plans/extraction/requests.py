Make bars only where publish_requested_datasets needs them

Symptom: publish_requested_datasets shuffled 284 MB for 43 MB of input.
Evidence: Each pair, side and interval was built from its first requested start to its last end, with all the time between requests. That made 825,279 bars for answers of 208,190 rows, and took 245 MB of the shuffle.
Fix: Requests are merged into disjoint time ranges, and quotes and minutes outside them are dropped before any shuffle, also in extract_requested_bars. Beyond 16 ranges per key the narrowest holes are bridged, which bounds the lookups and leaves every request whole.
Effect: at 1 GB of input CPU 1081 -> 742 s, shuffle 3.17 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 158 -> 138 MB; at 6 GB of input CPU 4064 -> 3062 s, shuffle 21.08 -> 7.37 GB, spill 6.48 -> 0.00 GB, read 3.35 -> 3.32 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 301 -> 285 MB; with hot keys, at 1 GB of input CPU 1016 -> 873 s, shuffle 3.17 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 158 -> 138 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
@@ -15,6 +17,8 @@ from barwright.sources.tables import read_table, save_parquet, write_table
 
 SERIES = [*FEED, "interval_minutes"]
 BARS_PER_PAGE = 512
+# Bounds the rows of a lookup per key, and so the comparisons per quote, however many requests there are.
+RANGES_PER_KEY = 16
 
 
 def request_problem() -> Column:
@@ -33,20 +37,50 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.withColumn("reason", request_problem()).where(F.isnotnull("reason"))
 
 
+def _covering_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, a few disjoint ranges of minutes, from ``since`` up to ``until``, that cover all its ``ranges``.
+
+    They leave out the widest holes and span any others. A window sees one row per minute at which a range starts.
+    """
+    by_key, hole = Window.partitionBy(*keys), F.col("since") - F.col("reached")
+    in_order, widest_first = by_key.orderBy("since"), by_key.orderBy(hole.desc_nulls_first(), "since")
+    ends = {
+        "reached": F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        "last": F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    return (
+        ranges.groupBy(*keys, "since")
+        .agg(F.max("until").alias("until"))
+        .withColumns(ends)
+        .where(hole.isNull() | (hole > 0))
+        .withColumn("rank", F.row_number().over(widest_first))
+        .where(F.col("rank") <= RANGES_PER_KEY)
+        .select(*keys, "since", F.coalesce(F.lead("reached").over(in_order), "last").alias("until"))
+    )
+
+
 def _demanded_bars(requests: DataFrame, messages: DataFrame) -> DataFrame:
-    """The bars of each *series*, a pair, side and interval, from its first requested start to its last.
+    """The bars of each *series*, a pair, side and interval, in the ranges that cover its requests.
 
-    Quotes are reduced to minutes once, and the minutes are merged into each interval that is in demand.
+    Quotes outside all ranges are dropped before they are shuffled. The others are reduced to minutes once, and
+    each minute is merged into the intervals in which it is in demand.
     """
     interval = F.col("interval_minutes")
-    demand = requests.groupBy(*SERIES).agg(
-        F.min("start_ts").alias("since"), F.max(clock.minute_number("end_ts") + interval).alias("until_minute")
-    )
-    in_demand = (F.col("ts") >= F.col("since")) & (clock.minute_number("ts") < F.col("until_minute"))
-    feeds = demand.groupBy(*FEED).agg(F.min("since").alias("since"), F.max("until_minute").alias("until_minute"))
 
-    minutes = partial_bars(lookup(valid_messages(messages), feeds, FEED, salt_by="seq").where(in_demand))
-    buckets = lookup(minutes, demand, FEED, salt_by="ts").where(in_demand)
+    def next_bar_after(micros: Column) -> Column:
+        return (clock.floor_div(micros, interval.cast("long") * clock.MINUTE) + 1) * interval
+
+    def within(rows: DataFrame, ranges: DataFrame, salt_by: str) -> DataFrame:
+        placed = lookup(rows.withColumn("minute", clock.minute_number("ts")), ranges, FEED, salt_by=salt_by)
+        return placed.where((F.col("minute") >= F.col("since")) & (F.col("minute") < F.col("until")))
+
+    since, until = next_bar_after(F.unix_micros("start_ts") - 1), next_bar_after(F.unix_micros("end_ts"))
+    wanted = requests.where(since < until).select(*SERIES, since.alias("since"), until.alias("until"))
+    demand = materialize(_covering_ranges(wanted, SERIES))
+    feeds = materialize(_covering_ranges(demand, FEED))
+
+    minutes = partial_bars(within(valid_messages(messages), feeds, "seq"))
+    buckets = within(minutes, demand, "ts")
     return finish_bars(merge_partial_bars(buckets.withColumn("ts", clock.bucket_start("ts", interval)), SERIES), SERIES)
 
 
